@@ -1,0 +1,31 @@
+"""The dates and output locations that the ready-made queries run with."""
+
+import uuid
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from formhouse.operators.discovery import Windows
+from formhouse.runtime import scratch_folder
+from formhouse.sinks.catalog import Warehouse
+from formhouse.sinks.lake import Lake
+
+# Loads run on Mondays at 03:00.
+ALL_WEEKS = Windows(datetime(2022, 6, 6, 3), datetime(2025, 2, 24, 3))
+WEEK_START = datetime(2025, 2, 17, 3)
+WEEK = Windows(WEEK_START, WEEK_START)
+WEEK_END = WEEK_START + WEEK.length
+
+BACKFILL_PAUSE = datetime(2023, 12, 25, 3)
+LAST_DIMENSION_BUILD = datetime(2024, 6, 3, 3)
+TRAINING_CUTOFF = date(2024, 7, 1)
+
+
+def scratch_lake(spark: SparkSession) -> Lake:
+    """Empty layers in a new shared folder."""
+    return Lake(spark, scratch_folder(spark, "lake"))
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse under a name that no other run uses."""
+    return Warehouse(spark, f"formhouse_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
