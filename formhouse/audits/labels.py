@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.functions.people import email_domain
+from formhouse.functions.recode import rule_hits
 from formhouse.functions.text import normalize_text
-from formhouse.operators.labels import LABEL_FIELDS, trace_rules
+from formhouse.operators.labels import LABEL_FIELDS
 from formhouse.rules import Rules
 
 # With this many counters, a frequent-items sketch is off by at most 0.022 percent of all rows.
@@ -33,10 +34,10 @@ def typed_labels(
 
 def label_rule_hits(spellings: DataFrame, label_rules: DataFrame, rules: Rules) -> DataFrame:
     """What each rule rewrites among the :func:`typed_labels`: dead and greedy rules stand out."""
-    text = normalize_text(F.col("typed"))
+    text, domain = normalize_text(F.col("typed")), F.col("email_domain")
     hits = F.coalesce(
         *[
-            F.when(F.col("field") == field, trace_rules(text, rules.for_field(field))["hits"])
+            F.when(F.col("field") == field, rule_hits(text, domain, rules.for_field(field)))
             for field in LABEL_FIELDS
         ]
     )

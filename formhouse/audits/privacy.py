@@ -8,7 +8,7 @@ from formhouse.operators.groups import dedupe_keep_last
 from formhouse.operators.responses import NOT_COMPARED, mask_personal_data
 from formhouse.schema import COMMENT, POSITION
 
-_EMAIL = r"[A-Za-z0-9]@[A-Za-z0-9-]++\.[A-Za-z]"
+_EMAIL = r"\p{Alnum}@(?:\p{Alnum}|-)++\.\p{Alpha}"
 _PHONE = r"\d(?:[ -]?\d){8}"
 
 

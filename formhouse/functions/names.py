@@ -31,7 +31,8 @@ def column_name(header: Column) -> Column:
 
     Underscores in the header are deleted like any other sign, so apply this only once.
     """
-    return F.translate(F.lower(F.regexp_replace(header, r"(?U)[^A-Za-z0-9\s]+", "")), " ", "_")
+    kept = F.regexp_replace(header, r"\P{Alnum}(?<!\p{IsWhite_Space})", "")
+    return F.replace(F.lower(kept), F.lit(" "), F.lit("_"))
 
 
 def folder_name(name: Column) -> Column:
@@ -39,9 +40,13 @@ def folder_name(name: Column) -> Column:
 
     Plain slugs stay as they are. Any other name keeps a readable part and gains its digest.
     """
-    readable = F.left(F.regexp_replace(F.lower(name), "[^a-z0-9_-]+", "_"), F.lit(_MAX_FOLDER_TEXT))
-    is_plain = name.rlike(rf"^[a-z0-9_-]{{1,{_MAX_FOLDER_TEXT}}}\z")
-    return F.when(is_plain, name).otherwise(F.concat(readable, F.lit("."), F.md5(name)))
+    readable = F.substring(F.regexp_replace(F.lower(name), r"\W+", "_"), 1, _MAX_FOLDER_TEXT)
+    return F.concat_ws(".", readable, F.when((readable != name) | (name == ""), F.md5(name)))
+
+
+def hash_bucket(key: Column, buckets: int) -> Column:
+    """Spread keys over a fixed number of partitions."""
+    return F.pmod(F.xxhash64(key), buckets)
 
 
 def canonical_event(event: Column, series: Sequence[str]) -> Column:

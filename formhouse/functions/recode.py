@@ -1,20 +1,18 @@
-"""The kinds of rewriting that label rules are made of."""
+"""Rewriting typed answers, one kind of rewrite at a time or by a whole list of ordered rules."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formhouse.functions.constants import lookup
-from formhouse.schema import NA
+from formhouse.functions.constants import constant, lookup
+from formhouse.rules import LabelRule
+from formhouse.schema import LABEL_RULES, NA, ddl
 
 Pairs = Iterable[tuple[str, str]]
 
-_INNER_PART = re.compile(r"\[[^\]]*\]|(?<!^)\([^()]*\)")
-_OPEN_BRANCHES = r"\.\*[^|()\\]*(?:\|\.\*[^|()\\]*)*"
-_OPENS_WITH_WILDCARD = re.compile(rf"{_OPEN_BRANCHES}|\({_OPEN_BRANCHES}\)")
-
 
 def map_values(text: Column, mapping: Mapping[str, str]) -> Column:
     """Replace whole values that are exactly a key of ``mapping``; others pass through."""
@@ -28,7 +26,7 @@ def map_when(text: Column, values: Iterable[str], target: str, condition: Column
 
 def placeholders_to_na(text: Column, values: Iterable[str]) -> Column:
     """Turn the listed non-answers into ``NA``."""
-    return F.when(text.isin(*values), NA).otherwise(text)
+    return map_values(text, dict.fromkeys(values, NA))
 
 
 def expand_abbreviations(text: Column, pairs: Pairs) -> Column:
@@ -41,16 +39,66 @@ def expand_abbreviations(text: Column, pairs: Pairs) -> Column:
 def map_by_regex(text: Column, pairs: Pairs) -> Column:
     """Replace every match of each pattern by literal text, one pair after the other."""
     for pattern, replacement in pairs:
-        text = F.regexp_replace(text, *regex_arguments(pattern, replacement))
+        text = F.regexp_replace(text, pattern, _as_literal(replacement))
     return text
 
 
-def regex_arguments(pattern: str, replacement: str) -> tuple[str, str]:
-    """A regex rule as ``regexp_replace`` needs it: a literal replacement and no futile search.
+def apply_rules(text: Column, domain: Column, rules: Sequence[LabelRule]) -> Column:
+    """Apply each rule once, in order, to the result of the one before.
+
+    The rules are data that one expression folds over, so the plan does not grow with them.
+    """
+    return F.aggregate(_as_array(rules), text, lambda so_far, rule: _apply(so_far, domain, rule))
+
+
+def rule_hits(text: Column, domain: Column, rules: Sequence[LabelRule]) -> Column:
+    """The numbers of the rules that change the text in the course of :func:`apply_rules`."""
+
+    def advance(state: Column, rule: Column) -> Column:
+        after = _apply(state["text"], domain, rule)
+        hits = F.array_append(state["hits"], rule["rule_no"])
+        changed = F.struct(after.alias("text"), hits.alias("hits"))
+        return F.when(after != state["text"], changed).otherwise(state)
+
+    start = F.struct(text.alias("text"), F.array().cast("array<bigint>").alias("hits"))
+    return F.aggregate(_as_array(rules), start, advance)["hits"]
+
+
+def regex_clues(pattern: str) -> list[str]:
+    """Plain texts of which every match of the pattern contains at least one.
 
-    A pattern whose branches all open with ``.*`` matches where the search or a line begins, or
-    not at all. Saying so spares a retry at every character, which is quadratic on long text.
+    Looking for these first spares nearly all values the regular expression. A pattern with
+    escapes, flags, counts or nested classes gets the empty clue, which every value contains.
     """
-    if _OPENS_WITH_WILDCARD.fullmatch(_INNER_PART.sub("_", pattern)):
-        pattern = rf"(?:\G|(?<!.))(?:{pattern})"
-    return pattern, re.sub(r"[\\$]", r"\\\g<0>", replacement)
+    if re.search(r"[\\{]|\(\?|\[\^?\]|\[[^\]]*\[", pattern):
+        return [""]
+    flat = re.sub(r"\[[^\]]*\]", ".", pattern)
+    for _ in range(flat.count("(")):
+        flat = re.sub(r"^\(([^()]*)\)\Z", r"\1", flat)
+        flat = re.sub(r"\([^()]*\)", ".", flat)
+    return [max(re.split(r"(?s).[*?]+|[.^$+]", branch), key=len) for branch in flat.split("|")]
+
+
+def _as_array(rules: Sequence[LabelRule]) -> Column:
+    items = [asdict(rule) for rule in rules]
+    for item in items:
+        if item["kind"] == "regex":
+            item["clues"] = regex_clues(item["pattern"])
+            item["replacement"] = _as_literal(item["replacement"])
+    return constant(items, f"array<struct<{ddl(LABEL_RULES)}, clues array<string>>>")
+
+
+def _apply(text: Column, domain: Column, rule: Column) -> Column:
+    kind, pattern, replacement = rule["kind"], rule["pattern"], rule["replacement"]
+    may_match = F.exists(rule["clues"], lambda clue: text.contains(clue))
+    return (
+        F.when(rule["email_domain"].isNotNull() & ~rule["email_domain"].eqNullSafe(domain), text)
+        .when(kind == "exact", F.when(text == pattern, replacement).otherwise(text))
+        .when(kind == "text", F.replace(text, pattern, replacement))
+        .when(may_match, F.regexp_replace(text, pattern, replacement))
+        .otherwise(text)
+    )
+
+
+def _as_literal(replacement: str) -> str:
+    return re.sub(r"[\\$]", r"\\\g<0>", replacement)

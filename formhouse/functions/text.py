@@ -1,4 +1,9 @@
-"""Casing, normalising and splitting of typed text."""
+r"""Casing, normalising and splitting of typed text.
+
+Patterns in this package say ``\p{Alnum}`` and ``\p{Alpha}`` for ASCII letters and digits. Java
+runs a class of several ranges, like ``[A-Za-z0-9]``, through type checks that contend between
+an executor's threads (JDK-8180450), which can make it twenty times slower.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +13,7 @@ from formhouse.schema import NA
 # What ends a word, besides a space: any non-letter in titles, and only ASCII white space or
 # one of these marks in warehouse names.
 _NON_LETTER = r"[^\p{L} ]"
-_DELIMITER = r"""[\t-\r\[\](){}/|\\<>!?@"^#$&~_,.:;*%+-]"""
+_DELIMITER = r"""[\t\n\x0b\f\r\[\](){}/|\\<>!?@"^#$&~_,.:;*%+-]"""
 
 
 def strip(text: Column) -> Column:
@@ -28,7 +33,7 @@ def word_case(text: Column) -> Column:
 
 def normalize_text(text: Column) -> Column:
     """Reduce text to lower-case ASCII words: `` S1 - Sains Data!`` gives ``s1 sains data``."""
-    return F.trim(F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")))
+    return F.trim(F.lower(F.regexp_replace(text, r"\P{Alnum}+", " ")))
 
 
 def fold_answer(text: Column) -> Column:
@@ -38,13 +43,17 @@ def fold_answer(text: Column) -> Column:
 
 def is_written(comment: Column) -> Column:
     """Whether a comment holds words, rather than being absent, a placeholder or only signs."""
-    return comment.rlike("[A-Za-z]") & (comment != NA)
+    return comment.rlike(r"\p{Alpha}") & (comment != NA)
+
+
+def words_of(text: Column, min_length: int = 1) -> Column:
+    """The runs of at least ``min_length`` letters, in order."""
+    return F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{min_length},}}+"), 0)
 
 
 def distinct_words(text: Column, min_length: int = 1) -> Column:
-    """The runs of at least ``min_length`` letters, lower-cased, each once."""
-    runs = F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{min_length},}}+"), 0)
-    return F.array_distinct(F.transform(runs, lambda run: F.lower(run)))
+    """The words of a text, lower-cased, each once."""
+    return F.array_distinct(F.transform(words_of(text, min_length), lambda word: F.lower(word)))
 
 
 def _capitalize_after(text: Column, boundary: str) -> Column:

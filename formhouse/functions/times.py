@@ -1,10 +1,12 @@
 """Submission times. They carry no zone and never shift with the session's."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formhouse.functions.constants import constant
+
 _YEAR = r"((?!0000)\d{4})"
 _MONTH = r"(0?[1-9]|1[0-2])"
 _DAY = r"(0?[1-9]|[12]\d|3[01])"
@@ -65,6 +67,11 @@ def month_bucket(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
+def in_months(moment: Column, months: Iterable[str]) -> Column:
+    """Whether a day or a time lies in one of the months that begin on these ISO days."""
+    return F.array_contains(constant(list(months), "array<date>"), month_bucket(moment))
+
+
 def _parse(text: Column, pattern: str, rearranged: str) -> Column:
     whole = rf"^(?:{pattern})\z"
     ordered = F.when(text.rlike(whole), F.regexp_replace(text, whole, rearranged))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formhouse.functions.names import surrogate_key
 from formhouse.functions.people import usable_address, usable_student_number
 from formhouse.operators.components import connected_components
+from formhouse.operators.groups import join_per_key
 from formhouse.runtime import materialize
 from formhouse.schema import POSITION
 
@@ -19,7 +21,9 @@ def respondent_identities(harmonized: DataFrame) -> DataFrame:
     address, number = usable_address(F.col("email")), usable_student_number(F.col("npm"))
     rows = materialize(
         harmonized.select(
-            *POSITION, F.unhex(F.md5(address)).alias("address"), F.unhex(F.md5(number)).alias("number")
+            *POSITION,
+            surrogate_key(address).alias("address"),
+            surrogate_key(number).alias("number"),
         )
     )
     components = connected_components(rows.select("address", "number").dropna().distinct())
@@ -41,4 +45,4 @@ def respondent_identities(harmonized: DataFrame) -> DataFrame:
             F.count_distinct("number").alias("numbers"),
         )
     )
-    return members.join(persons, "person").drop("person", "address", "number")
+    return join_per_key(members, persons, ["person"]).drop("person", "address", "number")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formhouse.functions.ratings import SATISFIED_FROM, UNHAPPY_UP_TO, on_scale
 from formhouse.functions.text import distinct_words, is_written
-from formhouse.operators.groups import total
+from formhouse.operators.groups import join_per_key, total
 from formhouse.schema import COMMENT, OVERALL
 
 # Every word starts with this many neutral sightings, so a rare word says little.
@@ -25,12 +25,12 @@ def comment_sentiment(cleansed: DataFrame, cutoff: date) -> DataFrame:
     return score_comments(labelled_comments(cleansed.where(~earlier)), weights)
 
 
-def labelled_comments(cleansed: DataFrame) -> DataFrame:
+def labelled_comments(cleansed: DataFrame, *keys: str) -> DataFrame:
     """Each distinct comment, with how many of its writers were satisfied and how many unhappy."""
     rating = on_scale(OVERALL)
     return (
         cleansed.where(is_written(F.col(COMMENT)))
-        .groupBy(F.col(COMMENT).alias("comment"))
+        .groupBy(*keys, F.col(COMMENT).alias("comment"))
         .agg(
             F.count("*").alias("responses"),
             F.count_if(rating >= SATISFIED_FROM).alias("positives"),
@@ -41,7 +41,7 @@ def labelled_comments(cleansed: DataFrame) -> DataFrame:
 
 def word_weights(comments: DataFrame) -> DataFrame:
     """Each word's ``weight``: the log of how much likelier the satisfied are to use it."""
-    positives, negatives = (n + 1 for n in comments.agg(total("positives"), total("negatives")).first())
+    positives, negatives = comments.agg(total("positives") + 1, total("negatives") + 1).first()
     prior = _PRIOR_SIGHTINGS / (positives + negatives)
     ratio = (F.sum("positives") / positives + prior) / (F.sum("negatives") / negatives + prior)
     # Decimals add up to the same sum in any order, so a text always gets the same score.
@@ -56,5 +56,6 @@ def score_comments(comments: DataFrame, weights: DataFrame) -> DataFrame:
     words = keyed.select("digest", F.explode_outer(distinct_words(F.col("comment"))).alias("word"))
     # Words of one comment are far from independent, so their evidence grows with its root.
     evidence = F.sum("weight").cast("double") / F.sqrt(F.count("*"))
-    scores = words.join(weights, "word").groupBy("digest").agg((1 / (1 + F.exp(-evidence))).alias("score"))
+    weighed = join_per_key(words, weights, ["word"])
+    scores = weighed.groupBy("digest").agg((1 / (1 + F.exp(-evidence))).alias("score"))
     return keyed.join(scores, "digest", "left").fillna(0.5, "score").drop("digest")

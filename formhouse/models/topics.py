@@ -1,7 +1,127 @@
-"""Discovering the themes of comments."""
+"""Discovering what comments praise and what they complain about.
 
-from pyspark.sql import DataFrame
+Feedback is mostly short clauses that name something and then judge it: "the sound, rather
+patchy". The ratings beside the comments show which words judge. A theme is then a word that does
+not judge, usually opens its clause, and is often followed by one that does. No word list is
+needed and the vocabulary has no limit. See Hu and Liu, "Mining and Summarizing Customer Reviews"
+(2004).
+"""
 
+import math
 
-def comment_topics(cleansed: DataFrame) -> DataFrame:
-    return cleansed.select("event").distinct()
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from formhouse.functions.text import is_written, words_of
+from formhouse.models.sentiment import labelled_comments, word_weights
+from formhouse.operators.groups import top_per_group, total, with_group_totals
+from formhouse.runtime import materialize
+from formhouse.schema import COMMENT
+
+# A word judges if satisfied and unhappy writers differ by this factor in their use of it.
+MIN_OPINION_RATIO = 4.0
+MIN_MENTIONS = 5
+MIN_OPENING_SHARE = 0.5
+MIN_JUDGED_SHARE = 0.25
+TYPICAL_WORDS = 3
+
+# Any sign but a hyphen or apostrophe ends a clause, as does a capital after a lower-case word.
+_CLAUSE_END = r"[^\p{L}\p{N} '-]+|(?<=\p{Ll}) (?=\p{Lu})"
+
+
+def comment_topics(cleansed: DataFrame, min_mentions: int = MIN_MENTIONS) -> DataFrame:
+    """Per event and ``theme``: its ``mentions``, how many are ``praise`` or ``complaints``.
+
+    ``share`` is the theme's part of all the event's mentions of themes. ``praised_as`` and
+    ``faulted_as`` describe the theme by the words that judge it most often, over all events.
+    """
+    clauses = materialize(_clauses(cleansed))
+    texts = clauses.groupBy("comment").agg(
+        *[F.sum(name).alias(name) for name in ("responses", "positives", "negatives")]
+    )
+    remarks = materialize(_remarks(texts, _word_roles(texts, min_mentions)))
+    themes = _themes(remarks)
+    about_themes = remarks.drop("responses").join(themes, "theme", "left_semi")
+    per_event = (
+        clauses.join(about_themes, "comment")
+        .groupBy("event", "theme")
+        .agg(
+            F.sum("responses").alias("mentions"),
+            total(F.when(F.col("pleased"), F.col("responses"))).alias("praise"),
+            total(F.when(~F.col("pleased"), F.col("responses"))).alias("complaints"),
+        )
+    )
+    return (
+        with_group_totals(per_event, ["event"], all_mentions=F.sum("mentions"))
+        .join(themes, "theme")
+        .selectExpr(
+            *per_event.columns, "mentions / all_mentions AS share", "praised_as", "faulted_as"
+        )
+    )
+
+
+def _clauses(cleansed: DataFrame) -> DataFrame:
+    """Each event's distinct clauses, counted and labelled as if each were a comment."""
+    written = cleansed.where(is_written(F.col(COMMENT)))
+    pieces = written.withColumn(COMMENT, F.explode(F.split(COMMENT, _CLAUSE_END)))
+    return labelled_comments(pieces.withColumn(COMMENT, F.lower(F.trim(COMMENT))), "event")
+
+
+def _placed_words(texts: DataFrame) -> DataFrame:
+    words = F.posexplode(words_of(F.col("comment"))).alias("place", "word")
+    return texts.select("comment", "responses", words)
+
+
+def _word_roles(texts: DataFrame, min_mentions: int) -> DataFrame:
+    """The words that judge, with ``pleased`` set, and those that may name a theme, without."""
+    usage = (
+        _placed_words(texts)
+        .groupBy("word")
+        .agg(F.sum("responses").alias("uses"), F.expr("sum(if(place = 0, responses, 0)) AS opens"))
+    )
+    weight, uses = F.col("weight"), F.col("uses")
+    judges = F.abs(weight) >= math.log(MIN_OPINION_RATIO)
+    names = F.col("opens") >= uses * MIN_OPENING_SHARE
+    roles = usage.join(word_weights(texts), "word").where((uses >= min_mentions) & (judges | names))
+    return materialize(roles.select("word", F.when(judges, weight > 0).alias("pleased")))
+
+
+def _remarks(texts: DataFrame, roles: DataFrame) -> DataFrame:
+    """One row per naming word in a clause, with the ``opinion`` that comes before the next."""
+    in_order = Window.partitionBy("comment").orderBy("place")
+    verdict = F.lead("pleased").over(in_order)
+    return (
+        _placed_words(texts)
+        .join(roles, "word")
+        .select(
+            "comment",
+            "responses",
+            F.when(F.col("pleased").isNull(), F.col("word")).alias("theme"),
+            F.when(verdict.isNotNull(), F.lead("word").over(in_order)).alias("opinion"),
+            verdict.alias("pleased"),
+        )
+        .dropna(subset="theme")
+    )
+
+
+def _themes(remarks: DataFrame) -> DataFrame:
+    """The naming words that get judged often enough, with their typical praise and complaint."""
+    said = remarks.groupBy("theme", "pleased", "opinion").agg(F.sum("responses").alias("times"))
+    judged_share = F.sum(F.when(F.col("opinion").isNotNull(), F.col("times"))) / F.sum("times")
+    judged = with_group_totals(said, ["theme"], judged_share=judged_share).where(
+        F.col("judged_share") >= MIN_JUDGED_SHARE
+    )
+    typical = top_per_group(
+        judged, ["theme", "pleased"], [F.desc("times"), "opinion"], TYPICAL_WORDS
+    )
+
+    def words(tone: Column) -> Column:
+        ranked = F.collect_list(F.when(tone, F.struct("position", "opinion")))
+        return F.sort_array(ranked)["opinion"]
+
+    pleased = F.col("pleased")
+    return materialize(
+        typical.groupBy("theme").agg(
+            words(pleased).alias("praised_as"), words(~pleased).alias("faulted_as")
+        )
+    )

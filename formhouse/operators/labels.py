@@ -1,116 +1,35 @@
 """Unifying typed institutions, degree programmes and professions."""
 
-from collections.abc import Sequence
-from itertools import groupby
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formhouse.functions import recode
-from formhouse.functions.constants import constant
+from formhouse.functions.recode import apply_rules, map_values
 from formhouse.functions.text import normalize_text, title_case
-from formhouse.rules import LabelRule, Rules
-from formhouse.schema import NA
+from formhouse.rules import Rules
+
+INSTITUTION, DEGREE_PROGRAM = LABEL_FIELDS = ("instansi", "program_studi")
 
-LABEL_FIELDS = ("instansi", "program_studi")
 
-# Up to this many rules become generated code. More would make the plan too deep.
-MAX_COMPILED_RULES = 120
+def clean_label(typed: Column, field: str, rules: Rules) -> Column:
+    """Normalise a typed label, apply its field's rules in order, and put it in title case.
 
-_RULE_ARRAY = "array<struct<no:bigint,kind:string,pattern:string,replacement:string,domain:string>>"
+    Rules that are tied to a domain read the row's ``email_domain``.
+    """
+    domain = F.col("email_domain")
+    return title_case(apply_rules(normalize_text(typed), domain, rules.for_field(field)))
 
 
 def clean_institution(responses: DataFrame, rules: Rules) -> DataFrame:
-    """Unify ``instansi``. Rules tied to a domain read ``email_domain``."""
-    return clean_label(responses, "instansi", rules.for_field("instansi"))
+    """Unify the spellings and abbreviations in ``instansi``."""
+    return responses.withColumn(INSTITUTION, clean_label(F.col(INSTITUTION), INSTITUTION, rules))
 
 
 def clean_degree_program(responses: DataFrame, rules: Rules) -> DataFrame:
-    """Unify ``program_studi``. Rules tied to a domain read ``email_domain``."""
-    return clean_label(responses, "program_studi", rules.for_field("program_studi"))
+    """Unify the spellings in ``program_studi``."""
+    cleaned = clean_label(F.col(DEGREE_PROGRAM), DEGREE_PROGRAM, rules)
+    return responses.withColumn(DEGREE_PROGRAM, cleaned)
 
 
 def clean_profession(responses: DataFrame, rules: Rules) -> DataFrame:
     """Recode ``pekerjaan``. It is picked from a list, so it needs no normalising."""
-    recoded = recode.map_values(F.col("pekerjaan"), rules.professions)
-    return responses.withColumn("pekerjaan", recoded)
-
-
-def clean_label(frame: DataFrame, column: str, rules: Sequence[LabelRule]) -> DataFrame:
-    """Normalise a column, apply the rules in order, each to the last one's result, and re-case."""
-    text = F.col(column)
-    frame = frame.withColumn(column, normalize_text(text))
-    if len(rules) > MAX_COMPILED_RULES:
-        return frame.withColumn(column, title_case(trace_rules(text, rules)["text"]))
-    # A step mentions its input more than once, so nesting steps would grow exponentially.
-    for _, run in groupby(rules, key=_step_of):
-        frame = frame.withColumn(column, _apply_run(text, list(run)))
-    return frame.withColumn(column, title_case(text))
-
-
-def trace_rules(text: Column, rules: Sequence[LabelRule]) -> Column:
-    """Apply any number of rules one by one: the final ``text``, and in ``hits`` who changed it."""
-    table = constant([_as_item(rule) for rule in rules], _RULE_ARRAY)
-    needs_domain = any(rule.email_domain is not None for rule in rules)
-    domain = F.col("email_domain") if needs_domain else F.lit(None)
-
-    def apply(state: Column, rule: Column) -> Column:
-        before, kind = state["text"], rule["kind"]
-        pattern, replacement = rule["pattern"], rule["replacement"]
-        after = (
-            F.when(rule["domain"].isNotNull() & ~rule["domain"].eqNullSafe(domain), before)
-            .when((kind == "exact") & (before == pattern), replacement)
-            .when(kind == "text", F.replace(before, pattern, replacement))
-            .when(kind == "regex", F.regexp_replace(before, pattern, replacement))
-            .otherwise(before)
-        )
-        hit = F.struct(after.alias("text"), F.array_append(state["hits"], rule["no"]).alias("hits"))
-        return F.when(after != before, hit).otherwise(state)
-
-    start = F.struct(text.alias("text"), F.array().cast("array<bigint>").alias("hits"))
-    return F.aggregate(table, start, apply)
-
-
-def _step_of(rule: LabelRule) -> tuple:
-    """Neighbouring rules with the same value here are applied by one expression."""
-    if rule.email_domain is not None:
-        return ("alone", rule.rule_no)
-    return (rule.kind, rule.kind == "exact" and rule.replacement == NA)
-
-
-def _apply_run(text: Column, run: list[LabelRule]) -> Column:
-    first = run[0]
-    pairs = [(rule.pattern, rule.replacement) for rule in run]
-    applies = F.lit(True) if first.email_domain is None else F.col("email_domain") == first.email_domain
-    if first.kind == "text":
-        return F.when(applies, recode.expand_abbreviations(text, pairs)).otherwise(text)
-    if first.kind == "regex":
-        return F.when(applies, recode.map_by_regex(text, pairs)).otherwise(text)
-    if first.kind != "exact":
-        return text
-    if first.email_domain is not None:
-        return recode.map_when(text, [first.pattern], first.replacement, applies)
-    if first.replacement == NA:
-        return recode.placeholders_to_na(text, [rule.pattern for rule in run])
-    return recode.map_values(text, _chained(pairs))
-
-
-def _chained(pairs: list[tuple[str, str]]) -> dict[str, str]:
-    """Exact rules in sequence as one mapping: a replacement may be a later rule's pattern."""
-    outcome = {}
-    for pattern, replacement in reversed(pairs):
-        outcome[pattern] = outcome.get(replacement, replacement)
-    return outcome
-
-
-def _as_item(rule: LabelRule) -> dict:
-    pattern, replacement = rule.pattern, rule.replacement
-    if rule.kind == "regex":
-        pattern, replacement = recode.regex_arguments(pattern, replacement)
-    return {
-        "no": rule.rule_no,
-        "kind": rule.kind,
-        "pattern": pattern,
-        "replacement": replacement,
-        "domain": rule.email_domain,
-    }
+    return responses.withColumn("pekerjaan", map_values(F.col("pekerjaan"), rules.professions))

@@ -11,7 +11,7 @@ from formhouse.functions import people, times
 from formhouse.functions.cells import last_value
 from formhouse.functions.names import event_from_title, table_slug
 from formhouse.functions.text import title_case
-from formhouse.operators.groups import dedupe_keep_last, drop_null_results
+from formhouse.operators import groups
 from formhouse.operators.headers import drop_blank_headers, harmonize_headers, sanitize_column_names
 from formhouse.operators.labels import clean_degree_program, clean_institution, clean_profession
 from formhouse.rules import Rules
@@ -50,7 +50,8 @@ def accepted_rows(rows: DataFrame) -> DataFrame:
     timestamp = F.col("timestamp")
     texts = rows.withColumn("timestamp", _time_text())
     parsed = texts.withColumn("timestamp", times.parse_timestamp(timestamp))
-    return drop_null_results(parsed, "timestamp").withColumn("date", times.response_date(timestamp))
+    accepted = groups.drop_null_results(parsed, "timestamp")
+    return accepted.withColumn("date", times.response_date(timestamp))
 
 
 def tag_event(rows: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def dedupe_responses(rows: DataFrame, rules: Rules) -> DataFrame:
     Further columns of ``rows`` are compared too, so rows of different loads are never repeats.
     """
     masked = mask_personal_data(enrich_responses(rows, rules))
-    return dedupe_keep_last(masked, NOT_COMPARED, POSITION, copies=F.count("*"))
+    return groups.dedupe_keep_last(masked, NOT_COMPARED, POSITION, copies=F.count("*"))
 
 
 def floats_to_ints(frame: DataFrame, fill: int = 0) -> DataFrame:
@@ -131,10 +132,9 @@ def with_stored_slug(responses: DataFrame) -> DataFrame:
 
 def split_reloaded(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows that a load leaves alone, and those that it replaces."""
-    reloaded = incoming.select("event_slug").distinct()
     return (
-        stored.join(reloaded, "event_slug", "left_anti"),
-        stored.join(reloaded, "event_slug", "left_semi"),
+        groups.rows_not_matching(stored, incoming, ["event_slug"]),
+        groups.rows_matching(stored, incoming, ["event_slug"]),
     )
 
 

@@ -189,18 +189,13 @@ def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame
     return fact.sparkSession.sql(STAR_JOIN, **{FACT: fact}, **dimensions)
 
 
-def reporting_rows(
-    cleansed: DataFrame, cabinet: DataFrame, series: Sequence[str] = EVENT_SERIES
-) -> DataFrame:
-    """The rows of the reporting view, straight from the cleansed layer.
+def named_facts(cleansed: DataFrame, series: Sequence[str] = EVENT_SERIES) -> DataFrame:
+    """The facts with names in place of keys: the reporting view before it meets the events.
 
-    Three of the view's four joins only turn a key back into the name that it was made from, so
-    a report that needs no stored warehouse can skip them.
+    The view's other three joins only turn a key back into the name that it was made from, and
+    drop null names. Reports start here, and join the events once they have aggregated.
     """
-    answers = named_answers(cleansed, series).dropna(subset=list(LABEL_NAMES))
-    events = dim_events(dim_events_history(cleansed, cabinet, series))
-    facts = average_ratings(answers, answers.columns, RATES).drop("student_year")
-    return facts.join(events.select("event_name", "cabinet", "held_at"), "event_name")
+    return named_answers(cleansed, series).dropna(subset=list(LABEL_NAMES)).distinct()
 
 
 def ordered(table: DataFrame, name: str) -> DataFrame:

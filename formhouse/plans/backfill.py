@@ -1,23 +1,27 @@
 """Catching up on many windows.
 
-Loading week after week would read the sheets once per window and write events that a later
-window replaces anyway. A backfill loads a whole stretch of windows in one pass, with the same
-result, and records the stretch once its writes are done.
+Loading week after week would read the sheets once per window and cleanse events that a later
+window replaces anyway. A backfill first works out which window of a stretch each event ends up
+with, loads only that, and records the stretch once its writes are done.
 """
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.operators.discovery import Windows, changed_sheets, rows_to_load
-from formhouse.operators.responses import parse_response_times
-from formhouse.plans.ingest import load_layers
+from formhouse.operators.groups import keep_latest_load
+from formhouse.operators.responses import parse_response_times, tag_event_slug
+from formhouse.plans.ingest import set_aside, write_layers
 from formhouse.rules import Rules
-from formhouse.runtime import cached
+from formhouse.runtime import materialize, run_together
 from formhouse.sinks.lake import Lake
 
+_SHEET = ["sheet_id", "title"]
+
 
 def backfill(
     files: DataFrame,
@@ -43,16 +47,11 @@ def backfill(
         starts = pending[offset : offset + step]
         stretch = replace(windows, first=starts[0], last=starts[-1])
         commit_no += 1
-        sheets = changed_sheets(files, stretch)
-        with cached(rows_to_load(sheet_rows, sheets)) as rows:
-            if not sheets.isEmpty():
-                load_layers(rows, rules, lake, several_loads=len(stretch) > 1)
-            records = _window_records(stretch, sheets, rows).withColumns(
-                {"sitting": F.lit(sitting).cast("bigint"), "commit_no": F.lit(commit_no)}
-            )
-            lake.progress.replace_partitions(
-                records.join(lake.progress.read(), "window_start", "left_anti")
-            )
+        records = _load_stretch(files, sheet_rows, stretch, rules, lake).withColumns(
+            {"sitting": F.lit(sitting).cast("bigint"), "commit_no": F.lit(commit_no)}
+        )
+        unrecorded = records.join(lake.progress.read(), "window_start", "left_anti")
+        lake.progress.replace_partitions(unrecorded)
 
 
 def backfill_report(lake: Lake) -> DataFrame:
@@ -70,15 +69,36 @@ def _pending(windows: Windows, done: set[datetime], stop_after: datetime | None)
     return starts[first:]
 
 
-def _window_records(windows: Windows, sheets: DataFrame, rows: DataFrame) -> DataFrame:
-    listed = sheets.groupBy("window_end").agg(F.count("*").alias("sheets"))
-    read = (
-        parse_response_times(rows)
-        .groupBy(F.col("load_timestamp").alias("window_end"))
+def _load_stretch(
+    files: DataFrame, sheet_rows: DataFrame, stretch: Windows, rules: Rules, lake: Lake
+) -> DataFrame:
+    """Leave the layers as weekly loads of these windows would, and return one record for each."""
+    sheets = changed_sheets(files, stretch)
+    sizes = (
+        parse_response_times(sheet_rows)
+        .groupBy(*_SHEET)
         .agg(F.count("*").alias("rows_read"), F.count("reject_reason").alias("rows_rejected"))
     )
+    loads = materialize(tag_event_slug(rows_to_load(sizes, sheets)))
+    if not loads.isEmpty():
+        # A load in which every row is rejected replaces nothing.
+        final = materialize(keep_latest_load(loads.where("rows_read > rows_rejected")))
+        rows = sheet_rows.join(final.select(*_SHEET, "load_timestamp"), _SHEET)
+        run_together(
+            lake.spark,
+            partial(write_layers, rows, rules, lake),
+            partial(set_aside, rows_to_load(sheet_rows, sheets), lake),
+        )
+    return _window_records(stretch, sheets, loads)
+
+
+def _window_records(windows: Windows, sheets: DataFrame, loads: DataFrame) -> DataFrame:
+    listed = sheets.groupBy("window_end").agg(F.count("*").alias("sheets"))
+    read = loads.groupBy(F.col("load_timestamp").alias("window_end")).agg(
+        F.sum("rows_read").alias("rows_read"), F.sum("rows_rejected").alias("rows_rejected")
+    )
     return (
-        windows.to_frame(rows.sparkSession)
+        windows.to_frame(loads.sparkSession)
         .join(listed, "window_end", "left")
         .join(read, "window_end", "left")
         .fillna(0)

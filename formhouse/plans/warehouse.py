@@ -56,6 +56,7 @@ def build_warehouse(
     labels = [partial(build_labels, dimension) for dimension in star.LABEL_DIMENSIONS]
     run_together(warehouse.spark, build_fact, build_events, *labels)
     publish_view(warehouse)
+    warehouse.mark_built()
 
 
 def publish(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
         ).withColumn("object_name", F.lit(name))
         for name, column in DAY_COLUMNS.items()
     ]
-    daily = reduce(DataFrame.union, days).groupBy("object_name", "day").agg(F.sum("rows").alias("rows"))
+    stacked = reduce(DataFrame.union, days)
+    daily = stacked.groupBy("object_name", "day").agg(F.sum("rows").alias("rows"))
     return daily.groupBy("object_name").agg(
         total("rows").alias("row_count"),
         F.min("day").alias("first_date"),

@@ -1,6 +1,6 @@
 """Ready-made runs of the jobs, audits, reports and models over a folder of input tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store
-something do so in a new scratch folder and return what they read back. Beside each module, a
-``*_sql`` module states the same results as DuckDB SQL, which the tests compare them with.
+something do so in a new scratch folder and return what they read back. ``sql`` states the same
+results as DuckDB SQL, which the tests compare them with.
 """

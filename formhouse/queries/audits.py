@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formhouse.audits import headers, ingest, labels, loads, privacy, warehouse
 from formhouse.operators import records, responses
 from formhouse.operators.headers import harmonize_headers
-from formhouse.queries import cleansing
-from formhouse.queries.warehouse import stored_and_cabinet
+from formhouse.queries import cleansing, common
 from formhouse.sources.tables import open_inputs
 
 
@@ -68,12 +67,12 @@ def approx_frequent_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, the cleansed rows that still expose personal data."""
-    return privacy.personal_data_leaks(open_inputs(spark, data_dir)["stored_responses"])
+    return privacy.personal_data_leaks(common.stored_responses(spark, data_dir))
 
 
 def mask_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses of different people that count as repeats because their masks agree."""
-    return privacy.mask_collisions(cleansing.enriched_rows(spark, data_dir))
+    return privacy.mask_collisions(common.enriched_rows(spark, data_dir))
 
 
 def diff_event_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +88,4 @@ def load_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, the facts that the reporting view loses or multiplies."""
-    return warehouse.warehouse_join_audit(*stored_and_cabinet(spark, data_dir))
+    return warehouse.warehouse_join_audit(*common.stored_and_cabinet(spark, data_dir))

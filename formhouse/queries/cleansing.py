@@ -7,16 +7,17 @@ from formhouse.audits.labels import typed_labels
 from formhouse.operators import headers, responses
 from formhouse.operators.discovery import stamp_load_time
 from formhouse.operators.labels import clean_label
-from formhouse.queries import defaults
+from formhouse.plans.ingest import set_aside
+from formhouse.queries import common
 from formhouse.schema import CLEANSED_RESPONSES, POSITION
-from formhouse.sources.tables import open_inputs
+from formhouse.sources.tables import Inputs, open_inputs
 
 
 def parse_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's time and its layout, or why it was set aside."""
-    rows = open_inputs(spark, data_dir)["sheet_rows"]
-    _set_aside_rejects(rows)
-    parsed = responses.parse_response_times(rows)
+    inputs = open_inputs(spark, data_dir)
+    _set_aside_rejects(inputs)
+    parsed = responses.parse_response_times(inputs["sheet_rows"])
     return parsed.select(*POSITION, "timestamp", "date", "layout", "reject_reason")
 
 
@@ -29,7 +30,8 @@ def harmonize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted row's event, day, year, email domain and intake year."""
     derived = ("tahun_acara", "email_domain", "tahun_angkatan_peserta")
-    return enriched_rows(spark, data_dir).select(*POSITION, "event", "timestamp", "date", *derived)
+    enriched = common.enriched_rows(spark, data_dir)
+    return enriched.select(*POSITION, "event", "timestamp", "date", *derived)
 
 
 def mask_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,25 +60,18 @@ def clean_degree_programs(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleanse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sheet rows as cleansed responses, with the rows that have no time set aside."""
     inputs = open_inputs(spark, data_dir)
-    rows = inputs["sheet_rows"]
-    _set_aside_rejects(rows)
-    return responses.cleanse_responses(rows, inputs.rules()).select(*CLEANSED_RESPONSES)
-
-
-def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted rows with all their columns, harmonised and enriched but not yet masked."""
-    inputs = open_inputs(spark, data_dir)
-    return responses.enrich_responses(inputs["sheet_rows"], inputs.header_rules())
+    _set_aside_rejects(inputs)
+    cleansed = responses.cleanse_responses(inputs["sheet_rows"], inputs.rules())
+    return cleansed.select(*CLEANSED_RESPONSES)
 
 
 def _cleaned_spellings(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     inputs = open_inputs(spark, data_dir)
     rules = inputs.rules()
     spellings = typed_labels(headers.harmonize_headers(inputs["sheet_rows"], rules), rules, [field])
-    cleaned = clean_label(spellings.withColumn("cleaned", F.col("typed")), "cleaned", rules.for_field(field))
+    cleaned = spellings.withColumn("cleaned", clean_label(F.col("typed"), field, rules))
     return cleaned.groupBy("typed", "cleaned").agg(F.sum("responses").alias("responses"))
 
 
-def _set_aside_rejects(rows: DataFrame) -> None:
-    rejects = stamp_load_time(responses.rejected_rows(rows), defaults.WEEK_END)
-    defaults.scratch_lake(rows.sparkSession).rejected_rows.replace_partitions(rejects)
+def _set_aside_rejects(inputs: Inputs) -> None:
+    set_aside(stamp_load_time(inputs["sheet_rows"], common.WEEK_END), common.scratch_lake(inputs))

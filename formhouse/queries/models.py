@@ -12,8 +12,7 @@ from formhouse.models import (
     topics,
 )
 from formhouse.queries.cleansing import harmonize_headers
-from formhouse.queries.defaults import TRAINING_CUTOFF
-from formhouse.sources.tables import open_inputs
+from formhouse.queries.common import TRAINING_CUTOFF, stored_responses
 
 
 def respondent_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,38 +22,34 @@ def respondent_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def institution_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Institution typos grouped, with each group's most used spelling as its proposed name."""
-    return spellings.spelling_clusters(_stored(spark, data_dir), "instansi")
+    return spellings.spelling_clusters(stored_responses(spark, data_dir), "instansi")
 
 
 def adjusted_event_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event scores with the leniency of each audience's institutions taken out."""
-    return adjusted_scores.adjusted_event_scores(_stored(spark, data_dir))
+    return adjusted_scores.adjusted_event_scores(stored_responses(spark, data_dir))
 
 
 def overall_rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the six other ratings contributes to the overall one."""
-    return profiles.overall_rating_drivers(_stored(spark, data_dir))
+    return profiles.overall_rating_drivers(stored_responses(spark, data_dir))
 
 
 def respondent_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating patterns divided into four segments of similar respondents."""
-    return profiles.respondent_segments(_stored(spark, data_dir))
+    return profiles.respondent_segments(stored_responses(spark, data_dir))
 
 
 def revisit_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that recent respondents would come again, learned from earlier ones."""
-    return revisits.revisit_prediction(_stored(spark, data_dir), TRAINING_CUTOFF)
+    return revisits.revisit_prediction(stored_responses(spark, data_dir), TRAINING_CUTOFF)
 
 
 def comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How pleased each recent comment sounds, learned from earlier rated ones."""
-    return sentiment.comment_sentiment(_stored(spark, data_dir), TRAINING_CUTOFF)
+    return sentiment.comment_sentiment(stored_responses(spark, data_dir), TRAINING_CUTOFF)
 
 
 def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of praise and complaint, and each event's share of them."""
-    return topics.comment_topics(_stored(spark, data_dir))
-
-
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_inputs(spark, data_dir)["stored_responses"]
+    return topics.comment_topics(stored_responses(spark, data_dir))

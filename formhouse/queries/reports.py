@@ -3,35 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formhouse.operators import star
-from formhouse.queries.cleansing import enriched_rows
-from formhouse.queries.warehouse import stored_and_cabinet
+from formhouse.queries.common import enriched_rows, stored_and_cabinet, stored_responses
 from formhouse.reports import audience, comments, events, timing
 from formhouse.sources.tables import open_inputs
 
 
 def event_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's mean ratings and the share of respondents who would come again."""
-    return events.event_scorecard(_view(spark, data_dir))
+    return events.event_scorecard(*_facts_and_events(spark, data_dir))
 
 
 def cabinet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cabinets compared by reach and satisfaction per quarter, with subtotals and a total."""
-    return events.cabinet_rollup(_view(spark, data_dir))
+    return events.cabinet_rollup(*_facts_and_events(spark, data_dir))
 
 
 def top_events_by_cabinet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cabinet's five best-rated events."""
-    return events.top_events_by_cabinet(_view(spark, data_dir))
+    return events.top_events_by_cabinet(*_facts_and_events(spark, data_dir))
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram of every rating question for every event."""
-    return events.rating_distribution(_stored(spark, data_dir))
+    return events.rating_distribution(stored_responses(spark, data_dir))
 
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response volume and satisfaction by month, with a three-month moving mean."""
-    return events.monthly_rating_trend(star.fact_rates_by_responses(_stored(spark, data_dir)))
+    return events.monthly_rating_trend(star.fact_rates_by_responses(stored_responses(spark, data_dir)))
 
 
 def speaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,17 +40,17 @@ def speaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach and satisfaction for every mix of institution, programme and profession."""
-    return audience.audience_cube(_view(spark, data_dir))
+    return audience.audience_cube(*_facts_and_events(spark, data_dir))
 
 
 def top_institutions_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three institutions that sent most respondents to each event."""
-    return audience.top_institutions_per_event(_stored(spark, data_dir))
+    return audience.top_institutions_per_event(stored_responses(spark, data_dir))
 
 
 def intake_cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How students of each intake and programme take part and rate events, year by year."""
-    return audience.intake_cohort_report(_stored(spark, data_dir))
+    return audience.intake_cohort_report(stored_responses(spark, data_dir))
 
 
 def returning_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,27 +65,24 @@ def approx_distinct_respondents(spark: SparkSession, data_dir: str) -> DataFrame
 
 def response_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each event's responses build up over the days after it."""
-    return timing.response_delay_curve(_stored(spark, data_dir))
+    return timing.response_delay_curve(stored_responses(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how late the typical and the slowest responses arrive, per year."""
-    return timing.approx_delay_quantiles(_stored(spark, data_dir))
+    return timing.approx_delay_quantiles(stored_responses(spark, data_dir))
 
 
 def comment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words most used in each event's comments, with their writers' mean rating."""
-    return comments.comment_keywords(_stored(spark, data_dir))
+    return comments.comment_keywords(stored_responses(spark, data_dir))
 
 
 def comment_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable draw of three comments per event and level of satisfaction."""
-    return comments.comment_review_sample(_stored(spark, data_dir))
+    return comments.comment_review_sample(stored_responses(spark, data_dir))
 
 
-def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_inputs(spark, data_dir)["stored_responses"]
-
-
-def _view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.reporting_rows(*stored_and_cabinet(spark, data_dir))
+def _facts_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    stored, cabinet = stored_and_cabinet(spark, data_dir)
+    return star.named_facts(stored), star.dim_events(star.dim_events_history(stored, cabinet))

@@ -10,8 +10,7 @@ from formhouse.functions.times import month_bucket
 from formhouse.operators import responses, star
 from formhouse.plans.incremental import merge_fact, upsert_dimension
 from formhouse.plans.warehouse import build_warehouse, describe_warehouse, publish
-from formhouse.queries import defaults
-from formhouse.queries.loads import rows_of_the_week
+from formhouse.queries import common
 from formhouse.runtime import materialize, run_together
 from formhouse.sources.tables import open_inputs
 
@@ -20,13 +19,13 @@ SAMPLE_TABLE = "temporary_table"
 
 def dim_events_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day on which each event got responses, with that year's cabinet."""
-    history = star.dim_events_history(*stored_and_cabinet(spark, data_dir))
+    history = star.dim_events_history(*common.stored_and_cabinet(spark, data_dir))
     return _published(star.history_of(star.EVENTS), history)
 
 
 def dim_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with their first and last day and their cabinet, latest first."""
-    history = star.dim_events_history(*stored_and_cabinet(spark, data_dir))
+    history = star.dim_events_history(*common.stored_and_cabinet(spark, data_dir))
     return _published(star.EVENTS, star.dim_events(history))
 
 
@@ -62,36 +61,36 @@ def dim_professions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_rates_by_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of every distinct response, keyed to the dimensions, latest first."""
-    stored = open_inputs(spark, data_dir)["stored_responses"]
+    stored = common.stored_responses(spark, data_dir)
     return _published(star.FACT, star.fact_rates_by_responses(stored))
 
 
 def view_fact_rates_by_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each respondent rated, by event, cabinet, institution, programme and profession."""
-    warehouse = defaults.scratch_warehouse(spark)
-    build_warehouse(*stored_and_cabinet(spark, data_dir), warehouse, store_histories=False)
+    warehouse = common.scratch_warehouse(spark)
+    build_warehouse(*common.stored_and_cabinet(spark, data_dir), warehouse, store_histories=False)
     return warehouse.scan_table(star.VIEW)
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all ten objects of the star schema, and measure what was published."""
-    warehouse = defaults.scratch_warehouse(spark)
-    build_warehouse(*stored_and_cabinet(spark, data_dir), warehouse)
+    warehouse = common.scratch_warehouse(spark)
+    build_warehouse(*common.stored_and_cabinet(spark, data_dir), warehouse)
     return describe_warehouse(warehouse)
 
 
 def cabinet_sample_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy ten cabinet rows over a scratch table, to check that the warehouse works."""
-    warehouse = defaults.scratch_warehouse(spark)
+    warehouse = common.scratch_warehouse(spark)
     warehouse.copy_sample(open_inputs(spark, data_dir)["cabinet"], SAMPLE_TABLE)
     return warehouse.scan_table(SAMPLE_TABLE)
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the three label dimensions from older loads, then merge in the newer ones."""
-    stored = open_inputs(spark, data_dir)["stored_responses"]
-    warehouse = defaults.scratch_warehouse(spark)
-    is_old = F.col("load_timestamp") <= wall_clock(defaults.LAST_DIMENSION_BUILD)
+    stored = common.stored_responses(spark, data_dir)
+    warehouse = common.scratch_warehouse(spark)
+    is_old = F.col("load_timestamp") <= wall_clock(common.LAST_DIMENSION_BUILD)
 
     def build_and_merge(dimension: star.LabelDimension) -> DataFrame:
         name = dimension.name_column
@@ -108,9 +107,9 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_merge_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply one week's reload to the stored fact, and count the change per month."""
-    inputs, warehouse = open_inputs(spark, data_dir), defaults.scratch_warehouse(spark)
+    inputs, warehouse = open_inputs(spark, data_dir), common.scratch_warehouse(spark)
     stored = responses.with_stored_slug(inputs["stored_responses"])
-    reload = responses.cleanse_responses(rows_of_the_week(inputs), inputs.rules())
+    reload = responses.cleanse_responses(common.rows_of_the_week(inputs), inputs.rules())
 
     def facts_per_month(fact: DataFrame, name: str) -> DataFrame:
         month = month_bucket(F.col("timestamp")).alias("month")
@@ -129,22 +128,16 @@ def fact_merge_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(changes, "month", "full").join(after, "month", "full").fillna(0)
 
 
-def stored_and_cabinet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two inputs of the star schema."""
-    inputs = open_inputs(spark, data_dir)
-    return inputs["stored_responses"], inputs["cabinet"]
-
-
 def _label_history(spark: SparkSession, data_dir: str, dimension: star.LabelDimension) -> DataFrame:
-    stored = open_inputs(spark, data_dir)["stored_responses"]
+    stored = common.stored_responses(spark, data_dir)
     return _published(star.history_of(dimension.table), star.dimension_history(stored, dimension))
 
 
 def _label_dimension(spark: SparkSession, data_dir: str, dimension: star.LabelDimension) -> DataFrame:
-    stored = open_inputs(spark, data_dir)["stored_responses"]
+    stored = common.stored_responses(spark, data_dir)
     return _published(dimension.table, star.label_dimension(stored, dimension))
 
 
 def _published(table: str, rows: DataFrame) -> DataFrame:
-    stored = publish(defaults.scratch_warehouse(rows.sparkSession), table, rows)
+    stored = publish(common.scratch_warehouse(rows.sparkSession), table, rows)
     return star.with_hex_keys(star.ordered(stored, table))

@@ -1 +1,5 @@
-"""What organisers ask of the warehouse. Means skip zeros, which stand for unasked questions."""
+"""What organisers ask of the warehouse. Means skip zeros, which stand for unasked questions.
+
+Reports that take ``facts`` and ``events`` count as the reporting view does: a fact once for each
+row of its event in the dimension. They get there by aggregating first and joining afterwards.
+"""

@@ -8,6 +8,7 @@ from formhouse.functions.ratings import on_scale
 from formhouse.functions.times import month_bucket
 from formhouse.operators.groups import (
     drop_null_results,
+    join_per_key,
     top_per_group,
     total,
     with_blank_row,
@@ -22,15 +23,15 @@ FIRST_INTAKE_YEAR = 2000
 _SKETCH_PRECISION = 14
 
 
-def audience_cube(view: DataFrame) -> DataFrame:
+def audience_cube(facts: DataFrame, events: DataFrame) -> DataFrame:
     """Reach and satisfaction for every mix of the three audience filters; null means all."""
     rating = on_scale("overall_event_rates")
     # The cube copies each row eight times, so it starts from one row per audience and event.
-    audiences = view.groupBy(*LABEL_NAMES, "event_name").agg(
+    audiences = facts.groupBy(*LABEL_NAMES, "event_name").agg(
         F.count("*").alias("rows"), F.count(rating).alias("ratings"), F.sum(rating).alias("points")
     )
     return (
-        with_blank_row(audiences)
+        with_blank_row(join_per_key(audiences, events.select("event_name"), ["event_name"]))
         .cube(*LABEL_NAMES)
         .agg(
             total("rows").alias("responses"),
@@ -77,12 +78,12 @@ def returning_respondents(enriched: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.trunc("date", "quarter")).alias("quarters"))
     )
     active = (
-        people.select(F.array_min("quarters").alias("cohort"), F.explode("quarters").alias("quarter"))
+        people.selectExpr("array_min(quarters) AS cohort", "explode(quarters) AS quarter")
         .groupBy("cohort", "quarter")
         .agg(F.count("*").alias("respondents"))
     )
-    sized = active.withColumn("cohort_size", F.max("respondents").over(Window.partitionBy("cohort")))
-    return sized.withColumn("retention", F.expr("respondents / cohort_size"))
+    size = F.max("respondents").over(Window.partitionBy("cohort"))
+    return active.withColumns({"cohort_size": size, "retention": F.col("respondents") / size})
 
 
 def approx_distinct_respondents(enriched: DataFrame) -> DataFrame:
@@ -96,7 +97,9 @@ def approx_distinct_respondents(enriched: DataFrame) -> DataFrame:
         )
     )
     level = (
-        F.when(F.grouping("year") == 1, "total").when(F.grouping("month") == 1, "year").otherwise("month")
+        F.when(F.grouping("year") == 1, "total")
+        .when(F.grouping("month") == 1, "year")
+        .otherwise("month")
     )
     return (
         with_blank_row(months.withColumn("year", F.trunc("month", "year")))

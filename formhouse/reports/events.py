@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formhouse.functions.ratings import SATISFIED_FROM, on_scale
 from formhouse.functions.text import fold_answer
 from formhouse.functions.times import month_bucket
-from formhouse.operators.groups import top_per_group, total, with_blank_row
+from formhouse.operators.groups import join_per_key, top_per_group, total, with_blank_row
 from formhouse.rules import TALK_MARKER
 from formhouse.schema import (
     ASPECTS,
@@ -21,31 +21,31 @@ from formhouse.schema import (
 _OVERALL = "overall_event_rates"
 
 
-def event_scorecard(view: DataFrame) -> DataFrame:
+def event_scorecard(facts: DataFrame, events: DataFrame) -> DataFrame:
     """Each event's mean ratings and the share of respondents who would come again."""
     answer = fold_answer(F.col("revisit_expectation"))
     returning = F.try_divide(
         F.count_if(answer == WOULD_RETURN), F.count_if(answer.isin(*REVISIT_ANSWERS))
     )
-    return view.groupBy("event_name", "cabinet", "held_at").agg(
+    scores = facts.groupBy("event_name").agg(
         F.count("*").alias("responses"),
         *[F.avg(on_scale(f"{aspect}_rates")).alias(f"mean_{aspect}") for aspect in ASPECTS],
         returning.alias("revisit_share"),
     )
+    return _per_cabinet(scores, events, "responses")
 
 
-def cabinet_rollup(view: DataFrame) -> DataFrame:
+def cabinet_rollup(facts: DataFrame, events: DataFrame) -> DataFrame:
     """Reach and satisfaction per cabinet and quarter, per cabinet, and in total."""
     rating, institution = on_scale(_OVERALL), F.col("instance_name")
     # Rolling up multiplies rows, so it starts from one row per event and institution.
-    audiences = view.groupBy(
-        "cabinet", F.trunc("held_at", "quarter").alias("quarter"), "event_name", institution
-    ).agg(
+    audiences = facts.groupBy("event_name", institution).agg(
         F.count("*").alias("rows"),
         F.count(rating).alias("rated"),
         F.sum(rating).alias("rating_sum"),
         F.count_if(rating >= SATISFIED_FROM).alias("satisfied"),
     )
+    quarters = events.select("event_name", "cabinet", F.trunc("held_at", "quarter").alias("quarter"))
     level = (
         F.when(F.grouping("cabinet") == 1, "total")
         .when(F.grouping("quarter") == 1, "cabinet")
@@ -59,7 +59,7 @@ def cabinet_rollup(view: DataFrame) -> DataFrame:
         "satisfied_share": F.try_divide(F.sum("satisfied"), F.sum("rated")),
     }
     return (
-        with_blank_row(audiences)
+        with_blank_row(join_per_key(audiences, quarters, ["event_name"]))
         .rollup("cabinet", "quarter")
         .agg(level.alias("level"), *[value.alias(name) for name, value in measures.items()])
         .where("responses > 0 OR level = 'total'")
@@ -67,14 +67,17 @@ def cabinet_rollup(view: DataFrame) -> DataFrame:
     )
 
 
-def top_events_by_cabinet(view: DataFrame, count: int = 5, min_rated: int = 10) -> DataFrame:
+def top_events_by_cabinet(
+    facts: DataFrame, events: DataFrame, count: int = 5, min_rated: int = 10
+) -> DataFrame:
     """Each cabinet's best-rated events, among those with enough ratings to tell."""
     rating = on_scale(_OVERALL)
-    events = view.groupBy("cabinet", "event_name").agg(
+    scores = facts.groupBy("event_name").agg(
         F.count(rating).alias("rated"), F.avg(rating).alias("mean_overall")
     )
     order = [F.desc("mean_overall"), F.desc("rated"), "event_name"]
-    best = top_per_group(events.where(F.col("rated") >= min_rated), ["cabinet"], order, count)
+    rated = _per_cabinet(scores, events, "rated").where(F.col("rated") >= min_rated)
+    best = top_per_group(rated, ["cabinet"], order, count)
     return best.select("cabinet", "position", "event_name", "rated", "mean_overall")
 
 
@@ -101,7 +104,9 @@ def monthly_rating_trend(fact: DataFrame, span: int = 3) -> DataFrame:
     """Volume and satisfaction for every month, quiet ones too, with a mean over ``span`` months."""
     rating = on_scale(_OVERALL)
     busy = fact.groupBy(month_bucket(F.col("timestamp")).alias("busy_month")).agg(
-        F.count("*").alias("responses"), F.count(rating).alias("rated"), total(rating).alias("points")
+        F.count("*").alias("responses"),
+        F.count(rating).alias("rated"),
+        total(rating).alias("points"),
     )
     # From here on there is one row per calendar month, so unpartitioned windows are small.
     next_busy = F.lead("busy_month").over(Window.orderBy("busy_month"))
@@ -112,11 +117,12 @@ def monthly_rating_trend(fact: DataFrame, span: int = 3) -> DataFrame:
     in_order = Window.orderBy("month")
     recent = in_order.rowsBetween(1 - span, 0)
     mean = F.try_divide("points", "rated")
+    moving_mean = F.try_divide(F.sum("points").over(recent), F.sum("rated").over(recent))
     return months.select(
         *("month", "responses", "rated"),
         mean.alias("mean_overall"),
         F.lag(mean).over(in_order).alias("previous_mean"),
-        F.try_divide(F.sum("points").over(recent), F.sum("rated").over(recent)).alias("moving_mean"),
+        moving_mean.alias("moving_mean"),
     )
 
 
@@ -143,3 +149,10 @@ def speaker_scorecard(rows: DataFrame, marker: str = TALK_MARKER) -> DataFrame:
             F.avg((F.col("rating") >= SATISFIED_FROM).cast("int")).alias("satisfied_share"),
         )
     )
+
+
+def _per_cabinet(scores: DataFrame, events: DataFrame, count: str) -> DataFrame:
+    """Each event's scores under each of its cabinets. A cabinet listed twice doubles ``count``."""
+    listings = events.groupBy("event_name", "cabinet", "held_at").agg(F.count("*").alias("listed"))
+    scored = listings.join(scores, "event_name")
+    return scored.withColumn(count, F.col(count) * F.col("listed")).drop("listed")

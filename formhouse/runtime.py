@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -88,12 +88,28 @@ def touch(spark: SparkSession, location: str) -> None:
     filesystem.createNewFile(path)
 
 
+def write_note(spark: SparkSession, location: str, text: str) -> None:
+    """Put one short line into a file of its own."""
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.create(path, True)) as stream:
+        stream.write(f"{text}\n".encode())
+
+
+def read_note(spark: SparkSession, location: str) -> str:
+    """The line that :func:`write_note` wrote; empty if there is none or it was cut off."""
+    filesystem, path = _locate(spark, location)
+    if not filesystem.exists(path):
+        return ""
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode().rpartition("\n")[0]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="formhouse-"))
     return context.getCheckpointDir()

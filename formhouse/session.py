@@ -1,4 +1,4 @@
-"""Spark session settings that suit many small event tables."""
+"""Spark session settings that suit this package's jobs."""
 
 from collections.abc import Mapping
 
@@ -22,12 +22,20 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the session leaves unset. None affects a result."""
     defaults = {
-        # Spark would otherwise start one task for each event folder that it lists.
+        # One event may hold a third of all rows. Split its join partition in every plan, also
+        # where the join feeds a cache or an aggregate on the same key.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128m",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # The JVM never compiles a longer method, and wide rows generate some.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
+        # A megabyte of responses can be hundreds of files, which is too much for one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # Spark would otherwise start one task for each folder that it lists.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(
             16, 2 * spark.sparkContext.defaultParallelism
         ),
-        # A megabyte of responses can be hundreds of files, which is too much for one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

@@ -2,13 +2,13 @@
 
 import re
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from formhouse.functions.times import month_bucket
-from formhouse.runtime import qualified
+from formhouse.functions.times import in_months, month_bucket
+from formhouse.runtime import path_exists, qualified, touch
+from formhouse.sinks.partitioned import NO_CHECKSUM_FILES
 
 MONTH = "month"
 
@@ -24,24 +24,28 @@ class Warehouse:
         self.spark = spark
         self.name = _identifier(name)
         self.location = qualified(spark, location)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION ?", [self.location])
 
     def full_name(self, table: str) -> str:
         """The name under which SQL finds a table or view."""
         return f"`{self.name}`.`{_identifier(table)}`"
 
-    def has(self, table: str) -> bool:
-        """Whether a table or view is published."""
-        return self.spark.catalog.tableExists(self.full_name(table))
+    def mark_built(self) -> None:
+        """Record that a build has published all its tables."""
+        touch(self.spark, f"{self.location}/_BUILT")
+
+    def is_built(self) -> bool:
+        """Whether any build, in this session or another, has been completed here."""
+        return path_exists(self.spark, f"{self.location}/_BUILT")
 
     def scan_table(self, table: str) -> DataFrame:
         """Read a table or view, without the column that only partitions it."""
         return self.spark.table(self.full_name(table)).drop(MONTH)
 
-    def scan_months(self, table: str, months: Iterable[date]) -> DataFrame:
-        """Read some months of a monthly table."""
+    def scan_months(self, table: str, months: Iterable[str]) -> DataFrame:
+        """Read the months of a monthly table that begin on these days, given as ISO text."""
         stored = self.spark.table(self.full_name(table))
-        return stored.where(F.col(MONTH).isin(list(months))).drop(MONTH)
+        return stored.where(in_months(F.col(MONTH), months)).drop(MONTH)
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
         """Replace a table by these rows."""
@@ -57,9 +61,9 @@ class Warehouse:
         writer.parquet(self._path(table), mode="overwrite")
         self.spark.catalog.recoverPartitions(self.full_name(table))
 
-    def drop_month(self, table: str, month: date) -> None:
-        """Take a month out of a monthly table."""
-        name, partition = self.full_name(table), f"PARTITION ({MONTH} = '{month.isoformat()}')"
+    def drop_month(self, table: str, month: str) -> None:
+        """Take the month that begins on this day out of a monthly table."""
+        name, partition = self.full_name(table), f"PARTITION ({MONTH} = '{month}')"
         # Dropping the partition of an external table would leave its rows in the files.
         nulls = ", ".join("NULL" for _ in self.scan_table(table).columns)
         self.spark.sql(f"INSERT OVERWRITE TABLE {name} {partition} SELECT {nulls} WHERE false")
@@ -80,6 +84,7 @@ class Warehouse:
             mode="overwrite",
             path=self._path(table),
             partitionOverwriteMode="static",
+            **NO_CHECKSUM_FILES,
         )
 
     def _path(self, table: str) -> str:

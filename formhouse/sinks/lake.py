@@ -7,10 +7,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from formhouse import schema
-from formhouse.functions.names import folder_name
 from formhouse.operators.records import LOADED_RECORDS
 from formhouse.runtime import path_exists, touch
-from formhouse.sinks.partitioned import EVENT_FOLDER, EventTables, PartitionedTable
+from formhouse.sinks.event_tables import EventTables
+from formhouse.sinks.partitioned import PartitionedTable
 
 _REASON = {"reject_reason": "string"}
 _NAME_COLLISIONS = {"sheet_id": "string", "header": "string", "column_name": "string"}
@@ -36,33 +36,34 @@ _PROGRESS = {
 class Lake:
     """The tables under one output folder.
 
-    Only ``cleansed`` is masked. ``raw``, ``loaded`` and ``rejected`` hold personal data as it
-    was typed, so give them narrower access.
+    Only ``cleansed`` is masked. Every other folder may hold personal data as it was typed, so
+    give those narrower access. ``event_groups`` makes events share folders, and must stay as it
+    was when the lake was first written.
     """
 
     spark: SparkSession
     root: str
+    event_groups: int | None = None
 
     @property
     def raw(self) -> EventTables:
         """Responses as they were submitted."""
-        return EventTables(self.spark, f"{self.root}/raw", schema.RAW_LAYER)
+        return self._by_event("raw", schema.RAW_LAYER)
 
     @property
     def cleansed(self) -> EventTables:
         """Cleansed responses, from which the warehouse is built."""
-        return EventTables(self.spark, f"{self.root}/cleansed", schema.CLEANSED_LAYER)
+        return self._by_event("cleansed", schema.CLEANSED_LAYER)
 
     @property
     def loaded(self) -> EventTables:
         """Records loaded from JSON lines."""
-        return EventTables(self.spark, f"{self.root}/loaded/records", LOADED_RECORDS)
+        return self._by_event("loaded/records", LOADED_RECORDS)
 
     @property
-    def column_types(self) -> PartitionedTable:
+    def column_types(self) -> EventTables:
         """The inferred columns of each table in ``loaded``."""
-        by_event = {EVENT_FOLDER: folder_name(F.col("event_slug"))}
-        return PartitionedTable(self.spark, f"{self.root}/loaded/columns", _COLUMN_TYPES, by_event)
+        return self._by_event("loaded/columns", _COLUMN_TYPES)
 
     @property
     def rejected_rows(self) -> PartitionedTable:
@@ -101,6 +102,9 @@ class Lake:
     def _signal(self, window_start: datetime) -> str:
         return f"{self.root}/signals/{window_start:%Y%m%dT%H%M%S}.loaded"
 
+    def _by_event(self, name: str, columns: schema.Schema) -> EventTables:
+        return EventTables(self.spark, f"{self.root}/{name}", columns, self.event_groups)
+
     def _by_load(self, name: str, columns: schema.Schema) -> PartitionedTable:
         by_load = {"load": F.translate(F.col("load_timestamp").cast("string"), " -:", "T")}
         stamped = {**columns, "load_timestamp": "timestamp_ntz"}

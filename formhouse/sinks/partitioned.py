@@ -1,20 +1,18 @@
 """Partitioned Parquet tables whose partitions are replaced whole.
 
 All writes go through Spark's commit protocol: nothing is visible before every task has
-succeeded, and repeating a write ends in the same table.
+succeeded, and repeating a write ends in the same table. A table takes one writer at a time.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhouse.functions.names import folder_name
-from formhouse.operators.wide import drop_empty
-from formhouse.runtime import cached, empty_frame, path_exists
+from formhouse.operators.groups import rows_matching
+from formhouse.runtime import empty_frame, path_exists
 from formhouse.schema import Schema, ddl
-
-EVENT_FOLDER = "event_table"
+from formhouse.sinks.journal import Journal
 
 # Spark replaces only partitions that it writes a row to. To empty one, it is given a single
 # row that is null but for this flag, and readers skip such rows.
@@ -23,6 +21,13 @@ VACATED = "_vacated"
 # Up to this many top-level folders are opened by name. Beyond it the whole table is listed.
 MAX_NAMED_FOLDERS = 2_000
 
+# On a mounted file system Hadoop would double the number of files by a checksum file beside
+# each. Parquet pages carry checksums of their own.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class PartitionedTable:
     """A table at ``path`` whose folders are given by ``partitions``, outermost first.
@@ -31,15 +36,21 @@ class PartitionedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, partitions: Mapping[str, Column]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        partitions: Mapping[str, Column],
+        sort_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = dict(schema)
-        self._partitions = {
-            name: value.cast(schema.get(name, "string")) for name, value in partitions.items()
-        }
+        self._stored = dict.fromkeys(partitions, "string") | self.schema | {VACATED: "boolean"}
+        self._partitions = {name: key.cast(self._stored[name]) for name, key in partitions.items()}
         self._top = next(iter(partitions))
+        self._sort_by = sort_by
+        self._journal = Journal(spark, f"{path}.journal")
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -51,79 +62,71 @@ class PartitionedTable:
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the top-level folders that ``rows`` fall in."""
-        return self._scan_folders(self._keyed(rows)).select(*self.schema)
+        return self._scan_folders_of(rows).select(*self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of exactly the partitions that ``rows`` fall in."""
-        keyed, names = self._keyed(rows), list(self._partitions)
-        stored = self._scan_folders(keyed)
-        if len(names) > 1:
-            stored = stored.join(keyed.select(*names).distinct(), names, "left_semi")
+        stored = self._scan_folders_of(rows)
+        if len(self._partitions) > 1:
+            stored = rows_matching(stored, self._keyed(rows), self._partitions)
         return stored.select(*self.schema)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions that ``rows`` fall in."""
-        self._write(self._keyed(rows.select(*self.schema)))
+    def replace_partitions(self, rows: DataFrame, journal_as: str | None = None) -> None:
+        """Replace exactly the partitions that ``rows`` fall in.
 
-    def replace_folders(self, rows: DataFrame) -> None:
-        """Replace the top-level folders that ``rows`` fall in, emptying partitions they lack."""
-        rows = rows.select(*self.schema)
-        if not self.exists():
-            self._write(self._keyed(rows))
-            return
-        names = list(self._partitions)
-        with cached(self._keyed(rows)) as incoming:
-            stored = self._scan_folders(incoming).select(*names).distinct()
-            vanished = stored.join(incoming.select(*names).distinct(), names, "left_anti")
-            markers = vanished.withColumn(VACATED, F.lit(True))
-            self._write(incoming.unionByName(markers, allowMissingColumns=True))
+        Rows that were derived from the table itself need a ``journal_as`` label, and must have
+        been read after :meth:`recover`.
+        """
+        self._commit(self._keyed(rows), journal_as)
+
+    def recover(self) -> str:
+        """Complete the last journaled write if it was interrupted, and return its label."""
+        rows = self._journal.unpublished(self._stored)
+        if rows is not None:
+            self._write(rows)
+            self._journal.mark_published()
+        return self._journal.label()
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self._partitions)
+        return rows.select(*self.schema).withColumns(self._partitions)
 
     def _scan(self, folders: str = "") -> DataFrame:
-        schema = dict.fromkeys(self._partitions, "string") | self.schema | {VACATED: "boolean"}
         location = f"{self.path}/{folders}"
         if not path_exists(self.spark, location):
-            return empty_frame(self.spark, schema)
-        stored = self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(location)
-        return stored.where(F.col(VACATED).isNull())
+            return empty_frame(self.spark, self._stored)
+        reader = self.spark.read.schema(ddl(self._stored)).option("basePath", self.path)
+        return reader.parquet(location).where(F.col(VACATED).isNull())
 
-    def _scan_folders(self, keyed: DataFrame) -> DataFrame:
+    def _scan_folders_of(self, rows: DataFrame) -> DataFrame:
         if not self.exists():
             return self._scan()
-        wanted = keyed.select(self._top).distinct()
-        names = [str(row[0]) for row in wanted.take(MAX_NAMED_FOLDERS + 1)]
+        wanted = rows.select(self._partitions[self._top].alias(self._top))
+        names = wanted.distinct().select(F.col(self._top).cast("string")).take(MAX_NAMED_FOLDERS + 1)
         if len(names) > MAX_NAMED_FOLDERS:
-            return self._scan().join(wanted, self._top, "left_semi")
-        return self._scan(f"{self._top}={{{','.join(names)}}}")
+            return rows_matching(self._scan(), wanted, [self._top])
+        return self._scan(f"{self._top}={{{','.join(row[0] for row in names)}}}")
+
+    def _commit(self, keyed: DataFrame, journal_as: str | None) -> None:
+        if journal_as is None:
+            self._write(keyed)
+        else:
+            self._journal.record(keyed, journal_as)
+            self.recover()
 
     def _write(self, keyed: DataFrame) -> None:
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        writer = keyed.hint("rebalance", *self._partitions).write.partitionBy(*self._partitions)
+        writer = (
+            keyed.hint("rebalance", *self._partitions)
+            .sortWithinPartitions(*self._partitions, *self._sort_by)
+            .write.partitionBy(*self._partitions)
+            .options(**NO_CHECKSUM_FILES)
+        )
         if self.exists():
+            self._check_layout()
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-
-class EventTables(PartitionedTable):
-    """One table per value of ``by``, each stored by day: ``event_table=<name>/date=<day>``."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, by: str = "event_slug"
-    ) -> None:
-        partitions = {EVENT_FOLDER: folder_name(F.col(by)), "date": F.col("date")}
-        super().__init__(spark, path, schema, partitions)
-        self._by = by
-
-    def write_event_tables(self, rows: DataFrame) -> None:
-        """Replace the whole table of every event in ``rows``. Other events are not touched."""
-        self.replace_folders(rows)
-
-    def read_event(self, name: str) -> DataFrame:
-        """One event's rows, without listing any other event's days."""
-        return self.read_folders_of(self.spark.range(1).select(F.lit(name).alias(self._by), F.lit(None).alias("date")))
-
-    def read_filled(self, name: str) -> DataFrame:
-        """One event's rows, with only the columns that it fills."""
-        return drop_empty(self.read_event(name))
+    def _check_layout(self) -> None:
+        ours, any_folder = f"{self.path}/{self._top}=*", f"{self.path}/*=*"
+        if not path_exists(self.spark, ours) and path_exists(self.spark, any_folder):
+            raise ValueError(f"{self.path} was not created with folders by {self._top}")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from formhouse.functions.names import hash_bucket
 from formhouse.functions.ratings import UNHAPPY_UP_TO, on_scale
 from formhouse.functions.times import month_bucket, response_date
 from formhouse.operators.groups import total
 from formhouse.schema import OVERALL, STORED_RESPONSES
-from formhouse.streaming.base import MergeJob, hash_bucket
+from formhouse.streaming.base import MergeJob
 
 ALERT_MIN_RATED = 10
 ALERT_LOW_SHARE = 0.25
@@ -65,7 +66,7 @@ class BurstStream(MergeJob):
     ) -> None:
         super().__init__(spark, root)
         self.gap_minutes = gap_minutes
-        self.table = self._table("bursts", _BURSTS, bucket=hash_bucket("event", buckets))
+        self.table = self._table("bursts", _BURSTS, bucket=hash_bucket(F.col("event"), buckets))
 
     def changes(self, batch: DataFrame) -> DataFrame:
         moment = F.col("timestamp")

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formhouse.functions.names import hash_bucket
 from formhouse.functions.times import month_bucket
 from formhouse.operators import star
 from formhouse.rules import EVENT_SERIES
 from formhouse.runtime import cached
 from formhouse.schema import STORED_RESPONSES
-from formhouse.streaming.base import BATCH, MergeJob, StreamJob, hash_bucket, stamp_batch
+from formhouse.streaming.base import BATCH, MergeJob, StreamJob, stamp_batch
 
 
 class EventDimensionStream(MergeJob):
@@ -34,7 +35,7 @@ class EventDimensionStream(MergeJob):
         self.cabinet = cabinet
         self.series = series
         stored = star.EVENT_SCHEMA | {"tahun_acara": "bigint"}
-        self.table = self._table(star.EVENTS, stored, bucket=hash_bucket("id", buckets))
+        self.table = self._table(star.EVENTS, stored, bucket=hash_bucket(F.col("id"), buckets))
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return self._dimension(star.event_days(batch, self.series))
@@ -55,7 +56,9 @@ class FactStream(StreamJob):
 
     source_schema = STORED_RESPONSES
 
-    def __init__(self, spark: SparkSession, root: str, series: Sequence[str] = EVENT_SERIES) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, series: Sequence[str] = EVENT_SERIES
+    ) -> None:
         super().__init__(spark, root)
         self.series = series
         self.table = self._table(
