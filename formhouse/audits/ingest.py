@@ -7,6 +7,7 @@ from formhouse.operators import responses
 from formhouse.operators.discovery import eligible_sheets, is_eligible
 from formhouse.operators.groups import with_group_totals
 from formhouse.rules import Rules
+from formhouse.runtime import materialize
 
 
 def distinct_events(rows: DataFrame) -> DataFrame:
@@ -52,6 +53,47 @@ def ingest_reconciliation(files: DataFrame, rows: DataFrame, rules: Rules) -> Da
     )
 
 
+def cross_sheet_repeats(enriched: DataFrame) -> DataFrame:
+    """How many ``rows`` of a sheet are dropped because a later sheet, ``kept_in``, has them too.
+
+    This explains a sheet that keeps few rows, and finds copies of a form that can be retired.
+    """
+    masked = responses.with_repeat_key(responses.mask_personal_data(enriched))
+    holders = materialize(masked.groupBy(responses.REPEAT_KEY, "event", "sheet_id").count())
+    return (
+        with_group_totals(holders, [responses.REPEAT_KEY], kept_in=F.max("sheet_id"))
+        .where("sheet_id != kept_in")
+        .groupBy("event", "sheet_id", "kept_in")
+        .agg(F.sum("count").alias("rows"))
+    )
+
+
+def ambiguous_response_dates(rows: DataFrame) -> DataFrame:
+    """Per sheet, the dates that read both ways, against those that show how the form writes.
+
+    Such dates are always read month first. The ``verdict`` is ``misread`` where the sheet mostly
+    writes the day first, ``mixed`` where it sometimes does, ``unconfirmed`` where no date tells,
+    and otherwise ``safe``.
+    """
+    day, month_first = F.day("date"), F.col("layout") == "month_first"
+    sheets = (
+        responses.parse_response_times(rows)
+        .groupBy("sheet_id")
+        .agg(
+            F.count_if(month_first & (day <= 12) & (day != F.month("date"))).alias("ambiguous"),
+            F.count_if(month_first & (day > 12)).alias("month_first"),
+            F.count_if(F.col("layout") == "day_first").alias("day_first"),
+        )
+    )
+    verdict = (
+        F.when(F.col("day_first") > F.col("month_first"), "misread")
+        .when(F.col("day_first") > 0, "mixed")
+        .when(F.col("month_first") == 0, "unconfirmed")
+        .otherwise("safe")
+    )
+    return sheets.where("ambiguous > 0").withColumn("verdict", verdict)
+
+
 def stale_event_tables(files: DataFrame, cleansed: DataFrame) -> DataFrame:
     """Per event table, whether it is current, stale, missing, or an orphan without a sheet."""
     sheets = responses.tag_event_slug(eligible_sheets(files).withColumnRenamed("name", "title"))

@@ -38,7 +38,7 @@ def diff_event_loads(lines: DataFrame) -> DataFrame:
     )
     by_origin = compared.groupBy("event", "load_timestamp", "last_held").agg(
         *[
-            F.sum(F.when(F.col("kind") == kind, F.col(measure)).otherwise(0)).alias(f"{measure}_{kind}s")
+            F.expr(f"sum(if(kind = '{kind}', {measure}, 0)) AS {measure}_{kind}s")
             for measure in ("held", "carried")
             for kind in ("record", "day")
         ]

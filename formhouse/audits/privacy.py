@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.functions.text import fold_answer, is_written
-from formhouse.operators.groups import dedupe_keep_last
+from formhouse.operators.groups import dedupe_keep_last, total
 from formhouse.operators.responses import NOT_COMPARED, mask_personal_data
-from formhouse.schema import COMMENT, POSITION
+from formhouse.schema import COMMENT, MIN_CROWD, POSITION
 
 _EMAIL = r"\p{Alnum}@(?:\p{Alnum}|-)++\.\p{Alpha}"
 _PHONE = r"\d(?:[ -]?\d){8}"
+_QUASI_IDENTIFIERS = ("instansi", "program_studi", "pekerjaan", "tahun_angkatan_peserta")
 
 
 def personal_data_leaks(cleansed: DataFrame) -> DataFrame:
@@ -41,3 +42,24 @@ def mask_collisions(enriched: DataFrame) -> DataFrame:
         people, (*NOT_COMPARED, "rows"), POSITION, copies=F.sum("rows"), identities=F.count("*")
     )
     return groups.where("identities > 1").select(*POSITION, "event", "date", "copies", "identities")
+
+
+def reidentification_risk(cleansed: DataFrame, crowd: int = MIN_CROWD) -> DataFrame:
+    """Per event, the responses that their unmasked labels alone single out.
+
+    An organiser who knows the attendees can name the only 2021 pharmacy student among them.
+    ``unique_rows`` share their labels with no other row, ``exposed_rows`` with too few to make a
+    ``crowd``.
+    """
+    alike = F.col("count")
+    return (
+        cleansed.groupBy("event", *_QUASI_IDENTIFIERS)
+        .count()
+        .groupBy("event")
+        .agg(
+            F.sum(alike).alias("responses"),
+            F.count_if(alike == 1).alias("unique_rows"),
+            total(F.when(alike < crowd, alike)).alias("exposed_rows"),
+        )
+        .withColumn("exposed_share", F.expr("exposed_rows / responses"))
+    )

@@ -14,7 +14,7 @@ _CLOCK = r"((?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d)"
 _ISO_DAY = rf"{_YEAR}-(\d\d)-(\d\d)"
 _ISO_CLOCK = r"((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)"
 
-# The layouts that forms use, in order of preference: the pattern of the whole text, and its
+# The layouts that forms use, in the order tried: the pattern of the whole text, and its
 # groups rearranged as year-month-day and clock.
 TIME_LAYOUTS = {
     "month_first": (f"{_MONTH}/{_DAY}/{_YEAR} {_CLOCK}", "$3-$1-$2 $4"),

@@ -67,9 +67,8 @@ def _solve_by_joins(pairs: DataFrame, penalty: float) -> DataFrame:
             .groupBy("unknown")
             .agg(F.expr("sum(rated * direction) AS pull"))
         )
-        state = materialize(
-            state.join(pulls, "unknown").selectExpr(*state.columns, "weight * direction + pull AS image")
-        )
+        pulled = state.join(pulls, "unknown")
+        state = materialize(pulled.selectExpr(*state.columns, "weight * direction + pull AS image"))
         # These four sums give both this step's length and the error that it leaves.
         error, curvature, overlap, spread = state.selectExpr(
             "sum(residual * residual / weight)",

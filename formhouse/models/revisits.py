@@ -49,7 +49,11 @@ def revisit_prediction(cleansed: DataFrame, cutoff: date, penalty: float = 1e-4)
         " AS (label, weight)",
     )
     learner = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=penalty, tol=1e-4, predictionCol="probability"
+        family="binomial",
+        weightCol="weight",
+        predictionCol="probability",
+        regParam=penalty,
+        tol=1e-4,
     )
     with cached(outcomes.where("weight > 0")) as training:
         model = learner.fit(training)

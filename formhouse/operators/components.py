@@ -20,13 +20,13 @@ SMALL_REMAINDER = 200_000
 
 
 def connected_components(links: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
-    """Give each ``node`` of a two-column frame of links a ``component``, which is one of its nodes."""
+    """Give each ``node`` in two columns of links the node that names its ``component``."""
     links = materialize(links.toDF("left", "right"))
     passes = []
     while True:
         leaders = materialize(_choose_leaders(links, seed=len(passes)))
         passes.append(leaders)
-        links = materialize(_contract(links, leaders))
+        links = materialize(_link_leaders(links, leaders))
         if links.count() <= small_remainder:
             break
 
@@ -47,7 +47,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _link_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         links.join(leaders.toDF("left", "a"), "left")
         .join(leaders.toDF("right", "b"), "right")

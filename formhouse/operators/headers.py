@@ -55,7 +55,8 @@ def collapse_rating_columns(rows: DataFrame, marker: str, target: str) -> DataFr
     cells = F.col("cells")
     talks = _talk_answers(cells, marker)
     others = F.filter(_without_talks(cells, marker), lambda item: item["header"] != target)
-    collapsed = F.array_append(others, cell(F.lit(target), mean_rating(talks).cast("bigint").cast("string")))
+    mean = mean_rating(talks).cast("bigint").cast("string")
+    collapsed = F.array_append(others, cell(F.lit(target), mean))
     return rows.withColumn("cells", F.when(F.size(talks) > 0, collapsed).otherwise(cells))
 
 

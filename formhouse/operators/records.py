@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formhouse.functions import json_text, times
 from formhouse.functions.cells import cell, last_of_each, last_value
 from formhouse.functions.names import column_name, event_from_title, table_slug
+from formhouse.operators.groups import keep_latest_load
 from formhouse.operators.headers import drop_blank_headers, keep_last_cells
 from formhouse.operators.responses import accepted_rows
 from formhouse.schema import DATE_HEADER, LOAD_RECORDS, POSITION, TIME_HEADER
@@ -61,6 +62,22 @@ def to_json_records(rows: DataFrame) -> DataFrame:
     )
 
 
+def to_sheet_rows(checked: DataFrame) -> DataFrame:
+    """Each table's latest load among the :func:`check_lines`, as sheet rows to be cleansed.
+
+    An event's lines count as one sheet, in the order of their ids.
+    """
+    answers = F.filter("members", lambda member: member["key"] != DATE_HEADER)
+    cells = F.transform(answers, lambda member: cell(member["key"], member["value"]))
+    return keep_latest_load(checked.where(F.col("reject_reason").isNull())).select(
+        F.col("event").alias("sheet_id"),
+        F.col("event").alias("title"),
+        F.col("line_id").alias("row_no"),
+        cells.alias("cells"),
+        "load_timestamp",
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Count retried lines once and add ``members``, null where the record is malformed."""
     # Behind a generator, filters on the members cannot be pushed down to parse a second time.
@@ -95,7 +112,6 @@ def check_lines(lines: DataFrame) -> DataFrame:
                 "fields": _fields(members),
             }
         )
-        .drop("members")
     )
 
 

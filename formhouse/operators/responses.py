@@ -19,6 +19,7 @@ from formhouse.schema import POSITION, TIME_HEADER
 
 # Repeats may differ in these and in their position. The day and the event must agree.
 NOT_COMPARED = ("timestamp", "title")
+REPEAT_KEY = "repeat_key"
 
 
 def parse_response_times(rows: DataFrame) -> DataFrame:
@@ -104,6 +105,18 @@ def dedupe_responses(rows: DataFrame, rules: Rules) -> DataFrame:
     return groups.dedupe_keep_last(masked, NOT_COMPARED, POSITION, copies=F.count("*"))
 
 
+def with_repeat_key(masked: DataFrame) -> DataFrame:
+    """Add ``repeat_key``: a digest of all that :func:`dedupe_responses` compares."""
+    # Adding zero turns -0.0 into 0.0, which is equal to it but is written differently.
+    compared = [
+        f"{name} + 0 AS {name}" if kind == "double" else name
+        for name, kind in masked.dtypes
+        if name not in (*NOT_COMPARED, *POSITION)
+    ]
+    digest = F.sha2(F.to_json(F.expr(f"struct({', '.join(compared)})")), 256)
+    return masked.withColumn(REPEAT_KEY, F.unhex(digest))
+
+
 def floats_to_ints(frame: DataFrame, fill: int = 0) -> DataFrame:
     """Cut every floating-point column toward zero; null and NaN become ``fill``."""
     floats = [name for name, kind in frame.dtypes if kind in ("float", "double")]

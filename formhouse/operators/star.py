@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formhouse.functions.names import canonical_event, repair_na, surrogate_key
+from formhouse.functions.ratings import on_scale
+from formhouse.functions.times import response_date
 from formhouse.rules import EVENT_SERIES
 from formhouse.schema import ASPECTS, COMMENT, RATING_COLUMNS, REVISIT
 
@@ -107,6 +109,22 @@ def label_dimension(cleansed: DataFrame, dimension: LabelDimension) -> DataFrame
     return _with_id(members.agg(F.max("date").alias("last_modified_at")), dimension.name_column)
 
 
+def presence_spans(history: DataFrame, key: str, max_gap_days: int = 90) -> DataFrame:
+    """Condense a history into ranges of days. A longer absence than the gap ends a range."""
+    day = F.col("insert_date")
+    in_order = Window.partitionBy("id", key).orderBy(day)
+    return (
+        history.withColumn("returns", F.datediff(day, F.lag(day).over(in_order)) > max_gap_days)
+        .withColumn("span", F.count_if("returns").over(in_order) + 1)
+        .groupBy("id", key, "span")
+        .agg(
+            F.min(day).alias("valid_from"),
+            F.max(day).alias("valid_to"),
+            F.count("*").alias("days_seen"),
+        )
+    )
+
+
 def event_days(cleansed: DataFrame, series: Sequence[str] = EVENT_SERIES) -> DataFrame:
     """The distinct ``event_name``, ``insert_date`` and ``tahun_acara`` of the responses."""
     # Reducing first derives a name once per day rather than once per response.
@@ -178,6 +196,13 @@ def fact_rates_by_responses(cleansed: DataFrame, series: Sequence[str] = EVENT_S
     return average_ratings(project_fact_columns(cleansed, series), list(FACT_KEYS), RATES)
 
 
+def fact_rates_by_day(fact: DataFrame) -> DataFrame:
+    """True mean ratings per event and ``day``, over the ratings that lie on the scale."""
+    day = response_date(F.col("timestamp"))
+    rated = fact.withColumns({"day": day} | {rate: on_scale(rate) for rate in RATES})
+    return average_ratings(rated, ["event_id", "day"], RATES)
+
+
 def with_averages(facts: DataFrame) -> DataFrame:
     """Complete facts that are already distinct: each rating is its own mean."""
     means = {mean: F.col(rate).cast("double") for rate, mean in zip(RATES, AVERAGES)}

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +55,9 @@ def filled_columns(names: Sequence[str]) -> Column:
 
 def drop_empty(frame: DataFrame) -> DataFrame:
     """Drop the columns that hold no value, then the rows that hold none."""
-    filled = frame.agg(filled_columns(frame.columns)).first()[0]
-    return frame.dropna(how="all").select(*map(_quoted, filled))
+    filled = [_quoted(name) for name in frame.agg(filled_columns(frame.columns)).first()[0]]
+    has_value = reduce(or_, map(F.isnotnull, filled), F.lit(False))
+    return frame.where(has_value).select(*filled)
 
 
 def describe_event_tables(responses: DataFrame) -> DataFrame:

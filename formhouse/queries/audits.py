@@ -22,6 +22,16 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cross_sheet_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets that lose rows as repeats to another sheet of their event."""
+    return ingest.cross_sheet_repeats(common.enriched_rows(spark, data_dir))
+
+
+def ambiguous_response_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets whose dates may have been read with day and month swapped."""
+    return ingest.ambiguous_response_dates(open_inputs(spark, data_dir)["sheet_rows"])
+
+
 def stale_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event tables compared with the file listing: current, stale, missing or orphaned."""
     inputs = open_inputs(spark, data_dir)
@@ -52,6 +62,12 @@ def rating_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return headers.rating_validation(inputs["sheet_rows"], inputs.header_rules())
 
 
+def question_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each event's respondents answered each standard question that they were asked."""
+    inputs = open_inputs(spark, data_dir)
+    return headers.question_response_rates(inputs["sheet_rows"], inputs.header_rules())
+
+
 def label_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many responses and spellings each label rule rewrites."""
     inputs = open_inputs(spark, data_dir)
@@ -75,6 +91,11 @@ def mask_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.mask_collisions(common.enriched_rows(spark, data_dir))
 
 
+def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event, the masked responses that institution, programme and intake still single out."""
+    return privacy.reidentification_risk(common.stored_responses(spark, data_dir))
+
+
 def diff_event_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reload of an event added and removed."""
     return loads.diff_event_loads(open_inputs(spark, data_dir)["load_records"])

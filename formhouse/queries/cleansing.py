@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from formhouse.audits.labels import typed_labels
 from formhouse.operators import headers, responses
 from formhouse.operators.discovery import stamp_load_time
-from formhouse.operators.labels import clean_label
+from formhouse.operators.labels import clean_label, clean_profession
 from formhouse.plans.ingest import set_aside
 from formhouse.queries import common
+from formhouse.rules import Rules
 from formhouse.schema import CLEANSED_RESPONSES, POSITION
 from formhouse.sources.tables import Inputs, open_inputs
 
@@ -57,6 +58,13 @@ def clean_degree_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cleaned_spellings(spark, data_dir, "program_studi")
 
 
+def clean_professions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chosen profession with the name that it is reported under."""
+    professions = harmonize_headers(spark, data_dir).groupBy("pekerjaan").count()
+    cleaned = clean_profession(professions.withColumn("typed", F.col("pekerjaan")), Rules())
+    return cleaned.selectExpr("typed", "pekerjaan AS cleaned", "count AS responses")
+
+
 def cleanse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sheet rows as cleansed responses, with the rows that have no time set aside."""
     inputs = open_inputs(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formhouse.operators import star
+from formhouse.queries.cleansing import harmonize_headers
 from formhouse.queries.common import enriched_rows, stored_and_cabinet, stored_responses
 from formhouse.reports import audience, comments, events, timing
 from formhouse.sources.tables import open_inputs
@@ -28,9 +29,15 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.rating_distribution(stored_responses(spark, data_dir))
 
 
+def rating_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How consistently each event's respondents answered its rating questions."""
+    return events.rating_reliability(stored_responses(spark, data_dir))
+
+
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response volume and satisfaction by month, with a three-month moving mean."""
-    return events.monthly_rating_trend(star.fact_rates_by_responses(stored_responses(spark, data_dir)))
+    facts = star.named_answers(stored_responses(spark, data_dir)).distinct()
+    return events.monthly_rating_trend(facts)
 
 
 def speaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +90,11 @@ def comment_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return comments.comment_review_sample(stored_responses(spark, data_dir))
 
 
+def extra_answer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five commonest answers to each question outside the standard form."""
+    return comments.extra_answer_summary(harmonize_headers(spark, data_dir))
+
+
 def _facts_and_events(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     stored, cabinet = stored_and_cabinet(spark, data_dir)
     return star.named_facts(stored), star.dim_events(star.dim_events_history(stored, cabinet))

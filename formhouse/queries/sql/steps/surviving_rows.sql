@@ -8,7 +8,8 @@ WITH masked AS (
 )
 SELECT * EXCLUDE (person),
        count(*) OVER repeats AS copies,
-       count(DISTINCT person) OVER repeats AS identities
+       count(DISTINCT person) OVER repeats AS identities,
+       list(sheet_id) OVER repeats AS holders
 FROM masked
 WINDOW repeats AS (
     PARTITION BY load_timestamp, event, date, email_domain, tahun_angkatan_peserta,

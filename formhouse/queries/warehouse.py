@@ -15,6 +15,8 @@ from formhouse.runtime import materialize, run_together
 from formhouse.sources.tables import open_inputs
 
 SAMPLE_TABLE = "temporary_table"
+SPANS_TABLE = "dim_instances_spans"
+DAILY_TABLE = "fact_rates_by_day"
 
 
 def dim_events_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +61,26 @@ def dim_professions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _label_dimension(spark, data_dir, star.PROFESSIONS)
 
 
+def dim_instances_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time in which each institution kept sending respondents."""
+    history = star.dimension_history(common.stored_responses(spark, data_dir), star.INSTANCES)
+    return _published(SPANS_TABLE, star.presence_spans(history, star.INSTANCES.name_column))
+
+
 def fact_rates_by_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of every distinct response, keyed to the dimensions, latest first."""
     stored = common.stored_responses(spark, data_dir)
     return _published(star.FACT, star.fact_rates_by_responses(stored))
 
 
+def fact_rates_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's true mean ratings per day, stored by month for dashboards."""
+    warehouse = common.scratch_warehouse(spark)
+    fact = star.fact_rates_by_responses(common.stored_responses(spark, data_dir))
+    warehouse.replace_monthly_table(star.fact_rates_by_day(fact), DAILY_TABLE, on="day")
+    return star.with_hex_keys(warehouse.scan_table(DAILY_TABLE))
+
+
 def view_fact_rates_by_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each respondent rated, by event, cabinet, institution, programme and profession."""
     warehouse = common.scratch_warehouse(spark)
@@ -133,7 +149,9 @@ def _label_history(spark: SparkSession, data_dir: str, dimension: star.LabelDime
     return _published(star.history_of(dimension.table), star.dimension_history(stored, dimension))
 
 
-def _label_dimension(spark: SparkSession, data_dir: str, dimension: star.LabelDimension) -> DataFrame:
+def _label_dimension(
+    spark: SparkSession, data_dir: str, dimension: star.LabelDimension
+) -> DataFrame:
     stored = common.stored_responses(spark, data_dir)
     return _published(dimension.table, star.label_dimension(stored, dimension))
 

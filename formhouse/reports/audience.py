@@ -87,7 +87,7 @@ def returning_respondents(enriched: DataFrame) -> DataFrame:
 
 
 def approx_distinct_respondents(enriched: DataFrame) -> DataFrame:
-    """Estimate the different respondents per month, and merge the sketches into years and a total."""
+    """Estimate the distinct respondents per month; merged sketches give the years and the total."""
     months = (
         _respondents(enriched)
         .groupBy(month_bucket(F.col("date")).alias("month"))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.functions.ratings import SATISFIED_FROM, UNHAPPY_UP_TO, on_scale
-from formhouse.functions.text import distinct_words, is_written
+from formhouse.functions.text import distinct_words, fold_answer, is_written
 from formhouse.operators.groups import top_per_group
-from formhouse.schema import COMMENT, OVERALL
+from formhouse.schema import COMMENT, MIN_CROWD, OVERALL
 
 
 def comment_keywords(cleansed: DataFrame, count: int = 10, min_length: int = 4) -> DataFrame:
@@ -28,7 +28,9 @@ def comment_review_sample(cleansed: DataFrame, count: int = 3, seed: int = 0) ->
     """
     rating = on_scale(OVERALL)
     band = (
-        F.when(rating <= UNHAPPY_UP_TO, "low").when(rating >= SATISFIED_FROM, "high").otherwise("middle")
+        F.when(rating <= UNHAPPY_UP_TO, "low")
+        .when(rating >= SATISFIED_FROM, "high")
+        .otherwise("middle")
     )
     candidates = (
         cleansed.where(is_written(F.col(COMMENT)) & rating.isNotNull())
@@ -40,3 +42,23 @@ def comment_review_sample(cleansed: DataFrame, count: int = 3, seed: int = 0) ->
     lottery = [F.xxhash64(F.lit(seed), *stratum, "comment"), "comment"]
     drawn = top_per_group(candidates, stratum, lottery, count).join(sizes, stratum)
     return drawn.selectExpr(*stratum, "position AS pick", "candidates", "comment")
+
+
+def extra_answer_summary(harmonized: DataFrame, count: int = 5) -> DataFrame:
+    """The commonest answers to each question that has no column, and so no warehouse report.
+
+    Extras are not masked, so an answer is shown only if a crowd of responses gave it.
+    """
+    answers = (
+        harmonized.select(F.inline_outer("extras"))
+        .groupBy(F.col("header").alias("question"), fold_answer(F.col("value")).alias("answer"))
+        .agg(F.count("*").alias("responses"))
+        .where(F.col("answer") != "")
+    )
+    totals = answers.groupBy("question").agg(F.sum("responses").alias("answered"))
+    commonest = top_per_group(answers, ["question"], [F.desc("responses"), "answer"], count)
+    return (
+        commonest.where(F.col("responses") >= MIN_CROWD)
+        .join(totals, "question")
+        .selectExpr("question", "position", "answer", "responses", "responses / answered AS share")
+    )

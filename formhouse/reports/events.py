@@ -45,7 +45,7 @@ def cabinet_rollup(facts: DataFrame, events: DataFrame) -> DataFrame:
         F.sum(rating).alias("rating_sum"),
         F.count_if(rating >= SATISFIED_FROM).alias("satisfied"),
     )
-    quarters = events.select("event_name", "cabinet", F.trunc("held_at", "quarter").alias("quarter"))
+    quarters = events.withColumn("quarter", F.trunc("held_at", "quarter"))
     level = (
         F.when(F.grouping("cabinet") == 1, "total")
         .when(F.grouping("quarter") == 1, "cabinet")
@@ -100,6 +100,31 @@ def rating_distribution(cleansed: DataFrame) -> DataFrame:
     )
 
 
+def rating_reliability(cleansed: DataFrame) -> DataFrame:
+    """Whether an event's rating questions measure one thing, and whether people read them.
+
+    Each event is judged on its commonest set of two or more answered ``questions``: by Cronbach's
+    ``alpha``, and by the share of respondents who gave every question the same rating.
+    """
+    ratings = cleansed.select("event", *[on_scale(c).alias(a) for a, c in RATING_COLUMNS.items()])
+    asked = F.concat_ws(",", *[F.when(F.isnotnull(aspect), aspect) for aspect in ASPECTS])
+    score = sum(F.coalesce(aspect, F.lit(0)) for aspect in ASPECTS)
+    spread = sum(F.coalesce(F.var_pop(aspect), F.lit(0)) for aspect in ASPECTS)
+    sets = ratings.groupBy("event", asked.alias("asked")).agg(
+        F.count("*").alias("responses"),
+        (1 - F.try_divide(spread, F.var_pop(score))).alias("shared_spread"),
+        F.avg((F.least(*ASPECTS) == F.greatest(*ASPECTS)).cast("int")).alias("uniform_share"),
+    )
+    several = sets.withColumn("questions", F.split("asked", ",")).where("size(questions) > 1")
+    return top_per_group(several, ["event"], [F.desc("responses"), "asked"], 1).selectExpr(
+        "event",
+        "questions",
+        "responses",
+        "size(questions) / (size(questions) - 1) * shared_spread AS alpha",
+        "uniform_share",
+    )
+
+
 def monthly_rating_trend(fact: DataFrame, span: int = 3) -> DataFrame:
     """Volume and satisfaction for every month, quiet ones too, with a mean over ``span`` months."""
     rating = on_scale(_OVERALL)

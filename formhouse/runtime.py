@@ -32,10 +32,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     A written table also tells the optimizer its true size, so later joins broadcast it only
     when it is small.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for one block only, so that a long-lived job leaves no trail."""
+    folder = scratch_folder(frame.sparkSession, "stage")
+    filesystem, path = _locate(frame.sparkSession, folder)
+    try:
+        yield _written(frame, folder)
+    finally:
+        filesystem.delete(path, True)
+        filesystem.cancelDeleteOnExit(path)
 
 
 @contextmanager
@@ -104,6 +113,11 @@ def read_note(spark: SparkSession, location: str) -> str:
         return bytes(stream.readAllBytes()).decode().rpartition("\n")[0]
 
 
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

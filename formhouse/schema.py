@@ -57,6 +57,9 @@ REVISIT = "keikutsertaan_lanjutan"
 REVISIT_ANSWERS = ("ya", "mungkin", "tidak")
 WOULD_RETURN = "ya"
 
+# A value that fewer responses share may point at a person.
+MIN_CROWD = 5
+
 # The order in which the warehouse and its reports list the ratings.
 ASPECTS = ("speaker", "management", "overall_event", "duration", "topic", "mc", "moderator")
 

@@ -9,15 +9,16 @@ is bounded by the calendar, and a load carries over the other events of the days
 
 import math
 import uuid
+from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formhouse.functions.names import folder_name, hash_bucket
 from formhouse.operators.groups import rows_matching, rows_not_matching
 from formhouse.operators.wide import drop_empty
-from formhouse.runtime import cached
+from formhouse.runtime import staged
 from formhouse.schema import Schema
 from formhouse.sinks.partitioned import VACATED, PartitionedTable
 
@@ -63,14 +64,19 @@ class EventTables(PartitionedTable):
         if not self.exists():
             self.replace_partitions(rows, journal_as)
             return
-        with cached(self._keyed(rows)) as incoming:
+        folders = list(self._partitions)
+        with ExitStack() as stages:
+            incoming = stages.enter_context(staged(self._keyed(rows)))
             stored = self._scan_folders_of(incoming)
-            outdated = rows_matching(stored, incoming, [self._by]) if self._shared else stored
-            replacement = incoming
+            affected = stages.enter_context(staged(self._affected_partitions(stored, incoming)))
+            markers = affected.where("events = 0").select(*folders, F.lit(True).alias(VACATED))
+            replacement = incoming.unionByName(markers, allowMissingColumns=True)
             if self._shared:
-                replacement = incoming.unionByName(self._neighbours(stored, incoming, outdated))
+                rewritten = stored.join(affected.where("events > 0"), folders, "left_semi")
+                neighbours = rows_not_matching(rewritten, incoming, [self._by])
+                replacement = replacement.unionByName(neighbours)
                 journal_as = journal_as or uuid.uuid4().hex
-            self._commit(self._vacating(outdated, replacement), journal_as)
+            self._commit(replacement, journal_as)
 
     def read_events_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the events in ``rows``, without listing any other folder's days."""
@@ -86,15 +92,21 @@ class EventTables(PartitionedTable):
         """One event's rows, with only the columns that it fills."""
         return drop_empty(self.read_event(name))
 
-    def _neighbours(self, stored: DataFrame, incoming: DataFrame, outdated: DataFrame) -> DataFrame:
-        """The rows of other events in the partitions that gain or lose rows."""
-        changing = incoming.select(*self._partitions).union(outdated.select(*self._partitions))
-        rewritten = rows_matching(stored, changing, self._partitions)
-        return rows_not_matching(rewritten, incoming, [self._by]).drop(VACATED)
-
-    def _vacating(self, outdated: DataFrame, replacement: DataFrame) -> DataFrame:
-        """The replacement, with a marker for each outdated partition that it leaves empty."""
-        partitions = outdated.select(*self._partitions).distinct()
-        emptied = rows_not_matching(partitions, replacement, self._partitions)
-        markers = emptied.withColumn(VACATED, F.lit(True))
-        return replacement.unionByName(markers, allowMissingColumns=True)
+    def _affected_partitions(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """The partitions that gain or lose rows, and how many ``events`` each is left with."""
+        keys, is_new = [*self._partitions, self._by], F.col("is_new")
+        old = stored.select(*keys, F.lit(False).alias("is_new"))
+        new = incoming.select(*keys, F.lit(True).alias("is_new"))
+        # The calendar bounds an event's partitions, so this window is small for any event.
+        reloaded = F.bool_or(is_new).over(Window.partitionBy(self._by))
+        return (
+            old.union(new)
+            .distinct()
+            .withColumn("reloaded", reloaded)
+            .groupBy(*self._partitions)
+            .agg(
+                F.bool_or("reloaded").alias("affected"),
+                F.count_if(is_new | ~F.col("reloaded")).alias("events"),
+            )
+            .where("affected")
+        )

@@ -101,7 +101,7 @@ class PartitionedTable:
         if not self.exists():
             return self._scan()
         wanted = rows.select(self._partitions[self._top].alias(self._top))
-        names = wanted.distinct().select(F.col(self._top).cast("string")).take(MAX_NAMED_FOLDERS + 1)
+        names = wanted.selectExpr(f"string({self._top})").distinct().take(MAX_NAMED_FOLDERS + 1)
         if len(names) > MAX_NAMED_FOLDERS:
             return rows_matching(self._scan(), wanted, [self._top])
         return self._scan(f"{self._top}={{{','.join(row[0] for row in names)}}}")

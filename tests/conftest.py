@@ -61,6 +61,12 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture(params=[None, 2], ids=["own_folders", "shared_folders"])
+def event_groups(request):
+    """Each of the two layouts of event tables in turn."""
+    return request.param
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty warehouse."""

@@ -29,7 +29,7 @@ EVENTS = [
     "",
 ]
 TITLES = [f"Feedback {event} (Responses)" for event in EVENTS] + [
-    " Feedback Feedback Kelas (Jawaban)\t",
+    "\u00a0Feedback Feedback Kelas (Jawaban)\t",
     "FeedFeedback back feedback (Resp(Jawaban)onses)",
 ]
 TIMES = [
@@ -108,14 +108,14 @@ QUESTIONS = {
     "Keikutsertaan Lanjutan": REVISITS,
 }
 CSV_FILES = [
-    '﻿"Timestamp",Email,,Email\r\n1/2/2024 3:04:05,a@x.example,"x""y\r\nz",b@x.example\r\n',
+    '\ufeff"Timestamp",Email,,Email\r\n1/2/2024 3:04:05,a@x.example,"x""y\r\nz",b@x.example\r\n',
     'Timestamp,NPM\r1/2/2024 3:04:05\r\r\n\n"1/2/2024 3:04:06",a"b\\,surplus\n""\n,\n \n',
     "\n\nInstansi,Timestamp\nunvela,2024-01-02T03:04:05\nunvela,2024-01-02T03:04:06\n🎉,nanti",
-    "﻿﻿Timestamp\n1/2/2024 3:04:05 \n",
+    "\ufeff\ufeffTimestamp\n1/2/2024 3:04:05\u2028\n",
     f'Timestamp,Kritik dan Saran\n1/2/2024 3:04:05,"{"""a""b,""" * 9_000}"',
     'Timestamp,Email\n1/2/2024 3:04:05,"cut off',
     'Timestamp,Email\n1/2/2024 3:04:05,"text" after\n',
-    *["Timestamp,Email\n", "﻿", "\n", "", None],
+    *["Timestamp,Email\n", "\ufeff", "\n", "", None],
 ]
 JSON_VALUES = {
     "Timestamp": ['"2024-03-10T02:30:00"', '"2024-03-10T02:30:00"', '"2024-03-10 02:30:00"', "5"],
@@ -171,7 +171,8 @@ def _sheet(random: Random, sheet_id: str, title: str) -> list[dict]:
     answers += [[("Nama Lengkap", "Kira Tol"), ("Performa MC", n)] for n in ("4.0", "0", "-0")]
     rows = []
     for row_no in range(1, 21):
-        stamps = [("Timestamp", random.choice(TIMES)) for _ in range(random.choice([1] * 8 + [0, 2]))]
+        stamp_count = random.choice([1] * 8 + [0, 2])
+        stamps = [("Timestamp", random.choice(TIMES)) for _ in range(stamp_count)]
         cells = stamps + random.choice(answers) + [None] * random.randint(0, 1)
         rows.append(sheet_row(sheet_id, title, row_no, cells if random.random() < 0.97 else []))
     return rows

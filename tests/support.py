@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from formhouse import schema
 from formhouse.operators.discovery import SPREADSHEET_TYPE
+from formhouse.sinks.partitioned import VACATED, PartitionedTable
 from formhouse.sources.tables import TABLES
 
 
@@ -95,6 +96,22 @@ def response(event: str, timestamp: datetime, **answers) -> dict:
     return {"event": event, "tahun_acara": timestamp.year} | times | labels | answers
 
 
+class Interrupted(Exception):
+    """A failure that a test brings about."""
+
+
+def interrupt_next_write(monkeypatch, table: PartitionedTable) -> None:
+    """Fail the table's next write at the worst moment: old partitions gone, new ones not in."""
+    write = table._write
+
+    def lose_partitions(keyed: DataFrame) -> None:
+        monkeypatch.setattr(table, "_write", write)
+        write(keyed.withColumn(VACATED, F.lit(True)))
+        raise Interrupted
+
+    monkeypatch.setattr(table, "_write", lose_partitions)
+
+
 def _hashable(value):
     if isinstance(value, dict):
         return tuple(map(_hashable, value.values()))
