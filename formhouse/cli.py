@@ -1,4 +1,4 @@
-"""Run the jobs from a shell or a scheduler. Every command is safe to run again."""
+"""Run the batch jobs from a shell or a scheduler. Every job is safe to run again."""
 
 import argparse
 import inspect
@@ -14,6 +14,8 @@ from formhouse.plans.json_load import load_json_records
 from formhouse.plans.refresh import refresh
 from formhouse.plans.warehouse import build_warehouse, describe_warehouse
 from formhouse.queries.catalogue import QUERIES
+from formhouse.queries.warehouse import SAMPLE_TABLE
+from formhouse.rules import EVENT_SERIES, STUDENT_DOMAIN, Rules
 from formhouse.session import build_session
 from formhouse.sinks.catalog import Warehouse
 from formhouse.sinks.lake import Lake
@@ -21,35 +23,38 @@ from formhouse.sources.json_lines import read_json_lines
 from formhouse.sources.tables import Inputs, open_inputs
 
 
-def run_ingest(inputs: Inputs, lake: Lake, window: datetime) -> None:
+def run_ingest(inputs: Inputs, rules: Rules, lake: Lake, window: datetime) -> None:
     """Load the sheets that changed in one week into the raw and cleansed layers."""
-    _report(ingest(inputs["form_files"], inputs["sheet_rows"], window, inputs.rules(), lake))
+    _report(ingest(inputs["form_files"], inputs["sheet_rows"], window, rules, lake))
 
 
-def run_rebuild(inputs: Inputs, lake: Lake, warehouse: Warehouse) -> None:
+def run_rebuild(inputs: Inputs, rules: Rules, lake: Lake, warehouse: Warehouse) -> None:
     """Rebuild the star schema from the cleansed layer."""
-    build_warehouse(lake.cleansed.read(), inputs["cabinet"], warehouse)
+    build_warehouse(lake.cleansed.read(), inputs["cabinet"], warehouse, rules.event_series)
     describe_warehouse(warehouse).orderBy("object_name").show(truncate=False)
 
 
-def run_refresh(inputs: Inputs, lake: Lake, warehouse: Warehouse, window: datetime) -> None:
+def run_refresh(
+    inputs: Inputs, rules: Rules, lake: Lake, warehouse: Warehouse, window: datetime
+) -> None:
     """Load one week, then rebuild the star schema."""
     tables = inputs["form_files"], inputs["sheet_rows"], inputs["cabinet"]
-    _report(refresh(*tables, window, inputs.rules(), lake, warehouse))
+    _report(refresh(*tables, window, rules, lake, warehouse))
 
 
 def run_backfill(
-    inputs: Inputs, lake: Lake, first: datetime, last: datetime, windows_per_commit: int | None
+    inputs: Inputs, rules: Rules, lake: Lake, windows: Windows, windows_per_commit: int | None
 ) -> None:
     """Load a range of weeks, resuming where an earlier attempt stopped."""
-    tables = inputs["form_files"], inputs["sheet_rows"]
-    backfill(*tables, Windows(first, last), inputs.rules(), lake, windows_per_commit)
+    backfill(inputs["form_files"], inputs["sheet_rows"], windows, rules, lake, windows_per_commit)
 
 
-def run_load_csv(inputs: Inputs, lake: Lake, folder: str, load_time: datetime) -> None:
+def run_load_csv(
+    inputs: Inputs, rules: Rules, lake: Lake, folder: str, load_time: datetime
+) -> None:
     """Load a folder of CSV exports, each named after the id of a listed response sheet."""
     titles = eligible_sheets(inputs["form_files"]).selectExpr("id AS sheet_id", "name AS title")
-    ingest_csv_folder(folder, titles, load_time, inputs.rules(), lake)
+    ingest_csv_folder(folder, titles, load_time, rules, lake)
 
 
 def run_load_json(lake: Lake, folder: str) -> None:
@@ -57,6 +62,12 @@ def run_load_json(lake: Lake, folder: str) -> None:
     load_json_records(read_json_lines(lake.spark, folder), lake)
 
 
+def run_check(inputs: Inputs, warehouse: Warehouse) -> None:
+    """Copy ten rows over a scratch table, to see that the warehouse can be written and read."""
+    warehouse.copy_sample(inputs["cabinet"], SAMPLE_TABLE)
+    warehouse.scan_table(SAMPLE_TABLE).show()
+
+
 def run_query(inputs: Inputs, name: str, output: str | None) -> None:
     """Run a ready-made query, audit, report or model over the input tables."""
     result = QUERIES[name](inputs.spark, inputs.folder)
@@ -66,6 +77,12 @@ def run_query(inputs: Inputs, name: str, output: str | None) -> None:
         result.show()
 
 
+def run_list() -> None:
+    """List the ready-made queries and what each returns."""
+    for name, query in QUERIES.items():
+        print(f"{name:30} {query.__doc__.splitlines()[0]}")
+
+
 COMMANDS = {
     "ingest": run_ingest,
     "rebuild": run_rebuild,
@@ -73,7 +90,9 @@ COMMANDS = {
     "backfill": run_backfill,
     "load-csv": run_load_csv,
     "load-json": run_load_json,
+    "check": run_check,
     "query": run_query,
+    "list": run_list,
 }
 
 _TIME = {"type": datetime.fromisoformat, "required": True, "metavar": "YYYY-MM-DDTHH:MM"}
@@ -81,6 +100,10 @@ _TIME = {"type": datetime.fromisoformat, "required": True, "metavar": "YYYY-MM-D
 # The options behind each parameter that a command can have.
 _OPTIONS = {
     "inputs": {"--inputs": {"required": True, "help": "folder of the input tables"}},
+    "rules": {
+        "--student-domain": {"default": STUDENT_DOMAIN, "help": "part of home students' emails"},
+        "--series": {"nargs": "*", "default": EVENT_SERIES, "help": "series that are one event"},
+    },
     "lake": {
         "--lake": {"required": True, "help": "folder of the raw and cleansed layers"},
         "--event-groups": {"type": int, "help": "let the events share this many folders"},
@@ -90,12 +113,14 @@ _OPTIONS = {
         "--database": {"default": "formhouse", "help": "the warehouse's name in the catalog"},
     },
     "window": {"--window": _TIME | {"help": "start of the week"}},
-    "first": {"--first": _TIME | {"help": "start of the first week"}},
-    "last": {"--last": _TIME | {"help": "start of the last week"}},
+    "windows": {
+        "--first": _TIME | {"help": "start of the first week"},
+        "--last": _TIME | {"help": "start of the last week"},
+    },
     "windows_per_commit": {"--windows-per-commit": {"type": int, "help": "weeks to load at once"}},
     "folder": {"--folder": {"required": True, "help": "folder of the files to load"}},
     "load_time": {"--load-time": _TIME | {"help": "time to stamp the rows with"}},
-    "name": {"name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "%(choices)s"}},
+    "name": {"name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see 'list'"}},
     "output": {"--output": {"help": "new folder for the result; without it, show the first rows"}},
 }
 
@@ -103,8 +128,10 @@ _OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the command."""
     options = _parser().parse_args(argv)
-    command, spark = COMMANDS[options.command], build_session()
-    command(*[_argument(spark, options, name) for name in inspect.signature(command).parameters])
+    command = COMMANDS[options.command]
+    parameters = inspect.signature(command).parameters
+    spark = build_session() if parameters else None
+    command(*[_argument(spark, options, name) for name in parameters])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -119,12 +146,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> object:
-    if name == "inputs":
-        return open_inputs(spark, options.inputs)
-    if name == "lake":
-        return Lake(spark, options.lake, options.event_groups)
-    if name == "warehouse":
-        return Warehouse(spark, options.database, options.warehouse)
+    match name:
+        case "inputs":
+            return open_inputs(spark, options.inputs)
+        case "rules":
+            return open_inputs(spark, options.inputs).rules(
+                student_domain=options.student_domain, event_series=tuple(options.series)
+            )
+        case "lake":
+            return Lake(spark, options.lake, options.event_groups)
+        case "warehouse":
+            return Warehouse(spark, options.database, options.warehouse)
+        case "windows":
+            return Windows(options.first, options.last)
     return getattr(options, name)
 
 

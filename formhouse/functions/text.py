@@ -15,10 +15,13 @@ from formhouse.schema import NA
 _NON_LETTER = r"[^\p{L} ]"
 _DELIMITER = r"""[\t\n\x0b\f\r\[\](){}/|\\<>!?@"^#$&~_,.:;*%+-]"""
 
+# Unicode's white space, to which Python would add four control characters.
+_WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c < " ")
+
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; ``trim`` knows only the plain space."""
-    return F.regexp_replace(text, r"(?U)^\s+|(?<!\s)\s+\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def title_case(text: Column) -> Column:
@@ -57,6 +60,7 @@ def distinct_words(text: Column, min_length: int = 1) -> Column:
 
 
 def _capitalize_after(text: Column, boundary: str) -> Column:
-    # initcap starts words only after spaces, so every boundary borrows one for the call.
-    spaced = F.regexp_replace(text, boundary, "$0 ")
-    return F.regexp_replace(F.initcap(spaced), f"({boundary}) ", "$1")
+    # initcap starts words only after spaces, so every boundary borrows "- " for the call. A
+    # hyphen is itself a boundary, so no other hyphen is then followed by a space.
+    spaced = F.regexp_replace(text, boundary, "$0- ")
+    return F.replace(F.initcap(spaced), F.lit("- "))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formhouse.functions.names import surrogate_key
 from formhouse.functions.people import usable_address, usable_student_number
 from formhouse.operators.components import connected_components
-from formhouse.operators.groups import join_per_key
+from formhouse.operators.joins import join_per_key
 from formhouse.runtime import materialize
 from formhouse.schema import POSITION
 

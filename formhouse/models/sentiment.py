@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from formhouse.functions.ratings import SATISFIED_FROM, UNHAPPY_UP_TO, on_scale
 from formhouse.functions.text import distinct_words, is_written
-from formhouse.operators.groups import join_per_key, total
+from formhouse.operators.groups import total
+from formhouse.runtime import cached, materialize
 from formhouse.schema import COMMENT, OVERALL
 
 # Every word starts with this many neutral sightings, so a rare word says little.
@@ -21,7 +22,8 @@ _PRIOR_SIGHTINGS = 4.0
 def comment_sentiment(cleansed: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the responses before ``cutoff`` and score each distinct comment from then on."""
     earlier = F.col("date") < cutoff
-    weights = word_weights(labelled_comments(cleansed.where(earlier)))
+    with cached(labelled_comments(cleansed.where(earlier))) as training:
+        weights = materialize(word_weights(training))
     return score_comments(labelled_comments(cleansed.where(~earlier)), weights)
 
 
@@ -56,6 +58,6 @@ def score_comments(comments: DataFrame, weights: DataFrame) -> DataFrame:
     words = keyed.select("digest", F.explode_outer(distinct_words(F.col("comment"))).alias("word"))
     # Words of one comment are far from independent, so their evidence grows with its root.
     evidence = F.sum("weight").cast("double") / F.sqrt(F.count("*"))
-    weighed = join_per_key(words, weights, ["word"])
+    weighed = words.join(weights, "word")
     scores = weighed.groupBy("digest").agg((1 / (1 + F.exp(-evidence))).alias("score"))
     return keyed.join(scores, "digest", "left").fillna(0.5, "score").drop("digest")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formhouse.functions.constants import wall_clock
+from formhouse.operators.joins import join_measured
 
 SPREADSHEET_TYPE = "application/vnd.google-apps.spreadsheet"
 
@@ -68,6 +69,20 @@ def eligible_sheets(files: DataFrame) -> DataFrame:
     return files.where(is_eligible())
 
 
+def with_listing(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Add what the file listing knows about each ``sheet_id``, and whether it is ``listed``."""
+    listing = files.select(
+        F.col("id").alias("sheet_id"),
+        F.lit(True).alias("listed"),
+        "name",
+        "mime_type",
+        owned_by_me().alias("owned_by_me"),
+        "created_time",
+        "modified_time",
+    )
+    return manifest.join(listing, "sheet_id", "left").fillna(False, "listed")
+
+
 def changed_in_window(files: DataFrame, start: datetime, days: int = 7) -> DataFrame:
     """Keep the files created or modified in one window."""
     return files.where(_changed(wall_clock(start), wall_clock(start + timedelta(days=days))))
@@ -103,7 +118,7 @@ def stamp_load_time(rows: DataFrame, window_end: datetime) -> DataFrame:
 def rows_to_load(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """All rows of the :func:`changed_sheets`, once per window, stamped with that window's end."""
     loads = sheets.select("sheet_id", F.col("window_end").alias("load_timestamp"))
-    return sheet_rows.join(loads, "sheet_id")
+    return join_measured(sheet_rows, loads, ["sheet_id"])
 
 
 def _changed(start: Column, end: Column) -> Column:

@@ -1,10 +1,12 @@
 """Per-group building blocks that stay parallel when one group holds most of the rows."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formhouse.operators.joins import join_per_key
+
 
 def dedupe_keep_last(
     frame: DataFrame, ignore: Sequence[str], order_by: Sequence[str], **measures: Column
@@ -24,29 +26,6 @@ def dedupe_keep_last(
     return groups.selectExpr(*columns, *measures)
 
 
-def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Collection[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a frame that was grouped by the same ``keys``, letting Spark split a hot key.
-
-    Spark splits a skewed join only if both sides come straight from a shuffle. A grouped frame
-    would need none, being partitioned by its keys already, so it is dealt out afresh.
-    """
-    return rows.join(per_key.hint("rebalance"), list(keys), how)
-
-
-def rows_matching(rows: DataFrame, other: DataFrame, keys: Collection[str]) -> DataFrame:
-    """The rows whose ``keys`` occur in ``other``."""
-    matching = join_per_key(rows, other.select(*keys).distinct(), keys, "left_semi")
-    return matching.select(*rows.columns)
-
-
-def rows_not_matching(rows: DataFrame, other: DataFrame, keys: Collection[str]) -> DataFrame:
-    """The rows whose ``keys`` do not occur in ``other``."""
-    remaining = join_per_key(rows, other.select(*keys).distinct(), keys, "left_anti")
-    return remaining.select(*rows.columns)
-
-
 def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group; the keys must not be null.
 

@@ -11,8 +11,9 @@ from formhouse.functions import people, times
 from formhouse.functions.cells import last_value
 from formhouse.functions.names import event_from_title, table_slug
 from formhouse.functions.text import title_case
-from formhouse.operators import groups
+from formhouse.operators.groups import dedupe_keep_last, drop_null_results
 from formhouse.operators.headers import drop_blank_headers, harmonize_headers, sanitize_column_names
+from formhouse.operators.joins import rows_matching, rows_not_matching
 from formhouse.operators.labels import clean_degree_program, clean_institution, clean_profession
 from formhouse.rules import Rules
 from formhouse.schema import POSITION, TIME_HEADER
@@ -51,7 +52,7 @@ def accepted_rows(rows: DataFrame) -> DataFrame:
     timestamp = F.col("timestamp")
     texts = rows.withColumn("timestamp", _time_text())
     parsed = texts.withColumn("timestamp", times.parse_timestamp(timestamp))
-    accepted = groups.drop_null_results(parsed, "timestamp")
+    accepted = drop_null_results(parsed, "timestamp")
     return accepted.withColumn("date", times.response_date(timestamp))
 
 
@@ -102,7 +103,7 @@ def dedupe_responses(rows: DataFrame, rules: Rules) -> DataFrame:
     Further columns of ``rows`` are compared too, so rows of different loads are never repeats.
     """
     masked = mask_personal_data(enrich_responses(rows, rules))
-    return groups.dedupe_keep_last(masked, NOT_COMPARED, POSITION, copies=F.count("*"))
+    return dedupe_keep_last(masked, NOT_COMPARED, POSITION, copies=F.count("*"))
 
 
 def with_repeat_key(masked: DataFrame) -> DataFrame:
@@ -146,8 +147,8 @@ def with_stored_slug(responses: DataFrame) -> DataFrame:
 def split_reloaded(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows that a load leaves alone, and those that it replaces."""
     return (
-        groups.rows_not_matching(stored, incoming, ["event_slug"]),
-        groups.rows_matching(stored, incoming, ["event_slug"]),
+        rows_not_matching(stored, incoming, ["event_slug"]),
+        rows_matching(stored, incoming, ["event_slug"]),
     )
 
 

@@ -1,7 +1,7 @@
 """Ordinary frames, with one column per question, that do not all have the same columns."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, NumericType
 
-from formhouse.functions.cells import cell
+from formhouse.functions.cells import cell, last_value
+
+MAX_TABLE_COLUMNS = 10_000
 
 _SHEET_COLUMNS = ("sheet_id", "title", "row_no")
 
@@ -31,6 +33,32 @@ def as_sheet_rows(frame: DataFrame) -> DataFrame:
     return numbered.select(*identity, F.array(*cells).alias("cells"))
 
 
+def spread_fields(frame: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Replace ``fields`` by one column per name, of the given types or else as text.
+
+    Meant for one event, whose forms bound the names. Of a row's fields with equal names the last
+    counts, and a name that the frame already uses gains an underscore.
+    """
+    if types is None:
+        names = frame.select(F.explode("fields.name").alias("name")).distinct()
+        types = column_listing(names.withColumn("type", F.lit("string")))
+    taken, columns = {*frame.columns, *types}, []
+    for name, kind in sorted(types.items()):
+        label = name
+        while name in frame.columns and label in taken:
+            label += "_"
+        columns.append(last_value(F.col("fields"), name, "name").cast(kind).alias(label))
+    return frame.select("*", *columns).drop("fields")
+
+
+def column_listing(names_and_types: DataFrame) -> dict[str, str]:
+    """Fetch a two-column frame that describes one table's columns."""
+    listed = names_and_types.take(MAX_TABLE_COLUMNS + 1)
+    if len(listed) > MAX_TABLE_COLUMNS:
+        raise ValueError(f"a table cannot have more than {MAX_TABLE_COLUMNS} columns")
+    return dict(listed)
+
+
 def union_sheets(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name. Absent columns are null; clashing types become text."""
     kinds = defaultdict(set)

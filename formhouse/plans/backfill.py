@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from formhouse.operators.discovery import Windows, changed_sheets, rows_to_load
 from formhouse.operators.groups import keep_latest_load
+from formhouse.operators.joins import join_measured
 from formhouse.operators.responses import parse_response_times, tag_event_slug
 from formhouse.plans.ingest import set_aside, write_layers
 from formhouse.rules import Rules
@@ -74,20 +75,21 @@ def _load_stretch(
 ) -> DataFrame:
     """Leave the layers as weekly loads of these windows would, and return one record for each."""
     sheets = changed_sheets(files, stretch)
+    every_load = rows_to_load(sheet_rows, sheets)
     sizes = (
-        parse_response_times(sheet_rows)
-        .groupBy(*_SHEET)
+        parse_response_times(every_load)
+        .groupBy(*_SHEET, "load_timestamp")
         .agg(F.count("*").alias("rows_read"), F.count("reject_reason").alias("rows_rejected"))
     )
-    loads = materialize(tag_event_slug(rows_to_load(sizes, sheets)))
+    loads = materialize(tag_event_slug(sizes))
     if not loads.isEmpty():
         # A load in which every row is rejected replaces nothing.
-        final = materialize(keep_latest_load(loads.where("rows_read > rows_rejected")))
-        rows = sheet_rows.join(final.select(*_SHEET, "load_timestamp"), _SHEET)
+        final = keep_latest_load(loads.where("rows_read > rows_rejected"))
+        rows = join_measured(sheet_rows, final.select(*_SHEET, "load_timestamp"), _SHEET)
         run_together(
             lake.spark,
             partial(write_layers, rows, rules, lake),
-            partial(set_aside, rows_to_load(sheet_rows, sheets), lake),
+            partial(set_aside, every_load, lake),
         )
     return _window_records(stretch, sheets, loads)
 

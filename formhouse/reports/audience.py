@@ -8,12 +8,12 @@ from formhouse.functions.ratings import on_scale
 from formhouse.functions.times import month_bucket
 from formhouse.operators.groups import (
     drop_null_results,
-    join_per_key,
     top_per_group,
     total,
     with_blank_row,
     with_group_totals,
 )
+from formhouse.operators.joins import join_per_key
 from formhouse.operators.star import LABEL_NAMES
 from formhouse.schema import NA, OVERALL
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from formhouse.functions.ratings import SATISFIED_FROM, on_scale
 from formhouse.functions.text import fold_answer
 from formhouse.functions.times import month_bucket
-from formhouse.operators.groups import join_per_key, top_per_group, total, with_blank_row
+from formhouse.operators.groups import top_per_group, total, with_blank_row
+from formhouse.operators.joins import join_per_key
 from formhouse.rules import TALK_MARKER
 from formhouse.schema import (
     ASPECTS,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formhouse.functions.names import folder_name, hash_bucket
-from formhouse.operators.groups import rows_matching, rows_not_matching
+from formhouse.operators.joins import rows_matching, rows_not_matching
 from formhouse.operators.wide import drop_empty
 from formhouse.runtime import staged
 from formhouse.schema import Schema

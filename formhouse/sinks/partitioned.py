@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhouse.operators.groups import rows_matching
+from formhouse.operators.joins import rows_matching
 from formhouse.runtime import empty_frame, path_exists
 from formhouse.schema import Schema, ddl
 from formhouse.sinks.journal import Journal
@@ -18,8 +18,8 @@ from formhouse.sinks.journal import Journal
 # row that is null but for this flag, and readers skip such rows.
 VACATED = "_vacated"
 
-# Up to this many top-level folders are opened by name. Beyond it the whole table is listed.
-MAX_NAMED_FOLDERS = 2_000
+# Up to this many folders are picked by name. Beyond it the whole table is scanned and joined.
+MAX_NAMED_FOLDERS = 20_000
 
 # On a mounted file system Hadoop would double the number of files by a checksum file beside
 # each. Parquet pages carry checksums of their own.
@@ -66,10 +66,7 @@ class PartitionedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of exactly the partitions that ``rows`` fall in."""
-        stored = self._scan_folders_of(rows)
-        if len(self._partitions) > 1:
-            stored = rows_matching(stored, self._keyed(rows), self._partitions)
-        return stored.select(*self.schema)
+        return self._scan_folders_of(rows, len(self._partitions)).select(*self.schema)
 
     def replace_partitions(self, rows: DataFrame, journal_as: str | None = None) -> None:
         """Replace exactly the partitions that ``rows`` fall in.
@@ -97,14 +94,19 @@ class PartitionedTable:
         reader = self.spark.read.schema(ddl(self._stored)).option("basePath", self.path)
         return reader.parquet(location).where(F.col(VACATED).isNull())
 
-    def _scan_folders_of(self, rows: DataFrame) -> DataFrame:
+    def _scan_folders_of(self, rows: DataFrame, depth: int = 1) -> DataFrame:
+        """Scan only the folders, down to this depth, that ``rows`` fall in."""
         if not self.exists():
             return self._scan()
-        wanted = rows.select(self._partitions[self._top].alias(self._top))
-        names = wanted.selectExpr(f"string({self._top})").distinct().take(MAX_NAMED_FOLDERS + 1)
-        if len(names) > MAX_NAMED_FOLDERS:
-            return rows_matching(self._scan(), wanted, [self._top])
-        return self._scan(f"{self._top}={{{','.join(row[0] for row in names)}}}")
+        levels = list(self._partitions)[:depth]
+        wanted = rows.select(*[self._partitions[level].alias(level) for level in levels])
+        folder = f"concat_ws('/', {', '.join(levels)})"
+        names = [row[0] for row in wanted.distinct().selectExpr(folder).take(MAX_NAMED_FOLDERS + 1)]
+        if not 0 < len(names) <= MAX_NAMED_FOLDERS:
+            return rows_matching(self._scan(), wanted, levels)
+        tops = ",".join({name.partition("/")[0] for name in names})
+        stored = self._scan(f"{self._top}={{{tops}}}")
+        return stored.where(f"{folder} IN ({', '.join(map(repr, names))})")
 
     def _commit(self, keyed: DataFrame, journal_as: str | None) -> None:
         if journal_as is None:

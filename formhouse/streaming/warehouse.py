@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formhouse.functions.names import hash_bucket
 from formhouse.functions.times import month_bucket
 from formhouse.operators import star
+from formhouse.operators.joins import fits_broadcast
 from formhouse.rules import EVENT_SERIES
 from formhouse.runtime import cached
 from formhouse.schema import STORED_RESPONSES
@@ -52,7 +53,11 @@ class EventDimensionStream(MergeJob):
 
 
 class FactStream(StreamJob):
-    """Adds each batch's new facts to the monthly fact table. Stored facts are never rewritten."""
+    """Adds each batch's new facts to the monthly fact table. Stored facts are never rewritten.
+
+    A batch is compared with the facts of its own months. If it is small, only those that share
+    a timestamp with it are shuffled for that.
+    """
 
     source_schema = STORED_RESPONSES
 
@@ -73,6 +78,9 @@ class FactStream(StreamJob):
             months = self.table.read_folders_of(stamp_batch(arrived, batch_id))
             # A replayed batch must not take its own first attempt for facts already stored.
             known = months.where(F.col(BATCH) != batch_id).select(*star.FACT_KEYS)
+            moments = arrived.select("timestamp")
+            if fits_broadcast(moments):
+                known = known.join(F.broadcast(moments), "timestamp", "left_semi")
             new = star.with_averages(arrived.subtract(known))
             self.table.replace_partitions(stamp_batch(new, batch_id))
 

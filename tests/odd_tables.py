@@ -216,5 +216,7 @@ def _stored_responses(random: Random) -> list[dict]:
                 "tahun_angkatan_peserta": [2021, 2024, 1999, 20, 0, None],
             }
             answers = {name: random.choice(values) for name, values in choices.items()}
+            if random.random() < 0.1:
+                answers |= {"date": min(days).date(), "tahun_acara": random.choice(starts).year}
             rows.append(response(event, random.choice(days) + offset, **answers))
     return rows + random.sample(rows, 40)

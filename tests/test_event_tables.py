@@ -72,6 +72,13 @@ def test_shared_folders_do_not_multiply_with_the_events(spark, tmp_path):
     assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
+def test_reading_some_partitions_opens_no_others(tables, tmp_path):
+    for file in tmp_path.glob("tables/*/date=2024-01-02/*.parquet"):
+        file.write_text("damaged on purpose, so that reading it fails the test")
+    wanted = rows_of(EVENTS, [1], 1)
+    assert held(tables.read_partitions_of(frame(tables.spark, wanted, COLUMNS))) == sorted(wanted)
+
+
 def test_a_table_refuses_a_second_layout(tables):
     with pytest.raises(ValueError, match="was not created with"):
         load(EventTables(tables.spark, tables.path, COLUMNS, groups=3), rows_of(["a"], [1], 2))

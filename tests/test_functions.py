@@ -28,7 +28,7 @@ EXAMPLES = {
     people.usable_student_number: {" 001234 ": "001234", "12345": None, "123456\n": None},
     ratings.parse_rating: {" 4.0 ": 4, "-1.5": -1.5, "4,5": None, "NaN": None, "1e1": None},
     text.title_case: {"let's UI/UX 2nd": "Let'S Ui/Ux 2Nd", "k3v  ÉCOLE": "K3V  École"},
-    text.word_case: {"Let'S Ui/Ux 3D": "Let's Ui/Ux 3d", "a\tb=c - d": "A\tB=c - D"},
+    text.word_case: {"Let'S Ui/Ux 3D": "Let's Ui/Ux 3d", "a\tb=c --  d- ": "A\tB=c --  D- "},
     text.normalize_text: {" S1 - Sains_Data!": "s1 sains data", "Édu": "du", "-": ""},
     text.distinct_words: {"Seru, SERU sekali2": ["seru", "sekali"], None: None},
     times.parse_timestamp: {

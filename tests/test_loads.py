@@ -14,6 +14,7 @@ from formhouse.plans.refresh import refresh
 from formhouse.plans.warehouse import build_warehouse, describe_warehouse
 from formhouse.rules import LabelRule, Rules
 from formhouse.sinks.lake import Lake
+from formhouse.sources.event_views import cleansed_table, raw_table
 from tests.odd_tables import MONDAY
 from tests.support import Interrupted, assert_same_rows, form_file, frame, records, sheet_row
 
@@ -88,7 +89,8 @@ def test_two_exports_all_the_way_to_the_view(spark, tmp_path, lake, warehouse):
     }
     assert {column: cleansed[column] for column in expected} == expected
     assert positions(lake.raw) == [("a", 1), ("a", 2), ("a", 4), ("b", 1)]
-    assert ("nama_tim", "Tim Satu") in lake.raw.read_event("pameran").first().fields
+    assert raw_table(lake, "pameran").first().nama_tim == "Tim Satu"
+    assert {row.no_hp for row in cleansed_table(lake, "webinar_data").collect()} == {"2", ""}
     assert positions(lake.rejected_rows) == [("a", 3)]
     assert lake.rejected_files.read().first().reject_reason == "unclosed_quote"
     assert {row.header for row in lake.name_collisions.read().collect()} == {"No HP", "No. HP"}

@@ -6,7 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from formhouse.operators import discovery, groups, headers, responses, star, wide
-from formhouse.schema import FORM_FILES, POSITION, RATING_HEADERS, STANDARD_HEADERS, column_of
+from formhouse.schema import (
+    FORM_FILES,
+    POSITION,
+    RATING_HEADERS,
+    RAW_LAYER,
+    STANDARD_HEADERS,
+    column_of,
+)
 from formhouse.sources.tables import open_inputs
 from tests.odd_tables import MONDAY, TICK
 from tests.support import assert_same_rows, form_file, frame, records
@@ -86,3 +93,10 @@ def test_any_frame_can_become_sheet_rows(spark):
     answers = spark.sql("SELECT 's', 'T', 1L, 4, 'x', 5")
     named = answers.toDF("sheet_id", "title", "row_no", "No. HP", "", "No. HP")
     assert wide.as_sheet_rows(named).first().cells == [("No. HP", "4"), ("", "x"), ("No. HP", "5")]
+
+
+def test_spread_fields_never_hide_a_column(spark):
+    fields = [{"name": name, "value": name.upper()} for name in ("date", "date_", "")]
+    rows = frame(spark, [("kept", fields)], {"date": "string", "fields": RAW_LAYER["fields"]})
+    spread = {"date": "kept", "": "", "date__": "DATE", "date_": "DATE_"}
+    assert records(wide.spread_fields(rows)) == [spread]
