@@ -94,8 +94,8 @@ def _solve_by_joins(pairs: DataFrame, penalty: float) -> DataFrame:
 
 def _solve_in_memory(pairs: DataFrame, penalty: float) -> DataFrame:
     table = pairs.toArrow()
-    ends = pa.chunked_array(table["event"].chunks + table["institution"].chunks, pa.string())
-    coded = ends.combine_chunks().dictionary_encode()
+    ends = [table[end].combine_chunks() for end in ("event", "institution")]
+    coded = pa.concat_arrays(ends).dictionary_encode()
     own = coded.indices.to_numpy()
     other = np.roll(own, table.num_rows)
     rated, excess = (np.tile(table[name].to_numpy(), 2) for name in ("rated", "excess"))

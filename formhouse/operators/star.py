@@ -227,7 +227,8 @@ def ordered(table: DataFrame, name: str) -> DataFrame:
     """Sort a warehouse table for reading: events and facts latest first, members by name."""
     orders = {EVENTS: F.desc("held_at"), FACT: F.desc("timestamp")}
     orders |= {dimension.table: F.asc(dimension.name_column) for dimension in LABEL_DIMENSIONS}
-    return table.orderBy(orders[name]) if name in orders else table
+    # Breaking ties makes the order repeatable, and lets Spark split a crowded day or moment.
+    return table.orderBy(orders[name], *table.columns) if name in orders else table
 
 
 def with_hex_keys(table: DataFrame) -> DataFrame:

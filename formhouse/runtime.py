@@ -4,12 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from formhouse.paths import locate, qualified
 from formhouse.schema import Schema
 
 T = TypeVar("T")
@@ -20,7 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach; it is removed when Spark exits."""
     folder = f"{_shared_root(spark)}/formhouse-{purpose}-{uuid.uuid4().hex}"
-    filesystem, path = _locate(spark, folder)
+    filesystem, path = locate(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
     return qualified(spark, folder)
@@ -39,7 +40,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for one block only, so that a long-lived job leaves no trail."""
     folder = scratch_folder(frame.sparkSession, "stage")
-    filesystem, path = _locate(frame.sparkSession, folder)
+    filesystem, path = locate(frame.sparkSession, folder)
     try:
         yield _written(frame, folder)
     finally:
@@ -47,6 +48,16 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         filesystem.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def kept_on_failure(frame: DataFrame, parent: str) -> Iterator[str]:
+    """Write a frame to a new sub-folder and yield its name. It stays only if the block fails."""
+    name = uuid.uuid4().hex
+    frame.write.parquet(f"{parent}/{name}")
+    yield name
+    filesystem, path = locate(frame.sparkSession, f"{parent}/{name}")
+    filesystem.delete(path, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions of one block. Lost partitions are recomputed."""
@@ -72,47 +83,6 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """The full address that Spark means by a path, with its file system's scheme."""
-    filesystem, path = _locate(spark, location)
-    return filesystem.makeQualified(path).toString()
-
-
-def path_exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path or glob matches anything, on any file system that Spark can read."""
-    filesystem, path = _locate(spark, pattern)
-    return bool(filesystem.globStatus(path))
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that does not exist yet."""
-    filesystem, path = _locate(spark, source)
-    if path_exists(spark, target) or not filesystem.rename(path, _locate(spark, target)[1]):
-        raise OSError(f"cannot move {source} to {target}")
-
-
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty marker file unless it exists."""
-    filesystem, path = _locate(spark, location)
-    filesystem.createNewFile(path)
-
-
-def write_note(spark: SparkSession, location: str, text: str) -> None:
-    """Put one short line into a file of its own."""
-    filesystem, path = _locate(spark, location)
-    with closing(filesystem.create(path, True)) as stream:
-        stream.write(f"{text}\n".encode())
-
-
-def read_note(spark: SparkSession, location: str) -> str:
-    """The line that :func:`write_note` wrote; empty if there is none or it was cut off."""
-    filesystem, path = _locate(spark, location)
-    if not filesystem.exists(path):
-        return ""
-    with closing(filesystem.open(path)) as stream:
-        return bytes(stream.readAllBytes()).decode().rpartition("\n")[0]
-
-
 def _written(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
@@ -127,8 +97,3 @@ def _shared_root(spark: SparkSession) -> str:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="formhouse-"))
     return context.getCheckpointDir()
-
-
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

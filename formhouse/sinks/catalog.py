@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from formhouse.functions.times import in_months, month_bucket
-from formhouse.runtime import path_exists, qualified, touch
+from formhouse.paths import path_exists, qualified, touch
 from formhouse.sinks.partitioned import NO_CHECKSUM_FILES
 
 MONTH = "month"

@@ -8,7 +8,6 @@ is bounded by the calendar, and a load carries over the other events of the days
 """
 
 import math
-import uuid
 from contextlib import ExitStack
 from functools import reduce
 
@@ -75,7 +74,7 @@ class EventTables(PartitionedTable):
                 rewritten = stored.join(affected.where("events > 0"), folders, "left_semi")
                 neighbours = rows_not_matching(rewritten, incoming, [self._by])
                 replacement = replacement.unionByName(neighbours)
-                journal_as = journal_as or uuid.uuid4().hex
+                journal_as = journal_as or "load"
             self._commit(replacement, journal_as)
 
     def read_events_of(self, rows: DataFrame) -> DataFrame:

@@ -5,36 +5,36 @@ from the table itself, a failure in between would lose them. They are therefore
 first, and whoever writes next can publish them again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formhouse.runtime import read_note, write_note
+from formhouse.paths import read_note, write_note
+from formhouse.runtime import kept_on_failure
 from formhouse.schema import Schema, ddl
 
+Publisher = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Journal:
-    """The latest entry under ``path``. Every entry needs a label that no earlier one had."""
+    """Under ``path``, one note names the last entry recorded and another the last published."""
 
     spark: SparkSession
     path: str
-
-    def label(self) -> str:
-        """The label of the last entry that was recorded in full; empty if there is none."""
-        return read_note(self.spark, f"{self.path}/recorded")
-
-    def record(self, rows: DataFrame, label: str) -> None:
-        """Replace the last entry, which must have been published."""
-        rows.write.parquet(f"{self.path}/rows", mode="overwrite")
-        write_note(self.spark, f"{self.path}/recorded", label)
-
-    def unpublished(self, schema: Schema) -> DataFrame | None:
-        """The rows of the last entry, unless they are known to be in the table."""
-        if self.label() in ("", read_note(self.spark, f"{self.path}/published")):
-            return None
-        return self.spark.read.schema(ddl(schema)).parquet(f"{self.path}/rows")
-
-    def mark_published(self) -> None:
-        """Note that the table holds the last entry."""
-        write_note(self.spark, f"{self.path}/published", self.label())
+    schema: Schema
+
+    def commit(self, rows: DataFrame, label: str, publish: Publisher) -> None:
+        """Record rows, then publish them. The previous entry must have been recovered."""
+        with kept_on_failure(rows, self.path) as entry:
+            write_note(self.spark, f"{self.path}/recorded", f"{entry} {label}")
+            self.recover(publish)
+
+    def recover(self, publish: Publisher) -> str:
+        """Publish the last entry unless that is known to be done, and return its label."""
+        entry, _, label = read_note(self.spark, f"{self.path}/recorded").partition(" ")
+        if entry and entry != read_note(self.spark, f"{self.path}/published"):
+            publish(self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{entry}"))
+            write_note(self.spark, f"{self.path}/published", entry)
+        return label

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formhouse import schema
 from formhouse.operators.records import LOADED_RECORDS
-from formhouse.runtime import path_exists, touch
+from formhouse.paths import path_exists, touch
 from formhouse.sinks.event_tables import EventTables
 from formhouse.sinks.partitioned import PartitionedTable
 

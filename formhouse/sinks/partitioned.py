@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formhouse.operators.joins import rows_matching
-from formhouse.runtime import empty_frame, path_exists
+from formhouse.paths import path_exists
+from formhouse.runtime import empty_frame
 from formhouse.schema import Schema, ddl
 from formhouse.sinks.journal import Journal
 
@@ -50,7 +51,7 @@ class PartitionedTable:
         self._partitions = {name: key.cast(self._stored[name]) for name, key in partitions.items()}
         self._top = next(iter(partitions))
         self._sort_by = sort_by
-        self._journal = Journal(spark, f"{path}.journal")
+        self._journal = Journal(spark, f"{path}.journal", self._stored)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -78,11 +79,7 @@ class PartitionedTable:
 
     def recover(self) -> str:
         """Complete the last journaled write if it was interrupted, and return its label."""
-        rows = self._journal.unpublished(self._stored)
-        if rows is not None:
-            self._write(rows)
-            self._journal.mark_published()
-        return self._journal.label()
+        return self._journal.recover(self._write)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema).withColumns(self._partitions)
@@ -112,8 +109,7 @@ class PartitionedTable:
         if journal_as is None:
             self._write(keyed)
         else:
-            self._journal.record(keyed, journal_as)
-            self.recover()
+            self._journal.commit(keyed, journal_as, self._write)
 
     def _write(self, keyed: DataFrame) -> None:
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
