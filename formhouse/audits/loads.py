@@ -1,6 +1,6 @@
 """What changed from one JSON load of an event to the next.
 
-Every window here runs over one row per load, so an event's size does not matter to it.
+No window here sees more than a row per load and column, so an event's size does not matter to it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from formhouse.operators.records import parse_lines
 from formhouse.schema import DATE_HEADER
 
+_LOAD = ["event", "load_timestamp"]
+
 
 def diff_event_loads(lines: DataFrame) -> DataFrame:
     """Per load, the records added and removed and the days that vanished since the load before.
@@ -16,39 +18,7 @@ def diff_event_loads(lines: DataFrame) -> DataFrame:
     Records and days are both counted as items. An item is carried over as often as two
     consecutive loads both hold it, and every difference follows from those counts.
     """
-    day = F.try_element_at(F.filter("members", lambda item: item["key"] == DATE_HEADER), F.lit(-1))
-    records = parse_lines(lines).where(F.col("members").isNotNull())
-    items = records.select(
-        "event",
-        "load_timestamp",
-        F.sha2("record", 256).alias("record"),
-        F.when(day["quoted"], day["value"]).alias("day"),
-    ).unpivot(["event", "load_timestamp"], ["record", "day"], "kind", "item")
-    is_record = F.col("kind") == "record"
-    held = items.dropna(subset="item").groupBy(*items.columns).agg(
-        F.when(is_record, F.count("*")).otherwise(1).alias("held")
-    )
-
-    item_history = Window.partitionBy("event", "kind", "item").orderBy("load_timestamp")
-    compared = held.withColumns(
-        {
-            "last_held": F.lag("load_timestamp").over(item_history),
-            "carried": F.least("held", F.lag("held").over(item_history)),
-        }
-    )
-    by_origin = compared.groupBy("event", "load_timestamp", "last_held").agg(
-        *[
-            F.expr(f"sum(if(kind = '{kind}', {measure}, 0)) AS {measure}_{kind}s")
-            for measure in ("held", "carried")
-            for kind in ("record", "day")
-        ]
-    )
-    loads = by_origin.groupBy("event", "load_timestamp").agg(
-        F.sum("held_records").alias("records"),
-        F.sum("held_days").alias("days"),
-        F.max(F.struct("last_held", "carried_records", "carried_days")).alias("nearest"),
-    )
-
+    loads = _load_totals(_held_items(lines))
     in_order = Window.partitionBy("event").orderBy("load_timestamp")
     previous_load = F.lag("load_timestamp").over(in_order)
 
@@ -92,3 +62,43 @@ def load_schema_drift(schemas: DataFrame) -> DataFrame:
         .agg(change.alias("change"), old.alias("old_type"), new.alias("new_type"))
         .where(F.col("change").isNotNull())
     )
+
+
+def _held_items(lines: DataFrame) -> DataFrame:
+    """How often each load holds each record and each day. Records are shuffled as digests."""
+    dates = F.filter("members", lambda member: member["key"] == DATE_HEADER)
+    day = F.try_element_at(dates, F.lit(-1))
+    copies = F.when(F.col("kind") == "record", F.count("*")).otherwise(1)
+    return (
+        parse_lines(lines)
+        .where(F.col("members").isNotNull())
+        .withColumns({"record": F.sha2("record", 256), "day": F.when(day["quoted"], day["value"])})
+        .drop("members")
+        .distinct()
+        .unpivot(_LOAD, ["record", "day"], "kind", "item")
+        .dropna(subset="item")
+        .groupBy(*_LOAD, "kind", "item")
+        .agg(copies.alias("held"))
+    )
+
+
+def _load_totals(held: DataFrame) -> DataFrame:
+    """Each load's records and days, and those it shares with the ``nearest`` earlier holder."""
+    item_history = Window.partitionBy("event", "kind", "item").orderBy("load_timestamp")
+    sums = [
+        F.expr(f"sum(if(kind = '{kind}', {measure}, 0)) AS {measure}_{kind}s")
+        for measure in ("held", "carried")
+        for kind in ("record", "day")
+    ]
+    return (
+        held.withColumn("last_held", F.lag("load_timestamp").over(item_history))
+        .withColumn("carried", F.least("held", F.lag("held").over(item_history)))
+        .groupBy(*_LOAD, "last_held")
+        .agg(*sums)
+        .groupBy(*_LOAD)
+        .agg(
+            F.sum("held_records").alias("records"),
+            F.sum("held_days").alias("days"),
+            F.max(F.struct("last_held", "carried_records", "carried_days")).alias("nearest"),
+        )
+    )

@@ -88,31 +88,27 @@ def harmonize_headers(rows: DataFrame, rules: Rules) -> DataFrame:
     and only the few cells without one meet the patterns.
     """
     slots, other_aliases = _header_slots(rules)
-    filed = rows.withColumn("cells", F.reverse("cells")).withColumn(
-        "_slots", F.transform("cells.header", lambda header: lookup(header, slots, "int"))
-    )
-    unknown = F.filter(
-        "cells",
-        lambda item, index: F.get("_slots", index).isNull()
-        & (item["header"] != "")
-        & ~matches_any(item["header"], rules.junk_patterns),
-    )
-    picked = filed.withColumns(
-        {
-            column_of(header): F.expr(f"get(cells, int(array_position(_slots, {slot})) - 1).value")
-            for slot, header in enumerate(STANDARD_HEADERS)
-        }
-        | {"extras": _renamed(F.reverse(unknown), other_aliases)}
-    )
+    extras, speaker = F.col("extras"), RATING_COLUMNS["speaker"]
+    talks = _talk_answers(extras, rules.talk_marker)
+
+    def is_unknown(item: Column, index: Column) -> Column:
+        header = item["header"]
+        is_junk = (header == "") | matches_any(header, rules.junk_patterns)
+        return F.get("_slots", index).isNull() & ~is_junk
+
+    def answer(slot: int) -> Column:
+        return F.expr(f"get(cells, int(array_position(_slots, {slot})) - 1).value")
 
-    extras, talks, speaker = F.col("extras"), F.col("_talks"), RATING_COLUMNS["speaker"]
-    typed = {column_of(h): _typed(h, F.col(column_of(h))) for h in STANDARD_HEADERS}
+    typed = {column_of(h): _typed(h, answer(slot)) for slot, h in enumerate(STANDARD_HEADERS)}
     typed[speaker] = F.when(F.size(talks) > 0, mean_rating(talks)).otherwise(typed[speaker])
+    # With the cells reversed, the first one found is the last one given.
     return (
-        picked.withColumn("extras", last_of_each(extras))
-        .withColumn("_talks", _talk_answers(extras, rules.talk_marker))
+        rows.withColumn("cells", F.reverse("cells"))
+        .withColumn("_slots", F.transform("cells", lambda c: lookup(c["header"], slots, "int")))
+        .withColumn("extras", _renamed(F.reverse(F.filter("cells", is_unknown)), other_aliases))
+        .withColumn("extras", last_of_each(extras))
         .withColumns(typed | {"extras": F.sort_array(_without_talks(extras, rules.talk_marker))})
-        .drop("cells", "_slots", "_talks")
+        .select(*rows.drop("cells").columns, *typed, "extras")
     )
 
 

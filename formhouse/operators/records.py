@@ -79,14 +79,14 @@ def to_sheet_rows(checked: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Count retried lines once and add ``members``, null where the record is malformed."""
+    """Add each record's ``members``, which are null if it is malformed."""
     # Behind a generator, filters on the members cannot be pushed down to parse a second time.
     members = F.explode(F.array(json_text.json_members(F.col("record"))))
-    return lines.distinct().withColumn("members", members)
+    return lines.withColumn("members", members)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add the columns of a loaded record, and a ``reject_reason`` where there can be none."""
+    """Count retried lines once, and add a loaded record's columns or else a ``reject_reason``."""
     members = F.col("members")
     filled = F.array_compact(last_of_each(members, "key")["value"])
     reason = (
@@ -95,7 +95,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(times.iso_date(F.col("date")).isNull(), "unreadable_date")
     )
     return (
-        parse_lines(lines)
+        parse_lines(lines.distinct())
         .withColumns(
             {
                 "date": last_value(members, DATE_HEADER, "key"),
@@ -136,7 +136,7 @@ def infer_column_types(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def infer_load_schemas(lines: DataFrame) -> DataFrame:
     """The columns and types of every load of every event, from its well-formed records."""
-    records = parse_lines(lines).withColumn("fields", _fields(F.col("members")))
+    records = parse_lines(lines.distinct()).withColumn("fields", _fields(F.col("members")))
     return infer_column_types(records, ["event", "load_timestamp"])
 
 

@@ -15,10 +15,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that retries a failed task once, in a zone whose daylight saving shows shifts."""
+    """A local session in a zone with daylight saving, so that a shifted time fails a test."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*,2]",
+        "local[*]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
