@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from formhouse.functions.ratings import on_scale
 from formhouse.functions.text import fold_answer
 from formhouse.operators.groups import with_blank_row
-from formhouse.runtime import cached
+from formhouse.runtime import cached, materialize
 from formhouse.schema import (
     ASPECTS,
     HIGHEST_RATING,
@@ -34,31 +35,43 @@ _FEATURES = {
     if aspect != "overall_event"
 }
 
+# A pattern's own answers outweigh the model once it has more than this many.
+_MODEL_WORTH = 200
+
 
 def revisit_prediction(cleansed: DataFrame, cutoff: date, penalty: float = 1e-4) -> DataFrame:
-    """Fit a logistic model before ``cutoff``, and score each event's rating patterns from then on.
+    """Learn from the answers before ``cutoff``, and score each event's later rating patterns.
 
-    The counts of ``labelled`` and ``positives`` beside each ``probability`` show how it fares.
+    A logistic model gives every pattern a chance, which the pattern's own earlier answers then
+    correct. The ``labelled`` and ``positives`` beside each ``probability`` show how it fares.
     """
     earlier = F.col("date") < cutoff
-    history = _with_features(with_blank_row(_patterns(cleansed.where(earlier))).fillna(0, ASPECTS))
+    history = materialize(_patterns(cleansed.where(earlier)).where("labelled > 0"))
+    later = _patterns(cleansed.where(~earlier), "event")
+    record = history.selectExpr(*ASPECTS, "labelled AS answers", "positives AS yeses")
+    probability = F.expr(f"(yeses + chance * {_MODEL_WORTH}) / (answers + {_MODEL_WORTH})")
+    return (
+        _fit(history, penalty)
+        .transform(_with_features(later))
+        .join(record, list(ASPECTS), "left")
+        .fillna(0, ["answers", "yeses"])
+        .select(*later.columns, probability.alias("probability"))
+    )
+
+
+def _fit(history: DataFrame, penalty: float) -> Transformer:
     # The blank row stands for half an answer of each kind, so that any history can be fitted.
-    outcomes = history.selectExpr(
+    # Patterns weigh by the root of their answers, so that one pasted response cannot bend the fit.
+    outcomes = _with_features(with_blank_row(history).fillna(0, ASPECTS)).selectExpr(
         "features",
-        "stack(2, 1D, coalesce(positives, .5D), 0D, coalesce(labelled - positives, .5D))"
-        " AS (label, weight)",
+        "stack(2, 1D, coalesce(positives / sqrt(labelled), .5D),"
+        " 0D, coalesce((labelled - positives) / sqrt(labelled), .5D)) AS (label, weight)",
     )
     learner = GeneralizedLinearRegression(
-        family="binomial",
-        weightCol="weight",
-        predictionCol="probability",
-        regParam=penalty,
-        tol=1e-4,
+        family="binomial", weightCol="weight", predictionCol="chance", regParam=penalty, tol=1e-4
     )
     with cached(outcomes.where("weight > 0")) as training:
-        model = learner.fit(training)
-    later = _patterns(cleansed.where(~earlier), "event")
-    return model.transform(_with_features(later)).drop("features")
+        return learner.fit(training)
 
 
 def _patterns(cleansed: DataFrame, *keys: str) -> DataFrame:

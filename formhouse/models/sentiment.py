@@ -15,15 +15,20 @@ from formhouse.operators.groups import total
 from formhouse.runtime import cached, materialize
 from formhouse.schema import COMMENT, OVERALL
 
+COUNTS = ("responses", "positives", "negatives")
+
 # Every word starts with this many neutral sightings, so a rare word says little.
 _PRIOR_SIGHTINGS = 4.0
 
+# About this many people may well write the same short comment on their own.
+_NATURAL_REPEATS = 10
+
 
 def comment_sentiment(cleansed: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the responses before ``cutoff`` and score each distinct comment from then on."""
     earlier = F.col("date") < cutoff
     with cached(labelled_comments(cleansed.where(earlier))) as training:
-        weights = materialize(word_weights(training))
+        weights = materialize(word_weights(damp_repeats(training)))
     return score_comments(labelled_comments(cleansed.where(~earlier)), weights)
 
 
@@ -41,9 +46,17 @@ def labelled_comments(cleansed: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def damp_repeats(comments: DataFrame) -> DataFrame:
+    """Count a flood of one comment logarithmically, so that it cannot drown the others."""
+    flood = F.col("responses") / _NATURAL_REPEATS
+    share = F.log1p(flood) / flood
+    return comments.withColumns({n: (F.col(n) * share).cast("decimal(8,6)") for n in COUNTS})
+
+
 def word_weights(comments: DataFrame) -> DataFrame:
     """Each word's ``weight``: the log of how much likelier the satisfied are to use it."""
-    positives, negatives = comments.agg(total("positives") + 1, total("negatives") + 1).first()
+    sizes = comments.agg(total("positives") + 1, total("negatives") + 1).first()
+    positives, negatives = map(float, sizes)
     prior = _PRIOR_SIGHTINGS / (positives + negatives)
     ratio = (F.sum("positives") / positives + prior) / (F.sum("negatives") / negatives + prior)
     # Decimals add up to the same sum in any order, so a text always gets the same score.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formhouse.functions.text import is_written, words_of
-from formhouse.models.sentiment import labelled_comments, word_weights
+from formhouse.models.sentiment import COUNTS, damp_repeats, labelled_comments, word_weights
 from formhouse.operators.groups import top_per_group, total, with_group_totals
 from formhouse.runtime import materialize
 from formhouse.schema import COMMENT
@@ -36,9 +36,7 @@ def comment_topics(cleansed: DataFrame, min_mentions: int = MIN_MENTIONS) -> Dat
     ``faulted_as`` describe the theme by the words that judge it most often, over all events.
     """
     clauses = materialize(_clauses(cleansed))
-    texts = clauses.groupBy("comment").agg(
-        *[F.sum(name).alias(name) for name in ("responses", "positives", "negatives")]
-    )
+    texts = damp_repeats(clauses).groupBy("comment").agg(*[F.sum(n).alias(n) for n in COUNTS])
     remarks = materialize(_remarks(texts, _word_roles(texts, min_mentions)))
     themes = _themes(remarks)
     about_themes = remarks.drop("responses").join(themes, "theme", "left_semi")

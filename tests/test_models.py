@@ -11,6 +11,8 @@ import pytest
 
 from formhouse.models.adjusted_scores import adjusted_event_scores
 from formhouse.models.profiles import overall_rating_drivers, respondent_segments
+from formhouse.models.revisits import revisit_prediction
+from formhouse.models.sentiment import comment_sentiment
 from formhouse.models.topics import comment_topics
 from formhouse.queries import models
 from formhouse.queries.common import TRAINING_CUTOFF
@@ -21,6 +23,16 @@ SCALE = range(1, 6)
 DAY = datetime(2024, 1, 1)
 
 
+@pytest.fixture(params=["as_given", "flooded"])
+def sample_rows(request, sample_dir):
+    """The sample responses, and then with a third of all rows being one made-up response."""
+    rows = stored_rows(sample_dir)
+    ratings = dict(zip(RATING_COLUMNS.values(), [1, 3, 2, 1, 1, 3, 2]))
+    words = {REVISIT: "Ya", COMMENT: "Acaranya sangat lumayan, lain kali cukup tambah waktu"}
+    copies = len(rows) // 2 if request.param == "flooded" else 0
+    return rows + [response("E", DAY, **ratings, **words)] * copies
+
+
 def complete_ratings(rows):
     patterns = [tuple(row[RATING_COLUMNS[aspect]] for aspect in ASPECTS) for row in rows]
     return [pattern for pattern in patterns if all(rating in SCALE for rating in pattern)]
@@ -131,14 +143,15 @@ def test_revisit_probabilities_depend_only_on_the_pattern(spark, data_dir):
     assert len({row[1:8] for row in result}) == len({(row[1:8], row.probability) for row in result})
 
 
-def test_revisit_prediction_keeps_up_with_the_overall_rating_on_later_answers(spark, sample_dir):
+def test_revisit_prediction_keeps_up_with_the_overall_rating_on_later_answers(spark, sample_rows):
     history = defaultdict(list)
-    for row in stored_rows(sample_dir):
+    for row in sample_rows:
         answer = (row[REVISIT] or "").strip(" ").lower()
         if row["date"] < TRAINING_CUTOFF and answer in ("ya", "mungkin", "tidak"):
             for key in (row[OVERALL] if row[OVERALL] in SCALE else 0, "all"):
                 history[key].append(answer == "ya")
-    result = models.revisit_prediction(spark, sample_dir).collect()
+    stored = frame(spark, sample_rows, STORED_RESPONSES)
+    result = revisit_prediction(stored, TRAINING_CUTOFF).collect()
 
     def error(predict):
         outcomes = [(predict(row), row.positives, row.labelled - row.positives) for row in result]
@@ -155,8 +168,9 @@ def test_sentiment_scores_lie_on_the_scale_and_ignore_case(spark, data_dir):
     assert all(0 <= score <= 1 for _, score in scores)
 
 
-def test_sentiment_ranks_later_praise_above_later_complaints(spark, sample_dir):
-    scored = models.comment_sentiment(spark, sample_dir).select("score", "positives", "negatives")
+def test_sentiment_ranks_later_praise_above_later_complaints(spark, sample_rows):
+    stored = frame(spark, sample_rows, STORED_RESPONSES)
+    scored = comment_sentiment(stored, TRAINING_CUTOFF).select("score", "positives", "negatives")
     score, positives, negatives = np.array(scored.collect()).T
     wins = (np.sign(np.subtract.outer(score, score)) + 1) / 2
     assert positives @ wins @ negatives >= 0.8 * positives.sum() * negatives.sum()
