@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -21,11 +22,14 @@ from formhouse.sinks.catalog import Warehouse
 from formhouse.sinks.lake import Lake
 from formhouse.sources.json_lines import read_json_lines
 from formhouse.sources.tables import Inputs, open_inputs
+from formhouse.streaming.layers import ReloadStream, ResponseStream
+from formhouse.streaming.monitors import BurstStream, DailyRatingStream
+from formhouse.streaming.warehouse import EventDimensionStream, FactStream
 
 
 def run_ingest(inputs: Inputs, rules: Rules, lake: Lake, window: datetime) -> None:
     """Load the sheets that changed in one week into the raw and cleansed layers."""
-    _report(ingest(inputs["form_files"], inputs["sheet_rows"], window, rules, lake))
+    ingest(inputs["form_files"], inputs["sheet_rows"], window, rules, lake)
 
 
 def run_rebuild(inputs: Inputs, rules: Rules, lake: Lake, warehouse: Warehouse) -> None:
@@ -39,7 +43,7 @@ def run_refresh(
 ) -> None:
     """Load one week, then rebuild the star schema."""
     tables = inputs["form_files"], inputs["sheet_rows"], inputs["cabinet"]
-    _report(refresh(*tables, window, rules, lake, warehouse))
+    refresh(*tables, window, rules, lake, warehouse)
 
 
 def run_backfill(
@@ -62,6 +66,25 @@ def run_load_json(lake: Lake, folder: str) -> None:
     load_json_records(read_json_lines(lake.spark, folder), lake)
 
 
+def run_stream(inputs: Inputs, rules: Rules, lake: Lake, job: str, folder: str) -> None:
+    """Bring a live table up to date with the Parquet files that have arrived in a folder."""
+    place = lake.spark, f"{lake.root}/streams/{job}"
+    match job:
+        case "responses":
+            stream = ResponseStream(*place, rules, lake.event_groups)
+        case "reloads":
+            stream = ReloadStream(*place, lake.event_groups)
+        case "events":
+            stream = EventDimensionStream(*place, inputs["cabinet"], rules.event_series)
+        case "facts":
+            stream = FactStream(*place, rules.event_series)
+        case "ratings":
+            stream = DailyRatingStream(*place)
+        case _:
+            stream = BurstStream(*place)
+    stream.drain(folder)
+
+
 def run_check(inputs: Inputs, warehouse: Warehouse) -> None:
     """Copy ten rows over a scratch table, to see that the warehouse can be written and read."""
     warehouse.copy_sample(inputs["cabinet"], SAMPLE_TABLE)
@@ -90,6 +113,7 @@ COMMANDS = {
     "backfill": run_backfill,
     "load-csv": run_load_csv,
     "load-json": run_load_json,
+    "stream": run_stream,
     "check": run_check,
     "query": run_query,
     "list": run_list,
@@ -118,6 +142,7 @@ _OPTIONS = {
         "--last": _TIME | {"help": "start of the last week"},
     },
     "windows_per_commit": {"--windows-per-commit": {"type": int, "help": "weeks to load at once"}},
+    "job": {"job": {"choices": ("responses", "reloads", "events", "facts", "ratings", "bursts")}},
     "folder": {"--folder": {"required": True, "help": "folder of the files to load"}},
     "load_time": {"--load-time": _TIME | {"help": "time to stamp the rows with"}},
     "name": {"name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see 'list'"}},
@@ -128,6 +153,8 @@ _OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the command."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("formhouse").setLevel(logging.INFO)
     command = COMMANDS[options.command]
     parameters = inspect.signature(command).parameters
     spark = build_session() if parameters else None
@@ -160,7 +187,3 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> ob
         case "windows":
             return Windows(options.first, options.last)
     return getattr(options, name)
-
-
-def _report(loaded: bool) -> None:
-    print("loaded" if loaded else "no sheet changed in this window")

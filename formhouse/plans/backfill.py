@@ -5,6 +5,7 @@ window replaces anyway. A backfill first works out which window of a stretch eac
 with, loads only that, and records the stretch once its writes are done.
 """
 
+import logging
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -21,6 +22,8 @@ from formhouse.rules import Rules
 from formhouse.runtime import materialize, run_together
 from formhouse.sinks.lake import Lake
 
+log = logging.getLogger(__name__)
+
 _SHEET = ["sheet_id", "title"]
 
 
@@ -53,6 +56,7 @@ def backfill(
         )
         unrecorded = records.join(lake.progress.read(), "window_start", "left_anti")
         lake.progress.replace_partitions(unrecorded)
+        log.info("loaded the windows from %s to %s", stretch.first, stretch.last)
 
 
 def backfill_report(lake: Lake) -> DataFrame:

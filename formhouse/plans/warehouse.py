@@ -1,5 +1,6 @@
 """Rebuilding the star schema from the cleansed layer."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -13,6 +14,8 @@ from formhouse.rules import EVENT_SERIES
 from formhouse.runtime import run_together
 from formhouse.sinks.catalog import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The tables that are stored by month, with the column that decides it.
 MONTHLY_TABLES = {star.history_of(table): "insert_date" for table in star.DIMENSION_TABLES} | {
     star.FACT: "timestamp"
@@ -65,6 +68,7 @@ def publish(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
         warehouse.replace_monthly_table(rows, table, on=MONTHLY_TABLES[table])
     else:
         warehouse.replace_table(rows, table)
+    log.info("replaced %s", warehouse.full_name(table))
     return warehouse.scan_table(table)
 
 
