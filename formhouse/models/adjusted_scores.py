@@ -52,22 +52,32 @@ def adjusted_event_scores(
 
 
 def _solve_by_joins(pairs: DataFrame, penalty: float) -> DataFrame:
-    couplings = pairs.selectExpr(
-        "stack(2, event, institution, institution, event) AS (unknown, other)", "rated", "excess"
-    )
-    state = materialize(
-        couplings.groupBy("unknown")
+    # Every step shuffles the couplings, so their labels are first traded for numbers.
+    ends = pairs.selectExpr("explode(array(event, institution)) AS unknown", "rated", "excess")
+    unknowns = materialize(
+        ends.groupBy("unknown")
         .agg((F.sum("rated") + float(penalty)).alias("weight"), F.sum("excess").alias("residual"))
-        .selectExpr("*", "0D AS effect", "residual / weight AS direction")
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    couplings = materialize(
+        pairs.join(unknowns.selectExpr("unknown AS event", "id AS a"), "event")
+        .join(unknowns.selectExpr("unknown AS institution", "id AS b"), "institution")
+        .selectExpr("stack(2, a, b, b, a) AS (id, other)", "rated")
     )
+    effects = _descend(unknowns.drop("unknown"), couplings)
+    return unknowns.select("id", "unknown").join(effects, "id")
+
+
+def _descend(unknowns: DataFrame, couplings: DataFrame) -> DataFrame:
+    state = unknowns.selectExpr("*", "0D AS effect", "residual / weight AS direction")
     goal = None
     for _ in range(_MAX_STEPS):
         pulls = (
-            couplings.join(state.selectExpr("unknown AS other", "direction"), "other")
-            .groupBy("unknown")
+            couplings.join(state.selectExpr("id AS other", "direction"), "other")
+            .groupBy("id")
             .agg(F.expr("sum(rated * direction) AS pull"))
         )
-        pulled = state.join(pulls, "unknown")
+        pulled = state.join(pulls, "id")
         state = materialize(pulled.selectExpr(*state.columns, "weight * direction + pull AS image"))
         # These four sums give both this step's length and the error that it leaves.
         error, curvature, overlap, spread = state.selectExpr(
@@ -78,7 +88,7 @@ def _solve_by_joins(pairs: DataFrame, penalty: float) -> DataFrame:
         ).first()
         goal = error * _TOLERANCE**2 if goal is None else goal
         if error <= goal:
-            return state.select("unknown", "effect")
+            return state.select("id", "effect")
         step = error / curvature
         carry = max(error - 2 * step * overlap + step**2 * spread, 0.0) / error
         residual = F.col("residual") - F.col("image") * step

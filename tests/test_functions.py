@@ -3,6 +3,8 @@
 import json
 from datetime import date, datetime
 from functools import partial
+from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +93,30 @@ def test_json_members_keep_order_repeats_and_the_kind_of_value(spark):
 
 def test_anything_but_one_json_object_has_no_members(spark):
     assert evaluate(spark, json_text.json_members, DAMAGED_RECORDS) == [None] * len(DAMAGED_RECORDS)
+
+
+def test_damaged_records_are_judged_as_the_json_module_judges_them(spark):
+    # Sound records with up to three random slips each, made up for the test.
+    sound = ['{"a": "b\\"", "end": [1.5, {"s": null}], "": -0}', '{"a":true} ', "{}"]
+    random, texts = Random(6), []
+    for _ in range(20_000):
+        signs = list(random.choice(sound))
+        for _ in range(random.randint(1, 3)):
+            at = random.randint(0, len(signs))
+            signs[at : at + random.randint(0, 2)] = random.choice([*'"\\{}[],: \n/s0e.+', ""])
+        texts.append("".join(signs))
+
+    def keys_of(record):
+        try:
+            parsed = json.loads(record, object_pairs_hook=tuple)
+        except ValueError:
+            return None
+        return [key for key, _ in parsed] if isinstance(parsed, tuple) else None
+
+    keys = evaluate(spark, lambda record: json_text.json_members(record)["key"], texts)
+    assert [record for record, found in zip(texts, keys) if found != keys_of(record)] == []
+
+
+def test_title_case_agrees_with_python_on_every_short_text(spark):
+    texts = ["".join(signs) for signs in product("aÉ- 3'\n🎉", repeat=5)]
+    assert evaluate(spark, text.title_case, texts) == [each.title() for each in texts]
