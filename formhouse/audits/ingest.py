@@ -16,7 +16,7 @@ def distinct_events(rows: DataFrame) -> DataFrame:
     titles = sheets.groupBy("title").agg(
         F.count("*").alias("sheets"), F.sum("count").alias("responses")
     )
-    named = responses.tag_event_slug(responses.tag_event(titles))
+    named = materialize(responses.tag_event_slug(responses.tag_event(titles)))
     flagged = with_group_totals(named, ["event_slug"], slug_shared=F.count("*") > 1)
     return flagged.select("title", "event", "event_slug", "sheets", "responses", "slug_shared")
 

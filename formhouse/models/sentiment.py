@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formhouse.functions.ratings import SATISFIED_FROM, UNHAPPY_UP_TO, on_scale
 from formhouse.functions.text import distinct_words, is_written
-from formhouse.operators.groups import total
+from formhouse.operators.groups import computed_once, total
 from formhouse.runtime import cached, materialize
 from formhouse.schema import COMMENT, OVERALL
 
@@ -67,7 +67,7 @@ def word_weights(comments: DataFrame) -> DataFrame:
 
 def score_comments(comments: DataFrame, weights: DataFrame) -> DataFrame:
     """Add a ``score`` from 0 to 1 to distinct comments; one without known words gets a half."""
-    keyed = comments.withColumn("digest", F.unhex(F.sha2("comment", 256)))
+    keyed = comments.withColumn("digest", computed_once(F.unhex(F.sha2("comment", 256))))
     words = keyed.select("digest", F.explode_outer(distinct_words(F.col("comment"))).alias("word"))
     # Words of one comment are far from independent, so their evidence grows with its root.
     evidence = F.sum("weight").cast("double") / F.sqrt(F.count("*"))

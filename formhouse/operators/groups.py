@@ -29,7 +29,8 @@ def dedupe_keep_last(
 def with_group_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group; the keys must not be null.
 
-    A window would send a whole group through one task. A join can be split by Spark.
+    A window would send a whole group through one task, whereas Spark can split a join. The frame
+    is read twice, so materialize one that is costly to compute.
     """
     return join_per_key(frame, frame.groupBy(*keys).agg(*_named(totals)), keys)
 
@@ -54,13 +55,12 @@ def keep_latest_load(frame: DataFrame) -> DataFrame:
     return join_per_key(frame, latest, latest.columns, "left_semi").select(*frame.columns)
 
 
-def drop_null_results(frame: DataFrame, column: str) -> DataFrame:
-    """Drop the rows in which a costly computed column is null.
+def computed_once(costly: Column) -> Column:
+    """Keep Spark from computing a new column again for a filter or a join's null check.
 
-    Spark would push a filter below the projection and so compute the column again for it.
-    Exploding zero or one values keeps the same rows and computes it once.
+    Exploding a single value changes no row, and no filter on that value is pushed below it.
     """
-    return frame.withColumn(column, F.explode(F.when(F.isnotnull(column), F.array(column))))
+    return F.explode(F.array(costly))
 
 
 def with_blank_row(frame: DataFrame) -> DataFrame:

@@ -91,21 +91,22 @@ def harmonize_headers(rows: DataFrame, rules: Rules) -> DataFrame:
     extras, speaker = F.col("extras"), RATING_COLUMNS["speaker"]
     talks = _talk_answers(extras, rules.talk_marker)
 
-    def is_unknown(item: Column, index: Column) -> Column:
-        header = item["header"]
+    def is_unknown(filed: Column) -> Column:
+        header = filed["cells"]["header"]
         is_junk = (header == "") | matches_any(header, rules.junk_patterns)
-        return F.get("_slots", index).isNull() & ~is_junk
+        return filed["_slots"].isNull() & ~is_junk
 
     def answer(slot: int) -> Column:
         return F.expr(f"get(cells, int(array_position(_slots, {slot})) - 1).value")
 
+    unknown = F.filter(F.arrays_zip("cells", "_slots"), is_unknown)["cells"]
     typed = {column_of(h): _typed(h, answer(slot)) for slot, h in enumerate(STANDARD_HEADERS)}
     typed[speaker] = F.when(F.size(talks) > 0, mean_rating(talks)).otherwise(typed[speaker])
     # With the cells reversed, the first one found is the last one given.
     return (
         rows.withColumn("cells", F.reverse("cells"))
         .withColumn("_slots", F.transform("cells", lambda c: lookup(c["header"], slots, "int")))
-        .withColumn("extras", _renamed(F.reverse(F.filter("cells", is_unknown)), other_aliases))
+        .withColumn("extras", _renamed(F.reverse(unknown), other_aliases))
         .withColumn("extras", last_of_each(extras))
         .withColumns(typed | {"extras": F.sort_array(_without_talks(extras, rules.talk_marker))})
         .select(*rows.drop("cells").columns, *typed, "extras")

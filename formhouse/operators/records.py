@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from formhouse.functions import json_text, times
 from formhouse.functions.cells import cell, last_of_each, last_value
 from formhouse.functions.names import column_name, event_from_title, table_slug
-from formhouse.operators.groups import keep_latest_load
-from formhouse.operators.headers import drop_blank_headers, keep_last_cells
+from formhouse.operators.groups import computed_once, keep_latest_load
+from formhouse.operators.headers import keep_last_cells
 from formhouse.operators.responses import accepted_rows
 from formhouse.schema import DATE_HEADER, LOAD_RECORDS, POSITION, TIME_HEADER
 
@@ -37,25 +37,21 @@ def to_json_records(rows: DataFrame) -> DataFrame:
     Whole numbers become JSON integers and all else stays text, so leading zeros survive. The
     parsed time and its day replace any cells of those names.
     """
-    answers = F.filter("cells", lambda item: ~item["header"].isin(TIME_HEADER, DATE_HEADER))
+    answers = F.filter("cells", lambda item: ~item["header"].isin("", TIME_HEADER, DATE_HEADER))
     stamps = F.array(
         cell(F.lit(TIME_HEADER), times.iso_text(F.col("timestamp"))),
         cell(F.lit(DATE_HEADER), F.col("date").cast("string")),
     )
-    stamped = drop_blank_headers(accepted_rows(rows)).withColumn("cells", F.concat(stamps, answers))
-    texts = F.map_filter("members", lambda _, value: ~json_text.is_json_integer(value))
-    integers = F.map_filter("members", lambda _, value: json_text.is_json_integer(value))
     return (
-        keep_last_cells(stamped)
-        .withColumn("members", F.map_from_entries("cells"))
-        .withColumns({"texts": texts, "integers": integers.cast("map<string,bigint>")})
+        keep_last_cells(accepted_rows(rows).withColumn("cells", F.concat(stamps, answers)))
+        .withColumn("as_texts", F.to_json(F.map_from_entries("cells")))
+        .withColumn("record", json_text.unquote_integers(F.col("as_texts")))
         .withColumns(
             {
                 "line_id": F.xxhash64(*POSITION, "load_timestamp"),
                 "event": event_from_title(F.col("title")),
-                "record": json_text.json_object(F.col("texts"), F.col("integers")),
                 "key_count": F.size("cells").cast("bigint"),
-                "integer_count": F.size("integers").cast("bigint"),
+                "integer_count": F.expr("(octet_length(as_texts) - octet_length(record)) div 2"),
             }
         )
         .select(*EXPORTED_RECORDS)
@@ -80,9 +76,7 @@ def to_sheet_rows(checked: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each record's ``members``, which are null if it is malformed."""
-    # Behind a generator, filters on the members cannot be pushed down to parse a second time.
-    members = F.explode(F.array(json_text.json_members(F.col("record"))))
-    return lines.withColumn("members", members)
+    return lines.withColumn("members", computed_once(json_text.json_members(F.col("record"))))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

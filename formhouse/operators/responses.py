@@ -4,14 +4,14 @@ Cleansing is one scan and one shuffle. Its order matters: the email is read befo
 and repeats are removed before labels are unified, so two spellings stay two answers.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.functions import people, times
 from formhouse.functions.cells import last_value
 from formhouse.functions.names import event_from_title, table_slug
 from formhouse.functions.text import title_case
-from formhouse.operators.groups import dedupe_keep_last, drop_null_results
+from formhouse.operators.groups import computed_once, dedupe_keep_last
 from formhouse.operators.headers import drop_blank_headers, harmonize_headers, sanitize_column_names
 from formhouse.operators.joins import rows_matching, rows_not_matching
 from formhouse.operators.labels import clean_degree_program, clean_institution, clean_profession
@@ -28,8 +28,8 @@ def parse_response_times(rows: DataFrame) -> DataFrame:
     text, timestamp = F.col("_time_text"), F.col("timestamp")
     reason = F.when(text != "", "unreadable").otherwise("missing")
     return (
-        rows.withColumn("_time_text", _time_text())
-        .withColumn("timestamp", times.parse_timestamp(text))
+        rows.withColumn("_time_text", F.trim(last_value(F.col("cells"), TIME_HEADER)))
+        .withColumn("timestamp", computed_once(times.parse_timestamp(text)))
         .withColumns(
             {
                 "date": times.response_date(timestamp),
@@ -49,11 +49,8 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
 
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """The rows with a readable time, with their ``timestamp`` and ``date``."""
-    timestamp = F.col("timestamp")
-    texts = rows.withColumn("timestamp", _time_text())
-    parsed = texts.withColumn("timestamp", times.parse_timestamp(timestamp))
-    accepted = drop_null_results(parsed, "timestamp")
-    return accepted.withColumn("date", times.response_date(timestamp))
+    parsed = parse_response_times(rows)
+    return parsed.where(F.col("timestamp").isNotNull()).drop("layout", "reject_reason")
 
 
 def tag_event(rows: DataFrame) -> DataFrame:
@@ -141,7 +138,7 @@ def cleanse_responses(rows: DataFrame, rules: Rules) -> DataFrame:
 
 def with_stored_slug(responses: DataFrame) -> DataFrame:
     """Add ``event_slug`` to cleansed responses that were stored without one."""
-    return responses.withColumn("event_slug", table_slug(F.col("event")))
+    return responses.withColumn("event_slug", computed_once(table_slug(F.col("event"))))
 
 
 def split_reloaded(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -150,7 +147,3 @@ def split_reloaded(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, D
         rows_not_matching(stored, incoming, ["event_slug"]),
         rows_matching(stored, incoming, ["event_slug"]),
     )
-
-
-def _time_text() -> Column:
-    return F.trim(last_value(F.col("cells"), TIME_HEADER))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from formhouse.functions.names import canonical_event, repair_na, surrogate_key
 from formhouse.functions.ratings import on_scale
 from formhouse.functions.times import response_date
+from formhouse.operators.groups import computed_once
 from formhouse.rules import EVENT_SERIES
 from formhouse.schema import ASPECTS, COMMENT, RATING_COLUMNS, REVISIT
 
@@ -129,8 +130,8 @@ def event_days(cleansed: DataFrame, series: Sequence[str] = EVENT_SERIES) -> Dat
     """The distinct ``event_name``, ``insert_date`` and ``tahun_acara`` of the responses."""
     # Reducing first derives a name once per day rather than once per response.
     days = cleansed.select("event", "date", "tahun_acara").distinct()
-    name = canonical_event(F.col("event"), series).alias("event_name")
-    return days.select(name, F.col("date").alias("insert_date"), "tahun_acara").distinct()
+    named = days.select(_event_name(series), F.col("date").alias("insert_date"), "tahun_acara")
+    return named.distinct()
 
 
 def attach_cabinet(days: DataFrame, cabinet: DataFrame) -> DataFrame:
@@ -164,7 +165,7 @@ def named_answers(cleansed: DataFrame, series: Sequence[str] = EVENT_SERIES) ->
     """The values that define a response's fact, with the four members still as names."""
     return cleansed.select(
         "timestamp",
-        canonical_event(F.col("event"), series).alias("event_name"),
+        _event_name(series),
         *[dimension.label().alias(dimension.name_column) for dimension in LABEL_DIMENSIONS],
         F.col("tahun_angkatan_peserta").alias("student_year"),
         F.col(REVISIT).alias("revisit_expectation"),
@@ -237,5 +238,9 @@ def with_hex_keys(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.lower(F.hex(name)) for name in keys})
 
 
+def _event_name(series: Sequence[str]) -> Column:
+    return computed_once(canonical_event(F.col("event"), series)).alias("event_name")
+
+
 def _with_id(frame: DataFrame, name: str) -> DataFrame:
     return frame.select(surrogate_key(F.col(name)).alias("id"), "*")

@@ -7,7 +7,7 @@ from formhouse.functions.people import usable_address
 from formhouse.functions.ratings import on_scale
 from formhouse.functions.times import month_bucket
 from formhouse.operators.groups import (
-    drop_null_results,
+    computed_once,
     top_per_group,
     total,
     with_blank_row,
@@ -15,6 +15,7 @@ from formhouse.operators.groups import (
 )
 from formhouse.operators.joins import join_per_key
 from formhouse.operators.star import LABEL_NAMES
+from formhouse.runtime import materialize
 from formhouse.schema import NA, OVERALL
 
 FIRST_INTAKE_YEAR = 2000
@@ -65,20 +66,18 @@ def intake_cohort_report(cleansed: DataFrame) -> DataFrame:
         F.count_distinct("event").alias("events"),
         F.avg(on_scale(OVERALL)).alias("mean_overall"),
     )
-    with_year = with_group_totals(cohorts, ["tahun_acara"], year_total=F.sum("responses"))
-    return with_year.withColumn("year_share", F.expr("responses / year_total")).drop("year_total")
+    with_year = with_group_totals(materialize(cohorts), ["tahun_acara"], year=F.sum("responses"))
+    return with_year.withColumn("year_share", F.expr("responses / year")).drop("year")
 
 
 def returning_respondents(enriched: DataFrame) -> DataFrame:
     """How many of each quarter's newcomers respond in that quarter and in each later one."""
-    # The calendar bounds a respondent's set of quarters, however often they answer.
-    people = (
-        _respondents(enriched)
-        .groupBy("respondent")
-        .agg(F.collect_set(F.trunc("date", "quarter")).alias("quarters"))
-    )
+    # The calendar bounds a respondent's distinct quarters, however often they answer.
     active = (
-        people.selectExpr("array_min(quarters) AS cohort", "explode(quarters) AS quarter")
+        _respondents(enriched)
+        .select("respondent", F.trunc("date", "quarter").alias("quarter"))
+        .distinct()
+        .withColumn("cohort", F.min("quarter").over(Window.partitionBy("respondent")))
         .groupBy("cohort", "quarter")
         .agg(F.count("*").alias("respondents"))
     )
@@ -115,5 +114,5 @@ def approx_distinct_respondents(enriched: DataFrame) -> DataFrame:
 
 
 def _respondents(enriched: DataFrame) -> DataFrame:
-    addressed = enriched.select("date", usable_address(F.col("email")).alias("respondent"))
-    return drop_null_results(addressed, "respondent")
+    respondent = computed_once(usable_address(F.col("email"))).alias("respondent")
+    return enriched.select("date", respondent).dropna()

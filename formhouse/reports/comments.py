@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formhouse.functions.ratings import SATISFIED_FROM, UNHAPPY_UP_TO, on_scale
 from formhouse.functions.text import distinct_words, fold_answer, is_written
 from formhouse.operators.groups import top_per_group
+from formhouse.runtime import materialize
 from formhouse.schema import COMMENT, MIN_CROWD, OVERALL
 
 
@@ -49,7 +50,7 @@ def extra_answer_summary(harmonized: DataFrame, count: int = 5) -> DataFrame:
 
     Extras are not masked, so an answer is shown only if a crowd of responses gave it.
     """
-    answers = (
+    answers = materialize(
         harmonized.select(F.inline_outer("extras"))
         .groupBy(F.col("header").alias("question"), fold_answer(F.col("value")).alias("answer"))
         .agg(F.count("*").alias("responses"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from formhouse.functions.times import in_months, month_bucket
 from formhouse.paths import path_exists, qualified, touch
-from formhouse.sinks.partitioned import NO_CHECKSUM_FILES
 
 MONTH = "month"
 
@@ -84,7 +83,6 @@ class Warehouse:
             mode="overwrite",
             path=self._path(table),
             partitionOverwriteMode="static",
-            **NO_CHECKSUM_FILES,
         )
 
     def _path(self, table: str) -> str:

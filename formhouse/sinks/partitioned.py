@@ -23,8 +23,9 @@ VACATED = "_vacated"
 MAX_NAMED_FOLDERS = 20_000
 
 # On a mounted file system Hadoop would double the number of files by a checksum file beside
-# each. Parquet pages carry checksums of their own.
-NO_CHECKSUM_FILES = {
+# each. The checksums in Parquet's own pages are verified instead.
+_PAGE_CHECKSUMS = {"parquet.page.verify-checksum.enabled": "true"}
+_NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -89,7 +90,7 @@ class PartitionedTable:
         if not path_exists(self.spark, location):
             return empty_frame(self.spark, self._stored)
         reader = self.spark.read.schema(ddl(self._stored)).option("basePath", self.path)
-        return reader.parquet(location).where(F.col(VACATED).isNull())
+        return reader.options(**_PAGE_CHECKSUMS).parquet(location).where(F.col(VACATED).isNull())
 
     def _scan_folders_of(self, rows: DataFrame, depth: int = 1) -> DataFrame:
         """Scan only the folders, down to this depth, that ``rows`` fall in."""
@@ -117,7 +118,7 @@ class PartitionedTable:
             keyed.hint("rebalance", *self._partitions)
             .sortWithinPartitions(*self._partitions, *self._sort_by)
             .write.partitionBy(*self._partitions)
-            .options(**NO_CHECKSUM_FILES)
+            .options(**_NO_CHECKSUM_FILES)
         )
         if self.exists():
             self._check_layout()
