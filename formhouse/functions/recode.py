@@ -2,17 +2,22 @@
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formhouse.functions.constants import constant, lookup
 from formhouse.rules import LabelRule
-from formhouse.schema import LABEL_RULES, NA, ddl
+from formhouse.schema import NA
 
 Pairs = Iterable[tuple[str, str]]
 
+# Rules as the plan holds them. Each kind of rule fills its own fields and leaves the rest null.
+_STEPS = (
+    "array<struct<rule_no:bigint, domain:string, whole:map<string,string>, part:string,"
+    " regex:string, clues:array<string>, replacement:string>>"
+)
+
 
 def map_values(text: Column, mapping: Mapping[str, str]) -> Column:
     """Replace whole values that are exactly a key of ``mapping``; others pass through."""
@@ -48,20 +53,22 @@ def apply_rules(text: Column, domain: Column, rules: Sequence[LabelRule]) -> Col
 
     The rules are data that one expression folds over, so the plan does not grow with them.
     """
-    return F.aggregate(_as_array(rules), text, lambda so_far, rule: _apply(so_far, domain, rule))
+    steps = constant(_merge_exact_steps([_as_step(rule) for rule in rules]), _STEPS)
+    return F.aggregate(steps, text, lambda so_far, step: _apply(so_far, domain, step))
 
 
 def rule_hits(text: Column, domain: Column, rules: Sequence[LabelRule]) -> Column:
     """The numbers of the rules that change the text in the course of :func:`apply_rules`."""
 
-    def advance(state: Column, rule: Column) -> Column:
-        after = _apply(state["text"], domain, rule)
-        hits = F.array_append(state["hits"], rule["rule_no"])
+    def advance(state: Column, step: Column) -> Column:
+        after = _apply(state["text"], domain, step)
+        hits = F.array_append(state["hits"], step["rule_no"])
         changed = F.struct(after.alias("text"), hits.alias("hits"))
         return F.when(after != state["text"], changed).otherwise(state)
 
     start = F.struct(text.alias("text"), F.array().cast("array<bigint>").alias("hits"))
-    return F.aggregate(_as_array(rules), start, advance)["hits"]
+    steps = constant([_as_step(rule) for rule in rules], _STEPS)
+    return F.aggregate(steps, start, advance)["hits"]
 
 
 def regex_clues(pattern: str) -> list[str]:
@@ -79,23 +86,39 @@ def regex_clues(pattern: str) -> list[str]:
     return [max(re.split(r"(?s).[*?]+|[.^$+]", branch), key=len) for branch in flat.split("|")]
 
 
-def _as_array(rules: Sequence[LabelRule]) -> Column:
-    items = [asdict(rule) for rule in rules]
-    for item in items:
-        if item["kind"] == "regex":
-            item["clues"] = regex_clues(item["pattern"])
-            item["replacement"] = _as_literal(item["replacement"])
-    return constant(items, f"array<struct<{ddl(LABEL_RULES)}, clues array<string>>>")
-
-
-def _apply(text: Column, domain: Column, rule: Column) -> Column:
-    kind, pattern, replacement = rule["kind"], rule["pattern"], rule["replacement"]
-    may_match = F.exists(rule["clues"], lambda clue: text.contains(clue))
+def _as_step(rule: LabelRule) -> dict:
+    step = {"rule_no": rule.rule_no, "domain": rule.email_domain}
+    match rule.kind:
+        case "exact":
+            step |= {"whole": {rule.pattern: rule.replacement}}
+        case "text":
+            step |= {"part": rule.pattern, "replacement": rule.replacement}
+        case "regex":
+            step |= {"regex": rule.pattern, "replacement": _as_literal(rule.replacement)}
+            step |= {"clues": regex_clues(rule.pattern)}
+    return step
+
+
+def _merge_exact_steps(steps: Sequence[dict]) -> list[dict]:
+    """Make neighbouring exact rules one lookup. A replacement may be a later rule's pattern."""
+    merged = []
+    for step in reversed(steps):
+        later = merged[-1] if merged else {}
+        if "whole" in step and "whole" in later and step["domain"] == later["domain"]:
+            outcomes = later["whole"]
+            outcomes |= {text: outcomes.get(new, new) for text, new in step["whole"].items()}
+        else:
+            merged.append(step)
+    return merged[::-1]
+
+
+def _apply(text: Column, domain: Column, step: Column) -> Column:
+    may_match = F.exists(step["clues"], lambda clue: text.contains(clue))
     return (
-        F.when(rule["email_domain"].isNotNull() & ~rule["email_domain"].eqNullSafe(domain), text)
-        .when(kind == "exact", F.when(text == pattern, replacement).otherwise(text))
-        .when(kind == "text", F.replace(text, pattern, replacement))
-        .when(may_match, F.regexp_replace(text, pattern, replacement))
+        F.when(step["domain"].isNotNull() & ~step["domain"].eqNullSafe(domain), text)
+        .when(step["whole"].isNotNull(), F.coalesce(F.try_element_at(step["whole"], text), text))
+        .when(step["part"].isNotNull(), F.replace(text, step["part"], step["replacement"]))
+        .when(may_match, F.regexp_replace(text, step["regex"], step["replacement"]))
         .otherwise(text)
     )
 

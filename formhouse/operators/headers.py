@@ -91,15 +91,14 @@ def harmonize_headers(rows: DataFrame, rules: Rules) -> DataFrame:
     extras, speaker = F.col("extras"), RATING_COLUMNS["speaker"]
     talks = _talk_answers(extras, rules.talk_marker)
 
-    def is_unknown(filed: Column) -> Column:
-        header = filed["cells"]["header"]
-        is_junk = (header == "") | matches_any(header, rules.junk_patterns)
-        return filed["_slots"].isNull() & ~is_junk
+    def if_unknown(item: Column, slot: Column) -> Column:
+        is_junk = (item["header"] == "") | matches_any(item["header"], rules.junk_patterns)
+        return F.when(slot.isNull() & ~is_junk, item)
 
     def answer(slot: int) -> Column:
         return F.expr(f"get(cells, int(array_position(_slots, {slot})) - 1).value")
 
-    unknown = F.filter(F.arrays_zip("cells", "_slots"), is_unknown)["cells"]
+    unknown = F.array_compact(F.zip_with("cells", "_slots", if_unknown))
     typed = {column_of(h): _typed(h, answer(slot)) for slot, h in enumerate(STANDARD_HEADERS)}
     typed[speaker] = F.when(F.size(talks) > 0, mean_rating(talks)).otherwise(typed[speaker])
     # With the cells reversed, the first one found is the last one given.
