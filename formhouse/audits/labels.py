@@ -1,14 +1,15 @@
 """How well the label rules fit what people type."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.functions.people import email_domain
 from formhouse.functions.recode import rule_hits
 from formhouse.functions.text import normalize_text
-from formhouse.operators.labels import LABEL_FIELDS
+from formhouse.operators.groups import computed_once
+from formhouse.operators.labels import LABEL_FIELDS, clean_label
 from formhouse.rules import Rules
 
 # With this many counters, a frequent-items sketch is off by at most 0.022 percent of all rows.
@@ -22,10 +23,9 @@ def typed_labels(
 
     Rules then run once per spelling instead of once per response.
     """
-    domain = email_domain(F.col("email"))
-    asked = sorted({rule.email_domain for rule in rules.label_rules} - {None})
+    domain = _if_asked(email_domain(F.col("email")), rules)
     return (
-        harmonized.select(*fields, F.when(domain.isin(asked), domain).alias("email_domain"))
+        harmonized.select(*fields, domain.alias("email_domain"))
         .unpivot("email_domain", list(fields), "field", "typed")
         .groupBy("field", "typed", "email_domain")
         .agg(F.count("*").alias("responses"))
@@ -35,12 +35,7 @@ def typed_labels(
 def label_rule_hits(spellings: DataFrame, label_rules: DataFrame, rules: Rules) -> DataFrame:
     """What each rule rewrites among the :func:`typed_labels`: dead and greedy rules stand out."""
     text, domain = normalize_text(F.col("typed")), F.col("email_domain")
-    hits = F.coalesce(
-        *[
-            F.when(F.col("field") == field, rule_hits(text, domain, rules.for_field(field)))
-            for field in LABEL_FIELDS
-        ]
-    )
+    hits = _by_field(lambda field: rule_hits(text, domain, rules.for_field(field)))
     per_rule = (
         spellings.select(F.explode(hits).alias("rule_no"), "typed", "responses")
         .groupBy("rule_no", "typed")
@@ -55,6 +50,24 @@ def label_rule_hits(spellings: DataFrame, label_rules: DataFrame, rules: Rules)
     return label_rules.select("rule_no", "field").join(per_rule, "rule_no", "left").fillna(0)
 
 
+def outdated_labels(cleansed: DataFrame, rules: Rules) -> DataFrame:
+    """The stored labels that today's rules would change, and how many events still hold them.
+
+    A new rule reaches an event only when its sheet is loaded again.
+    """
+    cleaned = _by_field(lambda field: clean_label(F.col("stored"), field, rules))
+    return (
+        cleansed.withColumn("email_domain", _if_asked(F.col("email_domain"), rules))
+        .unpivot(["event", "email_domain"], list(LABEL_FIELDS), "field", "stored")
+        .groupBy("field", "stored", "email_domain", "event")
+        .count()
+        .withColumn("cleaned", computed_once(cleaned))
+        .where("cleaned != stored")
+        .groupBy("field", "stored", "cleaned")
+        .agg(F.sum("count").alias("responses"), F.count_distinct("event").alias("events"))
+    )
+
+
 def frequent_spellings(harmonized: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """Estimate which normalised spellings hold at least ``min_share`` of the responses.
 
@@ -72,3 +85,13 @@ def frequent_spellings(harmonized: DataFrame, min_share: float = 0.0045) -> Data
     )
     estimates = sketched.select("field", "rows", F.inline("top").alias("spelling", "responses"))
     return estimates.where(F.col("responses") >= F.col("rows") * min_share).drop("rows")
+
+
+def _if_asked(domain: Column, rules: Rules) -> Column:
+    """The domain if some rule is tied to it. All others are alike to the rules, and give null."""
+    asked = sorted({rule.email_domain for rule in rules.label_rules} - {None})
+    return F.when(domain.isin(asked), domain)
+
+
+def _by_field(value_for: Callable[[str], Column]) -> Column:
+    return F.coalesce(*[F.when(F.col("field") == name, value_for(name)) for name in LABEL_FIELDS])

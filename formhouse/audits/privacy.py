@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formhouse.functions.people import EMAIL_SIGN, PHONE_NUMBER
 from formhouse.functions.text import fold_answer, is_written
 from formhouse.operators.groups import dedupe_keep_last, total
 from formhouse.operators.responses import NOT_COMPARED, mask_personal_data
 from formhouse.schema import COMMENT, MIN_CROWD, POSITION
 
-_EMAIL = r"\p{Alnum}@(?:\p{Alnum}|-)++\.\p{Alpha}"
-_PHONE = r"\d(?:[ -]?\d){8}"
 _QUASI_IDENTIFIERS = ("instansi", "program_studi", "pekerjaan", "tahun_angkatan_peserta")
 
 
@@ -17,8 +16,8 @@ def personal_data_leaks(cleansed: DataFrame) -> DataFrame:
     """Per event, the contact details left in comments and the values too short to mask."""
     name, number, comment = F.col("nama_lengkap"), F.col("npm"), F.col(COMMENT)
     leaks = {
-        "email_comments": comment.contains("@") & comment.rlike(_EMAIL),
-        "phone_comments": comment.rlike(_PHONE),
+        "email_comments": comment.contains("@") & comment.rlike(EMAIL_SIGN),
+        "phone_comments": comment.rlike(PHONE_NUMBER),
         "readable_names": ~name.contains("*") & is_written(name),
         "readable_numbers": ~number.contains("*") & number.rlike(r"\d"),
     }

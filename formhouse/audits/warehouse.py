@@ -1,12 +1,15 @@
 """What the reporting view's inner joins lose or multiply."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.operators import star
+from formhouse.operators.groups import total, with_blank_row
 from formhouse.rules import EVENT_SERIES
+from formhouse.sinks.catalog import Warehouse
 
 
 def warehouse_join_audit(
@@ -31,3 +34,32 @@ def warehouse_join_audit(
     view_rows = F.expr("(fact_rows - null_key_rows) * cabinets")
     audited = facts.join(cabinets, "event_name", "left").fillna(0, "cabinets")
     return audited.withColumns({"view_rows": view_rows, "status": status})
+
+
+def warehouse_key_integrity(warehouse: Warehouse) -> DataFrame:
+    """Per published dimension, how its ids agree with the keys of the published fact.
+
+    Tables are replaced one by one, so this also shows a rebuild or merge that stopped halfway.
+    """
+    keys = [F.col(key).alias(table) for table, key in star.FOREIGN_KEYS.items()]
+    uses = warehouse.scan_table(star.FACT).select(*keys).unpivot([], None, "dimension", "id")
+    sides = [uses.selectExpr("*", "1 AS facts", "0 AS rows")] + [
+        with_blank_row(warehouse.scan_table(table).selectExpr("id", "1 AS rows")).selectExpr(
+            f"'{table}' AS dimension", "id", "0 AS facts", "coalesce(rows, 0) AS rows"
+        )
+        for table in star.FOREIGN_KEYS
+    ]
+    known, facts, rows = F.isnotnull("id"), F.col("facts"), F.col("rows")
+    return (
+        reduce(DataFrame.union, sides)
+        .groupBy("dimension", "id")
+        .agg(F.sum(facts).alias("facts"), F.sum(rows).alias("rows"))
+        .groupBy("dimension")
+        .agg(
+            F.count_if(known & (rows > 0)).alias("ids"),
+            F.count_if(known & (rows > 1)).alias("repeated_ids"),
+            F.count_if(known & (facts == 0)).alias("unused_ids"),
+            total(F.when(known & (rows == 0), facts)).alias("orphan_facts"),
+            total(F.when(~known, facts)).alias("null_key_facts"),
+        )
+    )

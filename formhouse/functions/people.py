@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from formhouse.functions.text import fold_answer
 from formhouse.schema import NA
 
+# What gives away an address or a phone number inside free text.
+EMAIL_SIGN = r"\p{Alnum}@(?:\p{Alnum}|-)++\.\p{Alpha}"
+PHONE_NUMBER = r"\d(?:[ -]?\d){8,}+"
+
 
 def email_domain(email: Column) -> Column:
     """The text after the last ``@``, all of it if there is none, and ``NA`` for null."""
@@ -53,6 +57,13 @@ def mask_email(email: Column) -> Column:
     return _mask(_local_part(email), shown=1)
 
 
+def mask_contacts(text: Column) -> Column:
+    """Replace each word that holds an address by ``[email]``, and each number by ``[phone]``."""
+    without_emails = F.regexp_replace(text, rf"(?<!\S)\S*?{EMAIL_SIGN}\S*+", "[email]")
+    addressless = F.when(text.contains("@"), without_emails).otherwise(text)
+    return F.regexp_replace(addressless, PHONE_NUMBER, "[phone]")
+
+
 def _local_part(email: Column) -> Column:
     return F.substring_index(email, "@", 1)
 

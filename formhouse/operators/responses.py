@@ -16,7 +16,7 @@ from formhouse.operators.headers import drop_blank_headers, harmonize_headers, s
 from formhouse.operators.joins import rows_matching, rows_not_matching
 from formhouse.operators.labels import clean_degree_program, clean_institution, clean_profession
 from formhouse.rules import Rules
-from formhouse.schema import POSITION, TIME_HEADER
+from formhouse.schema import COMMENT, POSITION, TIME_HEADER
 
 # Repeats may differ in these and in their position. The day and the event must agree.
 NOT_COMPARED = ("timestamp", "title")
@@ -94,6 +94,11 @@ def mask_personal_data(responses: DataFrame) -> DataFrame:
     )
 
 
+def mask_comment_contacts(responses: DataFrame) -> DataFrame:
+    """Hide the contact details in comments. Cleansing leaves this to those who share comments."""
+    return responses.withColumn(COMMENT, people.mask_contacts(F.col(COMMENT)))
+
+
 def dedupe_responses(rows: DataFrame, rules: Rules) -> DataFrame:
     """Enrich and mask, then keep the last of same-day repeats and count them in ``copies``.
 

@@ -56,10 +56,11 @@ LABEL_NAMES = tuple(dimension.name_column for dimension in LABEL_DIMENSIONS)
 RATES = tuple(f"{aspect}_rates" for aspect in ASPECTS)
 AVERAGES = tuple(f"avg_{rate}" for rate in RATES)
 _MEMBERS = ("event", *(dimension.member for dimension in LABEL_DIMENSIONS))
+FOREIGN_KEYS = {table: f"{member}_id" for table, member in zip(DIMENSION_TABLES, _MEMBERS)}
 
 FACT_KEYS = {
     "timestamp": "timestamp_ntz",
-    **{f"{member}_id": "binary" for member in _MEMBERS},
+    **dict.fromkeys(FOREIGN_KEYS.values(), "binary"),
     "student_year": "bigint",
     "revisit_expectation": "string",
     "feedback_comments": "string",

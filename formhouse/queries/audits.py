@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formhouse.audits import headers, ingest, labels, loads, privacy, warehouse
 from formhouse.operators import records, responses
 from formhouse.operators.headers import harmonize_headers
+from formhouse.plans.warehouse import build_warehouse
 from formhouse.queries import cleansing, common
 from formhouse.sources.tables import open_inputs
 
@@ -76,6 +77,12 @@ def label_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_rule_hits(spellings, inputs["label_rules"], rules)
 
 
+def outdated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored institutions and programmes that the current rules would change."""
+    inputs = open_inputs(spark, data_dir)
+    return labels.outdated_labels(inputs["stored_responses"], inputs.rules())
+
+
 def approx_frequent_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed institutions and programmes that are common enough to deserve a rule."""
     return labels.frequent_spellings(cleansing.harmonize_headers(spark, data_dir))
@@ -110,3 +117,10 @@ def load_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event, the facts that the reporting view loses or multiplies."""
     return warehouse.warehouse_join_audit(*common.stored_and_cabinet(spark, data_dir))
+
+
+def warehouse_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star schema, and count its repeated, unused, orphaned and null keys."""
+    published = common.scratch_warehouse(spark)
+    build_warehouse(*common.stored_and_cabinet(spark, data_dir), published, store_histories=False)
+    return warehouse.warehouse_key_integrity(published)

@@ -1,4 +1,4 @@
-"""The stages of cleansing, each over all sheet rows."""
+"""The stages of cleansing, each over a whole table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +73,11 @@ def cleanse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansed.select(*CLEANSED_RESPONSES)
 
 
+def mask_comment_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored responses with the addresses and phone numbers in their comments hidden."""
+    return responses.mask_comment_contacts(common.stored_responses(spark, data_dir))
+
+
 def _cleaned_spellings(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     inputs = open_inputs(spark, data_dir)
     rules = inputs.rules()

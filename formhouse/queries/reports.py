@@ -65,6 +65,11 @@ def returning_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.returning_respondents(enriched_rows(spark, data_dir))
 
 
+def revisit_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether those who said that they would come again really answered a later event's form."""
+    return audience.revisit_follow_through(enriched_rows(spark, data_dir))
+
+
 def approx_distinct_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people responded per month, per year and in all."""
     return audience.approx_distinct_respondents(enriched_rows(spark, data_dir))

@@ -1,0 +1,6 @@
+SELECT * REPLACE (
+    kritik_dan_saran
+        .regexp_replace('\S*[[:alnum:]]@[[:alnum:]-]+\.[[:alpha:]]\S*', '[email]', 'g')
+        .regexp_replace('(\d[ -]?){8,}\d', '[phone]', 'g') AS kritik_dan_saran
+)
+FROM stored_responses

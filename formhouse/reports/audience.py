@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formhouse.functions.names import surrogate_key
 from formhouse.functions.people import usable_address
 from formhouse.functions.ratings import on_scale
-from formhouse.functions.times import month_bucket
+from formhouse.functions.text import fold_answer
+from formhouse.functions.times import month_bucket, response_year
 from formhouse.operators.groups import (
     computed_once,
     top_per_group,
@@ -16,7 +18,7 @@ from formhouse.operators.groups import (
 from formhouse.operators.joins import join_per_key
 from formhouse.operators.star import LABEL_NAMES
 from formhouse.runtime import materialize
-from formhouse.schema import NA, OVERALL
+from formhouse.schema import NA, OVERALL, POSITION, REVISIT, REVISIT_ANSWERS
 
 FIRST_INTAKE_YEAR = 2000
 
@@ -85,6 +87,27 @@ def returning_respondents(enriched: DataFrame) -> DataFrame:
     return active.withColumns({"cohort_size": size, "retention": F.col("respondents") / size})
 
 
+def revisit_follow_through(enriched: DataFrame) -> DataFrame:
+    """Per year and answer to "would you come again?", how many did turn up at a later event.
+
+    A visit is a respondent's first response to an event. A null answer stands for all others.
+    """
+    said = fold_answer(F.col(REVISIT))
+    answer = F.when(said.isin(*REVISIT_ANSWERS), said).alias("answer")
+    first = F.min(F.struct("date", "timestamp", *POSITION, answer))
+    visits = materialize(
+        _respondents(enriched)
+        .groupBy(surrogate_key(F.col("respondent")).alias("person"), "event")
+        .agg(first["date"].alias("day"), first["answer"].alias("answer"))
+    )
+    return (
+        with_group_totals(visits, ["person"], last_visit=F.max("day"))
+        .groupBy(response_year(F.col("day")).alias("year"), "answer")
+        .agg(F.count("*").alias("visits"), F.expr("count_if(last_visit > day) AS returned"))
+        .withColumn("return_share", F.expr("returned / visits"))
+    )
+
+
 def approx_distinct_respondents(enriched: DataFrame) -> DataFrame:
     """Estimate the distinct respondents per month; merged sketches give the years and the total."""
     months = (
@@ -114,5 +137,5 @@ def approx_distinct_respondents(enriched: DataFrame) -> DataFrame:
 
 
 def _respondents(enriched: DataFrame) -> DataFrame:
-    respondent = computed_once(usable_address(F.col("email"))).alias("respondent")
-    return enriched.select("date", respondent).dropna()
+    respondent = computed_once(usable_address(F.col("email")))
+    return enriched.withColumn("respondent", respondent).dropna(subset="respondent")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formhouse.functions.people import mask_contacts, usable_address
 from formhouse.functions.ratings import SATISFIED_FROM, UNHAPPY_UP_TO, on_scale
 from formhouse.functions.text import distinct_words, fold_answer, is_written
 from formhouse.operators.groups import top_per_group
@@ -48,18 +49,23 @@ def comment_review_sample(cleansed: DataFrame, count: int = 3, seed: int = 0) ->
 def extra_answer_summary(harmonized: DataFrame, count: int = 5) -> DataFrame:
     """The commonest answers to each question that has no column, and so no warehouse report.
 
-    Extras are not masked, so an answer is shown only if a crowd of responses gave it.
+    Extras are not masked. So contact details are hidden, and an answer is shown only if it came
+    from a crowd of different addresses, not just from one frequent guest.
     """
+    answer = mask_contacts(fold_answer(F.col("value")))
     answers = materialize(
-        harmonized.select(F.inline_outer("extras"))
-        .groupBy(F.col("header").alias("question"), fold_answer(F.col("value")).alias("answer"))
-        .agg(F.count("*").alias("responses"))
-        .where(F.col("answer") != "")
+        harmonized.select("email", F.inline_outer("extras"))
+        .where(F.trim("value") != "")
+        .groupBy(F.col("header").alias("question"), answer.alias("answer"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_distinct(usable_address(F.col("email"))).alias("people"),
+        )
     )
     totals = answers.groupBy("question").agg(F.sum("responses").alias("answered"))
     commonest = top_per_group(answers, ["question"], [F.desc("responses"), "answer"], count)
     return (
-        commonest.where(F.col("responses") >= MIN_CROWD)
+        commonest.where(F.col("people") >= MIN_CROWD)
         .join(totals, "question")
         .selectExpr("question", "position", "answer", "responses", "responses / answered AS share")
     )

@@ -57,7 +57,7 @@ REVISIT = "keikutsertaan_lanjutan"
 REVISIT_ANSWERS = ("ya", "mungkin", "tidak")
 WOULD_RETURN = "ya"
 
-# A value that fewer responses share may point at a person.
+# A value that fewer people share may point at one of them.
 MIN_CROWD = 5
 
 # The order in which the warehouse and its reports list the ratings.

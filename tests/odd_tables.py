@@ -60,7 +60,7 @@ RATINGS = [
 COMMENTS = [
     *["Materinya JELAS, materinya seru!", "suaranya buruk\nsekali", 'kata "kunci" \\ éééé ÉÉÉÉ'],
     *["hubungi kira@surel.example", "0000-1111 2222", "12 34  56789", "👍", "-", "NA", "", None],
-    *['{"nilai":"5"}', "nilai:", "9" * 18, "9" * 19],
+    *['{"nilai":"5"}', "nilai:", "9" * 18, "9" * 19, "0-" * 9_000],
     "panjang " * 3_000 + "penutup",
 ]
 REVISITS = ["Ya", " ya ", "Mungkin", "TIDAK", "ya\t", "NA", "", None]

@@ -5,18 +5,22 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from formhouse.audits.privacy import personal_data_leaks
 from formhouse.operators import discovery, groups, headers, responses, star, wide
+from formhouse.reports.comments import extra_answer_summary
+from formhouse.rules import Rules
 from formhouse.schema import (
     FORM_FILES,
     POSITION,
     RATING_HEADERS,
     RAW_LAYER,
+    SHEET_ROWS,
     STANDARD_HEADERS,
     column_of,
 )
 from formhouse.sources.tables import open_inputs
 from tests.odd_tables import MONDAY, TICK
-from tests.support import assert_same_rows, form_file, frame, records
+from tests.support import assert_same_rows, form_file, frame, records, sheet_row
 
 
 def test_harmonizing_equals_its_steps_one_after_the_other(spark, odd_dir):
@@ -100,3 +104,17 @@ def test_spread_fields_never_hide_a_column(spark):
     rows = frame(spark, [("kept", fields)], {"date": "string", "fields": RAW_LAYER["fields"]})
     spread = {"date": "kept", "": "", "date__": "DATE", "date_": "DATE_"}
     assert records(wide.spread_fields(rows)) == [spread]
+
+
+def test_no_contact_detail_is_left_in_masked_comments(spark, data_dir):
+    masked = responses.mask_comment_contacts(open_inputs(spark, data_dir)["stored_responses"])
+    assert personal_data_leaks(masked).where("email_comments + phone_comments > 0").isEmpty()
+
+
+def test_one_frequent_guest_is_no_crowd(spark):
+    # Addresses and answers made up for the test.
+    answers = [{"Email": "one@x.example", "Kota": "Jalan Contoh 1"}] * 9
+    answers += [{"Email": f"{n}@x.example", "Kota": "Ombarawi"} for n in range(5)]
+    rows = frame(spark, [sheet_row("s", "T", *row) for row in enumerate(answers)], SHEET_ROWS)
+    summary = extra_answer_summary(headers.harmonize_headers(rows, Rules()))
+    assert [row.answer for row in summary.collect()] == ["ombarawi"]
