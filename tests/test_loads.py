@@ -150,7 +150,11 @@ def test_an_interrupted_backfill_ends_like_weekly_loads(spark, sheets, lake, tmp
     ]
 
 
-def test_a_refresh_can_be_repeated_and_skips_a_quiet_week(spark, sheets, lake, warehouse):
+def test_a_refresh_can_be_repeated_and_skips_a_quiet_week(
+    spark, sheets, warehouse, tmp_path, event_groups
+):
+    lake = Lake(spark, str(tmp_path / "lake"), event_groups)
+
     def refreshed_cabinets(start, name):
         cabinet = frame(spark, [(name, 2025)], schema.CABINET)
         refresh(*sheets, cabinet, start, RULES, lake, warehouse)
