@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from formhouse.functions.constants import wall_clock
 from formhouse.operators.joins import join_measured
 
+# The media type under which the file service lists spreadsheets.
 SPREADSHEET_TYPE = "application/vnd.google-apps.spreadsheet"
 
 # Marks spreadsheets that hold results rather than responses.
