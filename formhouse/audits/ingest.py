@@ -33,7 +33,9 @@ def ingest_reconciliation(files: DataFrame, rows: DataFrame, rules: Rules) -> Da
             F.count_if(reason == "unreadable").alias("unreadable_time"),
         )
     )
-    survivors = responses.dedupe_responses(rows, rules)
+    masked = responses.mask_personal_data(responses.enrich_responses(rows, rules))
+    repeats = responses.with_repeat_key(masked).groupBy(responses.REPEAT_KEY)
+    survivors = repeats.agg(F.max("sheet_id").alias("sheet_id"))
     kept = survivors.groupBy("sheet_id").agg(F.count("*").alias("rows_kept"))
     listed = files.select(F.col("id").alias("sheet_id"), is_eligible().alias("eligible"))
     eligible = F.col("eligible")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formhouse.functions.names import surrogate_key
 from formhouse.functions.people import EMAIL_SIGN, PHONE_NUMBER
 from formhouse.functions.text import fold_answer, is_written
-from formhouse.operators.groups import dedupe_keep_last, total
-from formhouse.operators.responses import NOT_COMPARED, mask_personal_data
+from formhouse.operators.groups import total
+from formhouse.operators.responses import REPEAT_KEY, mask_personal_data, with_repeat_key
 from formhouse.schema import COMMENT, MIN_CROWD, POSITION
 
 _QUASI_IDENTIFIERS = ("instansi", "program_studi", "pekerjaan", "tahun_angkatan_peserta")
@@ -34,13 +35,19 @@ def personal_data_leaks(cleansed: DataFrame) -> DataFrame:
 
 def mask_collisions(enriched: DataFrame) -> DataFrame:
     """The groups of repeats that hold different people, who look alike only once masked."""
-    identity = F.array(*[fold_answer(F.col(name)) for name in ("nama_lengkap", "email", "npm")])
-    masked = mask_personal_data(enriched.withColumn("identity", identity))
-    people = dedupe_keep_last(masked, NOT_COMPARED, POSITION, rows=F.count("*")).drop("identity")
-    groups = dedupe_keep_last(
-        people, (*NOT_COMPARED, "rows"), POSITION, copies=F.sum("rows"), identities=F.count("*")
+    personal = F.array(*[fold_answer(F.col(name)) for name in ("nama_lengkap", "email", "npm")])
+    masked = mask_personal_data(enriched.withColumn("identity", surrogate_key(F.to_json(personal))))
+    return (
+        with_repeat_key(masked, ignore=["identity"])
+        .groupBy(REPEAT_KEY)
+        .agg(
+            F.max(F.struct(*POSITION, "event", "date")).alias("survivor"),
+            F.count("*").alias("copies"),
+            F.count_distinct("identity").alias("identities"),
+        )
+        .where("identities > 1")
+        .select("survivor.*", "copies", "identities")
     )
-    return groups.where("identities > 1").select(*POSITION, "event", "date", "copies", "identities")
 
 
 def reidentification_risk(cleansed: DataFrame, crowd: int = MIN_CROWD) -> DataFrame:

@@ -4,6 +4,8 @@ Cleansing is one scan and one shuffle. Its order matters: the email is read befo
 and repeats are removed before labels are unified, so two spellings stay two answers.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,13 +110,13 @@ def dedupe_responses(rows: DataFrame, rules: Rules) -> DataFrame:
     return dedupe_keep_last(masked, NOT_COMPARED, POSITION, copies=F.count("*"))
 
 
-def with_repeat_key(masked: DataFrame) -> DataFrame:
-    """Add ``repeat_key``: a digest of all that :func:`dedupe_responses` compares."""
+def with_repeat_key(masked: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """Add ``repeat_key``: a digest of what :func:`dedupe_responses` compares, less ``ignore``."""
     # Adding zero turns -0.0 into 0.0, which is equal to it but is written differently.
     compared = [
         f"{name} + 0 AS {name}" if kind == "double" else name
         for name, kind in masked.dtypes
-        if name not in (*NOT_COMPARED, *POSITION)
+        if name not in (*NOT_COMPARED, *POSITION, *ignore)
     ]
     digest = F.sha2(F.to_json(F.expr(f"struct({', '.join(compared)})")), 256)
     return masked.withColumn(REPEAT_KEY, F.unhex(digest))
