@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from formhouse.functions.times import in_months, month_bucket
 from formhouse.paths import path_exists, qualified, touch
+from formhouse.sinks.journal import Journal
 
 MONTH = "month"
 
@@ -43,13 +44,24 @@ class Warehouse:
 
     def scan_months(self, table: str, months: Iterable[str]) -> DataFrame:
         """Read the months of a monthly table that begin on these days, given as ISO text."""
+        # A write that failed leaves the session with an outdated listing of the files.
+        self.spark.catalog.refreshTable(self.full_name(table))
         stored = self.spark.table(self.full_name(table))
         return stored.where(in_months(F.col(MONTH), months)).drop(MONTH)
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
         """Replace a table by these rows."""
+        self.recover(table)
         self._save(rows.write, table)
 
+    def rewrite_table(self, rows: DataFrame, table: str) -> None:
+        """Replace a table by rows that were derived from it after :meth:`recover`."""
+        self._journal(table).commit(rows, "rewrite", lambda kept: self._save(kept.write, table))
+
+    def recover(self, table: str) -> None:
+        """Complete a table's last rewrite if it was interrupted."""
+        self._journal(table).recover(lambda kept: self._save(kept.write, table))
+
     def replace_monthly_table(self, rows: DataFrame, table: str, on: str) -> None:
         """Replace a table by these rows, stored by the month of column ``on``."""
         self._save(_by_month(rows, on), table)
@@ -85,6 +97,9 @@ class Warehouse:
             partitionOverwriteMode="static",
         )
 
+    def _journal(self, table: str) -> Journal:
+        return Journal(self.spark, f"{self._path(table)}.journal")
+
     def _path(self, table: str) -> str:
         return f"{self.location}/{_identifier(table)}"
 

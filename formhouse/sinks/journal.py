@@ -8,11 +8,10 @@ first, and whoever writes next can publish them again.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from formhouse.paths import read_note, write_note
 from formhouse.runtime import kept_on_failure
-from formhouse.schema import Schema, ddl
 
 Publisher = Callable[[DataFrame], None]
 
@@ -23,18 +22,20 @@ class Journal:
 
     spark: SparkSession
     path: str
-    schema: Schema
 
     def commit(self, rows: DataFrame, label: str, publish: Publisher) -> None:
         """Record rows, then publish them. The previous entry must have been recovered."""
         with kept_on_failure(rows, self.path) as entry:
             write_note(self.spark, f"{self.path}/recorded", f"{entry} {label}")
-            self.recover(publish)
+            self._publish(entry, self.spark.read.schema(rows.schema), publish)
 
     def recover(self, publish: Publisher) -> str:
         """Publish the last entry unless that is known to be done, and return its label."""
         entry, _, label = read_note(self.spark, f"{self.path}/recorded").partition(" ")
         if entry and entry != read_note(self.spark, f"{self.path}/published"):
-            publish(self.spark.read.schema(ddl(self.schema)).parquet(f"{self.path}/{entry}"))
-            write_note(self.spark, f"{self.path}/published", entry)
+            self._publish(entry, self.spark.read, publish)
         return label
+
+    def _publish(self, entry: str, reader: DataFrameReader, publish: Publisher) -> None:
+        publish(reader.parquet(f"{self.path}/{entry}"))
+        write_note(self.spark, f"{self.path}/published", entry)

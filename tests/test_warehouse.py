@@ -1,5 +1,6 @@
 """How the star schema is stored, rebuilt and brought up to date."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -11,7 +12,7 @@ from formhouse.queries import warehouse as queries
 from formhouse.queries.common import stored_and_cabinet
 from formhouse.schema import CABINET, STORED_RESPONSES
 from formhouse.sinks.catalog import Warehouse
-from tests.support import assert_same_rows, frame, records, response
+from tests.support import Interrupted, assert_same_rows, frame, records, response
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2024, month, 5) for month in (1, 2, 3, 4))
 
@@ -71,6 +72,23 @@ def test_merging_the_same_rows_again_changes_no_member(layer, warehouse):
         assert_same_rows(warehouse.scan_table(dimension.table), rebuilt)
 
 
+def test_an_upsert_that_lost_its_table_is_completed_by_the_next(layer, warehouse, monkeypatch):
+    def lose_table(_, table):
+        warehouse.spark.sql(f"DROP TABLE {warehouse.full_name(table)}")
+        raise Interrupted
+
+    old, new = (layer(response("E", MARCH, pekerjaan=name)) for name in ("Guru", "Umum"))
+    dimension = star.PROFESSIONS
+    publish(warehouse, dimension.table, star.label_dimension(old, dimension))
+    with monkeypatch.context() as patched, pytest.raises(Interrupted):
+        patched.setattr(warehouse, "_save", lose_table)
+        upsert_dimension(new, dimension, warehouse)
+
+    upsert_dimension(new, dimension, warehouse)
+    rebuilt = star.label_dimension(old.union(new), dimension)
+    assert_same_rows(warehouse.scan_table(dimension.table), rebuilt)
+
+
 def test_a_fact_merge_rewrites_only_the_months_that_differ(spark, layer, warehouse, tmp_path):
     # The two spellings are two event tables with one event id, and share their March fact.
     kept = layer(response("KELAS", JANUARY), response("KELAS", MARCH))
@@ -90,6 +108,16 @@ def test_a_fact_merge_rewrites_only_the_months_that_differ(spark, layer, warehou
     assert all(path.exists() for path in unchanged)
 
 
+def test_a_fact_merge_restores_a_month_that_a_failed_write_lost(layer, warehouse, tmp_path):
+    kept, incoming = layer(response("Kept", JANUARY)), layer(response("New", JANUARY))
+    assert publish(warehouse, star.FACT, star.fact_rates_by_responses(kept)).count() == 1
+    shutil.rmtree(tmp_path / "warehouse" / star.FACT / "month=2024-01-01")
+
+    merge_fact(kept.union(incoming), incoming, warehouse)
+    rebuilt = star.fact_rates_by_responses(kept.union(incoming))
+    assert_same_rows(warehouse.scan_table(star.FACT), rebuilt)
+
+
 def test_a_sample_copy_takes_up_to_ten_rows_of_its_source(spark, data_dir):
     cabinet = spark.read.parquet(f"{data_dir}/cabinet.parquet")
     copy = queries.cabinet_sample_copy(spark, data_dir)
