@@ -18,6 +18,14 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def resolved(spark: SparkSession, folder: str, create: bool = False) -> str:
+    """A folder's address behind any Hadoop mount table, for libraries that know of none."""
+    filesystem, path = locate(spark, folder)
+    if create:
+        filesystem.mkdirs(path)
+    return filesystem.resolvePath(path).toString()
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob matches anything, on any file system that Spark can read."""
     filesystem, path = locate(spark, pattern)

@@ -6,6 +6,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,9 +15,25 @@ from pyspark import cloudpickle
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CSV_SUFFIX = ".csv"
+
+_MAX_NAME = 200
+_CONTINUED = "+/"
+
+
+def export_path(sheet_id: str) -> str:
+    """The percent-encoded id as a file name. One that is too long runs on through sub-folders."""
+    pieces = re.findall(f".{{1,{_MAX_NAME}}}", quote(sheet_id, safe=""))
+    return _CONTINUED.join(pieces) + CSV_SUFFIX
+
+
+def sheet_id_of(path: str) -> str:
+    """The id in a path that ends in an :func:`export_path`."""
+    return unquote(posixpath.basename(path.replace(_CONTINUED, "")).removesuffix(CSV_SUFFIX))
+
 
 def open_folder(address: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for an address that Spark has qualified."""
+    """The Arrow file system and path for a folder's full address."""
     if address.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", address)
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", address))

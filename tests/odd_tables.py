@@ -140,7 +140,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     """The rows of all eight input tables."""
     random = Random(seed)
     sheets = {f"{prefix}{n}": title for n, title in enumerate(TITLES) for prefix in ("s", "É/ ")}
-    exports = [(f"_f/{n}%2F[é]", random.choice(TITLES), text) for n, text in enumerate(CSV_FILES)]
+    ids = ["", "..", "é+/" * 40, "a.csv", *[f"_f/{n}%2F[é]" for n in range(len(CSV_FILES))]]
+    exports = [(sheet_id, random.choice(TITLES), text) for sheet_id, text in zip(ids, CSV_FILES)]
     listed = list(sheets.items())[:-1] + [export[:2] for export in exports[:-2]]
     return {
         "form_files": [_listing(random, *file) for file in [*listed, ("no rows", TITLES[0])]],
