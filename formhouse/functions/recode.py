@@ -74,16 +74,33 @@ def rule_hits(text: Column, domain: Column, rules: Sequence[LabelRule]) -> Colum
 def regex_clues(pattern: str) -> list[str]:
     """Plain texts of which every match of the pattern contains at least one.
 
-    Looking for these first spares nearly all values the regular expression. A pattern with
-    escapes, flags, counts or nested classes gets the empty clue, which every value contains.
+    Looking for these first spares nearly all values the regular expression. Where nothing plain
+    can be found the clue is empty, which every value contains.
+    """
+    return [max(re.split(r"(?s).[*?]+|[.^$+]", branch), key=len) for branch in _branches(pattern)]
+
+
+def anchored(pattern: str) -> str:
+    """The same pattern, not retried at every character if all its branches open with ``.*``.
+
+    It then matches where the search or a line begins or not at all, which matters on long text.
+    """
+    opens_wide = all(branch.startswith(".*") for branch in _branches(pattern))
+    return rf"(?:\G|(?<!.))(?:{pattern})" if opens_wide else pattern
+
+
+def _branches(pattern: str) -> list[str]:
+    """A pattern's alternatives, with ``$`` standing in for each class and inner group.
+
+    One with escapes, flags, counts or nested classes is not looked into, and gives one blank.
     """
     if re.search(r"[\\{]|\(\?|\[\^?\]|\[[^\]]*\[", pattern):
         return [""]
-    flat = re.sub(r"\[[^\]]*\]", ".", pattern)
+    flat = re.sub(r"\[[^\]]*\]", "$", pattern)
     for _ in range(flat.count("(")):
         flat = re.sub(r"^\(([^()]*)\)\Z", r"\1", flat)
-        flat = re.sub(r"\([^()]*\)", ".", flat)
-    return [max(re.split(r"(?s).[*?]+|[.^$+]", branch), key=len) for branch in flat.split("|")]
+        flat = re.sub(r"\([^()]*\)", "$", flat)
+    return flat.split("|")
 
 
 def _as_step(rule: LabelRule) -> dict:
@@ -94,8 +111,8 @@ def _as_step(rule: LabelRule) -> dict:
         case "text":
             step |= {"part": rule.pattern, "replacement": rule.replacement}
         case "regex":
-            step |= {"regex": rule.pattern, "replacement": _as_literal(rule.replacement)}
-            step |= {"clues": regex_clues(rule.pattern)}
+            step |= {"regex": anchored(rule.pattern), "clues": regex_clues(rule.pattern)}
+            step |= {"replacement": _as_literal(rule.replacement)}
     return step
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formhouse.functions.names import surrogate_key
 from formhouse.operators.components import connected_components
 from formhouse.operators.groups import with_group_totals
 from formhouse.runtime import materialize
@@ -17,12 +18,12 @@ def spelling_clusters(
     """Cluster a column's values by chains of single edits; each proposes its most used value."""
     value = F.col(column)
     counted = cleansed.dropna(subset=column).groupBy(column).agg(F.count("*").alias("responses"))
-    values = materialize(
-        counted.withColumn("node", F.when(F.length(value) >= min_length, F.lower(value)))
-    )
-    components = connected_components(one_edit_links(values.select("node").dropna().distinct()))
-    # A short value is its own cluster, kept apart from any lower-cased form that it equals.
-    cluster = F.array(F.coalesce("component", "node"), F.when(F.col("node").isNull(), value))
+    folded = F.when(F.length(value) >= min_length, F.lower(value))
+    values = materialize(counted.withColumn("node", surrogate_key(folded)))
+    texts = values.dropna(subset="node").select(folded).distinct()
+    components = connected_components(one_edit_links(texts))
+    # A short value has no node and is its own cluster.
+    cluster = F.struct(F.coalesce("component", "node"), F.when(F.col("node").isNull(), value))
     clustered = with_group_totals(
         values.join(components, "node", "left").withColumn("cluster", cluster),
         ["cluster"],
@@ -34,19 +35,20 @@ def spelling_clusters(
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links that connect exactly the distinct texts that a chain of single edits connects.
+    """Links between digests that connect exactly the texts that a chain of single edits does.
 
     Each text is filed under every pattern that has one wildcard in place of a character, or
     between two. Texts under one pattern are all one edit apart, so linking each to the least of
     them is enough: no pairs are formed and none is missed. The alphabet bounds a pattern's texts.
     """
-    spots = texts.toDF("text").selectExpr("text", "explode(sequence(0, length(text))) AS spot")
+    rest = surrogate_key(F.expr("left(text, spot) || substr(text, spot + width + 1)"))
     patterns = (
-        spots.selectExpr("*", "explode(array(0, 1)) AS width")
-        .where("spot + width <= length(text)")
-        .selectExpr(
-            "text", "spot", "unhex(md5(left(text, spot) || substr(text, spot + width + 1))) AS rest"
-        )
+        texts.toDF("text")
+        .withColumns({"node": surrogate_key(F.col("text")), "length": F.length("text")})
+        .selectExpr("*", "explode(sequence(0, length)) AS spot")
+        .selectExpr("*", "explode(array(0, 1)) AS width")
+        .where("spot + width <= length")
+        .select("node", "spot", rest.alias("rest"))
     )
-    least = F.min("text").over(Window.partitionBy("rest", "spot"))
-    return patterns.select("text", least.alias("least")).where("text != least").distinct()
+    least = F.min("node").over(Window.partitionBy("rest", "spot"))
+    return patterns.select("node", least.alias("least")).where("node != least").distinct()

@@ -12,9 +12,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formhouse.functions.names import surrogate_key
 from formhouse.functions.text import is_written, words_of
 from formhouse.models.sentiment import COUNTS, damp_repeats, labelled_comments, word_weights
-from formhouse.operators.groups import top_per_group, total, with_group_totals
+from formhouse.operators.groups import computed_once, top_per_group, total, with_group_totals
 from formhouse.runtime import materialize
 from formhouse.schema import COMMENT
 
@@ -41,7 +42,8 @@ def comment_topics(cleansed: DataFrame, min_mentions: int = MIN_MENTIONS) -> Dat
     themes = _themes(remarks)
     about_themes = remarks.drop("responses").join(themes, "theme", "left_semi")
     per_event = (
-        clauses.join(about_themes, "comment")
+        _with_clause_id(clauses)
+        .join(about_themes, "clause")
         .groupBy("event", "theme")
         .agg(
             F.sum("responses").alias("mentions"),
@@ -65,9 +67,14 @@ def _clauses(cleansed: DataFrame) -> DataFrame:
     return labelled_comments(pieces.withColumn(COMMENT, F.lower(F.trim(COMMENT))), "event")
 
 
+def _with_clause_id(clauses: DataFrame) -> DataFrame:
+    """Name clauses by a digest, so that a long one does not travel with each of its words."""
+    return clauses.withColumn("clause", computed_once(surrogate_key(F.col("comment"))))
+
+
 def _placed_words(texts: DataFrame) -> DataFrame:
     words = F.posexplode(words_of(F.col("comment"))).alias("place", "word")
-    return texts.select("comment", "responses", words)
+    return _with_clause_id(texts).select("clause", "responses", words)
 
 
 def _word_roles(texts: DataFrame, min_mentions: int) -> DataFrame:
@@ -86,13 +93,13 @@ def _word_roles(texts: DataFrame, min_mentions: int) -> DataFrame:
 
 def _remarks(texts: DataFrame, roles: DataFrame) -> DataFrame:
     """One row per naming word in a clause, with the ``opinion`` that comes before the next."""
-    in_order = Window.partitionBy("comment").orderBy("place")
+    in_order = Window.partitionBy("clause").orderBy("place")
     verdict = F.lead("pleased").over(in_order)
     return (
         _placed_words(texts)
         .join(roles, "word")
         .select(
-            "comment",
+            "clause",
             "responses",
             F.when(F.col("pleased").isNull(), F.col("word")).alias("theme"),
             F.when(verdict.isNotNull(), F.lead("word").over(in_order)).alias("opinion"),

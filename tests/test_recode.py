@@ -51,6 +51,17 @@ def test_clues_are_the_longest_plain_part_of_each_branch():
     assert recode.regex_clues(r"(?i)unvela\d") == [""]
 
 
+def test_anchoring_changes_no_replacement(spark):
+    patterns = [f".*{pattern}" for pattern in random_patterns(60)]
+    texts = [*TEXTS, "ab\nab", "c\n\nca"]
+
+    def replaced(each):
+        rewrites = [F.regexp_replace("text", pattern, "X") for pattern in each]
+        return evaluate(spark, lambda _: F.array(*rewrites), texts)
+
+    assert replaced(map(recode.anchored, patterns)) == replaced(patterns)
+
+
 def test_hundreds_of_rules_apply_in_order_like_a_loop(spark):
     random = Random(2)
     plain = [(random.choice(["exact", "text"]), random.choice(TEXTS[13:])) for _ in range(300)]
