@@ -11,8 +11,9 @@ _HASH_ENTRY_BYTES = 48
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure whether a frame of plain values is small enough to send to every executor."""
-    row_bytes = F.octet_length(F.concat_ws("", *frame.columns)) + _HASH_ENTRY_BYTES
+    """Measure whether a frame is small enough to send to every executor."""
+    as_text = [frame[name].cast("string") for name in frame.columns]
+    row_bytes = F.octet_length(F.concat_ws("", *as_text)) + _HASH_ENTRY_BYTES
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 

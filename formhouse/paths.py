@@ -26,6 +26,13 @@ def resolved(spark: SparkSession, folder: str, create: bool = False) -> str:
     return filesystem.resolvePath(path).toString()
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder for tasks to write files into, and give its address. It must hold nothing."""
+    if path_exists(spark, f"{folder}/*"):
+        raise FileExistsError(f"{folder} is not empty")
+    return resolved(spark, folder, create=True)
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob matches anything, on any file system that Spark can read."""
     filesystem, path = locate(spark, pattern)
