@@ -14,6 +14,15 @@ from formhouse.schema import NA
 EMAIL_SIGN = r"\p{Alnum}@(?:\p{Alnum}|-)++\.\p{Alpha}"
 PHONE_NUMBER = r"\d(?:[ -]?\d){8,}+"
 
+# What is hidden in free text. Each pattern starts only where a run of its characters does.
+_ADDRESS = r"(?U)(?<![\w.%+-])[\w.%+-]++(?:@[\w-]++(?:\.[\w-]++)++)++"
+_DATE = r"(?:\d\d?[.-]\d\d?[.-](?:19|20)\d\d|(?:19|20)\d\d-\d\d-\d\d)(?!\d)"
+_AMOUNT = r"[1-9]\d{0,2}(?:\.\d{3})++(?!\d)"
+_ANY_NUMBER_START = rf"(?<!\d[ .()-]{{0,2}})(?!\(?(?:{_DATE}|{_AMOUNT}))"
+_DIALLED_START = r"(?<![\d.-])(?=\+\d|\(?0\d{3})"
+_DIGITS = r"(?:\((?=\+?\d{1,5}\)))?\+?\d(?:[ .()-]{0,2}\d){8,}+"
+_NUMBER = rf"(?=[(+\d])(?:{_ANY_NUMBER_START}|{_DIALLED_START}){_DIGITS}"
+
 
 def email_domain(email: Column) -> Column:
     """The text after the last ``@``, all of it if there is none, and ``NA`` for null."""
@@ -58,10 +67,13 @@ def mask_email(email: Column) -> Column:
 
 
 def mask_contacts(text: Column) -> Column:
-    """Replace each word that holds an address by ``[email]``, and each number by ``[phone]``."""
-    without_emails = F.regexp_replace(text, rf"(?<!\S)\S*?{EMAIL_SIGN}\S*+", "[email]")
+    """Replace each address by ``[email]``, and each number of nine digits or more by ``[phone]``.
+
+    Spaces, dots, hyphens and brackets may group the digits. Dates and amounts stay.
+    """
+    without_emails = F.regexp_replace(text, _ADDRESS, "[email]")
     addressless = F.when(text.contains("@"), without_emails).otherwise(text)
-    return F.regexp_replace(addressless, PHONE_NUMBER, "[phone]")
+    return F.regexp_replace(addressless, _NUMBER, "[phone]")
 
 
 def _local_part(email: Column) -> Column:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formhouse.audits.privacy import personal_data_leaks
+from formhouse.functions.people import mask_contacts
 from formhouse.operators import discovery, groups, headers, responses, star, wide
 from formhouse.reports.comments import extra_answer_summary
 from formhouse.rules import Rules
@@ -20,7 +21,7 @@ from formhouse.schema import (
 )
 from formhouse.sources.tables import open_inputs
 from tests.odd_tables import MONDAY, TICK
-from tests.support import assert_same_rows, form_file, frame, records, sheet_row
+from tests.support import assert_same_rows, form_file, evaluate, frame, records, sheet_row
 
 
 def test_harmonizing_equals_its_steps_one_after_the_other(spark, odd_dir):
@@ -111,6 +112,20 @@ def test_no_contact_detail_is_left_in_masked_comments(spark, data_dir):
     assert personal_data_leaks(masked).where("email_comments + phone_comments > 0").isEmpty()
 
 
+def test_only_the_contact_details_of_a_comment_are_hidden(spark):
+    # Addresses and numbers made up for the test.
+    masked = {
+        "bagus,hubungi:a@b.example,terima": "bagus,hubungi:[email],terima",
+        "(dé.wi+1@surel.example). Oke": "([email]). Oke",
+        "WA (0800) 0000 1111, atau 0800.0000.1111.": "WA [phone], atau [phone].",
+        "+62 (800) 0000-1111 ya (080000001111)": "[phone] ya ([phone])",
+        "sejak 12-10-2024 080000001111": "sejak 12-10-2024 [phone]",
+    }
+    unchanged = ["12-10-2024 19.00", "01.10.2024 09.00", "2024-10-12 19.00-21.00", "Rp100.000.000"]
+    masked |= {text: text for text in [*unchanged, "jam 7 @ aula", "12345678", "", None]}
+    assert evaluate(spark, mask_contacts, masked) == list(masked.values())
+
+
 def test_one_frequent_guest_is_no_crowd(spark):
     # Addresses and answers made up for the test.
     answers = [{"Email": "one@x.example", "Kota": "Jalan Contoh 1"}] * 9
