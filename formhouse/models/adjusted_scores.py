@@ -3,29 +3,26 @@
 A rating is modelled as the overall mean plus an effect of its event and one of its institution,
 fitted by ridge regression. The normal equations have one unknown per event and institution, and
 one coupling per pair that occurs. They are solved by conjugate gradients with a diagonal
-preconditioner: as joins when there are many pairs, and in memory when a count shows few.
+preconditioner. A step is one join and one aggregate, and only four sums leave the executors.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from contextlib import ExitStack
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from formhouse.functions.names import repair_na
 from formhouse.functions.ratings import on_scale
-from formhouse.runtime import materialize
+from formhouse.runtime import materialize, staged
 from formhouse.schema import NA, OVERALL
 
 PENALTY = 10.0
-SMALL_SYSTEM = 250_000
 
 _TOLERANCE = 1e-12
 _MAX_STEPS = 5_000
 
 
-def adjusted_event_scores(
-    cleansed: DataFrame, penalty: float = PENALTY, small_system: int = SMALL_SYSTEM
-) -> DataFrame:
+def adjusted_event_scores(cleansed: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """Each rated event's plain mean, and its score with the institutions' leanings taken out."""
     institution = F.coalesce(repair_na(F.col("instansi")), F.lit(NA))
     # Unknowns are named by a prefixed label, since an event may be called like an institution.
@@ -37,13 +34,12 @@ def adjusted_event_scores(
         )
         .agg(F.count("*").alias("rated"), F.sum(OVERALL).alias("points"))
     )
-    size, mean = pairs.selectExpr("count(*)", "coalesce(sum(points) / sum(rated), 0)").first()
+    [mean] = pairs.selectExpr("coalesce(sum(points) / sum(rated), 0)").first()
     centred = pairs.withColumn("excess", F.col("points") - F.col("rated") * mean).drop("points")
-    solve = _solve_in_memory if size <= small_system else _solve_by_joins
     events = pairs.groupBy(F.col("event").alias("unknown")).agg(
         F.sum("rated").alias("rated"), F.expr("sum(points) / sum(rated) AS mean_rating")
     )
-    return events.join(solve(centred, penalty), "unknown").select(
+    return events.join(_effects(centred, penalty), "unknown").select(
         F.substr("unknown", F.lit(2)).alias("event"),
         "rated",
         "mean_rating",
@@ -51,7 +47,7 @@ def adjusted_event_scores(
     )
 
 
-def _solve_by_joins(pairs: DataFrame, penalty: float) -> DataFrame:
+def _effects(pairs: DataFrame, penalty: float) -> DataFrame:
     # Every step shuffles the couplings, so their labels are first traded for numbers.
     ends = pairs.selectExpr("explode(array(event, institution)) AS unknown", "rated", "excess")
     unknowns = materialize(
@@ -70,59 +66,45 @@ def _solve_by_joins(pairs: DataFrame, penalty: float) -> DataFrame:
 
 def _descend(unknowns: DataFrame, couplings: DataFrame) -> DataFrame:
     state = unknowns.selectExpr("*", "0D AS effect", "residual / weight AS direction")
+    if unknowns.isEmpty():
+        return state.select("id", "effect")
     goal = None
-    for _ in range(_MAX_STEPS):
-        pulls = (
-            couplings.join(state.selectExpr("id AS other", "direction"), "other")
-            .groupBy("id")
-            .agg(F.expr("sum(rated * direction) AS pull"))
-        )
-        pulled = state.join(pulls, "id")
-        state = materialize(pulled.selectExpr(*state.columns, "weight * direction + pull AS image"))
-        # These four sums give both this step's length and the error that it leaves.
-        error, curvature, overlap, spread = state.selectExpr(
-            "sum(residual * residual / weight)",
-            "sum(direction * image)",
-            "sum(residual * image / weight)",
-            "sum(image * image / weight)",
-        ).first()
-        goal = error * _TOLERANCE**2 if goal is None else goal
-        if error <= goal:
-            return state.select("id", "effect")
-        step = error / curvature
-        carry = max(error - 2 * step * overlap + step**2 * spread, 0.0) / error
-        residual = F.col("residual") - F.col("image") * step
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + F.col("direction") * step,
-                "residual": residual,
-                "direction": residual / F.col("weight") + F.col("direction") * carry,
-            }
-        ).drop("image")
+    with ExitStack() as stored_step:
+        for _ in range(_MAX_STEPS):
+            sums = Observation()
+            # These four sums give both this step's length and the error that it leaves.
+            observed = _with_image(state, couplings).observe(
+                sums,
+                F.expr("sum(residual * residual / weight) AS error"),
+                F.expr("sum(direction * image) AS curvature"),
+                F.expr("sum(residual * image / weight) AS overlap"),
+                F.expr("sum(image * image / weight) AS spread"),
+            )
+            # Each step is released as soon as the next one has been written.
+            with stored_step.pop_all():
+                state = stored_step.enter_context(staged(observed))
+            error, curvature, overlap, spread = sums.get.values()
+            goal = error * _TOLERANCE**2 if goal is None else goal
+            if error <= goal:
+                return materialize(state.select("id", "effect"))
+            step = error / curvature
+            carry = max(error - 2 * step * overlap + step**2 * spread, 0.0) / error
+            residual = F.col("residual") - F.col("image") * step
+            state = state.withColumns(
+                {
+                    "effect": F.col("effect") + F.col("direction") * step,
+                    "residual": residual,
+                    "direction": residual / F.col("weight") + F.col("direction") * carry,
+                }
+            ).drop("image")
     raise ArithmeticError(f"the event effects did not converge in {_MAX_STEPS} steps")
 
 
-def _solve_in_memory(pairs: DataFrame, penalty: float) -> DataFrame:
-    table = pairs.toArrow()
-    ends = [table[end].combine_chunks() for end in ("event", "institution")]
-    coded = pa.concat_arrays(ends).dictionary_encode()
-    own = coded.indices.to_numpy()
-    other = np.roll(own, table.num_rows)
-    rated, excess = (np.tile(table[name].to_numpy(), 2) for name in ("rated", "excess"))
-
-    weight = np.bincount(own, rated) + penalty
-    residual = np.bincount(own, excess).astype(float)
-    effect, direction = np.zeros_like(residual), residual / weight
-    error = residual @ direction
-    goal = error * _TOLERANCE**2
-    for _ in range(_MAX_STEPS):
-        if error <= goal:
-            effects = pa.table({"unknown": coded.dictionary, "effect": effect})
-            return pairs.sparkSession.createDataFrame(effects)
-        image = weight * direction + np.bincount(own, rated * direction[other])
-        step = error / (direction @ image)
-        effect += step * direction
-        residual -= step * image
-        previous, error = error, residual @ (residual / weight)
-        direction = residual / weight + error / previous * direction
-    raise ArithmeticError(f"the event effects did not converge in {_MAX_STEPS} steps")
+def _with_image(state: DataFrame, couplings: DataFrame) -> DataFrame:
+    """Add ``image``: the matrix of the normal equations times ``direction``."""
+    directions = state.selectExpr("id AS other", "direction")
+    pulls = couplings.join(directions, "other").selectExpr("id", "rated * direction AS image")
+    own = state.selectExpr("*", "weight * direction AS image")
+    carried = [F.max(name).alias(name) for name in state.columns if name != "id"]
+    terms = own.unionByName(pulls, allowMissingColumns=True)
+    return terms.groupBy("id").agg(*carried, F.sum("image").alias("image"))

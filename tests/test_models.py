@@ -81,14 +81,14 @@ def test_adjusted_scores_are_the_ridge_solution(spark, data_dir):
 
 
 @pytest.mark.parametrize("ratings", [SCALE, [4]], ids=["varied", "all_equal"])
-def test_solving_by_joins_gives_the_same_scores(spark, ratings):
+def test_an_event_may_share_its_name_with_an_institution(spark, ratings):
     random = Random(4)
     rows = [
         response(random.choice("AAAB"), DAY, instansi=random.choice(["A", "A", "Na", None, "X"]))
         | {OVERALL: random.choice(ratings)}
         for _ in range(300)
     ]
-    result = adjusted_event_scores(frame(spark, rows, STORED_RESPONSES), small_system=0)
+    result = adjusted_event_scores(frame(spark, rows, STORED_RESPONSES))
     assert scores_of(result) == pytest.approx(ridge_scores(rows), abs=1e-9)
 
 
