@@ -5,12 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formhouse.functions.names import repair_na
 from formhouse.functions.people import email_domain
 from formhouse.functions.recode import rule_hits
 from formhouse.functions.text import normalize_text
 from formhouse.operators.groups import computed_once
 from formhouse.operators.labels import LABEL_FIELDS, clean_label
+from formhouse.operators.responses import dedupe_responses
 from formhouse.rules import Rules
+from formhouse.runtime import materialize
 
 # With this many counters, a frequent-items sketch is off by at most 0.022 percent of all rows.
 _TRACKED_SPELLINGS = 10_000
@@ -68,6 +71,51 @@ def outdated_labels(cleansed: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def label_rule_change_impact(
+    stored: DataFrame, sheet_rows: DataFrame, rules: Rules, proposed: Rules
+) -> DataFrame:
+    """The labels that ``proposed`` rules would move, and the members that would vanish or appear.
+
+    Layer ``stored`` has lost what was typed, so both rule sets are applied to its labels. Layer
+    ``sheets`` is cleansed from ``sheet_rows``. A label moves only where the two sets disagree.
+    Nothing is written.
+    """
+    columns = ["event", "email_domain", *LABEL_FIELDS]
+    layers = stored.select(F.lit("stored").alias("layer"), *columns).union(
+        dedupe_responses(sheet_rows, rules).select(F.lit("sheets"), *columns)
+    )
+    domain, source = F.col("email_domain"), F.col("source")
+    asked = F.coalesce(_if_asked(domain, rules), _if_asked(domain, proposed))
+    old = F.when(F.col("layer") == "stored", source).otherwise(F.col("current"))
+    new = F.when(F.col("current") != F.col("proposed"), F.col("proposed")).otherwise(old)
+    spellings = (
+        layers.withColumn("email_domain", asked)
+        .unpivot(["layer", "event", "email_domain"], list(LABEL_FIELDS), "field", "source")
+        .where(source.isNotNull())
+        .groupBy("layer", "field", "source", "email_domain", "event")
+        .count()
+    )
+    labels = materialize(
+        spellings.withColumn("current", _by_field(lambda field: clean_label(source, field, rules)))
+        .withColumn("proposed", _by_field(lambda field: clean_label(source, field, proposed)))
+        .withColumns({"old_label": repair_na(old), "new_label": repair_na(new)})
+        .select("layer", "field", "old_label", "new_label", "event", "count")
+    )
+    moves = (
+        labels.where("old_label != new_label")
+        .groupBy("layer", "field", "old_label", "new_label")
+        .agg(F.sum("count").alias("responses"), F.count_distinct("event").alias("events"))
+    )
+    staying = labels.selectExpr("layer", "field", "new_label AS old_label", "false AS old_vanishes")
+    known = labels.selectExpr("layer", "field", "old_label AS new_label", "false AS new_appears")
+    return (
+        moves.join(staying.distinct(), ["layer", "field", "old_label"], "left")
+        .join(known.distinct(), ["layer", "field", "new_label"], "left")
+        .select(*moves.columns, "old_vanishes", "new_appears")
+        .fillna(True)
+    )
+
+
 def frequent_spellings(harmonized: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """Estimate which normalised spellings hold at least ``min_share`` of the responses.
 

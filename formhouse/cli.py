@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 from formhouse.operators.discovery import Windows, eligible_sheets
 from formhouse.plans.backfill import backfill
+from formhouse.plans.erasure import erase_respondents
 from formhouse.plans.ingest import ingest, ingest_csv_folder
-from formhouse.plans.json_load import load_json_records
+from formhouse.plans.json_load import ingest_json_records
 from formhouse.plans.refresh import refresh
-from formhouse.plans.warehouse import build_warehouse, describe_warehouse
+from formhouse.plans.warehouse import build_warehouse, describe_warehouse, reopen_warehouse
 from formhouse.queries.catalogue import QUERIES
 from formhouse.queries.warehouse import SAMPLE_TABLE
 from formhouse.rules import EVENT_SERIES, STUDENT_DOMAIN, Rules
@@ -61,9 +62,22 @@ def run_load_csv(
     ingest_csv_folder(folder, titles, load_time, rules, lake)
 
 
-def run_load_json(lake: Lake, folder: str) -> None:
-    """Load a folder of JSON line files into one typed table per event."""
-    load_json_records(read_json_lines(lake.spark, folder), lake)
+def run_load_json(inputs: Inputs, rules: Rules, lake: Lake, folder: str) -> None:
+    """Load a folder of JSON line files into one typed table per event, and into both layers."""
+    ingest_json_records(read_json_lines(inputs.spark, folder), rules, lake)
+
+
+def run_erase(inputs: Inputs, rules: Rules, lake: Lake, warehouse: Warehouse) -> None:
+    """Remove the responses of everyone in the table of erasure requests."""
+    erase_respondents(inputs["erasure_requests"], rules, lake, warehouse)
+
+
+def run_sql(warehouse: Warehouse, statement: str) -> None:
+    """Reopen a stored warehouse and show the result of a SQL statement over it."""
+    spark = warehouse.spark.newSession()
+    reopen_warehouse(spark, warehouse.name, warehouse.location)
+    spark.catalog.setCurrentDatabase(warehouse.name)
+    spark.sql(statement).show(truncate=False)
 
 
 def run_stream(inputs: Inputs, rules: Rules, lake: Lake, job: str, folder: str) -> None:
@@ -71,9 +85,9 @@ def run_stream(inputs: Inputs, rules: Rules, lake: Lake, job: str, folder: str)
     place = lake.spark, f"{lake.root}/streams/{job}"
     match job:
         case "responses":
-            stream = ResponseStream(*place, rules, lake.event_groups)
+            stream = ResponseStream(*place, rules)
         case "reloads":
-            stream = ReloadStream(*place, lake.event_groups)
+            stream = ReloadStream(*place)
         case "events":
             stream = EventDimensionStream(*place, inputs["cabinet"], rules.event_series)
         case "facts":
@@ -83,6 +97,8 @@ def run_stream(inputs: Inputs, rules: Rules, lake: Lake, job: str, folder: str)
         case _:
             stream = BurstStream(*place)
     stream.drain(folder)
+    if isinstance(stream, ResponseStream):
+        stream.deliver(lake)
 
 
 def run_check(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -114,6 +130,8 @@ COMMANDS = {
     "load-csv": run_load_csv,
     "load-json": run_load_json,
     "stream": run_stream,
+    "erase": run_erase,
+    "sql": run_sql,
     "check": run_check,
     "query": run_query,
     "list": run_list,
@@ -128,10 +146,7 @@ _OPTIONS = {
         "--student-domain": {"default": STUDENT_DOMAIN, "help": "part of home students' emails"},
         "--series": {"nargs": "*", "default": EVENT_SERIES, "help": "series that are one event"},
     },
-    "lake": {
-        "--lake": {"required": True, "help": "folder of the raw and cleansed layers"},
-        "--event-groups": {"type": int, "help": "let the events share this many folders"},
-    },
+    "lake": {"--lake": {"required": True, "help": "folder of the raw and cleansed layers"}},
     "warehouse": {
         "--warehouse": {"required": True, "help": "folder of the warehouse's tables"},
         "--database": {"default": "formhouse", "help": "the warehouse's name in the catalog"},
@@ -146,6 +161,7 @@ _OPTIONS = {
     "folder": {"--folder": {"required": True, "help": "folder of the files to load"}},
     "load_time": {"--load-time": _TIME | {"help": "time to stamp the rows with"}},
     "name": {"name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see 'list'"}},
+    "statement": {"statement": {"help": "a query that names the tables or the view"}},
     "output": {"--output": {"help": "new folder for the result; without it, show the first rows"}},
 }
 
@@ -181,7 +197,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, name: str) -> ob
                 student_domain=options.student_domain, event_series=tuple(options.series)
             )
         case "lake":
-            return Lake(spark, options.lake, options.event_groups)
+            return Lake(spark, options.lake)
         case "warehouse":
             return Warehouse(spark, options.database, options.warehouse)
         case "windows":

@@ -11,7 +11,7 @@ def cell(header: Column, value: Column) -> Column:
     return F.struct(header.alias("header"), value.alias("value"))
 
 
-def last_value(cells: Column, name: str, key: str = "header") -> Column:
+def last_value(cells: Column, name: Column | str, key: str = "header") -> Column:
     """The value of the last cell with this name, or null if there is none."""
     from_end = F.array_position(F.reverse(cells[key]), name)
     return F.get(cells, (F.size(cells) - from_end).cast("int"))["value"]

@@ -1,7 +1,7 @@
 """Rule data as constants of the query plan."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -15,6 +15,12 @@ def constant(value: list | dict, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
+def among(column: str, texts: Collection[str]) -> Column:
+    """Whether a column holds one of many texts, in a form that reaches the Parquet scan."""
+    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"`{column}` IN ({literals})" if texts else "false")
+
+
 def wall_clock(moment: datetime) -> Column:
     """A time without a zone. ``lit`` would shift it by the zone of the machine."""
     return F.lit(moment.replace(tzinfo=None).isoformat(" ")).cast("timestamp_ntz")

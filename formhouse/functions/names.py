@@ -44,11 +44,6 @@ def folder_name(name: Column) -> Column:
     return F.concat_ws(".", readable, F.when((readable != name) | (name == ""), F.md5(name)))
 
 
-def hash_bucket(key: Column, buckets: int) -> Column:
-    """Spread keys over a fixed number of partitions."""
-    return F.pmod(F.xxhash64(key), buckets)
-
-
 def canonical_event(event: Column, series: Sequence[str]) -> Column:
     """An event's warehouse name: the first series that it mentions, or itself in word case."""
     mentions = [F.when(F.lower(event).contains(name.lower()), name) for name in series]

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhouse.functions.constants import wall_clock
+from formhouse.functions.constants import among, wall_clock
 from formhouse.operators.joins import join_measured
 
 # The media type under which the file service lists spreadsheets.
@@ -15,6 +15,8 @@ SPREADSHEET_TYPE = "application/vnd.google-apps.spreadsheet"
 # Marks spreadsheets that hold results rather than responses.
 OUTPUT_MARKER = "output"
 
+_MAX_PUSHED_IDS = 1_000
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -117,8 +119,14 @@ def stamp_load_time(rows: DataFrame, window_end: datetime) -> DataFrame:
 
 
 def rows_to_load(sheet_rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """All rows of the :func:`changed_sheets`, once per window, stamped with that window's end."""
+    """All rows of the :func:`changed_sheets`, once per window, stamped with that window's end.
+
+    A short list of ids is also handed to the scan, which then skips the data of other sheets.
+    """
     loads = sheets.select("sheet_id", F.col("window_end").alias("load_timestamp"))
+    ids = [row.sheet_id for row in loads.select("sheet_id").take(_MAX_PUSHED_IDS + 1)]
+    if len(ids) <= _MAX_PUSHED_IDS:
+        return sheet_rows.where(among("sheet_id", ids)).join(F.broadcast(loads), "sheet_id")
     return join_measured(sheet_rows, loads, ["sheet_id"])
 
 

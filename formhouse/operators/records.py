@@ -10,6 +10,7 @@ from formhouse.functions.cells import cell, last_of_each, last_value
 from formhouse.functions.names import column_name, event_from_title, table_slug
 from formhouse.operators.groups import computed_once, keep_latest_load
 from formhouse.operators.headers import keep_last_cells
+from formhouse.operators.joins import join_measured
 from formhouse.operators.responses import accepted_rows
 from formhouse.schema import DATE_HEADER, LOAD_RECORDS, POSITION, TIME_HEADER
 
@@ -20,8 +21,10 @@ LOADED_RECORDS = {
     "date": "date",
     "timestamp": "timestamp_ntz",
     "filled_fields": "bigint",
-    "fields": "array<struct<name:string,value:string,quoted:boolean>>",
+    "event": "string",
+    "fields": "array<struct<name:string,key:string,value:string,quoted:boolean>>",
 }
+REJECTED_LINES = LOAD_RECORDS | {"event_slug": "string", "reject_reason": "string"}
 EXPORTED_RECORDS = LOAD_RECORDS | {
     "sheet_id": "string",
     "row_no": "bigint",
@@ -30,6 +33,16 @@ EXPORTED_RECORDS = LOAD_RECORDS | {
     "integer_count": "bigint",
 }
 
+# The Spark type of each type that a column can be inferred to have.
+COLUMN_TYPES = {
+    "boolean": "boolean",
+    "bigint": "bigint",
+    "double": "double",
+    "date": "date",
+    "timestamp": "timestamp_ntz",
+    "string": "string",
+}
+
 
 def to_json_records(rows: DataFrame) -> DataFrame:
     """Turn stamped sheet rows into load records, keyed by each form's own headers.
@@ -58,29 +71,53 @@ def to_json_records(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_sheet_rows(checked: DataFrame) -> DataFrame:
-    """Each table's latest load among the :func:`check_lines`, as sheet rows to be cleansed.
+def to_sheet_rows(loaded: DataFrame) -> DataFrame:
+    """Loaded records as sheet rows: a table is one sheet, in the order of its lines' ids.
 
-    An event's lines count as one sheet, in the order of their ids.
+    The title is the event's bare name, so cleanse them without ``decorated_titles``.
     """
-    answers = F.filter("members", lambda member: member["key"] != DATE_HEADER)
-    cells = F.transform(answers, lambda member: cell(member["key"], member["value"]))
-    return keep_latest_load(checked.where(F.col("reject_reason").isNull())).select(
-        F.col("event").alias("sheet_id"),
+    return loaded.select(
+        F.col("event_slug").alias("sheet_id"),
         F.col("event").alias("title"),
         F.col("line_id").alias("row_no"),
-        cells.alias("cells"),
+        F.transform("fields", lambda field: cell(field["key"], field["value"])).alias("cells"),
         "load_timestamp",
     )
 
 
+def current_lines(loaded: DataFrame) -> DataFrame:
+    """Each line of each table's latest load, once."""
+    return keep_latest_load(loaded).dropDuplicates(["line_id"])
+
+
+def typed_cells(loaded: DataFrame, column_types: DataFrame) -> DataFrame:
+    """One row per record and column of its table, with the cell in the value column of its type."""
+    columns = column_types.groupBy("event_slug").agg(
+        F.collect_list(F.struct("column_name", "data_type")).alias("columns")
+    )
+    filled = F.transform(
+        "columns",
+        lambda column: column.withField(
+            "text", last_value(F.col("fields"), column["column_name"], "name")
+        ),
+    )
+    cells = join_measured(loaded, columns, ["event_slug"]).select(
+        "event_slug", "line_id", F.inline(filled)
+    )
+    values = {
+        f"{name}_value": F.when(F.col("data_type") == name, F.col("text")).cast(kind)
+        for name, kind in COLUMN_TYPES.items()
+    }
+    return cells.withColumns(values).drop("text")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each record's ``members``, which are null if it is malformed."""
     return lines.withColumn("members", computed_once(json_text.json_members(F.col("record"))))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Count retried lines once, and add a loaded record's columns or else a ``reject_reason``."""
+    """Add a loaded record's columns or else a ``reject_reason``."""
     members = F.col("members")
     filled = F.array_compact(last_of_each(members, "key")["value"])
     reason = (
@@ -89,7 +126,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(times.iso_date(F.col("date")).isNull(), "unreadable_date")
     )
     return (
-        parse_lines(lines.distinct())
+        parse_lines(lines)
         .withColumns(
             {
                 "date": last_value(members, DATE_HEADER, "key"),
@@ -106,6 +143,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
                 "fields": _fields(members),
             }
         )
+        .drop("members")
     )
 
 
@@ -115,8 +153,9 @@ def valid_lines(checked: DataFrame) -> DataFrame:
 
 
 def invalid_lines(checked: DataFrame) -> DataFrame:
-    """The other lines, as they came, with the ``reject_reason``."""
-    return checked.where(F.col("reject_reason").isNotNull()).select(*LOAD_RECORDS, "reject_reason")
+    """The other lines, once each and as they came, with the ``reject_reason``."""
+    invalid = checked.where(F.col("reject_reason").isNotNull())
+    return invalid.select(*REJECTED_LINES).dropDuplicates(["line_id"])
 
 
 def infer_column_types(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -130,7 +169,8 @@ def infer_column_types(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def infer_load_schemas(lines: DataFrame) -> DataFrame:
     """The columns and types of every load of every event, from its well-formed records."""
-    records = parse_lines(lines.distinct()).withColumn("fields", _fields(F.col("members")))
+    parsed = parse_lines(lines.dropDuplicates(["line_id"]))
+    records = parsed.withColumn("fields", _fields(F.col("members")))
     return infer_column_types(records, ["event", "load_timestamp"])
 
 
@@ -139,6 +179,7 @@ def _fields(members: Column) -> Column:
         members,
         lambda member: F.struct(
             column_name(member["key"]).alias("name"),
+            member["key"].alias("key"),
             member["value"].alias("value"),
             member["quoted"].alias("quoted"),
         ),

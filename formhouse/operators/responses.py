@@ -6,11 +6,11 @@ and repeats are removed before labels are unified, so two spellings stay two ans
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.functions import people, times
-from formhouse.functions.cells import last_value
+from formhouse.functions.cells import cell, last_value
 from formhouse.functions.names import event_from_title, table_slug
 from formhouse.functions.text import title_case
 from formhouse.operators.groups import computed_once, dedupe_keep_last
@@ -26,7 +26,13 @@ REPEAT_KEY = "repeat_key"
 
 
 def parse_response_times(rows: DataFrame) -> DataFrame:
-    """Add ``timestamp``, ``date`` and ``layout``, or a ``reject_reason`` where there is no time."""
+    """Add ``timestamp``, ``date`` and ``layout``, or a ``reject_reason`` where there is no time.
+
+    Rows that have been through this already are returned as they are, so a job can parse once
+    and hand the result to any operator here.
+    """
+    if "reject_reason" in rows.columns:
+        return rows
     text, timestamp = F.col("_time_text"), F.col("timestamp")
     reason = F.when(text != "", "unreadable").otherwise("missing")
     return (
@@ -55,21 +61,34 @@ def accepted_rows(rows: DataFrame) -> DataFrame:
     return parsed.where(F.col("timestamp").isNotNull()).drop("layout", "reject_reason")
 
 
-def tag_event(rows: DataFrame) -> DataFrame:
+def tag_event(rows: DataFrame, decorated: bool = True) -> DataFrame:
     """Add ``event``: the name in the sheet's title, in title case."""
-    return rows.withColumn("event", title_case(event_from_title(F.col("title"))))
+    return rows.withColumn("event", title_case(_event_name(decorated)))
 
 
-def tag_event_slug(rows: DataFrame) -> DataFrame:
+def tag_event_slug(rows: DataFrame, decorated: bool = True) -> DataFrame:
     """Add ``event_slug``: the name of the table that the sheet is loaded into."""
-    return rows.withColumn("event_slug", table_slug(event_from_title(F.col("title"))))
+    return rows.withColumn("event_slug", table_slug(_event_name(decorated)))
 
 
-def raw_responses(rows: DataFrame) -> DataFrame:
+def raw_responses(rows: DataFrame, decorated: bool = True) -> DataFrame:
     """The accepted rows for the raw layer: unmasked ``fields`` under warehouse-safe names."""
     answers = F.filter("cells", lambda item: item["header"] != TIME_HEADER)
     kept = drop_blank_headers(accepted_rows(rows)).withColumn("cells", answers)
-    return tag_event_slug(sanitize_column_names(kept)).drop("title", "cells")
+    sources = {"event_name": _event_name(decorated), "headers": F.col("cells.header")}
+    named = tag_event_slug(sanitize_column_names(kept), decorated)
+    return named.withColumns(sources).drop("title", "cells")
+
+
+def from_raw_responses(raw: DataFrame) -> DataFrame:
+    """Rows of the raw layer as parsed sheet rows, with their ``event`` and an undecorated title."""
+    restored = {
+        "title": F.col("event_name"),
+        "cells": F.zip_with("headers", "fields.value", cell),
+        "reject_reason": F.lit(None).cast("string"),
+    }
+    rows = raw.withColumns(restored).drop("event_name", "headers", "fields")
+    return tag_event(rows, decorated=False)
 
 
 def enrich_responses(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -82,7 +101,8 @@ def enrich_responses(rows: DataFrame, rules: Rules) -> DataFrame:
         "email_domain": people.email_domain(email),
         "tahun_angkatan_peserta": people.intake_year(email, rules.student_domain),
     }
-    return tag_event(harmonize_headers(accepted, rules)).withColumns(derived).drop("_submitted")
+    tagged = tag_event(harmonize_headers(accepted, rules), rules.decorated_titles)
+    return tagged.withColumns(derived).drop("_submitted")
 
 
 def mask_personal_data(responses: DataFrame) -> DataFrame:
@@ -135,7 +155,7 @@ def unify_answers(responses: DataFrame, rules: Rules) -> DataFrame:
     for clean in (clean_profession, clean_degree_program, clean_institution):
         responses = clean(responses, rules)
     whole = floats_to_ints(responses).fillna(0, "tahun_angkatan_peserta")
-    return tag_event_slug(whole).drop("title")
+    return tag_event_slug(whole, rules.decorated_titles).drop("title")
 
 
 def cleanse_responses(rows: DataFrame, rules: Rules) -> DataFrame:
@@ -154,3 +174,7 @@ def split_reloaded(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, D
         rows_not_matching(stored, incoming, ["event_slug"]),
         rows_matching(stored, incoming, ["event_slug"]),
     )
+
+
+def _event_name(decorated: bool) -> Column:
+    return event_from_title(F.col("title")) if decorated else F.col("title")

@@ -1,10 +1,13 @@
 """Paths and marker files on any file system that Spark can reach."""
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_FOLDERS_PER_PATTERN = 500
+
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
@@ -39,6 +42,24 @@ def path_exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def existing_patterns(spark: SparkSession, parent: str, folders: Sequence[str]) -> list[str]:
+    """Globs for those ``folders`` under ``parent`` that exist. Their names must hold no wildcard.
+
+    Hadoop looks alternatives up by name, instead of listing the parent, if they hold a slash.
+    """
+    starts = range(0, len(folders), _FOLDERS_PER_PATTERN)
+    groups = ["/,".join(folders[start : start + _FOLDERS_PER_PATTERN]) for start in starts]
+    patterns = [f"{parent}/{{{group}/}}" for group in groups]
+    return [pattern for pattern in patterns if path_exists(spark, pattern)]
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's sub-folders."""
+    filesystem, path = locate(spark, f"{folder}/*")
+    found = filesystem.globStatus(path) or []
+    return [status.getPath().getName() for status in found if status.isDirectory()]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that does not exist yet."""
     filesystem, path = locate(spark, source)
@@ -66,3 +87,13 @@ def read_note(spark: SparkSession, location: str) -> str:
         return ""
     with closing(filesystem.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode().rpartition("\n")[0]
+
+
+def write_counter(spark: SparkSession, location: str, value: int) -> None:
+    """Store a number that rises by one. Two notes take turns, so the last value is never lost."""
+    write_note(spark, f"{location}.{value % 2}", str(value))
+
+
+def read_counter(spark: SparkSession, location: str) -> int:
+    """The last number that :func:`write_counter` wrote whole, or 0."""
+    return max(int(read_note(spark, f"{location}.{turn}") or 0) for turn in (0, 1))

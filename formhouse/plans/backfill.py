@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from formhouse.operators.discovery import Windows, changed_sheets, rows_to_load
 from formhouse.operators.groups import keep_latest_load
-from formhouse.operators.joins import join_measured
-from formhouse.operators.responses import parse_response_times, tag_event_slug
-from formhouse.plans.ingest import set_aside, write_layers
+from formhouse.operators.joins import rows_matching
+from formhouse.operators.responses import tag_event_slug
+from formhouse.plans.ingest import parsed_once, set_aside, write_layers
 from formhouse.rules import Rules
 from formhouse.runtime import materialize, run_together
 from formhouse.sinks.lake import Lake
@@ -79,28 +79,27 @@ def _load_stretch(
 ) -> DataFrame:
     """Leave the layers as weekly loads of these windows would, and return one record for each."""
     sheets = changed_sheets(files, stretch)
-    every_load = rows_to_load(sheet_rows, sheets)
-    sizes = (
-        parse_response_times(every_load)
-        .groupBy(*_SHEET, "load_timestamp")
-        .agg(F.count("*").alias("rows_read"), F.count("reject_reason").alias("rows_rejected"))
-    )
-    loads = materialize(tag_event_slug(sizes))
-    if not loads.isEmpty():
-        # A load in which every row is rejected replaces nothing.
-        final = keep_latest_load(loads.where("rows_read > rows_rejected"))
-        rows = join_measured(sheet_rows, final.select(*_SHEET, "load_timestamp"), _SHEET)
-        run_together(
-            lake.spark,
-            partial(write_layers, rows, rules, lake),
-            partial(set_aside, every_load, lake),
+    # A sheet has the same rows in every window that lists it, so only its last one is loaded.
+    last_listed = sheets.groupBy("sheet_id").agg(F.max("window_end").alias("window_end"))
+    with parsed_once(rows_to_load(sheet_rows, last_listed)) as parsed:
+        sizes = parsed.groupBy(*_SHEET, "load_timestamp").agg(
+            F.count("*").alias("rows_read"), F.count("reject_reason").alias("rows_rejected")
         )
+        loads = materialize(tag_event_slug(sizes, rules.decorated_titles))
+        if not sheets.isEmpty():
+            # A load in which every row is rejected replaces nothing.
+            final = keep_latest_load(loads.where("rows_read > rows_rejected"))
+            run_together(
+                lake.spark,
+                partial(write_layers, rows_matching(parsed, final, _SHEET), rules, lake),
+                partial(set_aside, parsed, last_listed, lake),
+            )
     return _window_records(stretch, sheets, loads)
 
 
 def _window_records(windows: Windows, sheets: DataFrame, loads: DataFrame) -> DataFrame:
     listed = sheets.groupBy("window_end").agg(F.count("*").alias("sheets"))
-    read = loads.groupBy(F.col("load_timestamp").alias("window_end")).agg(
+    read = sheets.join(loads, "sheet_id").groupBy("window_end").agg(
         F.sum("rows_read").alias("rows_read"), F.sum("rows_rejected").alias("rows_rejected")
     )
     return (

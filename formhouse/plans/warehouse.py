@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formhouse.functions.times import month_bucket
@@ -39,7 +39,8 @@ def build_warehouse(
     """Replace the histories, the dimensions and the fact, then publish the reporting view.
 
     Keys are hashes of names, so the fact waits for no dimension and all five are built side by
-    side. A dimension reads at most three columns of the layer.
+    side. A dimension reads at most three columns of the layer. Wherever a rebuild fails, each
+    table is wholly old or wholly new, and the warehouse counts as unfinished until the next.
     """
 
     def keep_history(table: str, history: DataFrame) -> DataFrame:
@@ -57,11 +58,20 @@ def build_warehouse(
         publish(warehouse, star.FACT, star.fact_rates_by_responses(cleansed, series))
 
     labels = [partial(build_labels, dimension) for dimension in star.LABEL_DIMENSIONS]
+    warehouse.mark_building()
     run_together(warehouse.spark, build_fact, build_events, *labels)
     publish_view(warehouse)
     warehouse.mark_built()
 
 
+def reopen_warehouse(spark: SparkSession, name: str, location: str) -> Warehouse:
+    """Make the tables that an earlier session stored, and their view, known by name again."""
+    warehouse = Warehouse(spark, name, location)
+    if {star.FACT, *star.DIMENSION_TABLES} <= set(warehouse.register_tables()):
+        publish_view(warehouse)
+    return warehouse
+
+
 def publish(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Replace one table of the star schema, in that table's layout, and return it as stored."""
     if table in MONTHLY_TABLES:
@@ -94,3 +104,23 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
         F.max("day").alias("last_date"),
         F.size(F.collect_set(month_bucket(F.col("day")))).cast("bigint").alias("months"),
     )
+
+
+def describe_months(warehouse: Warehouse) -> DataFrame:
+    """Per published object and month: its rows and distinct members. An empty object has a row."""
+    members = dict.fromkeys(DAY_COLUMNS, "id") | {star.FACT: "event_id", star.VIEW: "event_name"}
+    rows = [
+        warehouse.scan_table(name).select(
+            F.lit(name).alias("object_name"),
+            month_bucket(F.col(day)).alias("month"),
+            F.col(members[name]).cast("binary").alias("member"),
+        )
+        for name, day in DAY_COLUMNS.items()
+    ]
+    months = (
+        reduce(DataFrame.union, rows)
+        .groupBy("object_name", "month")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("member").alias("members"))
+    )
+    names = F.explode(F.lit(list(DAY_COLUMNS))).alias("object_name")
+    return warehouse.spark.range(1).select(names).join(months, "object_name", "left").fillna(0)

@@ -7,6 +7,7 @@ from formhouse.operators import records, responses
 from formhouse.operators.headers import harmonize_headers
 from formhouse.plans.warehouse import build_warehouse
 from formhouse.queries import cleansing, common
+from formhouse.rules import Rules
 from formhouse.sources.tables import open_inputs
 
 
@@ -83,6 +84,15 @@ def outdated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.outdated_labels(inputs["stored_responses"], inputs.rules())
 
 
+def label_rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What replacing the label rules by the proposed ones would move, before anything changes."""
+    inputs = open_inputs(spark, data_dir)
+    proposed = Rules.from_tables(inputs["header_aliases"], inputs["proposed_label_rules"])
+    return labels.label_rule_change_impact(
+        inputs["stored_responses"], inputs["sheet_rows"], inputs.rules(), proposed
+    )
+
+
 def approx_frequent_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed institutions and programmes that are common enough to deserve a rule."""
     return labels.frequent_spellings(cleansing.harmonize_headers(spark, data_dir))

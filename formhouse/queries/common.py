@@ -5,11 +5,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formhouse.operators.discovery import Windows, changed_sheets, rows_to_load
+from formhouse.operators.discovery import Windows, changed_sheets, eligible_sheets, rows_to_load
 from formhouse.operators.responses import enrich_responses
 from formhouse.runtime import scratch_folder
 from formhouse.sinks.catalog import Warehouse
-from formhouse.sinks.event_tables import event_groups_for
+from formhouse.sinks.exports import write_csv_folder, write_json_lines
 from formhouse.sinks.lake import Lake
 from formhouse.sources.tables import Inputs, open_inputs
 
@@ -23,13 +23,6 @@ BACKFILL_PAUSE = datetime(2023, 12, 25, 3)
 LAST_DIMENSION_BUILD = datetime(2024, 6, 3, 3)
 TRAINING_CUTOFF = date(2024, 7, 1)
 
-_EVENT_NAMES = {
-    "sheet_rows": "title",
-    "sheet_exports": "title",
-    "load_records": "event",
-    "stored_responses": "event",
-}
-
 
 def stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed layer as earlier loads left it."""
@@ -48,20 +41,39 @@ def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_responses(inputs["sheet_rows"], inputs.header_rules())
 
 
+def sheets_of_the_week(inputs: Inputs) -> DataFrame:
+    """The sheets that changed in the default week."""
+    return changed_sheets(inputs["form_files"], WEEK)
+
+
 def rows_of_the_week(inputs: Inputs) -> DataFrame:
     """The stamped rows of the sheets that changed in the default week."""
-    return rows_to_load(inputs["sheet_rows"], changed_sheets(inputs["form_files"], WEEK))
+    return rows_to_load(inputs["sheet_rows"], sheets_of_the_week(inputs))
+
+
+def eligible_exports(inputs: Inputs) -> DataFrame:
+    """The CSV exports of listed response sheets."""
+    eligible = eligible_sheets(inputs["form_files"]).selectExpr("id AS sheet_id")
+    return inputs["sheet_exports"].join(eligible, "sheet_id", "left_semi")
+
+
+def export_folder(inputs: Inputs) -> str:
+    """Lay the exports down as CSV files in a new folder."""
+    folder = scratch_folder(inputs.spark, "exports")
+    write_csv_folder(inputs["sheet_exports"], folder)
+    return folder
 
 
-def event_groups(inputs: Inputs, *tables: str) -> int | None:
-    """The folder layout that suits the number of events in these tables."""
-    return event_groups_for(*[inputs[table].select(_EVENT_NAMES[table]) for table in tables])
+def json_folder(lines: DataFrame) -> str:
+    """Lay load records down as JSON line files in a new folder."""
+    folder = f"{scratch_folder(lines.sparkSession, 'records')}/lines"
+    write_json_lines(lines, folder)
+    return folder
 
 
-def scratch_lake(inputs: Inputs, *tables: str) -> Lake:
-    """Empty layers in a new shared folder, laid out for the events of these tables."""
-    groups = event_groups(inputs, *tables) if tables else None
-    return Lake(inputs.spark, scratch_folder(inputs.spark, "lake"), groups)
+def scratch_lake(spark: SparkSession) -> Lake:
+    """Empty layers in a new shared folder."""
+    return Lake(spark, scratch_folder(spark, "lake"))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

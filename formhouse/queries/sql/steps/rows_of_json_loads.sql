@@ -1,6 +1,6 @@
-SELECT event AS sheet_id, event AS title, line_id AS row_no,
-       list({'header': key, 'value': text} ORDER BY place) FILTER (key <> 'Date') AS cells,
+SELECT event_slug AS sheet_id, event AS title, line_id AS row_no,
+       list({'header': key, 'value': text} ORDER BY place) AS cells,
        load_timestamp
 FROM json_members
-WHERE line_id IN (SELECT line_id FROM load_json_tables)
-GROUP BY event, line_id, load_timestamp
+JOIN load_json_tables USING (line_id, load_timestamp)
+GROUP BY event_slug, event, line_id, load_timestamp

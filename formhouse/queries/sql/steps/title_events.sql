@@ -1,9 +1,3 @@
-WITH bases AS (
-    SELECT DISTINCT title,
-           title.replace('Feedback ', '').replace('(Jawaban)', '').replace('(Responses)', '')
-                .regexp_replace('^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS base
-    FROM input_rows
-)
 SELECT title,
        coalesce(list_aggregate([
            if(regexp_matches(run, '\pL'), upper(run[1]) || lower(run[2:]), run)
@@ -11,4 +5,4 @@ SELECT title,
        ], 'string_agg', ''), '') AS event,
        base.lower().replace(' -', '').replace('''', '').replace('/', '_')
            .replace('(', '').replace(')', '').replace(' ', '_') AS event_slug
-FROM bases
+FROM title_bases

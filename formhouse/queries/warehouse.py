@@ -9,7 +9,13 @@ from formhouse.functions.constants import wall_clock
 from formhouse.functions.times import month_bucket
 from formhouse.operators import responses, star
 from formhouse.plans.incremental import merge_fact, upsert_dimension
-from formhouse.plans.warehouse import build_warehouse, describe_warehouse, publish
+from formhouse.plans.warehouse import (
+    build_warehouse,
+    describe_months,
+    describe_warehouse,
+    publish,
+    reopen_warehouse,
+)
 from formhouse.queries import common
 from formhouse.runtime import materialize, run_together
 from formhouse.sources.tables import open_inputs
@@ -95,6 +101,14 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_warehouse(warehouse)
 
 
+def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, make the catalog forget it, reopen it, and measure it by month."""
+    built = common.scratch_warehouse(spark)
+    build_warehouse(*common.stored_and_cabinet(spark, data_dir), built)
+    built.unregister()
+    return describe_months(reopen_warehouse(spark, built.name, built.location))
+
+
 def cabinet_sample_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy ten cabinet rows over a scratch table, to check that the warehouse works."""
     warehouse = common.scratch_warehouse(spark)

@@ -44,7 +44,10 @@ class LabelRule:
 
 @dataclass(frozen=True)
 class Rules:
-    """The rule set that turns an organiser's sheets into cleansed responses."""
+    """The rule set that turns an organiser's sheets into cleansed responses.
+
+    Without ``decorated_titles``, a sheet's title is taken as the event's name just as it stands.
+    """
 
     aliases: Mapping[str, str] = field(default_factory=dict)
     label_rules: tuple[LabelRule, ...] = ()
@@ -53,6 +56,7 @@ class Rules:
     student_domain: str = STUDENT_DOMAIN
     professions: Mapping[str, str] = field(default_factory=PROFESSIONS.copy)
     event_series: tuple[str, ...] = EVENT_SERIES
+    decorated_titles: bool = True
 
     @classmethod
     def from_tables(

@@ -17,6 +17,8 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ACTIONS_AT_ONCE = 16
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach; it is removed when Spark exits."""
@@ -37,17 +39,24 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for one block only, so that a long-lived job leaves no trail."""
-    folder = scratch_folder(frame.sparkSession, "stage")
-    filesystem, path = locate(frame.sparkSession, folder)
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for one block only, so that a long-lived job leaves no trail."""
+    folder = scratch_folder(spark, "stage")
+    filesystem, path = locate(spark, folder)
     try:
-        yield _written(frame, folder)
+        yield folder
     finally:
         filesystem.delete(path, True)
         filesystem.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for one block only."""
+    with temporary_folder(frame.sparkSession) as folder:
+        yield _written(frame, folder)
+
+
 @contextmanager
 def kept_on_failure(frame: DataFrame, parent: str) -> Iterator[str]:
     """Write a frame to a new sub-folder and yield its name. It stays only if the block fails."""
@@ -72,7 +81,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -94,6 +94,12 @@ LABEL_RULES = {
     "replacement": "string",
     "email_domain": "string",
 }
+ERASURE_REQUESTS = {
+    "request_id": "bigint",
+    "requested_at": "timestamp_ntz",
+    "email": "string",
+    "npm": "string",
+}
 
 _ANSWERS = dict.fromkeys(TEXT_COLUMNS, "string") | dict.fromkeys(RATING_COLUMNS.values(), "bigint")
 _DERIVED = {"tahun_acara": "bigint", "email_domain": "string", "tahun_angkatan_peserta": "bigint"}
@@ -127,4 +133,6 @@ RAW_LAYER = {
     "load_timestamp": "timestamp_ntz",
     "fields": "array<struct<name:string,value:string>>",
 }
+# With the event's name and the fields' headers as typed, a raw row can be cleansed again.
+RAW_SOURCES = {"event_name": "string", "headers": "array<string>"}
 REJECTED_ROWS = SHEET_ROWS | {"reject_reason": "string"}

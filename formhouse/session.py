@@ -30,8 +30,6 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # The JVM never compiles a longer method, and wide rows generate some.
         "spark.sql.codegen.hugeMethodLimit": "8000",
-        # A megabyte of responses can be hundreds of files, which is too much for one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # Spark would otherwise start one task for each folder that it lists.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(
             16, 2 * spark.sparkContext.defaultParallelism

@@ -1,24 +1,28 @@
-"""The warehouse: Parquet tables and views in one database of Spark's catalog."""
+"""The warehouse: Parquet tables and views in one database of Spark's catalog.
+
+A table's folder holds two copies. A replacement is written into the one that is not in use, and
+the name is then pointed at it in a single step. Readers therefore get the old table or the new
+one, never a part. Which copy is current is stored beside them, so the files alone restore the
+catalog.
+"""
 
 import re
 from collections.abc import Iterable
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from formhouse.functions.times import in_months, month_bucket
-from formhouse.paths import path_exists, qualified, touch
-from formhouse.sinks.journal import Journal
+from formhouse.paths import children, qualified, read_counter, read_note, write_counter, write_note
+from formhouse.schema import ddl
 
 MONTH = "month"
 
 
 class Warehouse:
-    """The database ``name``, whose tables keep their files under ``location``.
-
-    The tables are external, so a rebuild also succeeds in a session whose catalog has never
-    seen them.
-    """
+    """The database ``name``, whose external tables keep their files under ``location``."""
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
         self.spark = spark
@@ -30,13 +34,30 @@ class Warehouse:
         """The name under which SQL finds a table or view."""
         return f"`{self.name}`.`{_identifier(table)}`"
 
+    def mark_building(self) -> None:
+        """Record that a build has begun to replace tables."""
+        write_note(self.spark, f"{self.location}/_BUILD", "started")
+
     def mark_built(self) -> None:
-        """Record that a build has published all its tables."""
-        touch(self.spark, f"{self.location}/_BUILT")
+        """Record that the build has published all its objects."""
+        write_note(self.spark, f"{self.location}/_BUILD", "finished")
 
     def is_built(self) -> bool:
-        """Whether any build, in this session or another, has been completed here."""
-        return path_exists(self.spark, f"{self.location}/_BUILT")
+        """Whether the latest build, in this session or another, was finished."""
+        return read_note(self.spark, f"{self.location}/_BUILD") == "finished"
+
+    def register_tables(self) -> list[str]:
+        """Make every stored table known by name, without touching its files, and list them."""
+        return [table for table in children(self.spark, self.location) if self._register(table)]
+
+    def unregister(self) -> None:
+        """Take this warehouse's tables and views out of the catalog. Their files stay."""
+        stored = children(self.spark, self.location)
+        for entry in self._ddl_session.catalog.listTables(self.name):
+            if entry.tableType == "VIEW":
+                self.spark.sql(f"DROP VIEW {self.full_name(entry.name)}")
+            elif entry.tableType == "EXTERNAL" and entry.name in stored:
+                self.spark.sql(f"DROP TABLE {self.full_name(entry.name)}")
 
     def scan_table(self, table: str) -> DataFrame:
         """Read a table or view, without the column that only partitions it."""
@@ -44,70 +65,99 @@ class Warehouse:
 
     def scan_months(self, table: str, months: Iterable[str]) -> DataFrame:
         """Read the months of a monthly table that begin on these days, given as ISO text."""
-        # A write that failed leaves the session with an outdated listing of the files.
-        self.spark.catalog.refreshTable(self.full_name(table))
+        # This session may not know the table, or hold a listing from before a failed write.
+        self._register(table)
         stored = self.spark.table(self.full_name(table))
         return stored.where(in_months(F.col(MONTH), months)).drop(MONTH)
 
     def replace_table(self, rows: DataFrame, table: str) -> None:
-        """Replace a table by these rows."""
-        self.recover(table)
-        self._save(rows.write, table)
-
-    def rewrite_table(self, rows: DataFrame, table: str) -> None:
-        """Replace a table by rows that were derived from it after :meth:`recover`."""
-        self._journal(table).commit(rows, "rewrite", lambda kept: self._save(kept.write, table))
-
-    def recover(self, table: str) -> None:
-        """Complete a table's last rewrite if it was interrupted."""
-        self._journal(table).recover(lambda kept: self._save(kept.write, table))
+        """Replace a table by these rows, which may have been read from it."""
+        # After a failure the name may still point at the copy that is about to be overwritten.
+        self._register(_identifier(table))
+        version = self._version(table) + 1
+        copy = self._copy(table, version)
+        self.write_copy(rows, copy)
+        write_note(self.spark, f"{copy}/_columns", ddl(dict(rows.dtypes)))
+        write_counter(self.spark, f"{self.location}/{table}/_version", version)
+        self._register(table)
 
     def replace_monthly_table(self, rows: DataFrame, table: str, on: str) -> None:
         """Replace a table by these rows, stored by the month of column ``on``."""
-        self._save(_by_month(rows, on), table)
+        self.replace_table(by_month(rows, on), table)
 
     def replace_months(self, rows: DataFrame, table: str, on: str) -> None:
-        """Replace the months that these rows fall in, and leave the others alone."""
-        writer = _by_month(rows, on).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path(table), mode="overwrite")
-        self.spark.catalog.recoverPartitions(self.full_name(table))
+        """Replace, in the current copy, the months that these rows fall in."""
+        writer = by_month(rows, on).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._copy(table, self._version(table)), "overwrite", MONTH)
+        self.spark.catalog.refreshTable(self.full_name(table))
 
     def drop_month(self, table: str, month: str) -> None:
         """Take the month that begins on this day out of a monthly table."""
         name, partition = self.full_name(table), f"PARTITION ({MONTH} = '{month}')"
-        # Dropping the partition of an external table would leave its rows in the files.
         nulls = ", ".join("NULL" for _ in self.scan_table(table).columns)
         self.spark.sql(f"INSERT OVERWRITE TABLE {name} {partition} SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
+
+    def forget_superseded(self, table: str) -> None:
+        """Leave no rows in a table's copy that is not in use."""
+        nothing = self.spark.table(self.full_name(table)).limit(0)
+        self.write_copy(nothing, self._copy(table, self._version(table) + 1))
 
     def replace_view(self, query: str, view: str) -> None:
         """Publish a query as a view, which follows later changes to its tables."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(view)} AS {query}")
+        name = self.full_name(view)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {query}")
+        # CREATE OR REPLACE would leave a moment without the view.
+        self.spark.sql(f"ALTER VIEW {name} AS {query}")
 
     def copy_sample(self, source: DataFrame, table: str, rows: int = 10) -> None:
         """Replace a table by any few rows of ``source``: a check that reads and writes work."""
         self.replace_table(source.limit(rows), table)
 
-    def _save(self, writer: DataFrameWriter, table: str) -> None:
-        writer.saveAsTable(
-            self.full_name(table),
-            format="parquet",
-            mode="overwrite",
-            path=self._path(table),
-            partitionOverwriteMode="static",
-        )
-
-    def _journal(self, table: str) -> Journal:
-        return Journal(self.spark, f"{self._path(table)}.journal")
-
-    def _path(self, table: str) -> str:
-        return f"{self.location}/{_identifier(table)}"
-
-
-def _by_month(rows: DataFrame, on: str) -> DataFrameWriter:
+    def write_copy(self, rows: DataFrame, folder: str) -> None:
+        """Write the files of a table's next copy."""
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(folder, "overwrite", MONTH if MONTH in rows.columns else None)
+
+    def _version(self, table: str) -> int:
+        return read_counter(self.spark, f"{self.location}/{table}/_version")
+
+    def _copy(self, table: str, version: int) -> str:
+        return f"{self.location}/{_identifier(table)}/copy_{version % 2}"
+
+    def _register(self, table: str) -> bool:
+        """Point a table's name at its current copy. Returns False if it has none."""
+        version = self._version(table)
+        if not version:
+            return False
+        name, copy, session = self.full_name(table), self._copy(table, version), self._ddl_session
+        columns = StructType.fromDDL(read_note(self.spark, f"{copy}/_columns"))
+        shown = f"SHOW TBLPROPERTIES {name} ('published_columns')"
+        if session.catalog.tableExists(name) and session.sql(shown).first().value == columns.toDDL():
+            session.sql(f"ALTER TABLE {name} SET LOCATION ?", [copy])
+        else:
+            partitioning = f"PARTITIONED BY ({MONTH})" if MONTH in columns.names else ""
+            session.sql(f"DROP TABLE IF EXISTS {name}")
+            session.sql(
+                f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet {partitioning} "
+                "LOCATION ? TBLPROPERTIES ('published_columns' = ?)",
+                [copy, columns.toDDL()],
+            )
+        self.spark.catalog.refreshTable(name)
+        return True
+
+    @cached_property
+    def _ddl_session(self) -> SparkSession:
+        # Its tables find their months by listing, so that the location is all there is to switch.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+        return session
+
+
+def by_month(rows: DataFrame, on: str) -> DataFrame:
+    """Add the ``month`` of column ``on``, and arrange the rows for being written by it."""
     # Sorted files let Parquet's statistics skip most of a month for a narrower range.
     monthly = rows.withColumn(MONTH, month_bucket(F.col(on))).hint("rebalance", MONTH)
-    return monthly.sortWithinPartitions(MONTH, F.desc(on)).write.partitionBy(MONTH)
+    return monthly.sortWithinPartitions(MONTH, F.desc(on))
 
 
 def _identifier(name: str) -> str:

@@ -1,111 +1,37 @@
-"""One table per event, stored by event and day, in which a load replaces an event whole.
+"""One table per event, stored as ``event_table=<name>/date=<day>``, which a load replaces whole."""
 
-Each event normally has its own folders, ``event_table=<name>/date=<day>``, and a load touches no
-other event's files. But most events get a few dozen responses, so with very many of them the
-layer would be nothing but tiny files. Events then share a fixed number of hashed groups,
-``event_group_of_<n>=<group>/date=<day>``, sorted by event within each file. The number of folders
-is bounded by the calendar, and a load carries over the other events of the days it rewrites.
-"""
-
-import math
-from contextlib import ExitStack
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhouse.functions.names import folder_name, hash_bucket
-from formhouse.operators.joins import rows_matching, rows_not_matching
+from formhouse.functions.names import folder_name
 from formhouse.operators.wide import drop_empty
-from formhouse.runtime import staged
 from formhouse.schema import Schema
-from formhouse.sinks.partitioned import VACATED, PartitionedTable
-
-MAX_EVENTS_IN_OWN_FOLDERS = 500
-
-# At some seventy responses per event over a few years, a group's day is then tens of megabytes.
-EVENTS_PER_GROUP = 10_000_000
+from formhouse.sinks.partitioned import PartitionedTable
 
-
-def event_groups_for(*event_names: DataFrame) -> int | None:
-    """How many groups suit the events named in these one-column frames; None for own folders."""
-    names = reduce(DataFrame.union, event_names).toDF("name")
-    events = names.agg(F.approx_count_distinct("name")).first()[0]
-    return None if events <= MAX_EVENTS_IN_OWN_FOLDERS else math.ceil(events / EVENTS_PER_GROUP)
-
-
-def event_folder(by: str, groups: int | None) -> tuple[str, Column]:
-    """The name and value of the top-level partition that holds a row's event."""
-    if groups is None:
-        return "event_table", folder_name(F.col(by))
-    return f"event_group_of_{groups}", hash_bucket(F.col(by), groups).cast("string")
+EVENT_FOLDER = "event_table"
 
 
 class EventTables(PartitionedTable):
     """The tables of all values of column ``by``. A schema without ``date`` has no day folders."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        groups: int | None = None,
-        by: str = "event_slug",
+        self, spark: SparkSession, path: str, schema: Schema, by: str = "event_slug"
     ) -> None:
         days = {"date": F.col("date")} if "date" in schema else {}
-        super().__init__(spark, path, schema, dict([event_folder(by, groups)]) | days, [by])
+        super().__init__(spark, path, schema, {EVENT_FOLDER: folder_name(F.col(by))} | days)
         self._by = by
-        self._shared = groups is not None
 
     def write_event_tables(self, rows: DataFrame, journal_as: str | None = None) -> None:
-        """Replace the whole table of every event in ``rows``, including days it no longer has."""
-        self.recover()
-        if not self.exists():
-            self.replace_partitions(rows, journal_as)
-            return
-        folders = list(self._partitions)
-        with ExitStack() as stages:
-            incoming = stages.enter_context(staged(self._keyed(rows)))
-            stored = self._scan_folders_of(incoming)
-            affected = stages.enter_context(staged(self._affected_partitions(stored, incoming)))
-            markers = affected.where("events = 0").select(*folders, F.lit(True).alias(VACATED))
-            replacement = incoming.unionByName(markers, allowMissingColumns=True)
-            if self._shared:
-                rewritten = stored.join(affected.where("events > 0"), folders, "left_semi")
-                neighbours = rows_not_matching(rewritten, incoming, [self._by])
-                replacement = replacement.unionByName(neighbours)
-                journal_as = journal_as or "load"
-            self._commit(replacement, journal_as)
+        """Replace the whole table of every event in ``rows``, and touch no other event's files.
 
-    def read_events_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the events in ``rows``, without listing any other folder's days."""
-        stored = self.read_folders_of(rows)
-        return rows_matching(stored, rows, [self._by]) if self._shared else stored
+        Days that such an event no longer has are removed.
+        """
+        self.replace_folders(rows, journal_as=journal_as)
 
     def read_event(self, name: str) -> DataFrame:
-        """One event's rows."""
-        event = self.spark.range(1).select(F.lit(name).alias(self._by))
-        return self.read_folders_of(event).where(F.col(self._by) == name)
+        """One event's rows, from its own files alone."""
+        return self.read_folders_of(self.spark.sql("SELECT ?", [name]).toDF(self._by))
 
     def read_filled(self, name: str) -> DataFrame:
         """One event's rows, with only the columns that it fills."""
         return drop_empty(self.read_event(name))
-
-    def _affected_partitions(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """The partitions that gain or lose rows, and how many ``events`` each is left with."""
-        keys, is_new = [*self._partitions, self._by], F.col("is_new")
-        old = stored.select(*keys, F.lit(False).alias("is_new"))
-        new = incoming.select(*keys, F.lit(True).alias("is_new"))
-        # The calendar bounds an event's partitions, so this window is small for any event.
-        reloaded = F.bool_or(is_new).over(Window.partitionBy(self._by))
-        return (
-            old.union(new)
-            .distinct()
-            .withColumn("reloaded", reloaded)
-            .groupBy(*self._partitions)
-            .agg(
-                F.bool_or("reloaded").alias("affected"),
-                F.count_if(is_new | ~F.col("reloaded")).alias("events"),
-            )
-            .where("affected")
-        )

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from formhouse.paths import read_note, write_note
-from formhouse.runtime import kept_on_failure
+from formhouse.paths import path_exists, read_note, write_note
+from formhouse.runtime import empty_frame, kept_on_failure
 
 Publisher = Callable[[DataFrame], None]
 
@@ -34,6 +34,11 @@ class Journal:
         entry, _, label = read_note(self.spark, f"{self.path}/recorded").partition(" ")
         if entry and entry != read_note(self.spark, f"{self.path}/published"):
             self._publish(entry, self.spark.read, publish)
+        if entry and path_exists(self.spark, f"{self.path}/{entry}/*.parquet"):
+            # What an interrupted run recorded must not outlive a later erasure.
+            nothing = empty_frame(self.spark, {"entry": "string", "published": "boolean"})
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/{entry}", "overwrite", "published")
         return label
 
     def _publish(self, entry: str, reader: DataFrameReader, publish: Publisher) -> None:

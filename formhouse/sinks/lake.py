@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from formhouse import schema
-from formhouse.operators.records import LOADED_RECORDS
+from formhouse.functions.names import folder_name
+from formhouse.operators.records import LOADED_RECORDS, REJECTED_LINES
 from formhouse.paths import path_exists, touch
 from formhouse.sinks.event_tables import EventTables
 from formhouse.sinks.partitioned import PartitionedTable
@@ -37,18 +38,17 @@ class Lake:
     """The tables under one output folder.
 
     Only ``cleansed`` is masked. Every other folder may hold personal data as it was typed, so
-    give those narrower access. ``event_groups`` makes events share folders, and must stay as it
-    was when the lake was first written.
+    give those narrower access. What was set aside of a sheet is kept per sheet and ``origin``,
+    the way by which it came, and describes that sheet's latest load.
     """
 
     spark: SparkSession
     root: str
-    event_groups: int | None = None
 
     @property
     def raw(self) -> EventTables:
         """Responses as they were submitted."""
-        return self._by_event("raw", schema.RAW_LAYER)
+        return self._by_event("raw", schema.RAW_LAYER | schema.RAW_SOURCES)
 
     @property
     def cleansed(self) -> EventTables:
@@ -68,22 +68,22 @@ class Lake:
     @property
     def rejected_rows(self) -> PartitionedTable:
         """Sheet rows without a readable time."""
-        return self._by_load("rejected/rows", schema.REJECTED_ROWS)
+        return self._by_sheet("rejected/rows", schema.REJECTED_ROWS)
 
     @property
     def rejected_files(self) -> PartitionedTable:
         """Malformed CSV exports."""
-        return self._by_load("rejected/files", schema.SHEET_EXPORTS | _REASON)
+        return self._by_sheet("rejected/files", schema.SHEET_EXPORTS | _REASON)
 
     @property
-    def rejected_lines(self) -> PartitionedTable:
+    def rejected_lines(self) -> EventTables:
         """JSON lines that are malformed or have no readable day."""
-        return self._by_load("rejected/lines", schema.LOAD_RECORDS | _REASON)
+        return self._by_event("rejected/lines", REJECTED_LINES)
 
     @property
     def name_collisions(self) -> PartitionedTable:
         """Headers of one sheet that got the same name in the raw layer."""
-        return self._by_load("name_collisions", _NAME_COLLISIONS)
+        return self._by_sheet("name_collisions", _NAME_COLLISIONS)
 
     @property
     def progress(self) -> PartitionedTable:
@@ -103,9 +103,9 @@ class Lake:
         return f"{self.root}/signals/{window_start:%Y%m%dT%H%M%S}.loaded"
 
     def _by_event(self, name: str, columns: schema.Schema) -> EventTables:
-        return EventTables(self.spark, f"{self.root}/{name}", columns, self.event_groups)
+        return EventTables(self.spark, f"{self.root}/{name}", columns)
 
-    def _by_load(self, name: str, columns: schema.Schema) -> PartitionedTable:
-        by_load = {"load": F.translate(F.col("load_timestamp").cast("string"), " -:", "T")}
-        stamped = {**columns, "load_timestamp": "timestamp_ntz"}
-        return PartitionedTable(self.spark, f"{self.root}/{name}", stamped, by_load)
+    def _by_sheet(self, name: str, columns: schema.Schema) -> PartitionedTable:
+        by_sheet = {"sheet": folder_name(F.concat_ws("_", "origin", "sheet_id"))}
+        stamped = {**columns, "load_timestamp": "timestamp_ntz", "origin": "string"}
+        return PartitionedTable(self.spark, f"{self.root}/{name}", stamped, by_sheet)

@@ -1,57 +1,42 @@
-"""Partitioned Parquet tables whose partitions are replaced whole.
+"""Partitioned Parquet tables whose partitions, or top-level folders, are replaced whole.
 
-All writes go through Spark's commit protocol: nothing is visible before every task has
-succeeded, and repeating a write ends in the same table. A table takes one writer at a time.
+All writes go through Spark's commit protocol, and repeating one ends in the same table. The files
+are plain partitioned Parquet that any reader understands. A table takes one writer at a time.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from formhouse.operators.joins import rows_matching
-from formhouse.paths import path_exists
-from formhouse.runtime import empty_frame
+from formhouse.functions.constants import among
+from formhouse.paths import existing_patterns, path_exists
+from formhouse.runtime import empty_frame, run_together, staged, temporary_folder
 from formhouse.schema import Schema, ddl
 from formhouse.sinks.journal import Journal
 
-# Spark replaces only partitions that it writes a row to. To empty one, it is given a single
-# row that is null but for this flag, and readers skip such rows.
-VACATED = "_vacated"
-
-# Up to this many folders are picked by name. Beyond it the whole table is scanned and joined.
-MAX_NAMED_FOLDERS = 20_000
-
-# On a mounted file system Hadoop would double the number of files by a checksum file beside
-# each. The checksums in Parquet's own pages are verified instead.
-_PAGE_CHECKSUMS = {"parquet.page.verify-checksum.enabled": "true"}
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+# On the way into a table, this marks a row that holds nothing and only names a folder to replace.
+_NAME_ONLY = "_name_only"
 
 
 class PartitionedTable:
     """A table at ``path`` whose folders are given by ``partitions``, outermost first.
 
     A partition is a column of the schema, or text derived from the row that is safe in a path.
+    Reads and writes of a part hold the names of that part's folders in memory, as Spark does
+    anyway, and never list another folder.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        partitions: Mapping[str, Column],
-        sort_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: Schema, partitions: Mapping[str, Column]
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = dict(schema)
-        self._stored = dict.fromkeys(partitions, "string") | self.schema | {VACATED: "boolean"}
+        self._stored = dict.fromkeys(partitions, "string") | self.schema
         self._partitions = {name: key.cast(self._stored[name]) for name, key in partitions.items()}
-        self._top = next(iter(partitions))
-        self._sort_by = sort_by
+        self._top, *self._lower = partitions
         self._journal = Journal(spark, f"{path}.journal")
 
     def exists(self) -> bool:
@@ -60,15 +45,19 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows as one table. Columns match by name, and one that a file lacks is null."""
-        return self._scan().select(*self.schema)
+        return self._scan([self.path] if self.exists() else [])
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the top-level folders that ``rows`` fall in."""
-        return self._scan_folders_of(rows).select(*self.schema)
+        return self._scan(self._locations(self._keys(rows, [self._top])))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of exactly the partitions that ``rows`` fall in."""
-        return self._scan_folders_of(rows, len(self._partitions)).select(*self.schema)
+        return self._scan(self._locations(self._keys(rows, list(self._partitions))))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows beside the stored ones."""
+        self._writer(self._keyed(rows)).parquet(self.path, mode="append")
 
     def replace_partitions(self, rows: DataFrame, journal_as: str | None = None) -> None:
         """Replace exactly the partitions that ``rows`` fall in.
@@ -76,56 +65,102 @@ class PartitionedTable:
         Rows that were derived from the table itself need a ``journal_as`` label, and must have
         been read after :meth:`recover`.
         """
-        self._commit(self._keyed(rows), journal_as)
+        if journal_as is None:
+            self._write(self._keyed(rows))
+        else:
+            self._journal.commit(self._keyed(rows), journal_as, self._publish)
+
+    def replace_folders(
+        self, rows: DataFrame, also: DataFrame | None = None, journal_as: str | None = None
+    ) -> None:
+        """Leave the top-level folders of ``rows``, and of ``also``, with nothing but ``rows``."""
+        self.recover()
+        keyed = self._keyed(rows).withColumn(_NAME_ONLY, F.lit(False))
+        if also is not None:
+            named = self._keys(also, [self._top]).withColumn(_NAME_ONLY, F.lit(True))
+            keyed = keyed.unionByName(named, allowMissingColumns=True)
+        if journal_as is not None:
+            self._journal.commit(keyed, journal_as, self._publish)
+        elif self.exists():
+            with staged(keyed) as computed:
+                self._publish(computed)
+        else:
+            self._write(self._keyed(rows))
 
     def recover(self) -> str:
         """Complete the last journaled write if it was interrupted, and return its label."""
-        return self._journal.recover(self._write)
+        return self._journal.recover(self._publish)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema).withColumns(self._partitions)
 
-    def _scan(self, folders: str = "") -> DataFrame:
-        location = f"{self.path}/{folders}"
-        if not path_exists(self.spark, location):
-            return empty_frame(self.spark, self._stored)
-        reader = self.spark.read.schema(ddl(self._stored)).option("basePath", self.path)
-        return reader.options(**_PAGE_CHECKSUMS).parquet(location).where(F.col(VACATED).isNull())
+    def _keys(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+        return rows.select(*[self._partitions[level].alias(level) for level in levels]).distinct()
 
-    def _scan_folders_of(self, rows: DataFrame, depth: int = 1) -> DataFrame:
-        """Scan only the folders, down to this depth, that ``rows`` fall in."""
+    def _locations(self, keys: DataFrame) -> list[str]:
+        """Patterns for the stored folders among distinct ``keys`` of the outermost levels."""
         if not self.exists():
-            return self._scan()
-        levels = list(self._partitions)[:depth]
-        wanted = rows.select(*[self._partitions[level].alias(level) for level in levels])
-        folder = f"concat_ws('/', {', '.join(levels)})"
-        names = [row[0] for row in wanted.distinct().selectExpr(folder).take(MAX_NAMED_FOLDERS + 1)]
-        if not 0 < len(names) <= MAX_NAMED_FOLDERS:
-            return rows_matching(self._scan(), wanted, levels)
-        tops = ",".join({name.partition("/")[0] for name in names})
-        stored = self._scan(f"{self._top}={{{tops}}}")
-        return stored.where(f"{folder} IN ({', '.join(map(repr, names))})")
-
-    def _commit(self, keyed: DataFrame, journal_as: str | None) -> None:
-        if journal_as is None:
+            return []
+        folders = keys.select(_folder(keys.columns)).toArrow().column(0).to_pylist()
+        return existing_patterns(self.spark, self.path, folders)
+
+    def _scan(self, locations: Sequence[str]) -> DataFrame:
+        if not locations:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self._stored)).option("basePath", self.path)
+        return reader.parquet(*locations).select(*self.schema)
+
+    def _publish(self, keyed: DataFrame) -> None:
+        if _NAME_ONLY not in keyed.columns:
             self._write(keyed)
-        else:
-            self._journal.commit(keyed, journal_as, self._write)
+            return
+        rows = keyed.where(~F.col(_NAME_ONLY)).drop(_NAME_ONLY)
+        shrinking = self._shrinking_folders(keyed.select(self._top).distinct(), rows)
+        self._write(rows.where(~among(self._top, shrinking)))
+        if shrinking:
+            self._overwrite_folders(rows.where(among(self._top, shrinking)), shrinking)
+
+    def _shrinking_folders(self, folders: DataFrame, rows: DataFrame) -> list[str]:
+        """Those of ``folders`` with a partition that ``rows`` lack. No stored file is opened."""
+        locations = self._locations(folders)
+        if not locations:
+            return []
+        files = self.spark.read.load(locations, "binaryFile", recursiveFileLookup=True)
+        levels = list(self._partitions)
+        steps = F.slice(F.split("path", "/"), -len(levels) - 1, len(levels))
+        vanished = files.select(F.array_join(steps, "/").alias("partition")).subtract(
+            rows.select(_folder(levels)).distinct()
+        )
+        names = vanished.select(F.regexp_extract("partition", "=([^/]*)", 1)).distinct()
+        return sorted(name for name, in names.collect())
+
+    def _overwrite_folders(self, rows: DataFrame, names: Sequence[str]) -> None:
+        """Write each folder as a table of its own, since only that drops its other partitions."""
+        columns = {name: kind for name, kind in self._stored.items() if name != self._top}
+
+        def overwrite(source: str, folder: str) -> None:
+            own = empty_frame(self.spark, columns)
+            if path_exists(self.spark, f"{source}/{folder}"):
+                own = self.spark.read.schema(own.schema).parquet(f"{source}/{folder}")
+            writer = own.write.partitionBy(self._lower).option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self.path}/{folder}", mode="overwrite")
+
+        with temporary_folder(self.spark) as stage:
+            source = f"{stage}/rows"
+            rows.hint("rebalance", self._top).write.partitionBy(self._top).parquet(source)
+            writes = [partial(overwrite, source, f"{self._top}={name}") for name in names]
+            run_together(self.spark, *writes)
 
     def _write(self, keyed: DataFrame) -> None:
-        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        writer = (
-            keyed.hint("rebalance", *self._partitions)
-            .sortWithinPartitions(*self._partitions, *self._sort_by)
-            .write.partitionBy(*self._partitions)
-            .options(**_NO_CHECKSUM_FILES)
-        )
+        writer = self._writer(keyed)
         if self.exists():
-            self._check_layout()
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def _check_layout(self) -> None:
-        ours, any_folder = f"{self.path}/{self._top}=*", f"{self.path}/*=*"
-        if not path_exists(self.spark, ours) and path_exists(self.spark, any_folder):
-            raise ValueError(f"{self.path} was not created with folders by {self._top}")
+    def _writer(self, keyed: DataFrame) -> DataFrameWriter:
+        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        return keyed.hint("rebalance", *self._partitions).write.partitionBy(*self._partitions)
+
+
+def _folder(levels: Sequence[str]) -> Column:
+    return F.concat_ws("/", *[F.concat(F.lit(f"{level}="), F.col(level)) for level in levels])

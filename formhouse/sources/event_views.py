@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 
 from formhouse.operators.headers import sanitize_column_names
+from formhouse.operators.records import COLUMN_TYPES
 from formhouse.operators.wide import column_listing, drop_empty, spread_fields
+from formhouse.schema import RAW_LAYER
 from formhouse.sinks.lake import Lake
 
 
 def raw_table(lake: Lake, event_slug: str) -> DataFrame:
     """An event's responses as submitted, as text under its forms' own column names."""
-    return spread_fields(lake.raw.read_event(event_slug))
+    return spread_fields(lake.raw.read_event(event_slug).select(*RAW_LAYER))
 
 
 def cleansed_table(lake: Lake, event_slug: str) -> DataFrame:
@@ -21,5 +23,5 @@ def cleansed_table(lake: Lake, event_slug: str) -> DataFrame:
 def typed_table(lake: Lake, event_slug: str) -> DataFrame:
     """An event's JSON records, each field in a column of the type that its load inferred."""
     recorded = lake.column_types.read_event(event_slug).select("column_name", "data_type")
-    types = column_listing(recorded.replace("timestamp", "timestamp_ntz", "data_type"))
+    types = column_listing(recorded.replace(COLUMN_TYPES, subset="data_type"))
     return spread_fields(lake.loaded.read_event(event_slug).select("fields"), types)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formhouse import schema
 from formhouse.rules import Rules
-from formhouse.session import tune
 
 TABLES = {
     "form_files": schema.FORM_FILES,
@@ -17,6 +16,8 @@ TABLES = {
     "cabinet": schema.CABINET,
     "header_aliases": schema.HEADER_ALIASES,
     "label_rules": schema.LABEL_RULES,
+    "proposed_label_rules": schema.LABEL_RULES,
+    "erasure_requests": schema.ERASURE_REQUESTS,
 }
 
 
@@ -41,5 +42,5 @@ class Inputs:
 
 
 def open_inputs(spark: SparkSession, folder: str) -> Inputs:
-    """Tune the session for this package's jobs and open the tables under ``folder``."""
-    return Inputs(tune(spark), str(folder))
+    """Open the tables under ``folder``."""
+    return Inputs(spark, str(folder))

@@ -2,5 +2,5 @@
 
 Responses can come months late and none may be dropped, so no watermark could ever expire state.
 The jobs therefore keep no state in Spark's state store: the stored table is the state, and each
-micro-batch is merged into the partitions that it touches.
+micro-batch is either added to it or merged into the few partitions that it touches.
 """

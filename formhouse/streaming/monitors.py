@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formhouse.functions.names import hash_bucket
 from formhouse.functions.ratings import UNHAPPY_UP_TO, on_scale
-from formhouse.functions.times import month_bucket, response_date
+from formhouse.functions.times import response_date
 from formhouse.operators.groups import total
 from formhouse.schema import OVERALL, STORED_RESPONSES
-from formhouse.streaming.base import MergeJob
+from formhouse.streaming.base import SummaryJob
 
 ALERT_MIN_RATED = 10
 ALERT_LOW_SHARE = 0.25
@@ -23,14 +22,14 @@ _BURSTS = {
 }
 
 
-class DailyRatingStream(MergeJob):
+class DailyRatingStream(SummaryJob):
     """Keeps response counts and overall satisfaction per event and day, and flags bad days."""
 
     source_schema = STORED_RESPONSES
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = self._table("daily_ratings", _DAY | _TOTALS, month=month_bucket(F.col("day")))
+        self.table = self._log("daily_ratings", _DAY | _TOTALS)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         rating = on_scale(OVERALL)
@@ -48,10 +47,10 @@ class DailyRatingStream(MergeJob):
         rated = F.col("rated")
         alert = (rated >= ALERT_MIN_RATED) & (F.col("low_ratings") >= rated * ALERT_LOW_SHARE)
         verdict = {"mean_overall": F.try_divide("rating_sum", rated), "alert": alert}
-        return self.table.read().withColumns(verdict).drop("rating_sum")
+        return super().result().withColumns(verdict).drop("rating_sum")
 
 
-class BurstStream(MergeJob):
+class BurstStream(SummaryJob):
     """Keeps the waves in which each event's responses come in. A late row may join two waves.
 
     A pause of more than ``gap_minutes`` ends a wave. Responses are first reduced to time slots
@@ -61,12 +60,10 @@ class BurstStream(MergeJob):
 
     source_schema = STORED_RESPONSES
 
-    def __init__(
-        self, spark: SparkSession, root: str, gap_minutes: int = 30, buckets: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, gap_minutes: int = 30) -> None:
         super().__init__(spark, root)
         self.gap_minutes = gap_minutes
-        self.table = self._table("bursts", _BURSTS, bucket=hash_bucket(F.col("event"), buckets))
+        self.table = self._log("bursts", _BURSTS)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         moment = F.col("timestamp")

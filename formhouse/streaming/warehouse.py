@@ -5,17 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formhouse.functions.names import hash_bucket
 from formhouse.functions.times import month_bucket
 from formhouse.operators import star
 from formhouse.operators.joins import fits_broadcast
 from formhouse.rules import EVENT_SERIES
 from formhouse.runtime import cached
 from formhouse.schema import STORED_RESPONSES
-from formhouse.streaming.base import BATCH, MergeJob, StreamJob, stamp_batch
+from formhouse.streaming.base import StreamJob, SummaryJob
 
 
-class EventDimensionStream(MergeJob):
+class EventDimensionStream(SummaryJob):
     """Keeps the event dimension current, also when a late response moves an event's first day.
 
     A stored row remembers the year that gave it its cabinet. It can then stand in for all the
@@ -30,13 +29,11 @@ class EventDimensionStream(MergeJob):
         root: str,
         cabinet: DataFrame,
         series: Sequence[str] = EVENT_SERIES,
-        buckets: int = 16,
     ) -> None:
         super().__init__(spark, root)
         self.cabinet = cabinet
         self.series = series
-        stored = star.EVENT_SCHEMA | {"tahun_acara": "bigint"}
-        self.table = self._table(star.EVENTS, stored, bucket=hash_bucket(F.col("id"), buckets))
+        self.table = self._log(star.EVENTS, star.EVENT_SCHEMA | {"tahun_acara": "bigint"})
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return self._dimension(star.event_days(batch, self.series))
@@ -46,17 +43,17 @@ class EventDimensionStream(MergeJob):
         return self._dimension(rows.select("event_name", ends, "tahun_acara").distinct())
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*star.EVENT_SCHEMA)
+        return super().result().select(*star.EVENT_SCHEMA)
 
     def _dimension(self, days: DataFrame) -> DataFrame:
         return star.dim_events(star.attach_cabinet(days, self.cabinet))
 
 
 class FactStream(StreamJob):
-    """Adds each batch's new facts to the monthly fact table. Stored facts are never rewritten.
+    """Adds each batch's new facts to the monthly fact table.
 
-    A batch is compared with the facts of its own months. If it is small, only those that share
-    a timestamp with it are shuffled for that.
+    A batch is compared with the facts of its own months and span of time. If it is small, only
+    those that share a timestamp with it are shuffled for that.
     """
 
     source_schema = STORED_RESPONSES
@@ -66,23 +63,23 @@ class FactStream(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self.series = series
-        self.table = self._table(
-            star.FACT,
-            star.FACT_SCHEMA | {BATCH: "bigint"},
-            month=month_bucket(F.col("timestamp")),
-            batch_id=F.col(BATCH),
-        )
+        self.table = self._log(star.FACT, star.FACT_SCHEMA, monthly_on="timestamp")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(star.project_fact_columns(batch, self.series).distinct()) as arrived:
-            months = self.table.read_folders_of(stamp_batch(arrived, batch_id))
-            # A replayed batch must not take its own first attempt for facts already stored.
-            known = months.where(F.col(BATCH) != batch_id).select(*star.FACT_KEYS)
-            moments = arrived.select("timestamp")
-            if fits_broadcast(moments):
-                known = known.join(F.broadcast(moments), "timestamp", "left_semi")
-            new = star.with_averages(arrived.subtract(known))
-            self.table.replace_partitions(stamp_batch(new, batch_id))
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop(BATCH)
+            new = arrived.subtract(self.stored_around(arrived.select("timestamp")))
+            self.table.add(star.with_averages(new), batch_id)
+
+    def stored_around(self, moments: DataFrame) -> DataFrame:
+        """Stored facts that include all with one of these ``timestamp`` values."""
+        moment = F.col("timestamp")
+        months, *span = moments.agg(
+            F.collect_set(month_bucket(moment).cast("string")),
+            F.min(moment).cast("string"),
+            F.max(moment).cast("string"),
+        ).first()
+        in_span = moment.between(*[F.lit(end).cast("timestamp_ntz") for end in span])
+        known = self.table.read_months(months).where(in_span).select(*star.FACT_KEYS)
+        if fits_broadcast(moments):
+            return known.join(F.broadcast(moments), "timestamp", "left_semi")
+        return known

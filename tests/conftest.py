@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # The tables are tiny, and would otherwise write all their files in one task.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.checkpoint.dir": str(scratch / "shared"),
@@ -34,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -61,12 +67,6 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture(params=[None, 2], ids=["own_folders", "shared_folders"])
-def event_groups(request):
-    """Each of the two layouts of event tables in turn."""
-    return request.param
-
-
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty warehouse."""

@@ -91,6 +91,12 @@ LABEL_RULES = [
     (23, "program_studi", "regex", "t[k]", "Teknik KOMPUTER", "student.unvela.example"),
     (30, "pekerjaan", "exact", "guru", "never", None),
 ]
+ERASURE_REQUESTS = [
+    (1, datetime(2025, 2, 17, 9, 5, 3), " Kira@MHS.ugt.example", None),
+    (2, datetime(2022, 1, 1), "kira@mhs.ugt.example", "123"),
+    (3, datetime(2025, 2, 18), "a@b@c.example", "0012345"),
+    (4, datetime(2030, 1, 1), "NA", ""),
+]
 CABINET = [
     *[("Alfa", 2022), ("Beta", 2022), ("Gama", 2024), ("Gama", 2024)],
     *[(None, 2023), ("Nol", None)],
@@ -137,7 +143,7 @@ DAMAGED_RECORDS = [
 
 
 def odd_tables(seed: int = 7) -> dict[str, list]:
-    """The rows of all eight input tables."""
+    """The rows of all input tables."""
     random = Random(seed)
     sheets = {f"{prefix}{n}": title for n, title in enumerate(TITLES) for prefix in ("s", "É/ ")}
     ids = ["", "..", "é+/" * 40, "a.csv", *[f"_f/{n}%2F[é]" for n in range(len(CSV_FILES))]]
@@ -152,6 +158,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "cabinet": CABINET,
         "header_aliases": list(ALIASES.items()),
         "label_rules": LABEL_RULES,
+        "proposed_label_rules": LABEL_RULES[2:],
+        "erasure_requests": ERASURE_REQUESTS,
     }
 
 

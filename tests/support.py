@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import shutil
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from formhouse import schema
 from formhouse.operators.discovery import SPREADSHEET_TYPE
-from formhouse.sinks.partitioned import VACATED, PartitionedTable
+from formhouse.sinks.partitioned import PartitionedTable
 from formhouse.sources.tables import TABLES
 
 
@@ -67,7 +68,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     types = from_arrow_schema(wanted.schema, prefer_timestamp_ntz=True)
     assert actual.schema.simpleString() == types.simpleString()
-    ours, theirs = (Counter(map(_hashable, t.to_pylist())) for t in (actual.toArrow(), wanted))
+    ours, theirs = (Counter(map(comparable, t.to_pylist())) for t in (actual.toArrow(), wanted))
     surplus, lacking = list(ours - theirs), list(theirs - ours)
     assert not surplus and not lacking, (
         f"{len(surplus)} surplus rows, such as {sorted(surplus, key=repr)[:2]}\n"
@@ -96,6 +97,11 @@ def response(event: str, timestamp: datetime, **answers) -> dict:
     return {"event": event, "tahun_acara": timestamp.year} | times | labels | answers
 
 
+def stored_files(folder: Path, pattern: str = "**/*.parquet") -> dict[Path, bytes]:
+    """The paths and contents of the data files under a folder."""
+    return {file: file.read_bytes() for file in folder.glob(pattern)}
+
+
 class Interrupted(Exception):
     """A failure that a test brings about."""
 
@@ -106,15 +112,18 @@ def interrupt_next_write(monkeypatch, table: PartitionedTable) -> None:
 
     def lose_partitions(keyed: DataFrame) -> None:
         monkeypatch.setattr(table, "_write", write)
-        write(keyed.withColumn(VACATED, F.lit(True)))
+        for partition in keyed.select(*table._partitions).distinct().collect():
+            steps = [f"{level}={value}" for level, value in partition.asDict().items()]
+            shutil.rmtree(Path(table.path, *steps), ignore_errors=True)
         raise Interrupted
 
     monkeypatch.setattr(table, "_write", lose_partitions)
 
 
-def _hashable(value):
+def comparable(value):
+    """A row or value in a form that can be counted, with rounding errors taken out."""
     if isinstance(value, dict):
-        return tuple(map(_hashable, value.values()))
-    if isinstance(value, list):
-        return tuple(map(_hashable, value))
+        return tuple(map(comparable, value.values()))
+    if isinstance(value, list | tuple):
+        return tuple(map(comparable, value))
     return round(value, 9) if isinstance(value, float) else value

@@ -1,12 +1,12 @@
-"""Replacing events whole, in both folder layouts."""
+"""Replacing events whole."""
 
 from datetime import date
 
 import pytest
 
-from formhouse.sinks.event_tables import EventTables, event_groups_for
+from formhouse.sinks.event_tables import EventTables
 from tests.odd_tables import EVENTS
-from tests.support import Interrupted, frame, interrupt_next_write
+from tests.support import Interrupted, frame, interrupt_next_write, stored_files
 
 COLUMNS = {"event_slug": "string", "date": "date", "version": "bigint"}
 
@@ -24,8 +24,8 @@ def held(rows):
 
 
 @pytest.fixture
-def tables(spark, tmp_path, event_groups):
-    stored = EventTables(spark, str(tmp_path / "tables"), COLUMNS, event_groups)
+def tables(spark, tmp_path):
+    stored = EventTables(spark, str(tmp_path / "tables"), COLUMNS)
     load(stored, rows_of(EVENTS, [1, 2, 2], 1))
     return stored
 
@@ -36,6 +36,7 @@ def test_a_load_replaces_its_events_whole_and_keeps_the_others(tables):
         reload = rows_of([*EVENTS[-3:], "new"], days, 2)
         load(tables, reload)
         assert held(tables.read()) == sorted(kept + reload)
+        assert held(tables.spark.read.parquet(tables.path).select(*COLUMNS)) == held(tables.read())
     assert held(tables.read_event("")) == rows_of([""], [3], 2)
     assert held(tables.read_event("unknown")) == []
 
@@ -46,7 +47,7 @@ def test_an_empty_load_changes_nothing(tables):
 
 
 def test_a_retry_repairs_a_write_that_failed_halfway(tables, monkeypatch):
-    reload = rows_of(EVENTS[:1], [2, 3], 2)
+    reload = rows_of(EVENTS[:1], [1, 2, 3], 2)
     interrupt_next_write(monkeypatch, tables)
     with pytest.raises(Interrupted):
         load(tables, reload)
@@ -55,21 +56,29 @@ def test_a_retry_repairs_a_write_that_failed_halfway(tables, monkeypatch):
     assert held(tables.read()) == sorted(rows_of(EVENTS[1:], [1, 2, 2], 1) + reload)
 
 
-def test_own_folders_leave_the_files_of_other_events_untouched(spark, tmp_path):
-    tables = EventTables(spark, str(tmp_path), COLUMNS)
-    load(tables, rows_of(["a", "b"], [1, 2], 1))
-    before = sorted(tmp_path.glob("event_table=b/date=2024-01-0?/*"))
-    load(tables, rows_of(["a"], [2], 2))
-    assert len(before) == 2
-    assert sorted(tmp_path.glob("event_table=b/*/*")) == before
+def test_a_retry_removes_the_days_that_a_failure_left_behind(tables, tmp_path, monkeypatch):
+    def fail(*_):
+        raise Interrupted
+
+    reload = rows_of(["2024"], [2], 2) + rows_of(["new"], [1], 2)
+    with monkeypatch.context() as patched, pytest.raises(Interrupted):
+        patched.setattr(tables, "_overwrite_folders", fail)
+        load(tables, reload)
+    load(tables, reload)
+    kept = rows_of(set(EVENTS) - {"2024"}, [1, 2, 2], 1)
+    assert held(tables.read()) == sorted(kept + reload)
+    assert [day.name for day in tmp_path.glob("tables/*=2024/date=*")] == ["date=2024-01-02"]
 
 
-def test_shared_folders_do_not_multiply_with_the_events(spark, tmp_path):
-    rows = frame(spark, rows_of(map(str, range(2_000)), [1, 2], 1), COLUMNS)
-    assert event_groups_for(rows.select("event_slug").limit(100)) is None
-    groups = event_groups_for(rows.select("event_slug"))
-    EventTables(spark, str(tmp_path), COLUMNS, groups).write_event_tables(rows)
-    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+def test_among_many_events_a_load_touches_and_a_read_lists_only_one(spark, tmp_path):
+    tables = EventTables(spark, str(tmp_path / "tables"), COLUMNS)
+    load(tables, rows_of([f"e{n}" for n in range(520)], [1], 1) + rows_of(["a"], [1, 2], 1))
+    others = stored_files(tmp_path, "tables/event_table=e*/date=2024-01-01/*.parquet")
+    load(tables, rows_of(["a"], [2], 2))
+
+    assert len(others) == 520 and others.items() <= stored_files(tmp_path).items()
+    [own] = stored_files(tmp_path).keys() - others.keys()
+    assert tables.read_event("a").inputFiles() == [f"file://{own}"]
 
 
 def test_reading_some_partitions_opens_no_others(tables, tmp_path):
@@ -77,8 +86,3 @@ def test_reading_some_partitions_opens_no_others(tables, tmp_path):
         file.write_text("damaged on purpose, so that reading it fails the test")
     wanted = rows_of(EVENTS, [1], 1)
     assert held(tables.read_partitions_of(frame(tables.spark, wanted, COLUMNS))) == sorted(wanted)
-
-
-def test_a_table_refuses_a_second_layout(tables):
-    with pytest.raises(ValueError, match="was not created with"):
-        load(EventTables(tables.spark, tables.path, COLUMNS, groups=3), rows_of(["a"], [1], 2))

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from formhouse import schema
+from formhouse.functions import times
 from formhouse.operators import star
 from formhouse.operators.discovery import Windows
 from formhouse.plans import ingest as ingest_plan
@@ -12,11 +13,21 @@ from formhouse.plans.backfill import backfill, backfill_report
 from formhouse.plans.ingest import ingest, ingest_csv_folder
 from formhouse.plans.refresh import refresh
 from formhouse.plans.warehouse import build_warehouse, describe_warehouse
+from formhouse.queries.loads import all_sources_warehouse
 from formhouse.rules import LabelRule, Rules
 from formhouse.sinks.lake import Lake
 from formhouse.sources.event_views import cleansed_table, raw_table
 from tests.odd_tables import MONDAY
-from tests.support import Interrupted, assert_same_rows, form_file, frame, records, sheet_row
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    form_file,
+    frame,
+    records,
+    response,
+    sheet_row,
+    write_tables,
+)
 
 WEEK = timedelta(weeks=1)
 RULES = Rules(
@@ -49,8 +60,8 @@ def sheets(spark):
     files = [form_file(sheet, title, created) for sheet, (title, created, _) in plan.items()]
     rows = [
         sheet_row(sheet, title, row_no, {"Timestamp": time, "Nama Lengkap": "Ani Contoh"})
-        for sheet, (title, _, times) in plan.items()
-        for row_no, time in enumerate(times, 1)
+        for sheet, (title, _, texts) in plan.items()
+        for row_no, time in enumerate(texts, 1)
     ]
     return frame(spark, files, schema.FORM_FILES), frame(spark, rows, schema.SHEET_ROWS)
 
@@ -150,11 +161,7 @@ def test_an_interrupted_backfill_ends_like_weekly_loads(spark, sheets, lake, tmp
     ]
 
 
-def test_a_refresh_can_be_repeated_and_skips_a_quiet_week(
-    spark, sheets, warehouse, tmp_path, event_groups
-):
-    lake = Lake(spark, str(tmp_path / "lake"), event_groups)
-
+def test_a_refresh_can_be_repeated_and_skips_a_quiet_week(spark, sheets, lake, warehouse):
     def refreshed_cabinets(start, name):
         cabinet = frame(spark, [(name, 2025)], schema.CABINET)
         refresh(*sheets, cabinet, start, RULES, lake, warehouse)
@@ -162,4 +169,63 @@ def test_a_refresh_can_be_repeated_and_skips_a_quiet_week(
 
     assert refreshed_cabinets(MONDAY, "Alfa") == ["Alfa"] * 3
     assert refreshed_cabinets(MONDAY, "Beta") == ["Beta"] * 3
+    warehouse.unregister()
     assert refreshed_cabinets(MONDAY + 2 * WEEK, "Gama") == ["Beta"] * 3
+
+
+def test_what_was_corrected_leaves_the_rejects_and_other_sheets_keep_theirs(spark, lake, tmp_path):
+    def deliver(name, **contents):
+        folder = tmp_path / name
+        folder.mkdir()
+        for sheet_id, content in contents.items():
+            (folder / f"{sheet_id}.csv").write_text(content)
+        titles = frame(spark, zip(contents, contents), {"sheet_id": "string", "title": "string"})
+        ingest_csv_folder(str(folder), titles, MONDAY, RULES, lake)
+
+    deliver("first", a=WEBINAR, b=WEBINAR, c='"cut', d='"cut')
+    deliver("second", a=EXHIBITION, c=EXHIBITION)
+    for table, sheet in ((lake.rejected_rows, "b"), (lake.name_collisions, "b")):
+        assert {row.sheet_id for row in table.read().collect()} == {sheet}
+    assert [row.sheet_id for row in lake.rejected_files.read().collect()] == ["d"]
+
+
+@pytest.mark.parametrize(
+    ("job", "when"), [(ingest, MONDAY), (backfill, Windows(MONDAY, MONDAY + 4 * WEEK))]
+)
+def test_a_load_reads_each_row_and_parses_its_time_once(spark, sheets, lake, monkeypatch, job, when):
+    (files, rows), read, parsers = sheets, spark.sparkContext.accumulator(0), []
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    parse = times.parse_timestamp
+    monkeypatch.setattr(times, "parse_timestamp", lambda text: parsers.append(text) or parse(text))
+    job(files, rows.mapInArrow(counting, rows.schema), when, RULES, lake)
+    assert (read.value, len(parsers)) == (rows.count(), 1)
+
+
+def test_events_of_every_source_reach_the_view_and_the_last_delivery_wins(spark, tmp_path):
+    def line(line_id, event):
+        record = '{"Date": "2024-01-02", "Timestamp": "2024-01-02T08:00:00", "Pekerjaan": "json"}'
+        return line_id, event, MONDAY, record
+
+    export = "Timestamp,Pekerjaan\n1/3/2024 8:00:00,csv\n"
+    streamed = {"Timestamp": "1/4/2024 8:00:00", "Pekerjaan": "stream"}
+    tables = {
+        "stored_responses": [response(e, datetime(2024, 1, 1), pekerjaan="old") for e in "ABCD"],
+        "load_records": [line(1, "B"), line(2, "C"), line(3, "D"), line(4, "Feedback A")],
+        "sheet_exports": [("c", "C", export), ("d", "D", export), ("unlisted", "B", export)],
+        "form_files": [form_file(sheet_id, "Any", MONDAY) for sheet_id in "cd"],
+        "sheet_rows": [sheet_row("s", "Feedback d", row_no, streamed) for row_no in (1, 2)],
+        "cabinet": [("Alfa", 2024)],
+    }
+    view = all_sources_warehouse(spark, write_tables(tmp_path, tables))
+    assert sorted((r.event_name, r.profession_name, r.held_at.day) for r in view.collect()) == [
+        ("A", "old", 1),
+        ("B", "json", 2),
+        ("C", "csv", 3),
+        ("D", "stream", 4),
+        ("Feedback A", "json", 2),
+    ]

@@ -4,15 +4,18 @@ import shutil
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from formhouse.operators import star
 from formhouse.plans.incremental import merge_fact, upsert_dimension
-from formhouse.plans.warehouse import build_warehouse, describe_warehouse, publish
+from formhouse.plans.warehouse import build_warehouse, describe_warehouse, publish, reopen_warehouse
 from formhouse.queries import warehouse as queries
 from formhouse.queries.common import stored_and_cabinet
-from formhouse.schema import CABINET, STORED_RESPONSES
+from formhouse.runtime import materialize
+from formhouse.schema import CABINET, COMMENT, STORED_RESPONSES
 from formhouse.sinks.catalog import Warehouse
-from tests.support import Interrupted, assert_same_rows, frame, records, response
+from tests.support import Interrupted, assert_same_rows, frame, records, response, stored_files
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2024, month, 5) for month in (1, 2, 3, 4))
 
@@ -31,13 +34,45 @@ def test_a_rebuild_leaves_nothing_behind_and_the_view_follows_it(spark, layer, w
 
     measures = describe_warehouse(warehouse).drop("object_name").collect()
     assert measures == [(1, FEBRUARY.date(), FEBRUARY.date(), 1)] * 10
-    assert [path.name for path in tmp_path.glob("warehouse/*/month=*")] == ["month=2024-02-01"] * 5
+    assert [path.name for path in tmp_path.glob("*/*/copy_0/month=*")] == ["month=2024-02-01"] * 5
     assert len(warehouse.scan_table(star.FACT).first().event_id) == 16
 
     publish(warehouse, star.FACT, star.fact_rates_by_responses(layer(response("New", APRIL))))
     assert [row["timestamp"] for row in records(warehouse.scan_table(star.VIEW))] == [APRIL]
 
 
+def test_a_failed_rebuild_leaves_whole_tables_that_a_new_catalog_finds(spark, layer, warehouse):
+    def state(opened):
+        objects = (star.EVENTS, "held_at"), (star.FACT, "timestamp"), (star.VIEW, "timestamp")
+        months = [[row[on].month for row in records(opened.scan_table(name))] for name, on in objects]
+        return opened.is_built(), *months
+
+    cabinet, new = frame(spark, [("Alfa", 2024)], CABINET), layer(response("Kelas", MARCH))
+    build_warehouse(layer(response("Kelas", JANUARY)), cabinet, warehouse)
+    # Only the fact reads the comments.
+    damaged = materialize(new).withColumn(COMMENT, F.raise_error("damaged").cast("string"))
+    with pytest.raises(PySparkException, match="damaged"):
+        build_warehouse(damaged, cabinet, warehouse)
+    assert state(warehouse) == (False, [3], [1], [1])
+
+    warehouse.unregister()
+    assert not spark.catalog.listTables(warehouse.name)
+    reopened = reopen_warehouse(spark.newSession(), warehouse.name, warehouse.location)
+    assert state(reopened) == (False, [3], [1], [1])
+    build_warehouse(new, cabinet, reopened)
+    assert state(reopened) == (True, [3], [3], [3])
+
+
+def test_reopening_changes_no_file_and_a_table_may_change_its_columns(spark, warehouse, tmp_path):
+    warehouse.replace_table(spark.range(2), "scratch")
+    warehouse.replace_table(spark.sql("SELECT 'it''s' AS name"), "scratch")
+    files = stored_files(tmp_path)
+    for _ in range(2):
+        reopened = reopen_warehouse(spark, f"{warehouse.name}_again", warehouse.location)
+        assert records(reopened.scan_table("scratch")) == [{"name": "it's"}]
+    assert stored_files(tmp_path) == files
+
+
 def test_the_star_join_needs_no_stored_tables(spark, odd_dir):
     stored, cabinet = stored_and_cabinet(spark, odd_dir)
     dimensions = {each.table: star.label_dimension(stored, each) for each in star.LABEL_DIMENSIONS}
@@ -72,16 +107,16 @@ def test_merging_the_same_rows_again_changes_no_member(layer, warehouse):
         assert_same_rows(warehouse.scan_table(dimension.table), rebuilt)
 
 
-def test_an_upsert_that_lost_its_table_is_completed_by_the_next(layer, warehouse, monkeypatch):
-    def lose_table(_, table):
-        warehouse.spark.sql(f"DROP TABLE {warehouse.full_name(table)}")
+def test_an_upsert_that_failed_while_writing_is_completed_by_the_next(layer, warehouse, monkeypatch):
+    def write_half(rows, folder):
+        rows.limit(1).write.parquet(folder, "overwrite")
         raise Interrupted
 
     old, new = (layer(response("E", MARCH, pekerjaan=name)) for name in ("Guru", "Umum"))
     dimension = star.PROFESSIONS
     publish(warehouse, dimension.table, star.label_dimension(old, dimension))
     with monkeypatch.context() as patched, pytest.raises(Interrupted):
-        patched.setattr(warehouse, "_save", lose_table)
+        patched.setattr(warehouse, "write_copy", write_half)
         upsert_dimension(new, dimension, warehouse)
 
     upsert_dimension(new, dimension, warehouse)
@@ -95,7 +130,7 @@ def test_a_fact_merge_rewrites_only_the_months_that_differ(spark, layer, warehou
     replaced = layer(response("Kelas", FEBRUARY), response("Kelas", MARCH))
     incoming = layer(response("Kelas", APRIL))
     publish(warehouse, star.FACT, star.fact_rates_by_responses(kept.union(replaced)))
-    unchanged = sorted(tmp_path.glob("warehouse/*/month=2024-0[13]-01/*.parquet"))
+    unchanged = sorted(tmp_path.glob("warehouse/*/*/month=2024-0[13]-01/*.parquet"))
 
     first_time = [(date(2024, 2, 1), 0, 1), (date(2024, 4, 1), 1, 0)]
     for expected in (first_time, []):
@@ -103,7 +138,7 @@ def test_a_fact_merge_rewrites_only_the_months_that_differ(spark, layer, warehou
         assert changes.where("rows_added + rows_removed > 0").orderBy("month").collect() == expected
         rebuilt = star.fact_rates_by_responses(kept.union(incoming))
         assert_same_rows(warehouse.scan_table(star.FACT), rebuilt)
-        assert spark.sql(f"SHOW PARTITIONS {warehouse.full_name(star.FACT)}").count() == 3
+        assert len(list(tmp_path.glob("warehouse/*/*/month=*"))) == 3
     assert len(unchanged) == 2
     assert all(path.exists() for path in unchanged)
 
@@ -111,7 +146,7 @@ def test_a_fact_merge_rewrites_only_the_months_that_differ(spark, layer, warehou
 def test_a_fact_merge_restores_a_month_that_a_failed_write_lost(layer, warehouse, tmp_path):
     kept, incoming = layer(response("Kept", JANUARY)), layer(response("New", JANUARY))
     assert publish(warehouse, star.FACT, star.fact_rates_by_responses(kept)).count() == 1
-    shutil.rmtree(tmp_path / "warehouse" / star.FACT / "month=2024-01-01")
+    shutil.rmtree(tmp_path / "warehouse" / star.FACT / "copy_1" / "month=2024-01-01")
 
     merge_fact(kept.union(incoming), incoming, warehouse)
     rebuilt = star.fact_rates_by_responses(kept.union(incoming))
