@@ -31,8 +31,8 @@ _COUNTED_CLAUSES = 5
 _MAX_CANDIDATES = 2_000
 _MIN_TOXIC_TEXTS = 2
 _MIN_RATE_RATIO = 8.0
-_WORDS_TO_EXPLAIN = 2
-_MIN_GAIN = 4
+_WORDS_TO_EXPLAIN = 4
+_MIN_GAIN = 9.0
 
 # Without labels of both classes: no match scores 0.05, and one plain insult about 0.9.
 _UNCALIBRATED = Sigmoid(3.0, -3.0)
@@ -48,14 +48,15 @@ class ToxicityModel:
 
     @classmethod
     def with_insults(cls, strengths: Mapping[str, float]) -> "ToxicityModel":
-        """The English seed words and these further insults."""
+        """The English seed words and these insults, which never displace a word of the grammar."""
         seeds = {
             word: (symbol, _SEED_STRENGTH if symbol in (INSULT, HARM) else 0.0)
             for symbol, words in SEED_WORDS.items()
             for word in words.split()
         }
         learned = {entry: (INSULT, strength) for entry, strength in strengths.items()}
-        return cls(clause_grammar(), learned | seeds)
+        grammatical = {word: entry for word, entry in seeds.items() if entry[0] != INSULT}
+        return cls(clause_grammar(), seeds | learned | grammatical)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text, the logarithm of one plus the scores of its five worst clauses.
@@ -79,7 +80,7 @@ class ToxicityModel:
 def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, sample: SampleLimit = TRAINING_SAMPLE
 ) -> ToxicityModel:
-    """Learn insults and calibrate on a bounded ``sample`` of ``labels`` (doc_id, label; 1 is toxic).
+    """Fit on a bounded ``sample`` of the documents in ``labels`` (doc_id, label; 1 is toxic).
 
     Without examples of both classes, or if matches say nothing about the labels, the seed words
     and a fixed calibration are used.
@@ -88,10 +89,8 @@ def fit_toxicity_model(
     sizes = dict(examples.groupBy("label").count().collect())
     if len(sizes) < 2:
         return ToxicityModel.with_insults({})
-    spoken = materialize(
-        examples.mapInArrow(_token_counts, "draw bigint, label int, token string, uses bigint")
-    )
-    model = ToxicityModel.with_insults(_explaining(spoken, _candidates(spoken, sizes)))
+    spoken = materialize(examples.mapInArrow(_tokens, "draw bigint, label int, token string"))
+    model = ToxicityModel.with_insults(_explaining(spoken, _candidates(spoken, sizes), sizes))
     measured = examples.select("label", text_score(F.col("text"), model.evidence)).collect()
     classes, evidence = np.array(sorted(measured)).T
     calibration = fit_sigmoid(evidence, classes == 1)
@@ -145,14 +144,13 @@ def _longest_entries(tokens: pa.Array, entries: pa.Array) -> np.ndarray:
     return found.fill_null(len(entries)).to_numpy()
 
 
-def _token_counts(batches: Batches) -> Batches:
+def _tokens(batches: Batches) -> Batches:
     for batch in batches:
         for rows in (batch[part] for part in chunks(batch["text"])):
             tokens = clause_tokens(rows["text"])
-            pairs, uses = np.unique(tokens.owners << 32 | tokens.codes, return_counts=True)
+            pairs = distinct(tokens.owners << 32 | tokens.codes)
             texts = rows.select(["draw", "label"]).take(pairs >> 32)
-            spelled = texts.append_column("token", tokens.vocabulary.take(pairs & 0xFFFFFFFF))
-            yield spelled.append_column("uses", pa.array(uses))
+            yield texts.append_column("token", tokens.vocabulary.take(pairs & 0xFFFFFFFF))
 
 
 def _candidates(spoken: DataFrame, sizes: Mapping[int, int]) -> dict[str, float]:
@@ -179,11 +177,13 @@ def _candidates(spoken: DataFrame, sizes: Mapping[int, int]) -> dict[str, float]
     return dict(best.select("entry", F.log(ratio)).collect())
 
 
-def _explaining(spoken: DataFrame, candidates: Mapping[str, float]) -> dict[str, float]:
-    """Pick candidates greedily until the toxic texts are explained, by two words each.
+def _explaining(
+    spoken: DataFrame, candidates: Mapping[str, float], sizes: Mapping[int, int]
+) -> dict[str, float]:
+    """Pick candidates greedily, until none explains more of the toxic texts than chance would.
 
-    A word that merely keeps company with insults then adds nothing and stays out. Of entries
-    that explain equally much, the most specific is taken.
+    A text is explained once four of its different words are matched, so a word that merely keeps
+    company with insults adds little and stays out. Of equal entries the most specific is taken.
     """
     if not candidates:
         return {}
@@ -197,33 +197,42 @@ def _explaining(spoken: DataFrame, candidates: Mapping[str, float]) -> dict[str,
 
     # At most one row per text of the sample and candidate.
     matches = (
-        spoken.mapInArrow(match, "draw bigint, label int, uses bigint, entry int")
+        spoken.mapInArrow(match, "draw bigint, label int, entry int")
         .groupBy("draw", "label", "entry")
-        .agg(F.sum("uses").alias("uses"))
+        .count()
         .toArrow()
     )
     draws, labels, entries, uses = (column.to_numpy() for column in matches.columns)
     keys, texts = np.unique(np.column_stack([draws, labels]), axis=0, return_inverse=True)
-    signs = 2 * keys[:, 1] - 1
     reach = [np.flatnonzero(_covered(name, names)[entries]) for name in names]
-    wanted, unclaimed = np.full(len(keys), _WORDS_TO_EXPLAIN), uses.copy()
+    wanted, unclaimed = np.full(len(keys), _WORDS_TO_EXPLAIN, np.float64), uses.copy()
 
     def explained(candidate: int) -> np.ndarray:
         rows = reach[candidate]
         return np.minimum(np.bincount(texts[rows], unclaimed[rows], len(keys)), wanted)
 
+    def gain(candidate: int) -> float:
+        """The log-likelihood ratio of the explained words leaning to toxic texts, over chance."""
+        found = np.bincount(keys[:, 1], explained(candidate), 2)
+        expected = found.sum() * np.array([sizes[0], sizes[1]]) / sum(sizes.values())
+        leans_toxic = found[1] > expected[1]
+        return float(found @ np.log(np.maximum(found, 1) / expected)) if leans_toxic else 0.0
+
+    # More toxic texts hold more words that can lean their way by chance.
+    min_gain = max(2 * np.log(sizes[1]), _MIN_GAIN)
     # Gains hardly ever rise, so only the leader's is brought up to date.
-    gains, chosen = np.array([explained(index) @ signs for index in range(len(names))]), {}
-    while gains[best := int(gains.argmax())] >= _MIN_GAIN:
-        words = explained(best)
-        if words @ signs >= gains[best]:
+    gains, chosen = np.array([gain(candidate) for candidate in range(len(names))]), {}
+    while gains[best := int(gains.argmax())] >= min_gain:
+        if gain(best) >= gains[best]:
             chosen[names[best]] = candidates[names[best]]
-            wanted, unclaimed[reach[best]] = wanted - words, 0
-        gains[best] = explained(best) @ signs
+            wanted -= explained(best)
+            unclaimed[reach[best]] = 0
+        gains[best] = gain(best)
     return chosen
 
 
 def _covered(entry: str, entries: list[str]) -> np.ndarray:
     """Which of ``entries`` match only tokens that ``entry`` matches too."""
-    stem = entry.removesuffix("*")
-    return np.array([other.startswith(stem) if stem != entry else other == entry for other in entries])
+    if entry.endswith("*"):
+        return np.array([other.startswith(entry[:-1]) for other in entries])
+    return np.array([other == entry for other in entries])
