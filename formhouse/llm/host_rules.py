@@ -73,10 +73,10 @@ def apply_host_rules(
     )
     verdicts = host_verdicts(measured, max_failure_rate)
     judged = join_measured(measured, verdicts, ["host"], "left").fillna(False, ["host_blocked"])
-    kept = ~F.col("base_failed") & ~F.col("host_blocked")
+    kept = F.expr("NOT base_failed AND NOT host_blocked AS kept")
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")
     verdict = ["host", "host_failure_rate", "host_blocked"]
-    return judged.select("doc_id", *STATISTICS, "base_failed", kept.alias("kept"), reasons, *verdict)
+    return judged.select("doc_id", *STATISTICS, "base_failed", kept, reasons, *verdict)
 
 
 def host_verdicts(measured: DataFrame, max_failure_rate: float) -> DataFrame:

@@ -76,8 +76,9 @@ class _Model:
         self._situation = (2 * sureness + (first.ids == second.ids)).astype(np.int64)
         shares = self._wins * (2**_WEIGHT_BITS - 1) // self._wins.sum(axis=1, keepdims=True)
         masses = (shares.T << _COUNT_BITS).astype(np.int32)
-        self._first_mass, self._second_mass = (masses[order].take(self._situation) for order in (1, 2))
-        self._scale = 2**_WEIGHT_BITS - (self._first_mass + self._second_mass >> _COUNT_BITS)
+        self._first_mass = masses[1].take(self._situation)
+        self._second_mass = masses[2].take(self._situation)
+        self._scale = 2**_WEIGHT_BITS - ((self._first_mass + self._second_mass) >> _COUNT_BITS)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         start = self._starts.take(ids)

@@ -143,12 +143,12 @@ def _plan(pages: DataFrame, min_revisit_bytes: int, range_bytes: int) -> DataFra
     size = text_bytes("html").alias("payload_bytes")
     records = materialize(pages.select("record_key", "page_id", "url", "sha1", size).distinct())
     payload = ["sha1", "payload_bytes"]
+    last = F.max(F.struct("page_id", "record_key", "url"))
     originals = (
         records.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy(*payload)
-        .agg(F.max(F.struct("page_id", "record_key", "url")).alias("original"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+        .agg(F.when(F.count("*") > 1, last).alias("original"))
+        .dropna()
     )
     revisited = F.when(F.col("original.record_key") != F.col("record_key"), F.col("original"))
     typed = join_per_key(records, originals, payload, "left").withColumn("original", revisited)

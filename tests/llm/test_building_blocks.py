@@ -42,8 +42,8 @@ def test_a_running_total_continues_across_ranges(spark):
 
 def test_wrapped_rows_keep_columns_of_any_name(spark):
     rows = spark.sql("SELECT 1 AS row, 2 AS `a.b`, 3 AS KEY, 4 AS added")
-    working = wrapped(rows, key=F.lit(5), Added=F.lit(6))
-    assert unwrapped(working, "Added").first().asDict() == {"row": 1, "a.b": 2, "KEY": 3, "Added": 6}
+    restored = unwrapped(wrapped(rows, key=F.lit(5), Added=F.lit(6)), "Added")
+    assert restored.first().asDict() == {"row": 1, "a.b": 2, "KEY": 3, "Added": 6}
 
 
 @REPEATABLY

@@ -20,7 +20,8 @@ def counted_by_hand(doc_id, text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     counts = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
     return doc_id, *counts, len(words) < 10 or 100 * len(repeated) > 20 * len(words)
@@ -54,7 +55,8 @@ def test_a_long_bad_record_blocks_a_host_and_a_short_one_does_not(spark):
     passing = {row.host: row for row in verdicts.where("NOT base_failed").collect()}
 
     assert [host for host in records if not passing[host].kept] == ["spam.example"]
-    assert passing["new.example"].host_failure_rate < 0.5 < passing["spam.example"].host_failure_rate
+    assert passing["new.example"].host_failure_rate < 0.5
+    assert passing["spam.example"].host_failure_rate > 0.5
     assert passing[None].host_failure_rate is None
     assert {row.failed_rules for row in verdicts.where("base_failed").collect()} == {"too_short"}
 

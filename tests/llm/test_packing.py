@@ -78,12 +78,14 @@ def test_sequences_hold_the_ids_of_odd_rows_and_then_padding(spark):
         ends = list(accumulate(piece.length for piece in sequence.pieces))
         assert [piece.offset for piece in sequence.pieces] == [0, *ends[:-1]]
         for piece, end in zip(sequence.pieces, ends):
-            found.update((piece.doc_id, *at) for at in enumerate(ids[piece.offset : end], piece.start))
+            placed = enumerate(ids[piece.offset : end], piece.start)
+            found.update((piece.doc_id, *at) for at in placed)
     assert found == Counter((row[0], *at) for row in odd_rows() for at in enumerate(ids_of(row[1])))
 
 
 def test_a_length_that_most_pieces_have_is_placed_alike_in_every_run(spark):
-    pieces = spark.range(3_000).selectExpr("id AS doc_id", "0 AS start", "if(id < 1000, 4, 3) length")
+    columns = "id AS doc_id", "0 AS start", "if(id < 1000, 4, 3) AS length"
+    pieces = spark.range(3_000).selectExpr(*columns)
     first, second = (place_pieces(pieces.repartition(n), 10).collect() for n in (2, 7))
     assert sorted(first) == sorted(second) and sequence_sizes(first) == [10] * 1_000
     with pytest.raises(ValueError):

@@ -82,7 +82,8 @@ def test_the_filter_reads_to_the_end_and_keeps_all_columns(spark, model):
 def test_too_few_labels_give_one_score_for_all(spark, labels, score):
     corpus = documents(spark, [(1, "one", "a"), (2, "two", "a")])
     model = fit_quality_model(corpus, frame(spark, labels, LABELS))
-    assert [row.score for row in score_quality(corpus, model).collect()] == pytest.approx([score] * 2)
+    scored = score_quality(corpus, model).collect()
+    assert [row.score for row in scored] == pytest.approx([score] * 2)
     assert score_quality(corpus.limit(0), model).isEmpty()
 
 

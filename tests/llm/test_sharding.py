@@ -56,7 +56,8 @@ def test_assigning_neither_shuffles_texts_nor_runs_python(spark, sample_dir, cap
 
 
 def test_the_report_has_every_document_with_its_size(spark, sample_dir):
-    sizes = {row["doc_id"]: len(row["text"].encode()) for row in sample_rows(sample_dir, "documents")}
+    given = sample_rows(sample_dir, "documents")
+    sizes = {row["doc_id"]: len(row["text"].encode()) for row in given}
     report = queries.hash_shards(spark, sample_dir).collect()
     assert sorted(row[:2] for row in report) == sorted(sizes.items())
     assert {row.shard_bytes for row in report} == {sum(sizes.values())}

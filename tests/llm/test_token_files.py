@@ -49,10 +49,11 @@ def test_ids_beyond_the_vocabulary_are_refused():
 
 
 def test_sample_documents_come_back_in_order(spark, sample_dir):
-    given = sorted((row["doc_id"], ids_of(row["text"])) for row in sample_rows(sample_dir, "documents"))
+    rows = sample_rows(sample_dir, "documents")
+    given = sorted((row["doc_id"], ids_of(row["text"])) for row in rows)
     starts = accumulate((len(ids) for _, ids in given), initial=0)
     expected = [(key, start, len(ids), checksum(ids)) for (key, ids), start in zip(given, starts)]
-    assert sorted(map(tuple, queries.token_file_round_trip(spark, sample_dir).collect())) == expected
+    assert sorted(queries.token_file_round_trip(spark, sample_dir).collect()) == expected
 
 
 def test_odd_rows_round_trip_over_many_files_and_blocks(spark, tmp_path):
@@ -63,10 +64,11 @@ def test_odd_rows_round_trip_over_many_files_and_blocks(spark, tmp_path):
 
     found = Counter((row.doc_id, *np.frombuffer(row.ids, "<u4")) for row in stored)
     assert found == Counter((doc_id, *ids_of(text)) for doc_id, text, _ in odd_rows())
-    assert [row.start for row in stored[1:]] == list(accumulate(row.n_tokens for row in stored))[:-1]
+    assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
     known = sorted(row[0] for row in odd_rows() if row[0] is not None)
     assert [row.doc_id for row in stored] == [None, None, *known]
-    assert session.read.parquet(f"{tmp_path}/manifest").count() > len(list(tmp_path.glob("*.tok"))) > 1
+    blocks = session.read.parquet(f"{tmp_path}/manifest").count()
+    assert blocks > len(list(tmp_path.glob("*.tok"))) > 1
 
 
 def test_a_damaged_block_fails_the_read(spark, tmp_path):
@@ -74,7 +76,8 @@ def test_a_damaged_block_fails_the_read(spark, tmp_path):
     [file] = tmp_path.glob("*.tok")
     whole = file.read_bytes()
     # Damage made up for the test: a wrong size in the header, a flipped bit, and a lost end.
-    for damaged in (whole[:12] + b"\xff" + whole[13:], whole[:-1] + bytes([whole[-1] ^ 1]), whole[:9]):
+    flipped = whole[:-1] + bytes([whole[-1] ^ 1])
+    for damaged in (whole[:12] + b"\xff" + whole[13:], flipped, whole[:9]):
         file.write_bytes(damaged)
         with pytest.raises(PythonException, match="is damaged"):
             read_token_files(spark, str(tmp_path)).collect()

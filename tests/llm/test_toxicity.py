@@ -79,7 +79,8 @@ def test_a_clause_ends_with_its_text_and_the_last_of_a_long_text_counts():
 
 def test_marks_become_tokens_of_their_own():
     tokens = clause_tokens(pa.array(["«Don't», 'SHE' said…\nÉ#b"]))
-    assert " ".join(tokens.vocabulary.take(tokens.codes).to_pylist()) == '" don\'t " . she said . é b'
+    spelled = tokens.vocabulary.take(tokens.codes).to_pylist()
+    assert " ".join(spelled) == '" don\'t " . she said . é b'
 
 
 def test_unknown_insults_are_learned_by_their_stem_and_obey_the_grammar(spark):
