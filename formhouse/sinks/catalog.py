@@ -132,7 +132,8 @@ class Warehouse:
         name, copy, session = self.full_name(table), self._copy(table, version), self._ddl_session
         columns = StructType.fromDDL(read_note(self.spark, f"{copy}/_columns"))
         shown = f"SHOW TBLPROPERTIES {name} ('published_columns')"
-        if session.catalog.tableExists(name) and session.sql(shown).first().value == columns.toDDL():
+        published = session.catalog.tableExists(name) and session.sql(shown).first().value
+        if published == columns.toDDL():
             session.sql(f"ALTER TABLE {name} SET LOCATION ?", [copy])
         else:
             partitioning = f"PARTITIONED BY ({MONTH})" if MONTH in columns.names else ""

@@ -184,15 +184,15 @@ def test_what_was_corrected_leaves_the_rejects_and_other_sheets_keep_theirs(spar
 
     deliver("first", a=WEBINAR, b=WEBINAR, c='"cut', d='"cut')
     deliver("second", a=EXHIBITION, c=EXHIBITION)
-    for table, sheet in ((lake.rejected_rows, "b"), (lake.name_collisions, "b")):
-        assert {row.sheet_id for row in table.read().collect()} == {sheet}
+    for table in (lake.rejected_rows, lake.name_collisions):
+        assert {row.sheet_id for row in table.read().collect()} == {"b"}
     assert [row.sheet_id for row in lake.rejected_files.read().collect()] == ["d"]
 
 
 @pytest.mark.parametrize(
     ("job", "when"), [(ingest, MONDAY), (backfill, Windows(MONDAY, MONDAY + 4 * WEEK))]
 )
-def test_a_load_reads_each_row_and_parses_its_time_once(spark, sheets, lake, monkeypatch, job, when):
+def test_a_load_reads_and_parses_each_row_once(spark, sheets, lake, monkeypatch, job, when):
     (files, rows), read, parsers = sheets, spark.sparkContext.accumulator(0), []
 
     def counting(batches):

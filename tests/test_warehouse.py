@@ -44,7 +44,7 @@ def test_a_rebuild_leaves_nothing_behind_and_the_view_follows_it(spark, layer, w
 def test_a_failed_rebuild_leaves_whole_tables_that_a_new_catalog_finds(spark, layer, warehouse):
     def state(opened):
         objects = (star.EVENTS, "held_at"), (star.FACT, "timestamp"), (star.VIEW, "timestamp")
-        months = [[row[on].month for row in records(opened.scan_table(name))] for name, on in objects]
+        months = [[r[on].month for r in records(opened.scan_table(name))] for name, on in objects]
         return opened.is_built(), *months
 
     cabinet, new = frame(spark, [("Alfa", 2024)], CABINET), layer(response("Kelas", MARCH))
@@ -107,7 +107,7 @@ def test_merging_the_same_rows_again_changes_no_member(layer, warehouse):
         assert_same_rows(warehouse.scan_table(dimension.table), rebuilt)
 
 
-def test_an_upsert_that_failed_while_writing_is_completed_by_the_next(layer, warehouse, monkeypatch):
+def test_an_upsert_that_failed_midway_is_completed_by_the_next(layer, warehouse, monkeypatch):
     def write_half(rows, folder):
         rows.limit(1).write.parquet(folder, "overwrite")
         raise Interrupted

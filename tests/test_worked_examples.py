@@ -1,5 +1,6 @@
 """Audits and reports on a few rows, with results worked out by hand. All people are made up."""
 
+import json
 from collections import Counter
 from datetime import date, datetime, timedelta
 from hashlib import md5
@@ -53,7 +54,8 @@ def key(name):
 
 def test_cleanse_json_loads(check):
     record = '{"Date": "2024-01-05", "Timestamp": "2024-01-05T08:00:00", "Performa MC": %s}'
-    lines = loads([record % 1], [record % 4, record % '"4.0"', record % "null", '{"Date": "2024-01-05"}'])
+    untimed = '{"Date": "2024-01-05"}'
+    lines = loads([record % 1], [record % 4, record % '"4.0"', record % "null", untimed])
     check(
         {"load_records": lines + lines},
         ("kelas", 2, 4, "NA"),
@@ -63,7 +65,7 @@ def test_cleanse_json_loads(check):
 
 
 def test_infer_load_schemas(check):
-    first = '{"A": 9223372036854775807, "B": 9223372036854775808, "C": 1, "D": null, "E": "2024-02-29"}'
+    first = json.dumps({"A": 2**63 - 1, "B": 2**63, "C": 1, "D": None, "E": "2024-02-29"})
     lines = loads([first, '{"a": "x", "A!": 1, "C": "", "F": true}', '{"G": 1'])
     check(
         {"load_records": lines + lines[:1]},
@@ -378,7 +380,7 @@ def test_audience_cube(check):
     others = [("NA", "NA"), ("NA", None), (None, "NA"), (None, None)]
     check(
         {"stored_responses": rows, "cabinet": BOARDS},
-        *[(institution, *names, *measures) for institution, *measures in totals for names in others],
+        *[(place, *names, *measures) for place, *measures in totals for names in others],
     )
 
 
@@ -417,7 +419,8 @@ def test_returning_respondents(check):
 
 def test_revisit_follow_through(check):
     def visit(email, day, answer):
-        return {"Email": email, "Timestamp": f"1/{day}/2024 8:00:00", "Keikutsertaan Lanjutan": answer}
+        time = f"1/{day}/2024 8:00:00"
+        return {"Email": email, "Timestamp": time, "Keikutsertaan Lanjutan": answer}
 
     rows = sheet("a", visit("a@x", 1, " YA"), visit("a@x", 2, "Tidak"), visit("b@x", 1, "Ya"))
     rows += sheet("b", visit("a@x", 3, None), visit("b@x", 1, "Tidak"), title="Lain")
