@@ -7,7 +7,7 @@ from formhouse.audits.labels import typed_labels
 from formhouse.operators import headers, responses
 from formhouse.operators.discovery import stamp_load_time
 from formhouse.operators.labels import clean_label, clean_profession
-from formhouse.plans.ingest import set_aside
+from formhouse.plans.ingest import set_aside_rows
 from formhouse.queries import common
 from formhouse.rules import Rules
 from formhouse.schema import CLEANSED_RESPONSES, POSITION
@@ -87,4 +87,5 @@ def _cleaned_spellings(spark: SparkSession, data_dir: str, field: str) -> DataFr
 
 
 def _set_aside_rejects(inputs: Inputs) -> None:
-    set_aside(stamp_load_time(inputs["sheet_rows"], common.WEEK_END), common.scratch_lake(inputs))
+    rows = stamp_load_time(inputs["sheet_rows"], common.WEEK_END)
+    set_aside_rows(rows, rows, common.scratch_lake(inputs.spark))
