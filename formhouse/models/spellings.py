@@ -40,15 +40,27 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     Each text is filed under every pattern that has one wildcard in place of a character, or
     between two. Texts under one pattern are all one edit apart, so linking each to the least of
     them is enough: no pairs are formed and none is missed. The alphabet bounds a pattern's texts.
+
+    A pattern is named by hashes of what stands before and after its wildcard. Both are running
+    sums over the characters, so a text costs its length and not the square of it.
     """
-    rest = surrogate_key(F.expr("left(text, spot) || substr(text, spot + width + 1)"))
-    patterns = (
+    characters = F.array_append(F.split("text", ""), F.lit(""))
+    marks = (
         texts.toDF("text")
-        .withColumns({"node": surrogate_key(F.col("text")), "length": F.length("text")})
-        .selectExpr("*", "explode(sequence(0, length)) AS spot")
-        .selectExpr("*", "explode(array(0, 1)) AS width")
-        .where("spot + width <= length")
-        .select("node", "spot", rest.alias("rest"))
+        .select(surrogate_key(F.col("text")), F.length("text"), characters)
+        .toDF("node", "length", "characters")
+        .select("node", "length", F.posexplode("characters").alias("spot", "character"))
+        .withColumn("left", F.xxhash64("spot", "character"))
+        .withColumn("right", F.xxhash64(F.col("length") - F.col("spot"), "character"))
+    )
+    in_order = Window.partitionBy("node").orderBy("spot")
+    after = F.bit_xor("right").over(Window.partitionBy("node"))
+    after = after.bitwiseXOR(F.bit_xor("right").over(in_order))
+    before = F.bit_xor("left").over(in_order).bitwiseXOR(F.col("left"))
+    patterns = (
+        marks.withColumns({"before": before, "after": after})
+        .selectExpr("*", "explode(array(after ^ right, if(spot < length, after, NULL))) AS rest")
+        .dropna(subset="rest")
     )
-    least = F.min("node").over(Window.partitionBy("rest", "spot"))
+    least = F.min("node").over(Window.partitionBy("before", "rest"))
     return patterns.select("node", least.alias("least")).where("node != least").distinct()

@@ -72,6 +72,13 @@ def test_institution_clusters_match_comparing_all_pairs(spark, data_dir):
     assert sorted(clusters.collect()) == sorted(expected)
 
 
+def test_very_long_values_are_linked_too(spark):
+    long = "".join(Random(5).choices("abé", k=100_000))
+    values = [long, long[:70_000] + long[70_001:], "x" + long[1:-1] + "x"]
+    clusters = spelling_clusters(frame(spark, zip(values), {"name": "string"}), "name")
+    assert sorted(row.spellings for row in clusters.collect()) == [1, 2, 2]
+
+
 def test_no_link_is_missed_or_invented_among_crowded_spellings(spark):
     random = Random(3)
     values = ["".join(random.choices("aAb🎉", k=random.randint(7, 9))) for _ in range(900)]
