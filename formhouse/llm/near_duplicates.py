@@ -11,6 +11,7 @@ minhashes. See Andoni and Indyk, "Efficient Algorithms for Substring Near Neighb
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, count, pairwise
 
@@ -22,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.llm.frames import Batches, unwrapped, wrapped
-from formhouse.llm.tiles import BLOCK_MEMBERS, link_similar
+from formhouse.llm.tiles import BLOCK_MEMBERS, similar_components
 from formhouse.llm.words import Words, chained, chunks, distinct, hashed
-from formhouse.operators.components import connected_components
 from formhouse.operators.groups import with_group_totals
 from formhouse.operators.joins import join_measured, join_per_key
 from formhouse.runtime import materialize
@@ -86,11 +86,11 @@ def near_duplicates(
         sketched.where(linkable).groupBy("digest", "signature").agg(F.min("doc_id").alias("id"))
     )
 
-    buckets = _buckets(sets, sketcher.half_keys, block_members)
-    clusters = connected_components(link_similar(buckets, sketcher.may_link, block_members))
-    candidates = join_measured(texts, clusters.toDF("doc_id", "group"), ["doc_id"])
-    members = materialize(candidates.selectExpr("group", "doc_id AS id", "text AS payload").dropna())
-    components = connected_components(link_similar(members, sketcher.links, block_members))
+    buckets = _by_half_key(sets, sketcher.half_keys)
+    clusters = similar_components(buckets, sketcher.may_link, block_members, _by_table_key)
+    candidates = join_measured(texts, clusters.toDF("doc_id", "group"), ["doc_id"]).dropna()
+    members = materialize(candidates.selectExpr("group", "doc_id AS id", "text AS payload"))
+    components = similar_components(members, sketcher.links, block_members)
 
     named = with_group_totals(components, ["component"], smallest=F.min("node"))
     classes = sets.join(named, F.col("id") == F.col("node"), "left").select(
@@ -113,12 +113,11 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     return unwrapped(first.unionByName(rows.where("doc_id IS NULL")))
 
 
-def _buckets(sets: DataFrame, half_keys: int, block_members: int) -> DataFrame:
+def _by_half_key(sets: DataFrame, half_keys: int) -> DataFrame:
     """Groups of signatures such that any two that share a table key meet in one.
 
     All tables with a given half key can be searched within the documents that have it. So a
-    document is sent once per half key that it shares with a few others, and not at all for one
-    that it has alone. Only its crowded half keys are spelled out into their pairs.
+    document is sent once per half key, not per table, and only if it shares two with others.
     """
     width = _HALF_KEY_HASHES * _HASH_BYTES
     halves = [
@@ -127,23 +126,26 @@ def _buckets(sets: DataFrame, half_keys: int, block_members: int) -> DataFrame:
     ]
     keyed = sets.select("id", F.explode(F.array(*halves)).alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1")
-    is_crowded = F.col("count") > block_members
     routes = (
-        join_per_key(keyed, shared, ["key"])
+        join_per_key(keyed, shared, ["key"], "left_semi")
         .groupBy("id")
-        .agg(
-            F.collect_set(F.when(~is_crowded, F.col("key"))).alias("sparse"),
-            F.sort_array(F.collect_set(F.when(is_crowded, F.col("key")))).alias("crowded"),
-        )
-        .where(F.size("sparse") + F.size("crowded") > 1)
+        .agg(F.collect_set("key").alias("keys"))
+        .where(F.size("keys") > 1)
+    )
+    routed = materialize(routes.join(sets.select("id", "signature"), "id"))
+    return routed.selectExpr("explode(keys) AS group", "id", "signature AS payload")
+
+
+def _by_table_key(members: DataFrame) -> DataFrame:
+    """Split crowded groups by regrouping each document under the pairs of its keys among them."""
+    documents = members.groupBy(*members.drop("group").columns).agg(
+        F.sort_array(F.collect_set("group")).alias("keys")
     )
     pairs = F.transform(
-        "crowded",
-        lambda key, at: F.transform(F.slice("crowded", 1, at), lambda other: F.xxhash64(other, key)),
+        "keys",
+        lambda key, at: F.transform(F.slice("keys", 1, at), lambda low: F.xxhash64(low, key)),
     )
-    routed = materialize(routes.join(sets.select("id", "signature"), "id"))
-    group = F.explode(F.concat("sparse", F.flatten(pairs)))
-    return routed.select(group.alias("group"), "id", F.col("signature").alias("payload"))
+    return documents.withColumn("group", F.explode(F.flatten(pairs))).drop("keys")
 
 
 class _Sketcher:
@@ -203,11 +205,13 @@ class _Sketcher:
         """Which texts are linked, counted on the shingles themselves and not on hashes."""
         words = self._words(texts)
         starts, numbers = words.window_numbers(self._likeness.shingle_words)
-        shingles, owners = np.divmod(distinct(numbers * len(texts) + words.owners[starts]), len(texts))
+        holdings = distinct(numbers * len(texts) + words.owners[starts])
+        shingles, owners = np.divmod(holdings, len(texts))
         sizes = np.bincount(owners, minlength=len(texts))
+        # Each shingle that several texts hold is a column of a matrix of zeros and ones.
         is_shared = np.bincount(shingles) > 1
-        columns, owners = (np.cumsum(is_shared) - 1)[shingles], owners[is_shared[shingles]]
-        columns = columns[is_shared[shingles]]
+        shared = is_shared[shingles]
+        columns, owners = (np.cumsum(is_shared) - 1)[shingles[shared]], owners[shared]
         common = np.zeros((len(texts), len(texts)), np.int64)
         step, width = _MATRIX_CELLS // len(texts), int(is_shared.sum())
         for first in range(0, width, step):
@@ -222,7 +226,7 @@ class _Sketcher:
         return Words.of(compute.ascii_lower(texts)).padded_to(self._likeness.shingle_words)
 
 
-def _binomial(trials: int, chance: float, outcomes: int):
+def _binomial(trials: int, chance: float, outcomes: int) -> Iterator[float]:
     """The chances of 0, 1 and so on successes."""
     return (
         math.comb(trials, wins) * chance**wins * (1 - chance) ** (trials - wins)

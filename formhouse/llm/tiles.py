@@ -3,7 +3,7 @@
 A task compares the members of a tile in memory and emits one link per member, never the pairs. A
 small group is one tile. A large one is cut into blocks, and each block first meets only block 0,
 a random sample. In a crowd of near copies that already connects nearly everyone, at linear cost.
-Only the members outside the crowd then meet all other blocks, so no link is lost.
+Only the members outside a group's largest component then meet all its blocks, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from formhouse.llm.frames import Batches
 from formhouse.llm.words import distinct, run_starts
-from formhouse.operators.groups import total
-from formhouse.operators.joins import join_measured, join_per_key
+from formhouse.operators.components import connected_components
+from formhouse.operators.joins import join_measured
 from formhouse.runtime import materialize
 
 BLOCK_MEMBERS = 512
@@ -30,99 +30,125 @@ _LINKS_PER_BATCH = 50_000
 Similarity = Callable[[pa.Array], np.ndarray]
 
 
-def link_similar(
-    members: DataFrame, similar: Similarity, block_members: int = BLOCK_MEMBERS
+def similar_components(
+    members: DataFrame,
+    similar: Similarity,
+    block_members: int = BLOCK_MEMBERS,
+    refine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Links (``id``, ``root``) that connect exactly what chains of similar members connect.
+    """The ``component`` of each ``node`` that is similar to another member of one of its groups.
 
     ``members`` has the non-null columns ``group``, ``id`` and ``payload``, and is read several
-    times. ``similar`` turns some payloads of one group into a symmetric boolean matrix.
+    times. ``similar`` turns some payloads of one group into a symmetric boolean matrix. ``refine``
+    may deal the members of the large groups that the samples left unsettled into smaller groups.
     """
     share = F.greatest(F.octet_length("payload") / BLOCK_BYTES, F.lit(1 / block_members))
     # Whole numbers add up alike in any order, so a retried task cuts the same blocks.
     members = members.withColumn("weight", F.ceil(share * BLOCK_BYTES))
-    large = materialize(
-        members.groupBy("group").agg(_blocks(F.col("weight")).alias("blocks")).where("blocks > 1")
+    sizes = members.groupBy("group").agg(_blocks(F.sum("weight")).alias("blocks"))
+    large = materialize(sizes.where("blocks > 1"))
+    components = connected_components(_link_with_samples(members, large, similar))
+    if large.isEmpty():
+        return components
+
+    labelled = materialize(
+        join_measured(members, large, ["group"], "left_semi")
+        .join(components.toDF("id", "label"), "id", "left")
+        .withColumn("label", F.coalesce("label", "id"))
     )
-    dealt = join_measured(members, large, ["group"], "left").fillna(1, ["blocks"])
-    dealt = dealt.withColumn("block", _one_of(F.col("blocks"), seed=0))
-    partners = F.when(F.col("block") == 0, F.col("blocks")).otherwise(1)
-    links = materialize(_link_tiles(dealt, partners, similar))
-    if not large.isEmpty():
-        crowds = _crowds(join_measured(links, large, ["group"], "left_semi"))
-        links = links.union(_link_outsiders(dealt.where("block > 0"), crowds, similar))
-    return links.select("id", "root").distinct()
-
-
-def _crowds(links: DataFrame) -> DataFrame:
-    """The members that are linked to their group's most frequent root."""
-    followers = links.groupBy("group", "root").count()
-    leaders = followers.groupBy("group").agg(F.max(F.struct("count", "root")).root.alias("root"))
-    in_crowd = join_per_key(links, leaders, ["group", "root"], "left_semi")
-    return in_crowd.select("group", "id", F.lit(True).alias("in_crowd")).distinct()
-
-
-def _link_outsiders(members: DataFrame, crowds: DataFrame, similar: Similarity) -> DataFrame:
-    """Cut new blocks, outsiders first, and let each block of outsiders meet every block."""
-    marked = materialize(members.drop("blocks", "block").join(crowds, ["group", "id"], "left"))
-    outside, weight = F.col("in_crowd").isNull(), F.col("weight")
-    sizes = marked.groupBy("group").agg(
-        _blocks(F.when(outside, weight)).alias("outer"),
-        _blocks(F.when(~outside, weight)).alias("inner"),
+    if refine:
+        unsettled = join_measured(labelled, _unsettled_groups(labelled), ["group"], "left_semi")
+        labelled = materialize(refine(unsettled))
+    further = materialize(_link_outsiders(labelled, similar))
+    return components if further.isEmpty() else connected_components(components.union(further))
+
+
+def _link_with_samples(members: DataFrame, large: DataFrame, similar: Similarity) -> DataFrame:
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = join_measured(members, large, ["group"], "left").withColumns(
+        {"block": _one_of(blocks), "label": F.col("id")}
+    )
+    all_others = F.sequence(F.least(blocks - 1, F.lit(1)), blocks - 1)
+    partners = F.when(F.col("block") == 0, all_others).otherwise(F.lit([0]))
+    return _link_tiles(dealt, partners, similar)
+
+
+def _unsettled_groups(labelled: DataFrame) -> DataFrame:
+    """The groups with several labels: the heaviest ``crowd``, its blocks and those of the rest."""
+    weight = F.col("weight")
+    return (
+        labelled.groupBy("group", "label")
+        .agg(F.sum(weight).alias("weight"))
+        .groupBy("group")
+        .agg(
+            F.max(F.struct(weight, "label"))["label"].alias("crowd"),
+            _blocks(F.max(weight)).alias("inner"),
+            _blocks(F.sum(weight) - F.max(weight)).alias("outer"),
+        )
+        .where("outer > 0")
+    )
+
+
+def _link_outsiders(labelled: DataFrame, similar: Similarity) -> DataFrame:
+    """Cut blocks, outsiders first, and let each block of outsiders meet every other block."""
+    outer, inner, outside = F.col("outer"), F.col("inner"), F.col("label") != F.col("crowd")
+    dealt = join_measured(labelled, _unsettled_groups(labelled), ["group"]).withColumn(
+        "block", F.when(outside, _one_of(outer)).otherwise(outer + _one_of(inner))
     )
-    outer, inner = F.col("outer"), F.col("inner")
-    block = F.when(outside, _one_of(outer, seed=1)).otherwise(outer + _one_of(inner, seed=1))
-    dealt = join_measured(marked, sizes.where(outer > 0), ["group"]).withColumn("block", block)
-    return _link_tiles(dealt, F.when(outside, outer + inner).otherwise(outer), similar)
+    met = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
+    return _link_tiles(dealt, F.array_remove(met, F.col("block")), similar)
 
 
 def _blocks(weight: Column) -> Column:
-    return F.ceil(total(weight) / BLOCK_BYTES)
+    return F.ceil(weight / BLOCK_BYTES)
 
 
-def _one_of(blocks: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64("id", F.lit(seed)), blocks)
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("group", "id"), blocks)
 
 
 def _link_tiles(members: DataFrame, partners: Column, similar: Similarity) -> DataFrame:
-    """Send each member to the tiles of its block with the first ``partners`` blocks."""
+    """Send each member to the tiles of its block and its ``partners``, and link their labels."""
 
     def link(batches: Batches) -> Batches:
-        links = []
-        for group, tile in _tiles(batches):
+        links = set()
+        for tile in _tiles(batches):
             if len(tile) > 1:
-                ids, roots = tile["id"].to_pylist(), _first_reachable(similar(tile["payload"]))
-                links += [(group, own, ids[at]) for own, at in zip(ids, roots) if own != ids[at]]
+                labels = tile["label"].to_pylist()
+                roots = [labels[row] for row in _first_reachable(similar(tile["payload"]))]
+                links.update((own, root) for own, root in zip(labels, roots) if own != root)
             if len(links) >= _LINKS_PER_BATCH:
-                yield pa.record_batch(list(zip(*links)), ["group", "id", "root"])
-                links = []
+                yield pa.record_batch(list(zip(*links)), ["label", "root"])
+                links.clear()
         if links:
-            yield pa.record_batch(list(zip(*links)), ["group", "id", "root"])
+            yield pa.record_batch(list(zip(*links)), ["label", "root"])
 
-    paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     sides = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return (
-        paired.select("group", *sides, "block", "id", "payload")
+        members.withColumn("partner", F.explode(partners))
+        .select("group", *sides, "block", "label", "payload")
         .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "block", "id")
-        .mapInArrow(link, "group bigint, id bigint, root bigint")
+        .sortWithinPartitions(*_TILE, "block", "label")
+        .mapInArrow(link, "label bigint, root bigint")
+        .distinct()
     )
 
 
-def _tiles(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The group and the rows of each tile of a sorted partition."""
+def _tiles(batches: Batches) -> Batches:
+    """The rows of each tile of a sorted partition."""
 
     def runs() -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
         for batch in batches:
             keys = [batch[name].to_numpy() for name in _TILE]
             starts = distinct(np.concatenate([run_starts(key) for key in keys]))
-            rows, spans = batch.select(["id", "payload"]), pairwise([*starts.tolist(), len(batch)])
+            rows = batch.select(["label", "payload"])
+            spans = pairwise([*starts.tolist(), len(batch)])
             for key, (start, end) in zip(zip(*[key[starts].tolist() for key in keys]), spans):
                 yield key, rows.slice(start, end - start)
 
-    for key, found in groupby(runs(), itemgetter(0)):
+    for _, found in groupby(runs(), itemgetter(0)):
         parts = [rows for _, rows in found]
-        yield key[0], parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
 def _first_reachable(adjacent: np.ndarray) -> list[int]:
