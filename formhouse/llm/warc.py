@@ -19,7 +19,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -40,6 +40,8 @@ _NO_ADDRESS = "about:blank"
 _URI_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_ORDER = ("url", "page_id", "record_key")
+_MEMBERS = "range_no int, url string, page_id bigint, record_key string, member binary"
 _MANIFEST = "file string, records bigint, bytes bigint, sha256 string"
 _RECORDS = pa.schema(
     {
@@ -82,6 +84,12 @@ def write_warc(
     plan = materialize(_plan(keyed, min_revisit_bytes, range_bytes))
     ranges = (plan.agg(F.max("range_no")).first()[0] or 0) + 1
 
+    def compress(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in (batch[part] for part in chunks(batch["html"])):
+                members = pa.array(_page_record(page, date) for page in rows.to_pylist())
+                yield rows.select(["range_no", *_ORDER]).append_column("member", members)
+
     def write_range(batches: Batches) -> Batches:
         filesystem, root = open_folder(address)
         for name, members in groupby(_rolled(batches, date, max_file_bytes), itemgetter(0)):
@@ -98,8 +106,9 @@ def write_warc(
     records = (
         join_measured(keyed, plan, ["record_key"])
         .withColumn("html", F.when(F.col("original").isNull(), F.col("html")).cast("binary"))
+        .mapInArrow(compress, _MEMBERS)
         .repartitionById(ranges, F.col("range_no"))
-        .sortWithinPartitions(*_order())
+        .sortWithinPartitions(*_ORDER)
     )
     records.mapInArrow(write_range, _MANIFEST).write.parquet(f"{folder}/manifest")
 
@@ -134,10 +143,6 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(read_files, from_arrow_schema(_RECORDS))
 
 
-def _order() -> list[Column]:
-    return [F.col("url"), F.col("page_id"), F.col("record_key")]
-
-
 def _plan(pages: DataFrame, min_revisit_bytes: int, range_bytes: int) -> DataFrame:
     """Decide from digests and sizes what each record revisits and in which range it lies."""
     size = text_bytes("html").alias("payload_bytes")
@@ -153,7 +158,7 @@ def _plan(pages: DataFrame, min_revisit_bytes: int, range_bytes: int) -> DataFra
     revisited = F.when(F.col("original.record_key") != F.col("record_key"), F.col("original"))
     typed = join_per_key(records, originals, payload, "left").withColumn("original", revisited)
     stored = F.when(F.col("original").isNull(), F.col("payload_bytes")).otherwise(0)
-    placed = with_total_before(typed, _order(), stored + _HEADER_BYTES, "before")
+    placed = with_total_before(typed, _ORDER, stored + _HEADER_BYTES, "before")
     range_no = F.expr(f"CAST(before DIV {range_bytes} AS INT)").alias("range_no")
     return placed.select("record_key", "payload_bytes", "original", range_no)
 
@@ -161,12 +166,12 @@ def _plan(pages: DataFrame, min_revisit_bytes: int, range_bytes: int) -> DataFra
 def _rolled(batches: Batches, date: str, max_file_bytes: int) -> Iterator[tuple[str, bytes]]:
     """One range's compressed records, each with the name of its file."""
     rows = chain.from_iterable(
-        batch[part].to_pylist() for batch in batches for part in chunks(batch["html"])
+        batch[part].to_pylist() for batch in batches for part in chunks(batch["member"])
     )
     name, files, size = "", 0, 0
     for _, copies in groupby(rows, itemgetter("record_key")):
         page = next(copies)
-        member = _page_record(page, date)
+        member = page["member"]
         if not files or size + len(member) > max_file_bytes:
             name, files = f"pages-{page['range_no']:08d}-{files:05d}.warc.gz", files + 1
             info = _info_record(name, date)
