@@ -40,7 +40,7 @@ def similar_components(
 
     ``members`` has the non-null columns ``group``, ``id`` and ``payload``, and is read several
     times. ``similar`` turns some payloads of one group into a symmetric boolean matrix. ``refine``
-    may deal the members of the large groups that the samples left unsettled into smaller groups.
+    may deal the members of large groups with many outsiders into smaller groups.
     """
     share = F.greatest(F.octet_length("payload") / BLOCK_BYTES, F.lit(1 / block_members))
     # Whole numbers add up alike in any order, so a retried task cuts the same blocks.
@@ -57,8 +57,12 @@ def similar_components(
         .withColumn("label", F.coalesce("label", "id"))
     )
     if refine:
-        unsettled = join_measured(labelled, _unsettled_groups(labelled), ["group"], "left_semi")
-        labelled = materialize(refine(unsettled))
+        # A single block of outsiders costs no more than the sample did, and is left as it is.
+        diverse = materialize(_unsettled_groups(labelled).where("outer > 1").select("group"))
+        if not diverse.isEmpty():
+            refined = refine(join_measured(labelled, diverse, ["group"], "left_semi"))
+            others = join_measured(labelled, diverse, ["group"], "left_anti")
+            labelled = materialize(others.unionByName(refined))
     further = materialize(_link_outsiders(labelled, similar))
     return components if further.isEmpty() else connected_components(components.union(further))
 

@@ -9,7 +9,12 @@ import numpy as np
 import pytest
 
 from formhouse.llm import queries
-from formhouse.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicates
+from formhouse.llm.near_duplicates import (
+    Likeness,
+    _by_table_key,
+    drop_near_duplicates,
+    near_duplicates,
+)
 from formhouse.llm.tiles import similar_components
 from tests.llm.corpus import documents, odd_rows, sample_rows, words_of
 
@@ -78,6 +83,18 @@ def test_a_crowd_is_connected_in_small_tiles_at_linear_cost(spark):
     assert compared.value < 3 * 5_000
 
 
+def test_pairs_that_share_only_crowded_half_keys_meet_under_their_table_key(spark):
+    def equal(payloads):
+        names = payloads.to_numpy(zero_copy_only=False)
+        return names[:, None] == names
+
+    twins = spark.range(600).selectExpr(
+        "explode(array(id DIV 2 % 3, 3 + id DIV 2 % 5)) AS group", "id", "string(id DIV 2) payload"
+    )
+    found = dict(similar_components(twins, equal, 16, _by_table_key).collect())
+    assert len(set(found.values())) == 300 and all(found[n] == found[n ^ 1] for n in range(600))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(2, "Same text", "a"), (1, "same  TEXT", "b"), (1, "same  TEXT", "b"), (3, None, "a")]
     corpus = documents(spark, [*rows, (4, None, "a"), (None, "same text", "a")])
