@@ -1,4 +1,4 @@
-"""An M-tree over the integer vectors of one task, searched best first for inner products.
+"""The pages of an M-tree over integer vectors, searched best first for inner products.
 
 Inner products are no metric. One more coordinate brings all vectors to the same length, after
 which the largest product is the smallest Euclidean distance. Distances only prune; results are
@@ -14,7 +14,8 @@ import numpy as np
 
 PAGE_SIZE = 128
 
-NO_SCORE = np.iinfo(np.int64).min + 1
+# Lower than any score.
+NO_FLOOR = 2 - 2**63
 
 # Rounding can falsify a distance near zero by about 1e-8 of the vectors' length.
 _ROUNDING = 1e-6
@@ -33,37 +34,60 @@ class _Page:
     children: tuple["_Page", ...] = ()
 
 
+class RootPage:
+    """The routing vectors above all shards, and the largest squared length of any vector."""
+
+    def __init__(self, routers: np.ndarray, square: float) -> None:
+        self._square = square
+        self._points = _lifted(routers, square)
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each stored vector's nearest router, and its distance from it."""
+        points = _lifted(vectors, self._square)
+        nearest = (points @ self._points.T).argmax(axis=1)
+        return nearest, np.linalg.norm(points - self._points[nearest], axis=1)
+
+    def nearest(self, queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Each query's nearest router. One without vectors has a radius of minus infinity."""
+        return np.where(radii >= 0, queries @ self._points[:, :-1].T, -np.inf).argmax(axis=1)
+
+    def promising(self, queries: np.ndarray, floors: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Per query and router, whether a vector within the radius could reach the floor."""
+        squares = _squares(queries)[:, None] + self._square
+        reach = _distances(squares, floors[:, None]) + _ROUNDING * np.sqrt(squares)
+        return _distances(squares, queries @ self._points[:, :-1].T) - radii <= reach
+
+
 class MTree:
-    """A bulk-loaded tree over at least one vector. ``comparisons`` counts the searches' work."""
+    """The bulk-loaded subtree of one shard. ``comparisons`` counts the searches' work."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_size: int = PAGE_SIZE) -> None:
         self._ids, self._vectors, self._page_size = ids, vectors, page_size
-        squares = np.square(vectors.astype(np.float64)).sum(axis=1)
-        self._square = squares.max()
-        self._points = np.column_stack([vectors, np.sqrt(self._square - squares)])
+        self._square = _squares(vectors).max()
+        self._points = _lifted(vectors, self._square)
         self._random = np.random.default_rng(0)
         self._root = self._load(np.arange(len(ids)), np.zeros(len(ids)))
         self.comparisons = 0
 
     def search(
-        self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | None = None
+        self,
+        queries: np.ndarray,
+        k: int,
+        excluded_ids: np.ndarray | None = None,
+        floors: np.ndarray | int = NO_FLOOR,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` best scores and their ids, ties to the smaller id.
 
-        Places that cannot be filled hold ``NO_SCORE``. The queries share one queue of pages,
-        nearest first, and a page is opened only for those whom it could still serve.
+        Places that nothing at or above its floor fills hold a score below it. The queries share
+        one queue of pages, nearest first, and a page is opened only for those it could serve.
         """
-        points = queries.astype(np.float64)
-        squares = np.square(points).sum(axis=1) + self._square
+        squares = _squares(queries) + self._square
         slack = _ROUNDING * np.sqrt(squares)
         # Below 2**53 floating point products are exact, and much faster.
-        exact = points if squares.max() < 2**53 else queries
-        scores = np.full((len(queries), k), NO_SCORE)
+        exact = queries.astype(np.float64) if squares.max() < 2**53 else queries
+        scores = np.full((k, len(queries)), floors - 1).T.copy()
         ids = np.zeros((len(queries), k), np.int64)
-        reach = np.full(len(queries), np.inf)
-
-        def distance(asking: np.ndarray, products: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(squares[asking, None] - 2.0 * products, 0))
+        reach = _distances(squares, scores[:, -1]) + slack
 
         arrival, nowhere = count(), np.zeros(len(queries))
         queue = [(0.0, next(arrival), self._root, np.arange(len(queries)), nowhere, nowhere)]
@@ -80,7 +104,7 @@ class MTree:
             self.comparisons += products.size
 
             if page.children:
-                for slot, distances in zip(slots, distance(asking, products).T):
+                for slot, distances in zip(slots, _distances(squares[asking], products.T)):
                     bounds = distances - page.radii[slot]
                     if (near := bounds <= reach[asking]).any():
                         state = asking[near], bounds[near], distances[near]
@@ -90,7 +114,7 @@ class MTree:
 
             found = products.astype(np.int64)
             if excluded_ids is not None:
-                found[excluded_ids[asking, None] == self._ids[entries]] = NO_SCORE
+                found[excluded_ids[asking, None] == self._ids[entries]] = NO_FLOOR - 1
             improved = (found >= scores[asking, -1:]).any(axis=1)
             asking, found = asking[improved], found[improved]
             all_scores = np.hstack([scores[asking], found])
@@ -98,7 +122,7 @@ class MTree:
             best = np.lexsort((all_ids, -all_scores))[:, :k]
             scores[asking] = np.take_along_axis(all_scores, best, axis=1)
             ids[asking] = np.take_along_axis(all_ids, best, axis=1)
-            reach[asking] = distance(asking, scores[asking, -1:])[:, 0] + slack[asking]
+            reach[asking] = _distances(squares[asking], scores[asking, -1]) + slack[asking]
         return scores, ids
 
     def _load(self, members: np.ndarray, to_parent: np.ndarray) -> _Page:
@@ -121,3 +145,16 @@ class MTree:
             radii.append(distances.max())
         routers = routers[used]
         return _Page(members[routers], to_parent[routers], np.array(radii), tuple(children))
+
+
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors.astype(np.float64)).sum(axis=1)
+
+
+def _lifted(vectors: np.ndarray, square: float) -> np.ndarray:
+    return np.column_stack([vectors, np.sqrt(np.maximum(square - _squares(vectors), 0))])
+
+
+def _distances(squares: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """The distances between points, from the sums of their squared lengths and their products."""
+    return np.sqrt(np.maximum(squares - 2.0 * products, 0))

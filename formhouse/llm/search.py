@@ -1,23 +1,32 @@
-"""Exact top-k search by integer inner product, over shards of vectors and blocks of queries."""
+"""Exact top-k search by integer inner product, in an M-tree whose subtrees are shards.
+
+The root page, a few sampled vectors with covering radii, divides the candidates into regions. A
+query first searches a shard of its nearest region. Its k-th score there is a floor, and it then
+visits only the regions that the triangle inequality leaves a chance of reaching that floor.
+"""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formhouse.llm.mtree import NO_SCORE, MTree
+from formhouse.llm.frames import Batches
+from formhouse.llm.mtree import NO_FLOOR, MTree, RootPage
 from formhouse.operators.groups import computed_once, top_per_group
-from formhouse.runtime import materialize
+from formhouse.operators.joins import join_measured
+from formhouse.runtime import empty_frame, materialize
+from formhouse.schema import ddl
 
 SHARD_VECTORS = 65_536
 BLOCK_QUERIES = 65_536
+MAX_REGIONS = 4_096
 
-_QUERIES_AT_ONCE = 1024
+_VECTORS_AT_ONCE = 1_024
 _MAX_SQUARED_LENGTH = 2.0**62
-_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_HITS = {"query_id": "bigint", "vec_id": "bigint", "score": "bigint"}
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
@@ -28,8 +37,7 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     rows = embeddings.select(F.col("vec_id").cast("bigint"), computed_once(scaled).alias("scaled"))
-    square = F.aggregate("scaled", F.lit(0.0), lambda so_far, x: so_far + x * x)
-    usable = rows.where(F.col("vec_id").isNotNull() & (square < _MAX_SQUARED_LENGTH))
+    usable = rows.where(F.col("vec_id").isNotNull() & (_square("scaled") < _MAX_SQUARED_LENGTH))
     return usable.select("vec_id", F.transform("scaled", lambda x: F.floor(x)).alias("vector"))
 
 
@@ -43,56 +51,153 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Both inputs are as :func:`quantize` gives them. One task builds an M-tree of one shard of
-    the candidates and searches it for one block of the queries; both are cut by a hash of the
-    id, so copies of a vector spread evenly. Only ``k`` hits per query and shard are merged.
+    Both inputs are as :func:`quantize` gives them. A task searches one shard for one block of
+    queries. Crowded regions and the queries of a popular shard are cut by a hash of the id, so
+    that copies of a vector spread evenly.
 
     Ties go to the smaller id, and a query with fewer candidates gets them all. With
     ``exclude_self`` it never gets the candidate of its own id. Of rows that share an id the
     greatest vector counts. Missing components of shorter vectors count as 0. Without queries or
     candidates there are no rows.
     """
-    queries, candidates = _one_per_id(queries), _one_per_id(candidates)
-    blocks = max(math.ceil(queries.count() / block_queries), 1)
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(candidates.count() / shard_vectors), math.ceil(cores / blocks))
-
-    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        if not len(asked) or not len(stored):
-            return _HITS.empty_table()
-        width = compute.max(compute.list_value_length(stored["vector"])).as_py()
-        tree = MTree(stored["vec_id"].to_numpy(), _matrix(stored["vector"].combine_chunks(), width))
-        hits = []
-        for batch in asked.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-            own = batch["vec_id"].to_numpy()
-            excluded = own if exclude_self else None
-            scores, ids = tree.search(_matrix(batch["vector"], width), k, excluded)
-            filled = scores != NO_SCORE
-            columns = [own[np.nonzero(filled)[0]], ids[filled], scores[filled]]
-            hits.append(pa.record_batch(columns, _HITS))
-        return pa.Table.from_batches(hits)
-
-    asked = queries.select("*", _all_of(shards).alias("shard"), _one_of(blocks).alias("block"))
-    stored = candidates.select("*", _one_of(shards).alias("shard"), _all_of(blocks).alias("block"))
-    hits = (
-        asked.groupBy("shard", "block")
-        .cogroup(stored.groupBy("shard", "block"))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    )
+    spark, candidates = queries.sparkSession, _one_per_id(candidates)
+    if candidates.isEmpty():
+        hits = empty_frame(spark, _HITS)
+    else:
+        index = _Index(candidates, shard_vectors)
+        settings = k, exclude_self, block_queries
+        at_home = materialize(index.home_shards(_one_per_id(queries)))
+        first = materialize(index.search(at_home.withColumn("floor", F.lit(NO_FLOOR)), *settings))
+        floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
+            F.when(F.count("*") == k, F.min("score")).alias("floor")
+        )
+        bounded = at_home.join(floors, "vec_id", "left").select(
+            "vec_id",
+            "vector",
+            F.col("shard").alias("home"),
+            F.coalesce("floor", F.lit(NO_FLOOR)).alias("floor"),
+        )
+        elsewhere = index.promising_shards(bounded).where("shard != home")
+        hits = first.union(index.search(elsewhere, *settings))
     best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").cast("int").alias("rank"), "vec_id", "score")
 
 
+class _Index:
+    """The root page, and at least one candidate dealt out to the shards of its regions."""
+
+    def __init__(self, candidates: DataFrame, shard_vectors: int) -> None:
+        spark = candidates.sparkSession
+        count, self._width, square = candidates.agg(
+            F.count("*"), F.max(F.size("vector")), F.max(_square("vector"))
+        ).first()
+        wanted = max(math.ceil(2 * count / shard_vectors), spark.sparkContext.defaultParallelism)
+        sample = candidates.orderBy(F.xxhash64("vec_id")).limit(min(wanted, MAX_REGIONS))
+        routers = sample.toArrow()["vector"].combine_chunks()
+        self._root = root = RootPage(_matrix(routers, self._width), square)
+
+        def place(rows: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
+            regions, distances = map(pa.array, root.place(vectors))
+            return rows.append_column("region", regions).append_column("distance", distances)
+
+        placed = materialize(self._mapped(candidates, place, "region bigint, distance double"))
+        self._radii, shards, first = np.full(len(routers), -np.inf), [], 0
+        for region, size, radius in sorted(
+            placed.groupBy("region").agg(F.count("*"), F.max("distance")).collect()
+        ):
+            self._radii[region], parts = radius, math.ceil(size / shard_vectors)
+            shards.append({"region": region, "first": first, "parts": parts})
+            first += parts
+        # One row per region, of which there are at most MAX_REGIONS.
+        self._shards = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(shards)))
+        self._stored = self._in_one_shard(placed)
+
+    def home_shards(self, queries: DataFrame) -> DataFrame:
+        """Each query with one ``shard`` of its nearest region."""
+        root, radii = self._root, self._radii
+
+        def route(rows: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
+            return rows.append_column("region", pa.array(root.nearest(vectors, radii)))
+
+        return self._in_one_shard(self._mapped(queries, route, "region bigint"))
+
+    def promising_shards(self, queries: DataFrame) -> DataFrame:
+        """Each query with every ``shard`` that could hold a score of its ``floor``."""
+        root, radii = self._root, self._radii
+
+        def route(rows: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
+            promising = root.promising(vectors, rows["floor"].to_numpy(), radii)
+            return rows.append_column("regions", pa.array(map(np.flatnonzero, promising)))
+
+        routed = self._mapped(queries, route, "regions array<bigint>")
+        regions = routed.withColumn("region", F.explode("regions")).join(self._shards, "region")
+        shards = F.expr("explode(sequence(first, first + parts - 1)) AS shard")
+        return regions.select(*queries.columns, shards)
+
+    def search(self, asked: DataFrame, k: int, exclude_self: bool, block_queries: int) -> DataFrame:
+        """For each query and ``shard``, the ``k`` best hits that reach its ``floor``."""
+        width = self._width
+
+        def search_shard(queries: pa.Table, stored: pa.Table) -> pa.Table:
+            hits = [np.zeros((3, 0), np.int64)]
+            if len(queries) and len(stored):
+                vectors = _matrix(stored["components"].combine_chunks(), width)
+                tree = MTree(stored["id"].to_numpy(), vectors)
+                for batch in queries.combine_chunks().to_batches(_VECTORS_AT_ONCE):
+                    own, floors = batch["vec_id"].to_numpy(), batch["floor"].to_numpy()
+                    excluded = own if exclude_self else None
+                    scores, ids = tree.search(_matrix(batch["vector"], width), k, excluded, floors)
+                    filled = scores >= floors[:, None]
+                    hits.append([own[np.nonzero(filled)[0]], ids[filled], scores[filled]])
+            return pa.table(dict(zip(_HITS, np.hstack(hits))))
+
+        blocks = F.col("blocks")
+        visited = materialize(
+            asked.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+        )
+        queries = join_measured(asked, visited, ["shard"]).select(
+            "shard", _one_of(blocks, "shard").alias("block"), "vec_id", "vector", "floor"
+        )
+        stored = (
+            join_measured(self._stored, visited, ["shard"])
+            .select("shard", F.explode(F.sequence(F.lit(0), blocks - 1)), "vec_id", "vector")
+            .toDF("own_shard", "for_block", "id", "components")
+        )
+        cells = queries.groupBy("shard", "block").cogroup(stored.groupBy("own_shard", "for_block"))
+        return cells.applyInArrow(search_shard, ddl(_HITS))
+
+    def _in_one_shard(self, rows: DataFrame) -> DataFrame:
+        shard = (F.col("first") + _one_of(F.col("parts"), "region")).alias("shard")
+        return rows.join(self._shards, "region").select("vec_id", "vector", shard)
+
+    def _mapped(
+        self,
+        rows: DataFrame,
+        extend: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch],
+        added: str,
+    ) -> DataFrame:
+        width = self._width
+
+        def in_parts(batches: Batches) -> Batches:
+            for batch in batches:
+                for first in range(0, len(batch), _VECTORS_AT_ONCE):
+                    part = batch.slice(first, _VECTORS_AT_ONCE)
+                    yield extend(part, _matrix(part["vector"], width))
+
+        return rows.mapInArrow(in_parts, f"{ddl(dict(rows.dtypes))}, {added}")
+
+
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     return materialize(vectors.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _one_of(parts: Column, within: str) -> Column:
+    """Deal out the rows of a region or a shard, independently of how they were dealt before."""
+    return F.pmod(F.xxhash64(F.lit(within), within, "vec_id"), parts)
 
 
-def _all_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _square(vector: str) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x)
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from formhouse.llm import queries
+from formhouse.llm import queries, search
 from formhouse.llm.mtree import MTree
 from formhouse.llm.search import quantize, top_inner_products
 from tests.llm.corpus import sample_rows
@@ -55,6 +55,21 @@ def test_stored_distances_spare_most_comparisons_among_clusters():
     assert tree.comparisons < 0.15 * 200 * 20_000
 
 
+def test_queries_among_clusters_visit_few_shards_and_miss_nothing(spark, monkeypatch):
+    stored = dict(enumerate(clustered(np.random.default_rng(4), 4_000).tolist()))
+    vectors = frame(spark, stored.items(), {"vec_id": "bigint", "vector": "array<bigint>"})
+    search_shards, visits = search._Index.search, []
+
+    def counting(index, asked, *settings):
+        visits.append(asked.count())
+        return search_shards(index, asked, *settings)
+
+    monkeypatch.setattr(search._Index, "search", counting)
+    found = top_inner_products(vectors.where("vec_id < 50"), vectors, 3, shard_vectors=40).collect()
+    assert sorted(found) == sorted(best_by_hand(dict(list(stored.items())[:50]), stored, 3))
+    assert sum(visits) < 0.15 * 50 * 200
+
+
 def test_sample_embeddings_match_brute_force(spark, sample_dir):
     rows = sample_rows(sample_dir, "embeddings")
     stored = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in rows}
