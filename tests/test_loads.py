@@ -13,11 +13,12 @@ from formhouse.plans.backfill import backfill, backfill_report
 from formhouse.plans.ingest import ingest, ingest_csv_folder
 from formhouse.plans.refresh import refresh
 from formhouse.plans.warehouse import build_warehouse, describe_warehouse
+from formhouse.queries import sql
 from formhouse.queries.loads import all_sources_warehouse
 from formhouse.rules import LabelRule, Rules
 from formhouse.sinks.lake import Lake
 from formhouse.sources.event_views import cleansed_table, raw_table
-from tests.odd_tables import MONDAY
+from tests.odd_tables import CABINET, MONDAY
 from tests.support import (
     Interrupted,
     assert_same_rows,
@@ -25,6 +26,7 @@ from tests.support import (
     frame,
     records,
     response,
+    run_sql,
     sheet_row,
     write_tables,
 )
@@ -229,3 +231,14 @@ def test_events_of_every_source_reach_the_view_and_the_last_delivery_wins(spark,
         ("D", "stream", 4),
         ("Feedback A", "json", 2),
     ]
+
+
+def test_odd_deliveries_give_the_view_that_their_sql_gives_in_turn(spark, odd_dir, tmp_path):
+    layer = run_sql(odd_dir, sql.statement("stored_with_slug")).to_pylist()
+    for delivery in ("cleanse_json_loads", "csv_folder_ingest", "cleanse_responses"):
+        rows = run_sql(odd_dir, sql.statement(delivery)).to_pylist()
+        replaced = {row["event_slug"] for row in rows}
+        layer = [row for row in layer if row["event_slug"] not in replaced] + rows
+    folder = write_tables(tmp_path, {"stored_responses": layer, "cabinet": CABINET})
+    expected = run_sql(folder, sql.statement(star.VIEW))
+    assert_same_rows(all_sources_warehouse(spark, odd_dir), expected)
