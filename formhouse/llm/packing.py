@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formhouse.llm.frames import Batches, unwrapped, with_total_before, wrapped
-from formhouse.llm.tokens import ID_TYPE, id_runs, shared_encoder
+from formhouse.llm.tokens import ID_TYPE, TEXT_BYTES_PER_CALL, id_runs, shared_encoder
 from formhouse.llm.words import chunks
 from formhouse.runtime import materialize
 
@@ -48,7 +48,7 @@ def cut_documents(
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
-            for rows in (batch[part] for part in chunks(batch["text"])):
+            for rows in (batch[part] for part in chunks(batch["text"], TEXT_BYTES_PER_CALL)):
                 ids, bounds = encoder().encode(rows["text"], end_id)
                 sizes = np.diff(bounds)
                 owners = np.repeat(np.arange(len(rows)), -(-sizes // capacity))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from formhouse.llm.frames import Batches, with_total_before
 from formhouse.llm.range_coder import decode, encode
-from formhouse.llm.tokens import ID_TYPE, TextEncoder, id_runs, shared_encoder
+from formhouse.llm.tokens import ID_TYPE, TEXT_BYTES_PER_CALL, TextEncoder, id_runs, shared_encoder
 from formhouse.llm.words import chunks
 from formhouse.paths import new_folder, resolved
 from formhouse.runtime import materialize
@@ -110,7 +110,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tokenized(batches: Batches, encoder: TextEncoder, end_id: int) -> Iterator[Block]:
     for batch in batches:
-        for rows in (batch[part] for part in chunks(batch["text"])):
+        for rows in (batch[part] for part in chunks(batch["text"], TEXT_BYTES_PER_CALL)):
             ids, bounds = encoder.encode(rows["text"], end_id)
             index = np.empty(len(rows), _DOCUMENT)
             index["doc_id"] = rows["doc_id"].fill_null(0).to_numpy()

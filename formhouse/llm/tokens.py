@@ -17,6 +17,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Ids travel through DataFrames as binary values: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
+# Each call of an encoder looks through all the words it knows, so it should be given this much.
+TEXT_BYTES_PER_CALL = 4 * 2**20
+
 _MAX_REMEMBERED_BYTES = 64 * 2**20
 _PIECES_PER_CALL = 2048
 

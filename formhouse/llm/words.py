@@ -12,18 +12,18 @@ from pyarrow import compute
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 CHUNK_ROWS = 4096
 
 # The odd number nearest to 2**64 divided by the golden ratio.
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts, which bounds a task's working memory."""
     sizes = compute.binary_length(texts).fill_null(0).to_numpy()
-    weights = np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS)
-    starts = run_starts((np.cumsum(weights) - weights) // CHUNK_BYTES).tolist()
+    weights = np.maximum(sizes, chunk_bytes // CHUNK_ROWS)
+    starts = run_starts((np.cumsum(weights) - weights) // chunk_bytes).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
 
 
