@@ -62,9 +62,11 @@ def fit_quality_model(
     """
     texts = labelled_sample(documents, labels, sample)
     table = texts.mapInArrow(_with_features, "draw bigint, label int, features array<int>")
-    examples = table.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
-    rows = [features.values.to_numpy() for features in examples["features"]]
-    good = examples["label"].to_numpy() == 1
+    examples = table.toArrow()
+    # Sorting views of the features, and not the table, spares two copies of them.
+    order = np.lexsort((examples["label"].to_numpy(), examples["draw"].to_numpy()))
+    rows = [examples["features"][index].values.to_numpy() for index in order.tolist()]
+    good = examples["label"].to_numpy()[order] == 1
     if min(good.sum(), (~good).sum()) < _FOLDS:
         odds = (good.sum() + 0.5) / (~good).sum() if not good.all() else np.inf
         nothing = np.zeros(_FEATURES, np.float32)
