@@ -1,10 +1,14 @@
 """Pack documents into training sequences by minimum bin slack.
 
-A document is cut only where it is longer than a sequence. Each sequence starts with the longest
-piece that is left, and a subset-sum table picks the other lengths that fill it best. That plan
-needs only the number of pieces of each length, so its size depends on the sequence length and not
-on the corpus. See Gupta and Ho, "A New Heuristic Algorithm for the One-Dimensional Bin-Packing
-Problem" (1999), and Fleszar and Hindi, "New Heuristics for One-Dimensional Bin-Packing" (2002).
+Each sequence starts with the longest piece that is left, and a subset-sum table picks the other
+lengths that fill it best. That plan needs only the number of pieces of each length, so its size
+depends on the sequence length and not on the corpus. See Gupta and Ho, "A New Heuristic Algorithm
+for the One-Dimensional Bin-Packing Problem" (1999), and Fleszar and Hindi, "New Heuristics for
+One-Dimensional Bin-Packing" (2002).
+
+A document is cut where it is longer than a sequence. If the corpus has too few short pieces to
+keep padding within its allowance, the emptiest sequences are also closed up, end to end, and the
+pieces that then run over are cut once more.
 """
 
 from collections import Counter
@@ -16,23 +20,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formhouse.llm.frames import Batches, unwrapped, with_total_before, wrapped
+from formhouse.llm.frames import Batches, join_key, unwrapped, with_total_before, wrapped
 from formhouse.llm.tokens import ID_TYPE, TEXT_BYTES_PER_CALL, id_runs, shared_encoder
 from formhouse.llm.words import chunks
+from formhouse.operators.joins import join_per_key, rows_matching
 from formhouse.runtime import materialize
 
+# The padding allowed in all sequences but the last, as a share of the corpus's tokens.
+MAX_PADDING = 0.002
+
+_DESCRIPTION = ["start", "length", "ids_crc32", "doc_tokens"]
 _SLOTS = pa.schema(
     (name, pa.int64())
-    for name in ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "slot_offset")
+    for name in ("slot_length", "first_rank", "end_rank", "copies", "first_place", "stride")
 )
 
 
 def pack_documents(
-    documents: DataFrame, capacity: int, tokenizer: str | None = None, end_id: int = 0
+    documents: DataFrame,
+    capacity: int,
+    tokenizer: str | None = None,
+    end_id: int = 0,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Tokenize, cut and pack a corpus into sequences that are padded with ``end_id``."""
     pieces = cut_documents(documents, capacity, tokenizer, end_id)
-    return assemble_sequences(place_pieces(pieces, capacity), capacity, end_id)
+    placed = split_overhangs(place_pieces(pieces, capacity, max_padding), capacity)
+    return assemble_sequences(placed, capacity, end_id)
+
+
+def lay_out_documents(
+    documents: DataFrame,
+    capacity: int,
+    tokenizer: str | None = None,
+    end_id: int = 0,
+    max_padding: float = MAX_PADDING,
+) -> DataFrame:
+    """The pieces of :func:`pack_documents` in their places, with ``ids_crc32`` for their ids.
+
+    Ids are not carried through the sort. The documents that must be cut once more are
+    tokenized again instead.
+    """
+
+    def pieces_of(texts: DataFrame) -> DataFrame:
+        return _checksummed(cut_documents(texts, capacity, tokenizer, end_id))
+
+    pieces = pieces_of(documents).select("doc_id", *_DESCRIPTION)
+    placed = place_pieces(pieces, capacity, max_padding)
+    fits = F.col("offset") + F.col("length") <= capacity
+    owner, identity = join_key(F.col("doc_id").cast("bigint")), ["owner", *_DESCRIPTION]
+    overhanging = placed.where(~fits).withColumn("owner", owner)
+    if overhanging.isEmpty():
+        return placed
+    texts = documents.select("doc_id", "text", owner.alias("owner"))
+    again = pieces_of(rows_matching(texts, overhanging, ["owner"])).withColumn("owner", owner)
+    with_ids = join_per_key(overhanging, again.drop("doc_id").dropDuplicates(identity), identity)
+    halves = _checksummed(split_overhangs(with_ids, capacity))
+    return placed.where(fits).union(halves.select(*placed.columns))
 
 
 def cut_documents(
@@ -69,12 +113,14 @@ def cut_documents(
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, max_padding: float = MAX_PADDING) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to every piece.
 
     Only ``doc_id``, ``start`` and ``length`` are looked at; other columns are carried along.
     Pieces of one length take their slots in the order of a hash, so reruns agree, and a length
     that most pieces have is spread over many tasks. No pieces give no rows.
+
+    A piece may run on into the next sequence; :func:`split_overhangs` cuts it there.
     """
     keys = {name: F.col(name) for name in ("length", "doc_id", "start")}
     rows = materialize(wrapped(pieces, **keys))
@@ -84,18 +130,39 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     order = ["length", F.xxhash64("doc_id", "start"), "doc_id", "start"]
     ranked = with_total_before(rows, order, F.lit(1), "rank")
-    plan = [dict(zip(_SLOTS.names, slot)) for slot in _slots(histogram, capacity)]
+    plan = [dict(zip(_SLOTS.names, slot)) for slot in _slots(histogram, capacity, max_padding)]
     slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(plan, _SLOTS))
     fits = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
+    turn = "(rank - first_rank)"
+    place = f"(first_place + {turn} DIV copies * stride + {turn} % copies * length)"
     placed = ranked.join(F.broadcast(slots), fits).withColumns(
-        {
-            "sequence_id": F.expr("first_sequence + (rank - first_rank) DIV copies"),
-            "offset": F.expr("slot_offset + (rank - first_rank) % copies * length"),
-        }
+        {"sequence_id": F.expr(f"{place} DIV {capacity}"), "offset": F.expr(place) % capacity}
     )
     return unwrapped(placed, "sequence_id", "offset")
 
 
+def split_overhangs(placed: DataFrame, capacity: int) -> DataFrame:
+    """Cut each piece that runs past the end of its sequence, so that its rest opens the next."""
+    length, offset, sequence_id = map(F.col, ("length", "offset", "sequence_id"))
+    head, zero = F.least(length, capacity - offset), F.lit(0).cast("bigint")
+    names = ("skipped", "length", "sequence_id", "offset")
+    first, rest = (zero, head, sequence_id, offset), (head, length - head, sequence_id + 1, zero)
+    halves = [
+        F.struct(*[value.alias(name) for name, value in zip(names, half)]) for half in (first, rest)
+    ]
+    cut = placed.select("doc_id", "start", "doc_tokens", "ids", F.inline(F.array(*halves)))
+    width = ID_TYPE.itemsize
+    return cut.where(length > 0).selectExpr(
+        "doc_id",
+        "start + skipped AS start",
+        "length",
+        "doc_tokens",
+        f"substring(ids, int(skipped) * {width} + 1, int(length) * {width}) AS ids",
+        "sequence_id",
+        "offset",
+    )
+
+
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its ``n_tokens``, its padded ``ids`` and where its ``pieces`` lie."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "length", "ids")))
@@ -161,16 +228,32 @@ def fullest_subset(available: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """For each pattern and length in it, which ranks of the sorted pieces go where."""
+def _checksummed(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _slots(
+    histogram: Mapping[int, int], capacity: int, max_padding: float
+) -> Iterator[tuple[int, ...]]:
+    """For each pattern and length in it, which ranks of the sorted pieces go where.
+
+    A place counts tokens and padding from the start of the first sequence. The fullest patterns
+    get a sequence each. Once the allowance for padding is spent, the others follow without gaps.
+    """
     lengths = sorted(histogram)
     next_rank = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0)))
-    first_sequence = 0
-    for pattern, sequences in minimum_slack_patterns(histogram, capacity):
-        offset = 0
+    patterns = minimum_slack_patterns(histogram, capacity)
+    start, allowance = 0, max_padding * _tokens(histogram)
+    for pattern, sequences in sorted(patterns, key=lambda planned: -_tokens(planned[0])):
+        allowance -= (capacity - _tokens(pattern)) * sequences
+        place, stride = start, capacity if allowance >= 0 else _tokens(pattern)
         for length, copies in sorted(pattern.items(), reverse=True):
             first_rank = next_rank[length]
             next_rank[length] += copies * sequences
-            yield length, first_rank, next_rank[length], copies, first_sequence, offset
-            offset += copies * length
-        first_sequence += sequences
+            yield length, first_rank, next_rank[length], copies, place, stride
+            place += copies * length
+        start += stride * sequences
+
+
+def _tokens(pieces: Mapping[int, int]) -> int:
+    return sum(length * count for length, count in pieces.items())

@@ -13,7 +13,7 @@ from formhouse.llm.frames import text_bytes
 from formhouse.llm.host_rules import apply_host_rules
 from formhouse.llm.mixing import Mix, cycled_weights, mix_sources
 from formhouse.llm.near_duplicates import Likeness, near_duplicates
-from formhouse.llm.packing import cut_documents, place_pieces
+from formhouse.llm.packing import lay_out_documents
 from formhouse.llm.quality_classifier import fit_quality_model, score_quality
 from formhouse.llm.search import quantize, top_inner_products
 from formhouse.llm.sharding import write_shards
@@ -67,10 +67,7 @@ def training_mix(documents: DataFrame) -> Mix:
 
 def sequence_layout(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in the sequences, with a checksum of its ids."""
-    pieces = cut_documents(documents, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return place_pieces(pieces, SEQUENCE_TOKENS)
+    return lay_out_documents(documents, SEQUENCE_TOKENS)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 
 from formhouse.llm import queries
 from formhouse.llm.packing import (
+    MAX_PADDING,
     fullest_subset,
+    lay_out_documents,
     minimum_slack_patterns,
     pack_documents,
     place_pieces,
@@ -28,7 +30,7 @@ def sequence_sizes(pieces):
         assert piece.offset == sum(sequences[piece.sequence_id])
         sequences[piece.sequence_id].append(piece.length)
     assert sorted(sequences) == list(range(len(sequences)))
-    return [sum(lengths) for lengths in sequences.values()]
+    return [sum(sequences[number]) for number in sorted(sequences)]
 
 
 def test_the_subset_is_the_fullest_there_is():
@@ -68,6 +70,7 @@ def test_every_sample_token_lies_in_one_piece_with_little_padding(spark, sample_
     assert reached == {doc_id: len(own) for doc_id, own in ids.items()}
     sizes = sequence_sizes(pieces)
     assert max(sizes) == 1_024 and sum(sizes) > 0.99 * 1_024 * len(sizes)
+    assert sum(1_024 - size for size in sizes[:-1]) <= MAX_PADDING * sum(sizes)
 
 
 def test_sequences_hold_the_ids_of_odd_rows_and_then_padding(spark):
@@ -92,5 +95,30 @@ def test_a_length_that_most_pieces_have_is_placed_alike_in_every_run(spark):
         place_pieces(pieces, 3)
 
 
+def test_without_short_pieces_the_gaps_are_closed_by_cutting(spark):
+    texts = {doc_id: " a" * (36 + doc_id % 3) + f" {doc_id}" for doc_id in range(40)}
+    rows = [(doc_id, text, "a") for doc_id, text in texts.items()]
+    rows += [rows[0]] * 20 + [(None, texts[1], "a"), (None, texts[4], "a")] * 5
+    corpus = documents(spark, rows)
+
+    pieces = lay_out_documents(corpus, 64).collect()
+    assert set(sequence_sizes(pieces)[:-1]) == {64}
+    covered = Counter()
+    for piece in pieces:
+        span = range(piece.start, piece.start + piece.length)
+        own = [ids_of(text) for doc_id, text, _ in rows if doc_id == piece.doc_id]
+        assert piece.ids_crc32 in {checksum(ids[span.start : span.stop]) for ids in own}
+        covered.update((piece.doc_id, at) for at in span)
+    assert covered == Counter((row[0], at) for row in rows for at in range(len(ids_of(row[1]))))
+
+    sequences = {row.sequence_id: row.ids for row in pack_documents(corpus, 64).collect()}
+    for piece in (piece for piece in pieces if piece.doc_id is not None):
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u4")
+        assert piece.ids_crc32 == checksum(ids[piece.offset : piece.offset + piece.length])
+
+    assert lay_out_documents(corpus, 64, max_padding=1.0).count() == len(rows)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark):
+    assert lay_out_documents(documents(spark, []), 64).isEmpty()
     assert pack_documents(documents(spark, []), 64).isEmpty()
