@@ -116,9 +116,11 @@ class PartitionedTable:
             return
         rows = keyed.where(~F.col(_NAME_ONLY)).drop(_NAME_ONLY)
         shrinking = self._shrinking_folders(keyed.select(self._top).distinct(), rows)
-        self._write(rows.where(~among(self._top, shrinking)))
+        shrinks = among(self._top, shrinking)
+        writes = [partial(self._write, rows.where(~shrinks))]
         if shrinking:
-            self._overwrite_folders(rows.where(among(self._top, shrinking)), shrinking)
+            writes.append(partial(self._overwrite_folders, rows.where(shrinks), shrinking))
+        run_together(self.spark, *writes)
 
     def _shrinking_folders(self, folders: DataFrame, rows: DataFrame) -> list[str]:
         """Those of ``folders`` with a partition that ``rows`` lack. No stored file is opened."""
