@@ -93,6 +93,17 @@ def history_of(table: str) -> str:
     return f"{table}_history"
 
 
+def sightings(cleansed: DataFrame) -> DataFrame:
+    """Each event and label with its distinct days: all that the histories need, in one pass."""
+    sources = ["event", *[dimension.source for dimension in LABEL_DIMENSIONS]]
+    return cleansed.unpivot(["date", "tahun_acara"], sources, "source", "value").distinct()
+
+
+def sightings_of(seen: DataFrame, source: str) -> DataFrame:
+    """The :func:`sightings` of one cleansed column, which stand in for the responses."""
+    return seen.where(F.col("source") == source).withColumnRenamed("value", source)
+
+
 def dimension_history(cleansed: DataFrame, dimension: LabelDimension) -> DataFrame:
     """Every day on which each member appears. A null name is a member, with a null id."""
     name = dimension.name_column

@@ -11,7 +11,7 @@ from formhouse.functions.times import month_bucket
 from formhouse.operators import star
 from formhouse.operators.groups import total, with_blank_row
 from formhouse.rules import EVENT_SERIES
-from formhouse.runtime import run_together
+from formhouse.runtime import run_together, staged
 from formhouse.sinks.catalog import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,27 +39,33 @@ def build_warehouse(
     """Replace the histories, the dimensions and the fact, then publish the reporting view.
 
     Keys are hashes of names, so the fact waits for no dimension and all five are built side by
-    side. A dimension reads at most three columns of the layer. Wherever a rebuild fails, each
-    table is wholly old or wholly new, and the warehouse counts as unfinished until the next.
+    side. The layer is read twice: for the fact, and for all dimensions together. Wherever a
+    rebuild fails, each table is wholly old or wholly new, and the warehouse counts as unfinished
+    until the next.
     """
 
     def keep_history(table: str, history: DataFrame) -> DataFrame:
         return publish(warehouse, star.history_of(table), history) if store_histories else history
 
-    def build_events() -> None:
-        history = keep_history(star.EVENTS, star.dim_events_history(cleansed, cabinet, series))
-        publish(warehouse, star.EVENTS, star.dim_events(history))
+    def build_events(seen: DataFrame) -> None:
+        days = star.dim_events_history(star.sightings_of(seen, "event"), cabinet, series)
+        publish(warehouse, star.EVENTS, star.dim_events(keep_history(star.EVENTS, days)))
 
-    def build_labels(dimension: star.LabelDimension) -> None:
-        history = keep_history(dimension.table, star.dimension_history(cleansed, dimension))
+    def build_labels(seen: DataFrame, dimension: star.LabelDimension) -> None:
+        days = star.dimension_history(star.sightings_of(seen, dimension.source), dimension)
+        history = keep_history(dimension.table, days)
         publish(warehouse, dimension.table, star.latest_per_key(history, dimension.name_column))
 
+    def build_dimensions() -> None:
+        with staged(star.sightings(cleansed)) as seen:
+            labels = [partial(build_labels, seen, dimension) for dimension in star.LABEL_DIMENSIONS]
+            run_together(warehouse.spark, partial(build_events, seen), *labels)
+
     def build_fact() -> None:
         publish(warehouse, star.FACT, star.fact_rates_by_responses(cleansed, series))
 
-    labels = [partial(build_labels, dimension) for dimension in star.LABEL_DIMENSIONS]
     warehouse.mark_building()
-    run_together(warehouse.spark, build_fact, build_events, *labels)
+    run_together(warehouse.spark, build_fact, build_dimensions)
     publish_view(warehouse)
     warehouse.mark_built()
 
