@@ -33,6 +33,7 @@ _MIN_EXAMPLES = 3
 _FOLDS = 3
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.05
+_FITTED = "ratios binary, weights binary, bias double, slope double, intercept double"
 
 # The last characters that a word's shape tells apart.
 _MARKS = list("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
@@ -56,32 +57,23 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on a bounded ``sample`` of the documents in ``labels`` (doc_id, label; 1 is good).
 
-    Executors extract the features. Scores are calibrated on margins that each example gets from
-    a model that has not seen it. Without three examples of each class nothing can be learned:
-    every text then scores about the share of good ones, or 1 if there is no bad one.
+    Many tasks extract the features, and one runs the descent, which is sequential by nature.
+    Scores are calibrated on margins that each example gets from a model that has not seen it.
+    Without three examples of each class nothing can be learned: every text then scores about the
+    share of good ones, or 1 if there is no bad one.
     """
     texts = labelled_sample(documents, labels, sample)
-    table = texts.mapInArrow(_with_features, "draw bigint, label int, features array<int>")
-    examples = table.toArrow()
-    # Sorting views of the features, and not the table, spares two copies of them.
-    order = np.lexsort((examples["label"].to_numpy(), examples["draw"].to_numpy()))
-    rows = [examples["features"][index].values.to_numpy() for index in order.tolist()]
-    good = examples["label"].to_numpy()[order] == 1
-    if min(good.sum(), (~good).sum()) < _FOLDS:
-        odds = (good.sum() + 0.5) / (~good).sum() if not good.all() else np.inf
+    n_bad, n_good = texts.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    if min(n_bad, n_good) < _FOLDS:
+        odds = (n_good + 0.5) / n_bad if n_bad else np.inf
         nothing = np.zeros(_FEATURES, np.float32)
         return QualityModel(nothing, nothing, 0.0, Sigmoid(0.0, float(np.log(odds))))
 
-    folds = np.where(good, np.cumsum(good), np.cumsum(~good)) % _FOLDS
-    margins = np.zeros(len(rows))
-    for fold in range(_FOLDS):
-        seen = np.flatnonzero(folds != fold)
-        model = _fit([rows[index] for index in seen], good[seen], cost)
-        for index in np.flatnonzero(folds == fold):
-            features, values = _vector(rows[index], model.ratios)
-            margins[index] = model.weights[features] @ values + model.bias
-    model = _fit(rows, good, cost)
-    return QualityModel(model.ratios, model.weights, model.bias, fit_sigmoid(margins, good))
+    examples = texts.mapInArrow(_with_features, "draw bigint, label int, features binary")
+    fit = examples.repartition(1).mapInArrow(lambda rows: _fit_calibrated(rows, cost), _FITTED)
+    [fitted] = fit.collect()
+    ratios, weights = (np.frombuffer(fitted[name], np.float32) for name in ("ratios", "weights"))
+    return QualityModel(ratios, weights, fitted.bias, Sigmoid(fitted.slope, fitted.intercept))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -171,9 +163,27 @@ def _with_features(batches: Batches) -> Batches:
     for batch in batches:
         for rows in (batch[part] for part in chunks(batch["text"])):
             owners, features = ngram_features(rows["text"])
-            bounds = np.searchsorted(owners, np.arange(len(rows) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(bounds, features.astype(np.int32))
-            yield rows.select(["draw", "label"]).append_column("features", lists)
+            ends = np.searchsorted(owners, np.arange(1, len(rows)))
+            packed = [own.tobytes() for own in np.split(features.astype(np.int32), ends)]
+            yield rows.select(["draw", "label"]).append_column("features", pa.array(packed))
+
+
+def _fit_calibrated(batches: Batches, cost: float) -> Batches:
+    examples = sorted(row for batch in batches for row in zip(*batch.to_pydict().values()))
+    rows = [np.frombuffer(features, np.int32) for _, _, features in examples]
+    good = np.array([label == 1 for _, label, _ in examples])
+    folds = np.where(good, np.cumsum(good), np.cumsum(~good)) % _FOLDS
+    margins = np.zeros(len(rows))
+    for fold in range(_FOLDS):
+        seen = np.flatnonzero(folds != fold)
+        model = _fit([rows[index] for index in seen], good[seen], cost)
+        for index in np.flatnonzero(folds == fold):
+            features, values = _vector(rows[index], model.ratios)
+            margins[index] = model.weights[features] @ values + model.bias
+    model = _fit(rows, good, cost)
+    vectors = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes()}
+    calibration = vars(fit_sigmoid(margins, good))
+    yield pa.RecordBatch.from_pylist([{**vectors, "bias": model.bias, **calibration}])
 
 
 def _fit(rows: Sequence[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
