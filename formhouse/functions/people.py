@@ -15,7 +15,8 @@ EMAIL_SIGN = r"\p{Alnum}@(?:\p{Alnum}|-)++\.\p{Alpha}"
 PHONE_NUMBER = r"\d(?:[ -]?\d){8,}+"
 
 # What is hidden in free text. Each pattern starts only where a run of its characters does.
-_ADDRESS = r"(?U)(?<![\w.%+-])[\w.%+-]++(?:@[\w-]++(?:\.[\w-]++)++)++"
+_STRAY_AT_SIGNS = r"(?:@[\w-]*+(?=@)){0,3}+"
+_ADDRESS = rf"(?U)(?<![\w.%+-])[\w.%+-]++{_STRAY_AT_SIGNS}(?:@[\w-]++(?:\.[\w-]++)++)++"
 _DATE = r"(?:\d\d?[.-]\d\d?[.-](?:19|20)\d\d|(?:19|20)\d\d-\d\d-\d\d)(?!\d)"
 _AMOUNT = r"[1-9]\d{0,2}(?:\.\d{3})++(?!\d)"
 _ANY_NUMBER_START = rf"(?<!\d[ .()-]{{0,2}})(?!\(?(?:{_DATE}|{_AMOUNT}))"
