@@ -42,7 +42,7 @@ def backfill(
     ``stop_after`` is the start of the last window to load in this sitting.
     """
     # The calendar bounds the progress table: it has one row per window.
-    done = lake.progress.read().select("window_start", "sitting", "commit_no").collect()
+    done = lake.progress.read("window_start", "sitting", "commit_no").collect()
     sitting = max((row.sitting for row in done), default=0) + 1
     commit_no = max((row.commit_no for row in done), default=0)
     pending = _pending(windows, {row.window_start for row in done}, stop_after)
@@ -61,7 +61,7 @@ def backfill(
 
 def backfill_report(lake: Lake) -> DataFrame:
     """What each recorded window did, and how many of its rows the cleansed layer still holds."""
-    loads = lake.cleansed.read().groupBy(F.col("load_timestamp").alias("window_end"))
+    loads = lake.cleansed.read("load_timestamp").toDF("window_end").groupBy("window_end")
     current = loads.agg(F.count("*").alias("rows_current"))
     windows = lake.progress.read().join(current, "window_end", "left")
     return windows.fillna(0, "rows_current").drop("window_end", "commit_no")
