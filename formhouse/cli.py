@@ -13,8 +13,8 @@ from formhouse.plans.backfill import backfill
 from formhouse.plans.erasure import erase_respondents
 from formhouse.plans.ingest import ingest, ingest_csv_folder
 from formhouse.plans.json_load import ingest_json_records
-from formhouse.plans.refresh import refresh
-from formhouse.plans.warehouse import build_warehouse, describe_warehouse, reopen_warehouse
+from formhouse.plans.refresh import rebuild, refresh
+from formhouse.plans.warehouse import describe_warehouse, reopen_warehouse
 from formhouse.queries.catalogue import QUERIES
 from formhouse.queries.warehouse import SAMPLE_TABLE
 from formhouse.rules import EVENT_SERIES, STUDENT_DOMAIN, Rules
@@ -35,7 +35,7 @@ def run_ingest(inputs: Inputs, rules: Rules, lake: Lake, window: datetime) -> No
 
 def run_rebuild(inputs: Inputs, rules: Rules, lake: Lake, warehouse: Warehouse) -> None:
     """Rebuild the star schema from the cleansed layer."""
-    build_warehouse(lake.cleansed.read(), inputs["cabinet"], warehouse, rules.event_series)
+    rebuild(inputs["cabinet"], rules, lake, warehouse)
     describe_warehouse(warehouse).orderBy("object_name").show(truncate=False)
 
 

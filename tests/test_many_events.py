@@ -1,18 +1,22 @@
 """Loads of many small events, whose folders must not each cost a job. All rows are made up."""
 
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 from formhouse import schema
+from formhouse.operators import star
 from formhouse.operators.discovery import Windows
 from formhouse.plans.backfill import backfill
+from formhouse.plans.ingest import adopt_responses
+from formhouse.plans.refresh import refresh
 from formhouse.queries.common import WEEK, WEEK_END, WEEK_START
 from formhouse.rules import Rules
 from formhouse.sinks.event_tables import EventTables
-from tests.support import form_file, frame, sheet_row
+from tests.support import form_file, frame, response, sheet_row
 
 EVENTS = [f"e{number}" for number in range(150)]
 COLUMNS = {"event_slug": "string", "date": "date", "version": "bigint"}
+NEW_YEAR = datetime(2025, 1, 1, 8)
 
 
 def jobs_started(spark, action):
@@ -58,3 +62,24 @@ def test_a_table_of_few_files_is_not_taken_for_small(spark, tmp_path, capsys):
     assert len(joined.collect()) == 1
     joined.explain()
     assert "Broadcast" not in capsys.readouterr().out.partition("Initial Plan")[2]
+
+
+def test_a_refresh_builds_the_warehouse_in_one_pass(spark, lake, warehouse, monkeypatch):
+    seen, read = spark.sparkContext.accumulator(0), EventTables.read
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def counted(tables, *columns):
+        rows = read(tables, *columns)
+        return rows.mapInArrow(counting, rows.schema)
+
+    stored = [response(event, NEW_YEAR) for event in EVENTS]
+    adopt_responses(frame(spark, stored, schema.STORED_RESPONSES), lake)
+    monkeypatch.setattr(EventTables, "read", counted)
+    no_sheets = frame(spark, [], schema.FORM_FILES), frame(spark, [], schema.SHEET_ROWS)
+    cabinet = frame(spark, [("Alfa", 2025)], schema.CABINET)
+    refresh(*no_sheets, cabinet, WEEK_START, Rules(), lake, warehouse)
+    assert seen.value == warehouse.scan_table(star.VIEW).count() == len(EVENTS)
