@@ -12,6 +12,7 @@ from formhouse.plans.refresh import refresh
 from formhouse.queries.common import WEEK, WEEK_END, WEEK_START
 from formhouse.rules import Rules
 from formhouse.sinks.event_tables import EventTables
+from formhouse.streaming.layers import ResponseStream
 from tests.support import form_file, frame, response, sheet_row
 
 EVENTS = [f"e{number}" for number in range(150)]
@@ -83,3 +84,14 @@ def test_a_refresh_builds_the_warehouse_in_one_pass(spark, lake, warehouse, monk
     cabinet = frame(spark, [("Alfa", 2025)], schema.CABINET)
     refresh(*no_sheets, cabinet, WEEK_START, Rules(), lake, warehouse)
     assert seen.value == warehouse.scan_table(star.VIEW).count() == len(EVENTS)
+
+
+def test_a_stream_delivers_its_events_together(spark, lake, tmp_path):
+    stored = [response(event, NEW_YEAR) for event in EVENTS]
+    adopt_responses(frame(spark, stored, schema.STORED_RESPONSES), lake)
+    job = ResponseStream(spark, str(tmp_path / "job"), Rules())
+    rows = [sheet_row(event, event, 1, {"Timestamp": "1/2/2025 8:00:00"}) for event in EVENTS]
+    job.process(frame(spark, rows, job.source_schema), 0)
+
+    assert 0 < jobs_started(spark, lambda: job.deliver(lake)) < len(EVENTS)
+    assert event_days(lake.cleansed) == sorted((event, 2) for event in EVENTS)
