@@ -5,10 +5,12 @@ from datetime import date, datetime
 
 from formhouse import schema
 from formhouse.operators import star
-from formhouse.operators.discovery import Windows
+from formhouse.operators.discovery import Windows, stamp_load_time
 from formhouse.plans.backfill import backfill
-from formhouse.plans.ingest import adopt_responses
+from formhouse.plans.erasure import erase_respondents
+from formhouse.plans.ingest import adopt_responses, load_rows
 from formhouse.plans.refresh import refresh
+from formhouse.plans.warehouse import publish
 from formhouse.queries.common import WEEK, WEEK_END, WEEK_START
 from formhouse.rules import Rules
 from formhouse.sinks.event_tables import EventTables
@@ -95,3 +97,21 @@ def test_a_stream_delivers_its_events_together(spark, lake, tmp_path):
 
     assert 0 < jobs_started(spark, lambda: job.deliver(lake)) < len(EVENTS)
     assert event_days(lake.cleansed) == sorted((event, 2) for event in EVENTS)
+
+
+def test_a_person_leaves_many_events_together(spark, lake, warehouse):
+    events = [f"e{number}" for number in range(300)]
+    answers = [
+        sheet_row(e, e, day, {"Timestamp": f"1/{day}/2025 8:00:00", "Email": f"p{day}@x.example"})
+        for e in events
+        for day in (1, 2)
+    ]
+    rows = stamp_load_time(frame(spark, answers, schema.SHEET_ROWS), WEEK_END)
+    load_rows(rows, rows, Rules(), lake)
+    publish(warehouse, star.FACT, star.fact_rates_by_responses(lake.cleansed.read()))
+    requests = frame(spark, [(1, WEEK_END, "p1@x.example", None)], schema.ERASURE_REQUESTS)
+
+    jobs = jobs_started(spark, lambda: erase_respondents(requests, Rules(), lake, warehouse))
+    assert 0 < jobs < len(events)
+    assert event_days(lake.raw) == event_days(lake.cleansed) == sorted((e, 2) for e in events)
+    assert warehouse.scan_table(star.FACT).count() == len(events)
