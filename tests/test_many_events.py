@@ -3,6 +3,8 @@
 import uuid
 from datetime import date, datetime
 
+import pytest
+
 from formhouse import schema
 from formhouse.operators import star
 from formhouse.operators.discovery import Windows, stamp_load_time
@@ -11,11 +13,12 @@ from formhouse.plans.erasure import erase_respondents
 from formhouse.plans.ingest import adopt_responses, load_rows
 from formhouse.plans.refresh import refresh
 from formhouse.plans.warehouse import publish
+from formhouse.queries.catalogue import QUERIES
 from formhouse.queries.common import WEEK, WEEK_END, WEEK_START
 from formhouse.rules import Rules
 from formhouse.sinks.event_tables import EventTables
 from formhouse.streaming.layers import ResponseStream
-from tests.support import form_file, frame, response, sheet_row
+from tests.support import form_file, frame, response, sheet_row, write_tables
 
 EVENTS = [f"e{number}" for number in range(150)]
 COLUMNS = {"event_slug": "string", "date": "date", "version": "bigint"}
@@ -115,3 +118,22 @@ def test_a_person_leaves_many_events_together(spark, lake, warehouse):
     assert 0 < jobs < len(events)
     assert event_days(lake.raw) == event_days(lake.cleansed) == sorted((e, 2) for e in events)
     assert warehouse.scan_table(star.FACT).count() == len(events)
+
+
+@pytest.mark.parametrize(
+    ("query", "rows_per_event"),
+    [
+        ("weekly_ingest", 1),
+    ],
+)
+def test_no_single_process_lists_all_files_of_a_load(spark, tmp_path, query, rows_per_event):
+    time, record = "1/1/2025 8:00:00", '{"Date": "2025-01-01", "Timestamp": "2025-01-01T08:00:00"}'
+    tables = {
+        "form_files": [form_file(event, event, WEEK_START) for event in EVENTS],
+        "sheet_rows": [sheet_row(event, event, 1, {"Timestamp": time}) for event in EVENTS],
+        "sheet_exports": [(event, event, f"Timestamp\n{time}\n") for event in EVENTS],
+        "load_records": [(n, event, WEEK_END, record) for n, event in enumerate(EVENTS)],
+    }
+    result = QUERIES[query](spark, write_tables(tmp_path, tables))
+    assert sorted(row.event_slug for row in result.collect()) == sorted(EVENTS * rows_per_event)
+    assert not [file for file in result.inputFiles() if "event_table=" in file]
