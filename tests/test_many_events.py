@@ -124,6 +124,7 @@ def test_a_person_leaves_many_events_together(spark, lake, warehouse):
     ("query", "rows_per_event"),
     [
         ("weekly_ingest", 1),
+        ("backfill_ingest", 1),
     ],
 )
 def test_no_single_process_lists_all_files_of_a_load(spark, tmp_path, query, rows_per_event):
