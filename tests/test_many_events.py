@@ -18,7 +18,7 @@ from formhouse.queries.common import WEEK, WEEK_END, WEEK_START
 from formhouse.rules import Rules
 from formhouse.sinks.event_tables import EventTables
 from formhouse.streaming.layers import ResponseStream
-from tests.support import form_file, frame, response, sheet_row, write_tables
+from tests.support import form_file, frame, response, sheet_row, stored_files, write_tables
 
 EVENTS = [f"e{number}" for number in range(150)]
 COLUMNS = {"event_slug": "string", "date": "date", "version": "bigint"}
@@ -138,3 +138,19 @@ def test_no_single_process_lists_all_files_of_a_load(spark, tmp_path, query, row
     result = QUERIES[query](spark, write_tables(tmp_path, tables))
     assert sorted(row.event_slug for row in result.collect()) == sorted(EVENTS * rows_per_event)
     assert not [file for file in result.inputFiles() if "event_table=" in file]
+
+
+def test_many_events_lose_a_day_in_a_few_jobs(spark, tmp_path):
+    def load(events, *days):
+        rows = [(event, date(2024, 1, day), 1) for event in events for day in days]
+        tables.write_event_tables(frame(spark, rows, COLUMNS))
+
+    tables = EventTables(spark, str(tmp_path / "tables"), COLUMNS)
+    load([*EVENTS, "other"], 1, 2)
+    other = stored_files(tmp_path, "tables/*=other/*/*.parquet")
+
+    assert 0 < jobs_started(spark, lambda: load(EVENTS, 2)) < 15
+    assert event_days(tables) == sorted([("other", 1), *[(e, 2) for e in [*EVENTS, "other"]]])
+    assert len(list(tmp_path.glob("tables/*/date=2024-01-01"))) == 1
+    assert len(other) == 2 and other.items() <= stored_files(tmp_path).items()
+    assert tables.read("date").count() == len(EVENTS) + 2
