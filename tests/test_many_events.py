@@ -17,7 +17,7 @@ from formhouse.queries.catalogue import QUERIES
 from formhouse.queries.common import WEEK, WEEK_END, WEEK_START
 from formhouse.rules import Rules
 from formhouse.sinks.event_tables import EventTables
-from formhouse.streaming.layers import ResponseStream
+from formhouse.streaming.layers import ReloadStream, ResponseStream
 from tests.support import form_file, frame, response, sheet_row, stored_files, write_tables
 
 EVENTS = [f"e{number}" for number in range(150)]
@@ -154,3 +154,15 @@ def test_many_events_lose_a_day_in_a_few_jobs(spark, tmp_path):
     assert len(list(tmp_path.glob("tables/*/date=2024-01-01"))) == 1
     assert len(other) == 2 and other.items() <= stored_files(tmp_path).items()
     assert tables.read("date").count() == len(EVENTS) + 2
+
+
+def test_a_batch_of_newer_loads_replaces_its_events_together(spark, tmp_path):
+    def arrive(batch_id, loaded_at):
+        record = f'{{"Date": "2025-01-0{batch_id + 1}"}}'
+        lines = [(2 * n + batch_id, event, loaded_at, record) for n, event in enumerate(EVENTS)]
+        job.process(frame(spark, lines, job.source_schema), batch_id)
+
+    job = ReloadStream(spark, str(tmp_path))
+    arrive(0, WEEK_START)
+    assert 0 < jobs_started(spark, lambda: arrive(1, WEEK_END)) < len(EVENTS)
+    assert event_days(job.table) == sorted((event, 2) for event in EVENTS)
