@@ -128,6 +128,7 @@ def test_a_person_leaves_many_events_together(spark, lake, warehouse):
         ("cleanse_json_loads", 1),
         ("csv_folder_ingest", 1),
         ("weekly_raw_load", 1),
+        ("typed_event_tables", 2),
     ],
 )
 def test_no_single_process_lists_all_files_of_a_load(spark, tmp_path, query, rows_per_event):
