@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from formhouse.operators.discovery import Windows, changed_sheets, rows_to_load
 from formhouse.operators.groups import keep_latest_load
-from formhouse.operators.joins import rows_matching
+from formhouse.operators.joins import rows_not_matching
 from formhouse.operators.responses import tag_event_slug
 from formhouse.plans.ingest import parsed_once, set_aside, write_layers
 from formhouse.rules import Rules
@@ -78,7 +78,7 @@ def _load_stretch(
     files: DataFrame, sheet_rows: DataFrame, stretch: Windows, rules: Rules, lake: Lake
 ) -> DataFrame:
     """Leave the layers as weekly loads of these windows would, and return one record for each."""
-    sheets = changed_sheets(files, stretch)
+    sheets = materialize(changed_sheets(files, stretch).select("sheet_id", "window_end"))
     # A sheet has the same rows in every window that lists it, so only its last one is loaded.
     last_listed = sheets.groupBy("sheet_id").agg(F.max("window_end").alias("window_end"))
     with parsed_once(rows_to_load(sheet_rows, last_listed)) as parsed:
@@ -87,16 +87,25 @@ def _load_stretch(
         )
         loads = materialize(tag_event_slug(sizes, rules.decorated_titles))
         if not sheets.isEmpty():
-            # A load in which every row is rejected replaces nothing.
-            final = keep_latest_load(loads.where("rows_read > rows_rejected"))
             run_together(
                 lake.spark,
-                partial(write_layers, rows_matching(parsed, final, _SHEET), rules, lake),
+                partial(write_layers, _without_replaced(parsed, loads), rules, lake),
                 partial(set_aside, parsed, last_listed, lake),
             )
     return _window_records(stretch, sheets, loads)
 
 
+def _without_replaced(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of each event's latest load. A row without a title belongs to no event.
+
+    Few sheets are replaced, so their list can be broadcast long after that of the others cannot.
+    """
+    # A load in which every row is rejected replaces nothing.
+    final = keep_latest_load(loads.where("rows_read > rows_rejected"))
+    replaced = materialize(loads.select(*_SHEET).join(final, _SHEET, "left_anti"))
+    return rows_not_matching(rows.where(F.col("title").isNotNull()), replaced, _SHEET)
+
+
 def _window_records(windows: Windows, sheets: DataFrame, loads: DataFrame) -> DataFrame:
     listed = sheets.groupBy("window_end").agg(F.count("*").alias("sheets"))
     read = sheets.join(loads, "sheet_id").groupBy("window_end").agg(

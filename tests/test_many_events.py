@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from formhouse import schema
-from formhouse.operators import star
+from formhouse.operators import joins, star
 from formhouse.operators.discovery import Windows, stamp_load_time
+from formhouse.plans import backfill as backfill_plan
 from formhouse.plans.backfill import backfill
 from formhouse.plans.erasure import erase_respondents
 from formhouse.plans.ingest import adopt_responses, load_rows
@@ -17,6 +18,7 @@ from formhouse.queries.catalogue import QUERIES
 from formhouse.queries.common import WEEK, WEEK_END, WEEK_START
 from formhouse.rules import Rules
 from formhouse.sinks.event_tables import EventTables
+from formhouse.sinks.lake import Lake
 from formhouse.streaming.layers import ReloadStream, ResponseStream
 from tests.support import form_file, frame, response, sheet_row, stored_files, write_tables
 
@@ -51,6 +53,29 @@ def test_a_resumed_backfill_replaces_its_events_together(spark, lake):
     assert event_days(lake.raw) == event_days(lake.cleansed) == sorted((e, 2) for e in EVENTS)
 
 
+def test_a_backfill_of_many_sheets_drops_the_replaced_without_a_shuffle(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def write_layers(rows, *_):
+        rows.explain()
+        written.extend(row.sheet_id for row in rows.collect())
+
+    session, written = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000)
+    monkeypatch.setattr(backfill_plan, "write_layers", write_layers)
+    later = WEEK_END + WEEK.length / 2
+    sheets = [("old", "e0", WEEK_START), *[(event, event, later) for event in EVENTS]]
+    files = frame(session, [form_file(*sheet) for sheet in sheets], schema.FORM_FILES)
+    answers = [sheet_row(s, e, 1, {"Timestamp": "1/1/2025 8:00:00"}) for s, e, _ in sheets]
+    rows = frame(session, answers, schema.SHEET_ROWS)
+    backfill(files, rows, Windows(WEEK_START, WEEK_END), Rules(), Lake(session, str(tmp_path)))
+
+    assert sorted(written) == sorted(EVENTS)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_rows_without_an_event_or_a_day_are_stored_and_replaced(spark, tmp_path):
     tables = EventTables(spark, str(tmp_path / "tables"), COLUMNS)
     writes = tables.append, tables.replace_partitions, tables.replace_folders
