@@ -1,5 +1,6 @@
 """The load jobs from sheets to the reporting view. All people are made up for the tests."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -118,6 +119,24 @@ def test_two_exports_all_the_way_to_the_view(spark, tmp_path, lake, warehouse):
     ]
 
 
+def test_small_exports_stay_together_and_a_large_one_is_shared(spark, tmp_path, lake, monkeypatch):
+    def load_rows(rows, *_):
+        placed.extend(rows.selectExpr("*", "spark_partition_id() AS task").collect())
+
+    sizes, placed = {"large": 20_000, "a": 50, "b": 50}, []
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for sheet_id, size in sizes.items():
+        (folder / f"{sheet_id}.csv").write_text("\n".join(["Urutan", *map(str, range(size))]))
+    titles = frame(spark, zip(sizes, sizes), {"sheet_id": "string", "title": "string"})
+    monkeypatch.setattr(ingest_plan, "load_rows", load_rows)
+    ingest_csv_folder(str(folder), titles, MONDAY, RULES, lake)
+
+    assert Counter(row.sheet_id for row in placed) == sizes
+    tasks = Counter(sheet_id for sheet_id, _ in {(row.sheet_id, row.task) for row in placed})
+    assert tasks["a"] == tasks["b"] == 1 < tasks["large"]
+
+
 def test_a_window_without_sheets_writes_nothing(sheets, lake, tmp_path):
     assert not ingest(*sheets, MONDAY + 2 * WEEK, RULES, lake)
     assert not (tmp_path / "lake").exists()
