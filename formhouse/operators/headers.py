@@ -26,6 +26,9 @@ from formhouse.schema import (
     column_of,
 )
 
+# White space, which a column name keeps, of a kind that headers hardly ever hold.
+_SEPARATOR = "\v"
+
 
 def drop_blank_headers(rows: DataFrame) -> DataFrame:
     """Drop the cells whose header is null or empty."""
@@ -69,13 +72,15 @@ def ensure_columns(rows: DataFrame, headers: Sequence[str] = STANDARD_HEADERS) -
 
 
 def sanitize_column_names(rows: DataFrame) -> DataFrame:
-    """Add ``fields``: the cells, in order, under warehouse-safe names."""
-    fields = F.transform(
-        "cells",
-        lambda item: F.struct(
-            column_name(item["header"]).alias("name"), item["value"].alias("value")
-        ),
-    )
+    """Add ``fields``: the cells, in order, under warehouse-safe names.
+
+    A row's headers are renamed together as one text, unless they could not be told apart again.
+    """
+    headers = F.col("cells.header")
+    separable = (F.size(headers) > 0) & ~F.array_join(headers, "", _SEPARATOR).contains(_SEPARATOR)
+    together = F.split(column_name(F.array_join(headers, _SEPARATOR)), _SEPARATOR)
+    names = F.when(separable, together).otherwise(F.transform(headers, column_name))
+    fields = F.arrays_zip(names.alias("name"), F.col("cells.value").alias("value"))
     return rows.withColumn("fields", fields)
 
 
