@@ -7,6 +7,7 @@ catalog.
 """
 
 import re
+import threading
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -20,6 +21,9 @@ from formhouse.schema import ddl
 
 MONTH = "month"
 
+# Two threads that both find a name missing would drop each other's table.
+_REGISTERING = threading.Lock()
+
 
 class Warehouse:
     """The database ``name``, whose external tables keep their files under ``location``."""
@@ -126,6 +130,10 @@ class Warehouse:
 
     def _register(self, table: str) -> bool:
         """Point a table's name at its current copy. Returns False if it has none."""
+        with _REGISTERING:
+            return self._point_at_current_copy(table)
+
+    def _point_at_current_copy(self, table: str) -> bool:
         version = self._version(table)
         if not version:
             return False
